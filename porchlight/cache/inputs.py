@@ -22,9 +22,9 @@ def accepted_requests(requests: DataFrame, flags: Sequence[Flag]) -> DataFrame:
 
 
 def rejected_requests(requests: DataFrame, flags: Sequence[Flag]) -> DataFrame:
-    """The other requests, once each, with the ``reason``."""
+    """The other requests, with the ``reason``."""
     reason = F.when(is_configured(flags), embedding_problem(F.col("embedding"))).otherwise("unknown_flag")
-    return requests.where(~is_comparable(flags)).dropDuplicates(["request_id"]).withColumn("reason", reason)
+    return requests.where(~is_comparable(flags)).withColumn("reason", reason)
 
 
 def entry_age() -> Column:

@@ -62,8 +62,8 @@ class SemanticCache:
         return self._decisions.read()
 
     def rejected(self) -> DataFrame:
-        """The requests that were set aside, with their ``reason``."""
-        return self._rejected.read()
+        """The requests that any run set aside, once each, with their ``reason``."""
+        return self._rejected.read().dropDuplicates(["request_id"])
 
     def import_entries(self, entries: DataFrame, name: str = "imported") -> None:
         """Add answered entries once. They need ``ENTRY_COLUMNS`` and a ``position`` among themselves."""

@@ -8,8 +8,7 @@ from functools import reduce
 from urllib.parse import quote
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +17,11 @@ from porchlight.columns import EVENT_ID, EVENT_TIME
 from porchlight.flags import Flag, fan_out, input_columns
 from porchlight.functions.ids import fingerprint
 from porchlight.functions.ordering import local_time
+from porchlight.learning.features import unit_features, with_text_features
 from porchlight.operators.history import distinct_versions
 from porchlight.operators.keyed import salted_join
 from porchlight.operators.reply_log import version_labels
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import unit_vector
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def classify_texts(labelled: DataFrame, models_location: str) -> DataFrame:
         F.count("*").alias("copies"),
         F.array(F.count_if(is_train & ~F.col("label")), F.count_if(is_train & F.col("label"))).alias("votes"),
     )
-    texts = materialize(_with_text_features(texts).select("key", "flag", "copies", "votes", "features"))
+    texts = materialize(with_text_features(texts).select("key", "flag", "copies", "votes", "features"))
     examples = texts.select("flag", "features", F.posexplode("votes").alias("label", "weight")).where("weight > 0")
 
     def learn(flag: str, own_examples: DataFrame) -> LogisticRegressionModel:
@@ -75,10 +74,9 @@ def classify_texts(labelled: DataFrame, models_location: str) -> DataFrame:
 def classify_entries(entries: DataFrame, flags: Sequence[Flag]) -> DataFrame:
     """Learn each flag from the live entries' vectors, and mark the stored answers that the model contradicts."""
     split = F.when(F.left("entry_id", F.lit(1)).isin(*TEST_ID_STARTS), "test").otherwise("train")
-    features = array_to_vector(unit_vector(F.col("embedding")))
     rows = materialize(
         live_entries(entries, flags).select(
-            "entry_id", "flag", split.alias("data_split"), "feature_value", features.alias("features")
+            "entry_id", "flag", split.alias("data_split"), "feature_value", unit_features(F.col("embedding"))
         )
     )
     examples = rows.where(F.col("data_split") == "train").withColumn("label", F.col("feature_value").cast("int"))
@@ -95,13 +93,6 @@ def held_out_accuracy(predictions: DataFrame, truth: str) -> DataFrame:
     return tested.groupBy("flag").agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
 
 
-def _with_text_features(texts: DataFrame) -> DataFrame:
-    """Hashed words and word pairs; the pairs tell ``no pets`` from ``pets``."""
-    words = texts.withColumn("words", F.regexp_extract_all(F.lower("feature_text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=2**15, binary=True).transform(terms)
-
-
 def _learn_per_flag(
     examples: DataFrame, learn: Callable[[str, DataFrame], LogisticRegressionModel]
 ) -> dict[str, LogisticRegressionModel]:

@@ -6,11 +6,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.functions.ids import fingerprint
+from porchlight.learning.features import unit_features
 from porchlight.sources.batches import BatchFolder
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import MAX_CELLS, unit_vector
 
 CLUSTERS = 16
+MAX_CLUSTERS = 10_000
 
 
 def cluster_entries(entries: DataFrame, location: str, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:
@@ -19,14 +21,10 @@ def cluster_entries(entries: DataFrame, location: str, clusters: int = CLUSTERS,
     Returns the stored entries, which are partitioned by ``cluster_id`` and have the ``cluster_size`` and
     their ``squared_distance`` to the mean of their cluster.
     """
-    if clusters > MAX_CELLS:
-        raise ValueError(f"centers are broadcast, so there can be at most {MAX_CELLS}")
+    if clusters > MAX_CLUSTERS:
+        raise ValueError(f"centers are broadcast, so there can be at most {MAX_CLUSTERS}")
     spark = entries.sparkSession
-    rows = materialize(entries.withColumn("features", array_to_vector(unit_vector(F.col("embedding")))))
-    if rows.isEmpty():
-        members = rows.withColumn("cluster_id", F.lit(0))
-    else:
-        members = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(rows).transform(rows)
+    members = _assign(materialize(entries.select("*", unit_features(F.col("embedding")))), clusters, seed)
     means = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("center")
     )
@@ -36,3 +34,16 @@ def cluster_entries(entries: DataFrame, location: str, clusters: int = CLUSTERS,
     measured = members.join(F.broadcast(centers), "cluster_id").withColumn("squared_distance", distance)
     by_cluster = measured.drop("features", "center").hint("rebalance", "cluster_id")
     return BatchFolder(spark, f"{location}/entries", ["cluster_id"]).store(by_cluster)
+
+
+def _assign(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add ``cluster_id``, learning from the distinct vectors weighted by their copies."""
+    distinct = rows.groupBy(fingerprint(vector_to_array("features")).alias("key"))
+    points = materialize(distinct.agg(F.first("features").alias("features"), F.count("*").alias("copies")))
+    count = points.count()
+    if min(count, clusters) < 2:
+        return rows.withColumn("cluster_id", F.lit(0))
+    # KMeans fails if it starts with fewer centers than asked for, as its default seeding can on few points.
+    seeding = "k-means||" if count > 10 * clusters else "random"
+    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", predictionCol="cluster_id", seed=seed)
+    return learner.fit(points).transform(rows)

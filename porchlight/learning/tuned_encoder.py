@@ -7,7 +7,6 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +16,11 @@ from porchlight.flags import Flag, threshold_of
 from porchlight.functions.embeddings import is_usable
 from porchlight.functions.ids import fingerprint
 from porchlight.functions.ordering import number_key, time_key
+from porchlight.learning.features import unit_features
 from porchlight.models.encoders import Encode, Encoder, embed
 from porchlight.operators.tags import hit_rate
 from porchlight.sources.files import create_json, read_json
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import unit_vector
 from porchlight.vectors.leaders import first_rows, replay
 from porchlight.vectors.scoring import unit_rows
 
@@ -77,8 +76,7 @@ class TunedEncoder:
 def tune_encoder(labelled: DataFrame, base: Encoder) -> TunedEncoder:
     """Learn the layer from the ``train`` rows of all flags, encoding each distinct text and label once."""
     examples = labelled.where(F.col("data_split") == "train").groupBy("feature_text", F.col("label").cast("int")).count()
-    features = array_to_vector(unit_vector(embed(F.col("feature_text"), base)))
-    examples = materialize(examples.select("label", "count", features.alias("features")))
+    examples = materialize(examples.select("label", "count", unit_features(embed(F.col("feature_text"), base))))
     if examples.isEmpty():
         return TunedEncoder(base, (0.0,) * base.dimensions, 0.0)
     model = LogisticRegression(family="binomial", weightCol="count", regParam=0.003, maxIter=25).fit(examples)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.columns import FEED, REQUIRED_AMENITIES, VERSION_COLUMNS
 from porchlight.flags import Flag, input_columns
 from porchlight.jobs.answers import AnswerBook
+from porchlight.jobs.collection import latest_writes
 from porchlight.jobs.tagging import taggable_listings
 from porchlight.models.answerers import OFFLINE_MODEL, ChatModel, HostedChatClient, KeywordClient, Model
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, SentenceEncoder
-from porchlight.sources.inputs import load_history
+from porchlight.sources.inputs import load_history, load_table
 from porchlight.sources.tables import Table
 from porchlight.sources.workspace import new_folder, unique_name
 
@@ -45,6 +46,11 @@ def listings_for_flags(spark: SparkSession, data_dir: str, flags: Sequence[Flag]
     return taggable_listings(history_for_flags(spark, data_dir, flags), flags)
 
 
+def collection_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the collection holds once every vector write is loaded."""
+    return latest_writes(load_table(spark, data_dir, "listing_vectors"))
+
+
 def configured_encoder(spark: SparkSession) -> Encoder:
     """The sentence model that the session names, or with a warning the offline encoder."""
     if name := spark.conf.get(SENTENCE_MODEL_SETTING, None):

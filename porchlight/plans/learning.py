@@ -8,8 +8,7 @@ from porchlight.flags import Flag
 from porchlight.learning.classifiers import classify_entries, classify_texts, labelled_texts
 from porchlight.learning.clusters import cluster_entries
 from porchlight.learning.tuned_encoder import TunedEncoder, compare_encoders, tune_encoder
-from porchlight.plans.common import configured_encoder
-from porchlight.plans.search import collection_entries
+from porchlight.plans.common import collection_entries, configured_encoder
 from porchlight.sources.inputs import load_flags, load_history, load_table
 from porchlight.sources.workspace import materialize, new_folder
 

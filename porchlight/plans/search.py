@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import FEED, PLATFORM_ID
 from porchlight.functions.ordering import local_time
-from porchlight.jobs.collection import TextCollection, VectorCollection, latest_writes, unusable_vectors
+from porchlight.jobs.collection import TextCollection, VectorCollection, unusable_vectors
 from porchlight.operators.snapshot import current_listings
 from porchlight.operators.tags import keyword_tags
+from porchlight.plans.common import collection_entries
 from porchlight.sources.inputs import load_flags, load_history, load_table
 from porchlight.sources.workspace import new_folder
 from porchlight.vectors import neighbors
@@ -78,11 +79,6 @@ def approx_similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.nearest_others(collection_entries(spark, data_dir), PLATFORM_ID, options=APPROXIMATE)
 
 
-def collection_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the collection holds once every vector write is loaded."""
-    return latest_writes(load_table(spark, data_dir, "listing_vectors"))
-
-
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "search_queries")
 

@@ -83,6 +83,7 @@ class FolderStore(Store):
     """
 
     BOOKKEEPING = ".porchlight"
+    _DRAFTS = f"{BOOKKEEPING}/drafts"
     _MISFITS = f"{BOOKKEEPING}/misfits"
     _MAX_NAME_BYTES = 255
 
@@ -95,33 +96,42 @@ class FolderStore(Store):
 
     @contextmanager
     def write(self, address: str, content_type: str | None) -> Iterator[pa.NativeFile]:
-        with self._draft_of(self._path(address)) as draft:
-            with self._files.open_output_stream(draft) as stream:
-                yield stream
-            self._set_content_type(address, content_type)
+        draft = self._new_draft()
+        with self._files.open_output_stream(draft) as stream:
+            yield stream
+        self._publish(draft, address, content_type)
 
     def copy(self, source: str, target: str) -> None:
-        with self._draft_of(self._path(target)) as draft:
-            self._files.copy_file(self._path(source), draft)
-            self._set_content_type(target, self.content_type(source))
+        draft = self._new_draft()
+        self._files.copy_file(self._path(source), draft)
+        self._publish(draft, target, self.content_type(source))
 
     def folders_to_search(self, folder: str) -> list[str]:
         return [folder, self._MISFITS] if self._is_nameable(folder) else [self._MISFITS]
 
-    @contextmanager
-    def _draft_of(self, path: str) -> Iterator[str]:
-        """A file that takes its final name once complete, so a lost task leaves no partial object."""
-        drafts = f"{self.BOOKKEEPING}/drafts"
-        draft = f"{drafts}/{uuid.uuid4().hex}"
-        self._files.create_dir(drafts)
-        yield draft
-        self._files.create_dir(path.rpartition("/")[0])
-        self._files.move(draft, path)
+    def _new_draft(self) -> str:
+        """Files are written under a draft name, so that a lost task leaves no partial object."""
+        self._files.create_dir(self._DRAFTS)
+        return f"{self._DRAFTS}/{uuid.uuid4().hex}"
 
-    def _set_content_type(self, address: str, content_type: str | None) -> None:
+    def _publish(self, draft: str, address: str, content_type: str | None) -> None:
         if (content_type or None) != self.content_type(address):
-            with self._draft_of(self._type_path(address)) as draft, self._files.open_output_stream(draft) as stream:
+            type_draft = self._new_draft()
+            with self._files.open_output_stream(type_draft) as stream:
                 stream.write((content_type or "").encode())
+            self._rename(type_draft, self._type_path(address))
+        path = self._path(address)
+        try:
+            self._rename(draft, path)
+        except OSError:
+            # Another task may just have taken this name for a folder, or one of its folders' for a file.
+            if self._path(address) == path:
+                raise
+            self._rename(draft, self._path(address))
+
+    def _rename(self, draft: str, path: str) -> None:
+        self._files.create_dir(path.rpartition("/")[0])
+        self._files.move(draft, path)
 
     def _type_path(self, address: str) -> str:
         digest = hashlib.sha256(address.encode()).hexdigest()

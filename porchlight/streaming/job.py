@@ -1,12 +1,11 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from porchlight.session import session_settings
 from porchlight.sources.workspace import materialize, unique_name
 
 # Ids are remembered for good, as a repeat can come at any time, so they are kept on disk and not on the heap.
@@ -54,19 +53,3 @@ class StreamJob(ABC):
             self.apply(self.spark.table(f"{database}.{view}"), f"batch_{batch_id}")
         finally:
             self.spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the time of a block. A stream that is started inside keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,13 +1,13 @@
 """Divide vectors into cells around k-means centers, so that a probe need not visit all of them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +17,11 @@ from porchlight.vectors.scoring import MARGIN, to_column, to_matrix, unit_rows
 # Centers are broadcast; this many take 50 MB with 384 dimensions.
 MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 64
-_TRAINING_PASSES = 3
+_TRAINING_PASSES = 2
 _ROUTED_AT_ONCE = 256
 _SEED = 7
 
 
-def unit_vector(embedding: Column) -> Column:
-    """The embedding scaled to length one, as doubles."""
-
-    @F.arrow_udf("array<double>")
-    def scale(embeddings: pa.Array) -> pa.Array:
-        return to_column(unit_rows(to_matrix(embeddings), np.float64))
-
-    return scale(embedding)
-
-
 @dataclass(frozen=True)
 class Cells:
     """Per cell: its center of length one, its number of members and their least cosine to the center."""
@@ -72,21 +62,22 @@ class Cells:
 def divide(vectors: DataFrame, cell_count: Callable[[int], float]) -> tuple[Cells, DataFrame]:
     """Learn cells from a sample of a non-empty table, and return them with the table's rows and their ``cell``.
 
-    ``cell_count`` gives the number of cells for a number of rows.
+    ``cell_count`` gives the number of cells for a number of rows. Cells need only be compact, not
+    optimal, so a few passes of spherical k-means will do.
     """
     total = vectors.count()
-    wanted = max(2, min(math.ceil(cell_count(total)), MAX_CELLS))
+    wanted = min(math.ceil(cell_count(total)), MAX_CELLS)
     sample = vectors.sample(min(1.0, wanted * _SAMPLE_PER_CELL / total), seed=_SEED)
-    features = materialize(sample.select(array_to_vector(unit_vector(F.col("embedding"))).alias("features")))
-    k_means = KMeans(k=wanted, initMode="random", maxIter=_TRAINING_PASSES, seed=_SEED)
-    centers = unit_rows(np.array(k_means.fit(features).clusterCenters()))
+    seeds = sample.orderBy(F.xxhash64("position")).limit(wanted).select("embedding").toArrow()
+    centers = unit_rows(to_matrix(seeds["embedding"]))
+    for _ in range(_TRAINING_PASSES):
+        centers = _recentered(sample, centers)
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
     @F.arrow_udf("cell int, cosine float")
     def home(embeddings: pa.Array) -> pa.Array:
-        found = [(c.argmax(axis=1), c.max(axis=1)) for c in _center_cosines(embeddings, shared.value)]
-        cells, cosines = map(np.concatenate, zip(*found))
-        return pa.StructArray.from_arrays([cells.astype(np.int32), cosines], ["cell", "cosine"])
+        found = _nearest_centers(unit_rows(to_matrix(embeddings)), shared.value)
+        return pa.StructArray.from_arrays(found, ["cell", "cosine"])
 
     placed = materialize(vectors.withColumn("_home", home("embedding")).select(*vectors.columns, "_home.*"))
     sizes, least_cosines = np.zeros(len(centers), np.int64), np.ones(len(centers))
@@ -95,13 +86,42 @@ def divide(vectors: DataFrame, cell_count: Callable[[int], float]) -> tuple[Cell
     return Cells(centers, sizes, least_cosines), placed.drop("cosine")
 
 
+def _recentered(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Move each center to the mean direction of the vectors nearest to it; one without any is dropped."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centers)
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit = unit_rows(to_matrix(batch["embedding"]))
+            nearest, _ = _nearest_centers(unit, shared.value)
+            order = nearest.argsort()
+            cells, starts = np.unique(nearest[order], return_index=True)
+            yield pa.record_batch({"cell": cells, "total": to_column(np.add.reduceat(unit[order], starts))})
+
+    totals = (
+        vectors.select("embedding")
+        .mapInArrow(partial_sums, "cell int, total array<float>")
+        .groupBy("cell")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"))
+    )
+    return unit_rows(to_matrix(totals.toArrow().sort_by("cell")["total"]))
+
+
+def _nearest_centers(unit: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest center, and its cosine to it."""
+    found = [(cosines.argmax(axis=1), cosines.max(axis=1)) for cosines in _center_cosines(unit, centers)]
+    cells, best = map(np.concatenate, zip(*found))
+    return cells.astype(np.int32), best
+
+
 def _route(centers: np.ndarray, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> Callable[..., Column]:
     """A function of an embedding and a limit that lists cells. ``choose`` gives list lengths and cells."""
     shared = SparkSession.active().sparkContext.broadcast(centers)
 
     @F.arrow_udf("array<int>")
     def route(embeddings: pa.Array, limits: pa.Array) -> pa.Array:
-        parts = map(choose, _center_cosines(embeddings, shared.value), _chunks(np.asarray(limits)))
+        cosines = _center_cosines(unit_rows(to_matrix(embeddings)), shared.value)
+        parts = map(choose, cosines, _chunks(np.asarray(limits)))
         lengths, cells = map(np.concatenate, zip(*parts))
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), cells.astype(np.int32))
 
@@ -112,8 +132,8 @@ def _chunks(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, range(_ROUTED_AT_ONCE, len(rows), _ROUTED_AT_ONCE))
 
 
-def _center_cosines(embeddings: pa.Array, centers: np.ndarray):
-    return (chunk @ centers.T for chunk in _chunks(unit_rows(to_matrix(embeddings))))
+def _center_cosines(unit: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    return (chunk @ centers.T for chunk in _chunks(unit))
 
 
 def _angle(cosine: np.ndarray) -> np.ndarray:

@@ -66,13 +66,14 @@ def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opti
     tile = ["space", "lane", "shard"]
 
     def deal(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
-        return (
+        dealt = (
             side.join(grid, "space")
             .withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop("lanes", "shards")
-            .repartition(tasks, *tile)
         )
+        # Renaming gives the sides columns of their own, also where both come from one table.
+        return dealt.toDF(*dealt.columns).repartition(tasks, *tile)
 
     nothing = to_arrow_schema(reducer.schema).empty_table()
 
