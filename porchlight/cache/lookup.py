@@ -38,11 +38,11 @@ def look_up(
     match = F.struct("entry_id", "feature_value", *carried).alias("match")
     targets = live_entries(entries, flags).select(F.col("flag").alias("space"), "position", "embedding", match)
     found = _best_entries(probes, targets, options).select("key", "match.*", F.col("score").alias("similarity_score"))
-    answers = materialize(probes.select("key", "copies").join(found, "key", "left"))
     # A rejected request joins on its own id, which matches nothing but keeps such rows spread out.
-    rows = keyed.drop("embedding").withColumn("key", F.coalesce("key", F.col("request_id").cast("string"))).distinct()
-    outcome = F.when(F.col("copies").isNull(), "rejected").when(F.col("entry_id").isNull(), "miss").otherwise("hit")
-    return salted_join(rows, answers, ["key"], "left").withColumn("outcome", outcome).drop("key", "copies")
+    marks = {"is_rejected": F.col("key").isNull(), "key": F.coalesce("key", F.col("request_id").cast("string"))}
+    joined = salted_join(keyed.drop("embedding").withColumns(marks).distinct(), found, ["key"], "left", sizes=probes)
+    outcome = F.when(F.col("is_rejected"), "rejected").when(F.col("entry_id").isNull(), "miss").otherwise("hit")
+    return joined.withColumn("outcome", outcome).drop(*marks)
 
 
 def entry_usage(lookups: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The stored semantic cache, and the decision between reusing an answer and asking the model."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from porchlight.operators.keyed import salted_join
 from porchlight.sources.batches import Batch, BatchFolder, next_number
 from porchlight.sources.files import declare
 from porchlight.sources.workspace import materialize, new_folder, unique_name
-from porchlight.vectors.leaders import best_earlier, first_rows, follow_leaders, leaders_of
+from porchlight.vectors.joins import PROBE_COLUMNS, best_matches
+from porchlight.vectors.leaders import as_source, best_earlier, first_rows, follow_leaders, leaders_of
 from porchlight.vectors.options import EXACT, JoinOptions
 
 ENTRY_COLUMNS = ("entry_id", "flag", "feature_text", "feature_value", "written_epoch", "embedding")
@@ -81,11 +83,16 @@ class SemanticCache:
         self._rejected.add(rejected_requests(requests, self.flags))
         month = F.date_format(F.col("requested_at").cast("date"), "yyyy-MM")
         by_month = BatchFolder(spark, new_folder(spark, "requests"), ["month"])
-        by_month.add(accepted_requests(requests, self.flags).withColumn("month", month))
-        accepted = by_month.read()
+        accepted = by_month.store(accepted_requests(requests, self.flags).withColumn("month", month))
         months = sorted(row.month for row in accepted.select("month").distinct().collect())
-        for name in months or [None]:
-            self.decide(accepted.where(F.col("month") == name).drop("month"), name)
+        # A month needs only the entries of those before it, so their decisions can be worked out meanwhile.
+        with ThreadPoolExecutor(1) as background:
+            runs = [
+                background.submit(self._store_misses(accepted.where(F.col("month") == name).drop("month"), name))
+                for name in months or ["no_requests"]
+            ]
+        for run in runs:
+            run.result()
         return self.decisions()
 
     def decide(self, requests: DataFrame, run: str | None = None) -> DataFrame:
@@ -98,14 +105,16 @@ class SemanticCache:
 
         Repeating a named ``run`` after a stop carries on from what it stored and changes no decision.
         """
-        run = run or unique_name("run")
+        store_decisions = self._store_misses(requests, run or unique_name("run"))
+        return store_decisions()
+
+    def _store_misses(self, requests: DataFrame, run: str) -> Callable[[], DataFrame]:
+        """Ask the model about a run's misses and store them. Returns the step that stores its decisions."""
         if finished := self._decisions.find(run):
-            return self._decisions.read([finished])
+            return lambda: self._decisions.read([finished])
         batches = self._entries.batches()
         own = next((batch for batch in batches if batch.name == run), None)
         number = own.number if own else next_number(batches)
-        earlier = [batch for batch in batches if batch.number < number]
-
         rows = requests.withColumns(
             {
                 "space": F.col("flag"),
@@ -115,23 +124,30 @@ class SemanticCache:
             }
         )
         points, unmatchable = self._distinct_points(rows)
-        covers = None
+        uncovered, covers = points, None
+        if earlier := [batch for batch in batches if batch.number < number]:
+            # A repeated run stores no more misses, so it must find every match that the first attempt did.
+            options = self._options.exact() if own else self._options
+            found = best_matches(points.select(*PROBE_COLUMNS), self._targets(earlier), options=options)
+            points = materialize(points.join(found.select("key", as_source()), "key", "left"))
+            uncovered = points.where(F.col("source").isNull()).drop("source")
         if own is None:
-            followed = follow_leaders(points, self._targets(earlier) if earlier else None, self._options)
+            followed = follow_leaders(uncovered, self._options)
             if not self._options.is_exact:
                 followed = covers = materialize(followed)
             own = self._entries.add(self._new_entries(leaders_of(followed), unmatchable), run)
 
-        rows = rows.drop(*_QUESTION).distinct()
-        targets = self._targets([*earlier, own])
-        if covers is None:
-            sourced = best_earlier(rows, points, targets, self._options)
-        else:
-            sourced = _from_covers(rows, covers, targets)
-        if unmatchable is not None:
-            alone = _own_entries(unmatchable.drop(*_QUESTION), self._entries.read([own]))
-            sourced = sourced.unionByName(alone, allowMissingColumns=True)
-        return self._decisions.store(_as_decisions(sourced, number), run)
+        def store_decisions() -> DataFrame:
+            distinct_rows, new_entries = rows.drop(*_QUESTION).distinct(), self._targets([own])
+            if covers is None:
+                sourced = best_earlier(distinct_rows, points, new_entries, self._options)
+            else:
+                sourced = _first_found(distinct_rows, points, covers, new_entries)
+            if unmatchable is not None:
+                sourced = sourced.unionByName(_own_entries(unmatchable.drop(*_QUESTION), self._entries.read([own])))
+            return self._decisions.store(_as_decisions(sourced, number), run)
+
+        return store_decisions
 
     def _distinct_points(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The distinct vectors, and the rows, if any, that cannot even match a copy of themselves."""
@@ -178,17 +194,19 @@ def _match() -> Column:
     return F.struct("entry_id", "source_request_id", "feature_value").alias("match")
 
 
-def _from_covers(rows: DataFrame, covers: DataFrame, targets: DataFrame) -> DataFrame:
+def _first_found(rows: DataFrame, points: DataFrame, covers: DataFrame, new_entries: DataFrame) -> DataFrame:
     """Answer each row from the entry that first covered its vector, without looking for a closer one."""
-    sources = covers.select("key", "copies", "space", "score", F.col("leader").alias("position"))
-    sources = sources.join(targets, ["space", "position"])
-    sources = materialize(sources.select("key", "copies", F.struct("position", "score", "match").alias("source")))
-    return salted_join(rows, sources, ["key"]).drop("copies")
+    led = covers.select("key", "space", "score", F.col("leader").alias("position"))
+    followers = led.groupBy("space", "position").agg(F.count("*").alias("copies"))
+    sources = salted_join(led, new_entries, ["space", "position"], sizes=followers).select("key", as_source())
+    if "source" in points.columns:
+        sources = sources.union(points.select("key", "source").dropna())
+    return salted_join(rows, sources, ["key"], sizes=points)
 
 
 def _own_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    source = F.struct("position", F.lit(1.0).alias("score"), _match())
-    return rows.join(entries.select("flag", "position", source.alias("source")), ["flag", "position"])
+    own = entries.select("flag", "position", F.lit(1.0).alias("score"), _match())
+    return rows.join(own.select("flag", "position", as_source()), ["flag", "position"])
 
 
 def _as_decisions(sourced: DataFrame, number: int) -> DataFrame:

@@ -33,8 +33,8 @@ class AnswerBook:
         keyed = questions.withColumn("prompt_key", fingerprint("prompt"))
         prompts = materialize(keyed.groupBy("prompt_key", "prompt").agg(F.count("*").alias("copies")))
         self._ask_new(prompts.drop("copies"))
-        replies = prompts.select("prompt_key", "copies").join(self._replies.read().drop("prompt"), "prompt_key")
-        return salted_join(keyed, replies, ["prompt_key"]).drop("prompt_key", "copies")
+        replies = self._replies.read().drop("prompt")
+        return salted_join(keyed, replies, ["prompt_key"], sizes=prompts).drop("prompt_key")
 
     def _ask_new(self, prompts: DataFrame) -> None:
         stored = self._replies.batches()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import CURRENT_KEY
 from porchlight.operators.history import version_position
+from porchlight.operators.keyed import broadcast_if_few
 from porchlight.sources.batches import MergedTable
 from porchlight.sources.tables import Table, replace_partitions
 from porchlight.sources.workspace import materialize
@@ -44,7 +45,7 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
     fewest = F.ceil(F.sum("_rows").over(in_partition) / table.max_file_rows)
     untidy = (F.count("*").over(in_partition) > fewest) | (F.max("_rows").over(in_partition) > table.max_file_rows)
     rows_before = F.sum("_rows").over(in_partition.orderBy("_file")) - F.col("_rows")
-    offsets = materialize(files.select("_file", F.when(untidy, rows_before).alias("_offset")).dropna())
+    offsets = broadcast_if_few(files.select("_file", F.when(untidy, rows_before).alias("_offset")).dropna())
     if not offsets.isEmpty():
         # A row's place in its file and the file's offset number a partition's rows without sorting them.
         rows = spark.table(table.name)

@@ -36,27 +36,39 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    sizes: DataFrame | None = None,
     weight: str = "copies",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, whose ``weight`` column counts the key's rows.
+    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is ``inner``, ``left`` or ``left_semi``.
 
-    Only hot keys are salted: their lookup row is repeated once per shard and their rows are dealt to
-    the shards by input partition, which also separates identical rows. The shard counts of the
-    ``MAX_HOT_KEYS`` heaviest keys are broadcast; any other key is too small a share to matter and
-    joins unsalted. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    The ``weight`` column of ``sizes``, or else of the lookup, counts each key's rows. Only hot keys are
+    salted: their lookup row is repeated once per shard, and their rows are dealt to the shards by input
+    partition, which also separates identical rows. The shard counts of the ``MAX_HOT_KEYS`` heaviest
+    keys are broadcast; any other key is too small a share to matter and joins unsalted.
     """
-    shards = F.greatest(F.ceil(F.col(weight) / rows_per_shard), F.lit(1)).cast("int")
-    hot = (
-        lookup.where(F.col(weight) > rows_per_shard)
-        .select(*keys, shards.alias("_shards"))
-        .orderBy(F.desc("_shards"))
+    keys = list(keys)
+    hot = F.broadcast(
+        (lookup if sizes is None else sizes)
+        .where(F.col(weight) > rows_per_shard)
+        .select(*keys, F.ceil(F.col(weight) / rows_per_shard).cast("int").alias("_shards"))
+        # Both sides must agree on the hot keys, so the order leaves no ties.
+        .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_KEYS)
     )
-    salt = F.spark_partition_id() % F.coalesce("_shards", F.lit(1))
-    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_shards")
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    shards = F.coalesce("_shards", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % shards)
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.drop("_shards").join(repeated.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed once and marked for broadcast if they number at most ``MAX_BROADCAST_KEYS``.
+
+    Adaptive execution finds the same out only after it has shuffled the large side of the join.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_KEYS else rows
 
 
 def rows_with_keys(

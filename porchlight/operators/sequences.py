@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight.operators.keyed import broadcast_if_few
 from porchlight.sources.workspace import materialize
 
 
@@ -23,8 +24,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select("_group", "_slice", shift.alias("_shift"))
     )
-    numbered = sliced.join(shifts, ["_group", "_slice"]).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_group", "_slice", "_serial", "_shift")
+    shifted = sliced.join(broadcast_if_few(shifts), ["_group", "_slice"])
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_group", "_slice", "_serial", "_shift")
 
 
 def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: str) -> DataFrame:

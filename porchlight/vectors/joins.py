@@ -20,9 +20,12 @@ from porchlight.sources.workspace import materialize
 from porchlight.vectors.cells import Cells, divide
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import Block, Pairs, best_pairs, close_pairs
-from porchlight.vectors.tiles import Reducer, score_by_broadcast, score_by_tiles
+from porchlight.vectors.tiles import Reducer, largest_space, score_by_broadcast, score_by_tiles
 
+PROBE_COLUMNS = ("space", "key", "threshold", "embedding")
 NO_THRESHOLD = -1.0
+# A few tile-sized cells are too wide for a probe to be sure of skipping any.
+_MIN_TILES_FOR_CELLS = 4
 _TUNING_PROBES = 1_000
 _ENOUGH_MATCHES = 100
 
@@ -67,8 +70,9 @@ def compare(
 ) -> DataFrame:
     """Run the reducer so that each probe meets each target within its threshold once.
 
-    A side that is small enough is broadcast. Otherwise the targets are divided into cells, and a probe
-    goes only to the cells that can hold a match. An approximate join goes only to its nearest cells.
+    A side that is small enough is broadcast; otherwise both are cut into tiles. Many targets are first
+    divided into cells, and a probe goes only to the cells that can hold a match or, in an approximate
+    join, only to its nearest cells.
     ``top`` says that the reducer keeps only that many best targets, which narrows the search further.
     """
     if options.is_exact:
@@ -76,8 +80,8 @@ def compare(
         if scored is not None:
             return scored
     probes, targets = materialize(probes), materialize(targets)
-    if targets.isEmpty():
-        return probes.sparkSession.createDataFrame([], reducer.schema)
+    if largest_space(targets) <= (_MIN_TILES_FOR_CELLS * options.tile_rows if options.is_exact else 0):
+        return score_by_tiles(probes, targets, reducer, options)
     embedding = F.col("embedding")
     if options.is_exact:
         cells, placed = divide(targets, lambda rows: 2 * rows / options.tile_rows)

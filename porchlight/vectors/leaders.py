@@ -13,18 +13,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.keyed import salted_join
 from porchlight.operators.sequences import number_rows
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.joins import compare, earliest_matches, pair_reducer
+from porchlight.vectors.joins import PROBE_COLUMNS, compare, earliest_matches, pair_reducer
 from porchlight.vectors.options import EXACT, JoinOptions
-from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, close_pairs
+from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs
+from porchlight.vectors.tiles import largest_space
 
-_PROBE = ("space", "key", "threshold", "embedding")
-_SETTLED_AT_ONCE = 256
+_SETTLED_SINGLY = 128
 # Settling heads is kept up only while each pass leaves less than this share of its points open.
 _WORTHWHILE_SHRINK = 0.7
 
@@ -42,30 +42,21 @@ def first_rows(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def follow_leaders(points: DataFrame, earlier: DataFrame | None = None, options: JoinOptions = EXACT) -> DataFrame:
+def follow_leaders(points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
     """Add ``leader``, the position of a leader that covers the point or its own, and their ``score``.
 
-    ``earlier`` holds leaders from before these points, with ``space``, ``position`` and ``embedding``.
-
-    Each pass settles the first ``head_rows`` open points of every space in a task, and removes the
-    points that their leaders cover. That is quick where few leaders cover much. Where it is not, the
-    pass also takes every point without an earlier open neighbor as a leader, all at once; Blelloch,
-    Fineman and Shun (SPAA 2012) show that few such passes are needed. Passes go on until no point is open.
+    A pass settles the first ``head_rows`` open points of every space in a task, and removes the points
+    that their leaders cover. That is quick where few leaders cover much. Where it is not, the next pass
+    takes every point without an earlier open neighbor as a leader, all at once; Blelloch, Fineman and
+    Shun (SPAA 2012) show that a random order needs few such passes. Passes go on until no point is open.
     """
-    settled = []
-    if earlier is not None:
-        covered, points = _split_covered(points, earlier, options)
-        settled.append(covered)
-    open_before = None
-    while (largest := _largest_space(points)) > options.head_rows:
+    settled, open_before = [], None
+    while (largest := largest_space(points)) > options.head_rows:
         if open_before is not None and largest > open_before * _WORTHWHILE_SHRINK:
             decided, rest = _split_unpreceded(points, options)
             open_before, join_options = None, options
         else:
-            numbered = number_rows(points, ["space"], ["position"], "_place")
-            in_head = F.col("_place") < options.head_rows
-            decided = materialize(_settle(numbered.where(in_head).drop("_place")))
-            rest = numbered.where(~in_head).drop("_place")
+            decided, rest = _split_head(points, options)
             open_before, join_options = largest, options.exact()
         covered, points = _split_covered(rest, leaders_of(decided), join_options)
         settled += [decided, covered]
@@ -78,34 +69,43 @@ def leaders_of(followed: DataFrame) -> DataFrame:
 
 
 def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
-    """Add ``source``: the ``score``, ``position`` and ``match`` of the best leader up to each row.
+    """Add ``source``: the ``position``, ``score`` and ``match`` of the best leader up to each row.
 
     Each distinct vector is scored once, for the leaders that beat all before them. Its rows then pick
-    from those by position, so a repeated vector moves on to a closer leader once there is one.
+    from those by position, so a repeated vector moves on to a closer leader once there is one. Points
+    may bring a ``source`` from before these leaders, which holds until one of them beats it.
     """
-    probes = points.select(*_PROBE, "position", "last_position")
+    probes = points.select(*PROBE_COLUMNS, "position", "last_position")
     steps = compare(probes, leaders, pair_reducer(probes, leaders, _improvements), options.exact())
-    step = F.struct((-F.col("score")).alias("rank"), "position", "score", "match")
+    if "source" in points.columns:
+        steps = steps.unionByName(points.where(F.col("source").isNotNull()).select("key", "source.*"))
+    step = F.struct((-F.col("score")).alias("rank"), as_source())
     ladders = steps.groupBy("key").agg(F.collect_list(step).alias("_steps"))
-    ladders = materialize(ladders.join(points.select("key", "copies"), "key"))
-    source = F.array_min(F.filter("_steps", lambda leader: leader["position"] <= F.col("position")))
-    return salted_join(rows, ladders, ["key"]).withColumn("source", source).drop("_steps", "copies")
+    best = F.array_min(F.filter("_steps", lambda step: step["source"]["position"] <= F.col("position")))
+    return salted_join(rows, ladders, ["key"], sizes=points).withColumn("source", best["source"]).drop("_steps")
+
+
+def as_source() -> Column:
+    """A match row as the column ``source``."""
+    return F.struct("position", "score", "match").alias("source")
 
 
 def replay(rows: DataFrame, points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
     """``best_earlier`` from an empty start. Points carry the ``match`` that they would have as leaders."""
-    leaders = leaders_of(follow_leaders(points, options=options))
-    return best_earlier(rows, points, leaders.select("space", "position", "embedding", "match"), options)
+    leaders = leaders_of(follow_leaders(points, options)).select("space", "position", "embedding", "match")
+    return best_earlier(rows, points, materialize(leaders), options)
 
 
-def _largest_space(points: DataFrame) -> int:
-    return points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+def _split_head(points: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
+    numbered = number_rows(points, ["space"], ["position"], "_place")
+    in_head = F.col("_place") < options.head_rows
+    return materialize(_settle(numbered.where(in_head).drop("_place"))), numbered.where(~in_head).drop("_place")
 
 
 def _earlier_neighbors(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:
     """Add ``leader`` and ``score`` for the first of ``others`` within the threshold; null unless it is earlier."""
     targets = others.select("space", "position", "embedding", F.lit(True).alias("match"))
-    found = earliest_matches(points.select(*_PROBE), targets, options)
+    found = earliest_matches(points.select(*PROBE_COLUMNS), targets, options)
     joined = points.join(found.select("key", F.col("position").alias("leader"), "score"), "key", "left")
     return materialize(joined.withColumn("leader", F.when(F.col("leader") < F.col("position"), F.col("leader"))))
 
@@ -133,20 +133,33 @@ def _settle_in_order(points: pa.Table) -> pa.Table:
     points = points.sort_by("position")
     block = Block.of(points.select(["threshold", "embedding"]))
     leader, score = np.arange(len(block)), np.ones(len(block))
-    waiting = np.arange(len(block))
-    while len(waiting):
-        front = block.take(waiting[:_SETTLED_AT_ONCE])
-        pairs = close_pairs(front, front)
-        close = np.zeros((len(front), len(front)), bool)
-        close[pairs.probe, pairs.target] = True
-        leads = np.zeros(len(front), bool)
-        for i in range(len(front)):
+
+    def uncovered(followers: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+        """Record which of the followers the leaders cover, and return the others."""
+        start, targets = 0, block.take(leaders)
+        for piece in block.take(followers).pieces(len(leaders)):
+            found = close_pairs(piece, targets).first(1)
+            covered = followers[start + found.probe]
+            leader[covered], score[covered] = leaders[found.target], found.score
+            start += len(piece)
+        return followers[leader[followers] == followers]
+
+    def leaders_among(waiting: np.ndarray) -> np.ndarray:
+        """Settle the earlier half, then what its leaders leave of the later half."""
+        if len(waiting) > _SETTLED_SINGLY:
+            earlier, later = np.array_split(waiting, 2)
+            first = leaders_among(earlier)
+            rest = uncovered(later, first)
+            return np.append(first, leaders_among(rest)) if len(rest) else first
+        few = block.take(waiting)
+        close = all_scores(few, few) >= few.column("threshold")[:, None]
+        leads = np.zeros(len(few), bool)
+        for i in range(len(few)):
             leads[i] = not (close[i] & leads).any()
-        new_leaders = waiting[np.flatnonzero(leads)]
-        waiting = np.delete(waiting, np.flatnonzero(leads))
-        covered = close_pairs(block.take(waiting), block.take(new_leaders)).first(1)
-        leader[waiting[covered.probe]], score[waiting[covered.probe]] = new_leaders[covered.target], covered.score
-        waiting = np.delete(waiting, covered.probe)
+        uncovered(waiting[~leads], waiting[leads])
+        return waiting[leads]
+
+    leaders_among(np.arange(len(block)))
     return points.append_column("leader", points["position"].take(leader)).append_column("score", [score])
 
 

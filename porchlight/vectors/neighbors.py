@@ -85,11 +85,11 @@ def nearest_others(entries: DataFrame, entry_id: str, count: int = RESULTS, opti
         best_matches(probes, as_targets(foremost, entry_id), count + 1, options)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(neighbor)).alias("closest"))
-        .join(keyed.groupBy("key").agg(F.count("*").alias("copies")), "key")
     )
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("copies"))
     others = F.slice(F.filter("closest", lambda found: found["neighbor_id"] != F.col(entry_id)), 1, count)
     return (
-        salted_join(keyed.drop("embedding"), materialize(closest), ["key"])
+        salted_join(keyed.drop("embedding"), closest, ["key"], sizes=sizes)
         .select(entry_id, F.posexplode(others))
         .select(entry_id, (F.col("pos") + 1).alias("result_rank"), "col.neighbor_id", "col.score")
     )

@@ -7,7 +7,9 @@ and a block of targets, sorted by position, into a few rows per probe. Pairs nev
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -62,7 +64,8 @@ def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opti
     spaces, tiles = grid.agg(F.count("*"), F.sum(F.col("lanes") * F.col("shards"))).first()
     if spaces <= MAX_BROADCAST_KEYS:
         grid = F.broadcast(grid)
-    tasks = min(2 * (tiles or 1), MAX_TILE_TASKS)
+    # Tiles are dealt to tasks by hash; spare tasks make it rare for two to share one.
+    tasks = min(4 * (tiles or 1), MAX_TILE_TASKS)
     tile = ["space", "lane", "shard"]
 
     def deal(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
@@ -87,25 +90,30 @@ def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opti
     return by_lane.cogroup(by_shard).applyInArrow(score_tile, reducer.schema)
 
 
+def largest_space(vectors: DataFrame) -> int:
+    """The most vectors that any one space holds."""
+    largest = vectors.groupBy("space").count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
 def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool) -> DataFrame:
-    shared = streamed.sparkSession.sparkContext.broadcast(small)
+    shared = streamed.sparkSession.sparkContext.broadcast(_split_by_space(small, by_position=not small_is_probes))
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = dict(_blocks_by_space(shared.value, by_position=not small_is_probes))
+        held = cache(lambda space: Block.of(shared.value[space]))
         for batch in batches:
-            for space, block in _blocks_by_space(pa.table(batch), by_position=small_is_probes):
-                if space in held:
-                    sides = (held[space], block) if small_is_probes else (block, held[space])
-                    yield from reducer.run(*sides).to_batches()
+            for space, table in _split_by_space(pa.table(batch), by_position=small_is_probes).items():
+                if space in shared.value:
+                    sides = (held(space), Block.of(table)) if small_is_probes else (Block.of(table), held(space))
+                    yield from reducer.run(*sides).combine_chunks().to_batches()
 
     scored = streamed.mapInArrow(score_batches, reducer.schema)
     return scored if len(small) else scored.limit(0)
 
 
-def _blocks_by_space(table: pa.Table, by_position: bool) -> Iterator[tuple[str, Block]]:
-    order = ["space", "position"] if by_position else ["space"]
-    table = table.sort_by([(name, "ascending") for name in order])
-    start = 0
-    for group in pc.value_counts(table["space"]).to_pylist():
-        yield group["values"], Block.of(table.slice(start, group["counts"]))
-        start += group["counts"]
+def _split_by_space(table: pa.Table, by_position: bool) -> dict[str, pa.Table]:
+    keys = ["space", "position"] if by_position else ["space"]
+    order = pc.sort_indices(table, [(name, "ascending") for name in keys])
+    spaces, counts = pc.value_counts(table["space"].take(order)).flatten()
+    members = np.split(np.asarray(order), np.cumsum(counts))
+    return {space: table.take(indexes) for space, indexes in zip(spaces.to_pylist(), members)}

@@ -17,8 +17,10 @@ from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, RecordingClient, at_angl
 from tests.helpers import assert_same_rows, column, stopping_at
 
 YES, NO = "24/7 doorman", "part-time doorman"
-BOTH_ROUTES = pytest.mark.parametrize(
-    "options", [EXACT, JoinOptions(broadcast_rows=10, tile_rows=60)], ids=["broadcast", "tiles"]
+EVERY_ROUTE = pytest.mark.parametrize(
+    "options",
+    [EXACT, JoinOptions(broadcast_rows=10, tile_rows=60), JoinOptions(broadcast_rows=10, tile_rows=15)],
+    ids=["broadcast", "tiles", "cells"],
 )
 
 
@@ -141,7 +143,7 @@ def test_lookup_takes_the_oldest_of_the_best_live_entries(spark):
     assert sorted(found.select("request_id", "outcome", "entry_id").collect()) == expected
 
 
-@BOTH_ROUTES
+@EVERY_ROUTE
 def test_conflicts_count_every_copy(spark, entry_rows, options):
     ids, _, _, answers, _, vectors = zip(*entry_rows)
     matrix = np.where(np.not_equal.outer(answers, answers), brute_force.scores(vectors, vectors), -1)
@@ -153,7 +155,7 @@ def test_conflicts_count_every_copy(spark, entry_rows, options):
     assert_same_rows(conflicts(frame(spark, ENTRY_SCHEMA, entry_rows), [DOORMAN], options).collect(), expected)
 
 
-@BOTH_ROUTES
+@EVERY_ROUTE
 def test_calibration_counts_each_pair_once(spark, entry_rows, options):
     _, _, _, answers, _, vectors = zip(*entry_rows)
     upper = np.triu_indices(len(vectors), 1)

@@ -14,7 +14,12 @@ from tests import brute_force
 from tests.builders import at_angle, clustered_vectors, frame
 from tests.helpers import assert_same_rows, column
 
-TILED = JoinOptions(broadcast_rows=10, tile_rows=60)
+ROUTES = {
+    "broadcast targets": EXACT,
+    "broadcast probes": JoinOptions(broadcast_rows=135),
+    "tiles": JoinOptions(broadcast_rows=10, tile_rows=80),
+    "cells": JoinOptions(broadcast_rows=10, tile_rows=25),
+}
 ENTRIES = "lp_listing_id string, embedding array<float>"
 SEARCHES = "query_id long, embedding array<float>, lp_provider_id string, required_tag string"
 
@@ -33,7 +38,7 @@ def replayed(spark, vectors, threshold, options):
 
 
 @pytest.mark.parametrize("count, threshold", [(1, 0.97), (4, NO_THRESHOLD)])
-@pytest.mark.parametrize("options", [EXACT, JoinOptions(broadcast_rows=150), TILED], ids=["targets", "probes", "tiles"])
+@pytest.mark.parametrize("options", ROUTES.values(), ids=ROUTES)
 def test_best_matches(spark, options, count, threshold):
     vectors = clustered_vectors(1, 420, dimensions=16)
     probes, targets = vectors[:120], vectors[120:]
@@ -69,7 +74,7 @@ def test_exact_routing_skips_most_cells(spark):
         (EXACT, 0.97),
         (JoinOptions(head_rows=60), 0.9),
         (JoinOptions(head_rows=30), 0.98),
-        (JoinOptions(head_rows=40, broadcast_rows=100, tile_rows=150), 0.985),
+        (JoinOptions(head_rows=40, broadcast_rows=100, tile_rows=50), 0.985),
     ],
     ids=["one head", "several heads", "unpreceded points", "tiles"],
 )
@@ -83,7 +88,7 @@ def test_leaders_along_a_chain_where_each_depends_on_the_one_before(spark):
     assert replayed(spark, vectors, 0.97, JoinOptions(head_rows=7)) == brute_force.one_by_one(vectors, 0.97)
 
 
-@pytest.mark.parametrize("options", [EXACT, TILED], ids=["broadcast", "tiles"])
+@pytest.mark.parametrize("options", ROUTES.values(), ids=ROUTES)
 def test_neighbors_among_many_copies(spark, options):
     vectors = clustered_vectors(5, 200, dimensions=16)
     matrix = brute_force.scores(vectors, vectors)
