@@ -19,7 +19,7 @@ from porchlight.operators.keyed import first_per_key
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.cells import Cells, divide
 from porchlight.vectors.options import EXACT, JoinOptions
-from porchlight.vectors.scoring import Block, Pairs, best_pairs, close_pairs
+from porchlight.vectors.scoring import Block, Pairs, best_pairs
 from porchlight.vectors.tiles import Reducer, largest_space, score_by_broadcast, score_by_tiles
 
 PROBE_COLUMNS = ("space", "key", "threshold", "embedding")
@@ -39,12 +39,6 @@ def best_matches(
     return first_per_key(found, ["key"], [F.desc("score"), "position"], count, "result_rank")
 
 
-def earliest_matches(probes: DataFrame, targets: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
-    """A match row for each probe's first target, by position, within its threshold."""
-    reducer = pair_reducer(probes, targets, lambda block, others: close_pairs(block, others).first(1))
-    return first_per_key(compare(probes, targets, reducer, options), ["key"], ["position"], 1, "_rank").drop("_rank")
-
-
 def pair_reducer(probes: DataFrame, targets: DataFrame, select: Callable[[Block, Block], Pairs]) -> Reducer:
     """A reducer that returns the pairs picked by ``select`` as match rows."""
 
@@ -76,22 +70,14 @@ def compare(
     ``top`` says that the reducer keeps only that many best targets, which narrows the search further.
     """
     if options.is_exact:
-        scored = score_by_broadcast(probes, targets, reducer, options, few_probes)
-        if scored is not None:
-            return scored
+        return _compare_exactly(probes, targets, reducer, options, top, few_probes)
     probes, targets = materialize(probes), materialize(targets)
-    if largest_space(targets) <= (_MIN_TILES_FOR_CELLS * options.tile_rows if options.is_exact else 0):
-        return score_by_tiles(probes, targets, reducer, options)
-    embedding = F.col("embedding")
-    if options.is_exact:
-        cells, placed = divide(targets, lambda rows: 2 * rows / options.tile_rows)
-        if top:
-            probes = _with_tight_thresholds(probes, placed, cells, top, options)
-        visits = cells.within_reach(embedding, F.col("threshold"))
-    else:
-        cells, placed = divide(targets, lambda rows: math.sqrt(rows) / 4)
-        needed = cells_needed(probes, placed, cells, top or 1, options)
-        visits = cells.nearest(embedding, needed, min_members=top or 1)
+    # Measuring the recall would answer this many probes exactly anyway.
+    if probes.count() <= _TUNING_PROBES or targets.isEmpty():
+        return _compare_exactly(probes, targets, reducer, options.exact(), top, few_probes=True)
+    cells, placed = divide(targets, lambda rows: math.sqrt(rows) / 4)
+    needed = cells_needed(probes, placed, cells, top or 1, options)
+    visits = cells.nearest(F.col("embedding"), needed, min_members=top or 1)
     return _compare_in_cells(probes, visits, placed, reducer, options)
 
 
@@ -139,6 +125,22 @@ def _quantile(depths: list[int], share: float) -> int:
     return int(np.quantile(depths or [1], share, method="higher"))
 
 
+def _compare_exactly(
+    probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions, top: int | None, few_probes: bool
+) -> DataFrame:
+    scored = score_by_broadcast(probes, targets, reducer, options, few_probes)
+    if scored is not None:
+        return scored
+    probes, targets = materialize(probes), materialize(targets)
+    if largest_space(targets) <= _MIN_TILES_FOR_CELLS * options.tile_rows:
+        return score_by_tiles(probes, targets, reducer, options)
+    cells, placed = divide(targets, lambda rows: 2 * rows / options.tile_rows)
+    if top:
+        probes = _with_tight_thresholds(probes, placed, cells, top, options)
+    visits = cells.within_reach(F.col("embedding"), F.col("threshold"))
+    return _compare_in_cells(probes, visits, placed, reducer, options)
+
+
 def _compare_in_cells(
     probes: DataFrame, visits: Column, placed: DataFrame, reducer: Reducer, options: JoinOptions
 ) -> DataFrame:

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.keyed import salted_join
+from porchlight.operators.keyed import first_per_key, salted_join
 from porchlight.operators.sequences import number_rows
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.joins import PROBE_COLUMNS, compare, earliest_matches, pair_reducer
+from porchlight.vectors.joins import PROBE_COLUMNS, compare, pair_reducer
 from porchlight.vectors.options import EXACT, JoinOptions
-from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs
+from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs, first_pairs, in_pieces
 from porchlight.vectors.tiles import largest_space
 
 _SETTLED_SINGLY = 128
@@ -75,7 +75,8 @@ def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options
     from those by position, so a repeated vector moves on to a closer leader once there is one. Points
     may bring a ``source`` from before these leaders, which holds until one of them beats it.
     """
-    probes = points.select(*PROBE_COLUMNS, "position", "last_position")
+    span = F.col("position").alias("first_position"), F.col("last_position").alias("position")
+    probes = points.select(*PROBE_COLUMNS, *span)
     steps = compare(probes, leaders, pair_reducer(probes, leaders, _improvements), options.exact())
     if "source" in points.columns:
         steps = steps.unionByName(points.where(F.col("source").isNotNull()).select("key", "source.*"))
@@ -104,9 +105,11 @@ def _split_head(points: DataFrame, options: JoinOptions) -> tuple[DataFrame, Dat
 
 def _earlier_neighbors(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:
     """Add ``leader`` and ``score`` for the first of ``others`` within the threshold; null unless it is earlier."""
+    probes = points.select(*PROBE_COLUMNS, "position")
     targets = others.select("space", "position", "embedding", F.lit(True).alias("match"))
-    found = earliest_matches(points.select(*PROBE_COLUMNS), targets, options)
-    joined = points.join(found.select("key", F.col("position").alias("leader"), "score"), "key", "left")
+    found = compare(probes, targets, pair_reducer(probes, targets, _first_neighbors), options)
+    first = first_per_key(found, ["key"], ["position"], 1, "_rank")
+    joined = points.join(first.select("key", F.col("position").alias("leader"), "score"), "key", "left")
     return materialize(joined.withColumn("leader", F.when(F.col("leader") < F.col("position"), F.col("leader"))))
 
 
@@ -136,9 +139,9 @@ def _settle_in_order(points: pa.Table) -> pa.Table:
 
     def uncovered(followers: np.ndarray, leaders: np.ndarray) -> np.ndarray:
         """Record which of the followers the leaders cover, and return the others."""
-        start, targets = 0, block.take(leaders)
-        for piece in block.take(followers).pieces(len(leaders)):
-            found = close_pairs(piece, targets).first(1)
+        start = 0
+        for piece, targets in in_pieces(block[followers], block[leaders]):
+            found = first_pairs(piece, targets)
             covered = followers[start + found.probe]
             leader[covered], score[covered] = leaders[found.target], found.score
             start += len(piece)
@@ -151,7 +154,7 @@ def _settle_in_order(points: pa.Table) -> pa.Table:
             first = leaders_among(earlier)
             rest = uncovered(later, first)
             return np.append(first, leaders_among(rest)) if len(rest) else first
-        few = block.take(waiting)
+        few = block[waiting]
         close = all_scores(few, few) >= few.column("threshold")[:, None]
         leads = np.zeros(len(few), bool)
         for i in range(len(few)):
@@ -163,16 +166,20 @@ def _settle_in_order(points: pa.Table) -> pa.Table:
     return points.append_column("leader", points["position"].take(leader)).append_column("score", [score])
 
 
+def _first_neighbors(points: Block, others: Block) -> Pairs:
+    return first_pairs(points, others.up_to(points.rows["position"]))
+
+
 def _improvements(points: Block, leaders: Block) -> Pairs:
     """For each point, the leaders that are the best so far for at least part of its rows' span."""
-    pairs = close_pairs(points, leaders)
+    pairs = close_pairs(points, leaders.up_to(points.rows["position"]))
     # Offsetting each probe's scores above the previous probe's lets one running maximum serve them all.
     level = pairs.probe * (3 * SCORE_STEPS) + np.rint(pairs.score * SCORE_STEPS).astype(np.int64)
     pairs = pairs.pick(np.unique(np.maximum.accumulate(level), return_index=True)[1])
     position = leaders.rows["position"].take(pairs.target)
     by_first, by_last = (
         pc.less_equal(position, points.rows[name].take(pairs.probe)).to_numpy()
-        for name in ("position", "last_position")
+        for name in ("first_position", "position")
     )
     outdated = np.zeros(len(by_first), bool)
     outdated[:-1] = by_first[1:] & (pairs.probe[1:] == pairs.probe[:-1])

@@ -1,11 +1,13 @@
 """Score one bounded block of vectors against another inside a task.
 
-A score is a cosine rounded to nine decimals. A single-precision matrix product finds the pairs that
-can matter, and only those are scored in double precision.
+A score is a cosine rounded to nine decimals. A cheap single-precision product gives an upper bound for
+every pair, and only the pairs that it cannot rule out are scored in double precision.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SCORE_STEPS = 10**9
-# More than a single-precision cosine of unit vectors can be off by.
+# More than a single-precision product of unit vectors can be off by.
 MARGIN = 2e-4
-_SCORES_PER_BLOCK = 4_000_000
-# Past this share of a block's pairs, one product in double precision is cheaper than picking them out.
-_DENSE_SHARE = 0.01
+_SCORES_PER_PIECE = 4_000_000
+# Past this share of a piece's pairs, one product in double precision is cheaper than picking them out.
+_DENSE_SHARE = 0.03
+_WIDENED_AT_ONCE = 1_024
+# Shortening pays once both blocks have this many rows. It keeps this share of their squared length.
+_SHORTEN_FROM = 4_000
+_KEPT_ENERGY = 0.98
 
 
 def to_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,12 +51,15 @@ def unit_rows(matrix: np.ndarray, dtype: type = np.float32) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Block:
-    """Rows with usable embeddings: the embeddings as matrices, the other columns in ``rows``."""
+    """Rows with usable embeddings, held as the matrix ``raw``; the other columns are in ``rows``.
+
+    The product of two rows' ``sketch`` is never below their cosine.
+    """
 
     rows: pa.Table
     raw: np.ndarray
     norm: np.ndarray
-    unit: np.ndarray
+    sketch: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> "Block":
@@ -61,20 +70,21 @@ class Block:
     def __len__(self) -> int:
         return len(self.norm)
 
+    def __getitem__(self, chosen: slice | np.ndarray) -> "Block":
+        rows = self.rows[chosen] if isinstance(chosen, slice) else self.rows.take(chosen)
+        return Block(rows, self.raw[chosen], self.norm[chosen], self.sketch[chosen])
+
     def column(self, name: str) -> np.ndarray:
         """A numeric column."""
         return self.rows[name].to_numpy()
 
-    def take(self, indexes: np.ndarray) -> "Block":
-        """The rows at these indexes."""
-        return Block(self.rows.take(indexes), self.raw[indexes], self.norm[indexes], self.unit[indexes])
+    def count_before(self, position: object) -> int:
+        """In a block sorted by position, the number of rows before that one."""
+        return bisect_left(self.rows["position"], position, key=lambda value: value.as_py())
 
-    def pieces(self, partners: int) -> Iterator["Block"]:
-        """Consecutive pieces, each small enough to score against ``partners`` vectors at once."""
-        step = max(1, _SCORES_PER_BLOCK // partners)
-        for start in range(0, len(self), step):
-            span = slice(start, start + step)
-            yield Block(self.rows[span], self.raw[span], self.norm[span], self.unit[span])
+    def up_to(self, positions: pa.ChunkedArray) -> "Block":
+        """The start of a block sorted by position, far enough to reach the last of ``positions``."""
+        return self[: self.count_before(pc.max(positions).as_py()) + 1]
 
 
 class Pairs(NamedTuple):
@@ -97,39 +107,93 @@ class Pairs(NamedTuple):
         return self.pick(np.lexsort((-self.score, self.probe))).first(count)
 
 
+def in_pieces(probes: Block, targets: Block) -> Iterator[tuple[Block, Block]]:
+    """The targets with consecutive pieces of the probes, each small enough to score at once."""
+    if min(len(probes), len(targets)) >= _SHORTEN_FROM:
+        probes, targets = _shortened(probes, targets)
+    step = max(1, _SCORES_PER_PIECE // len(targets))
+    return ((probes[start : start + step], targets) for start in range(0, len(probes), step))
+
+
 def all_scores(probes: Block, targets: Block) -> np.ndarray:
     """The matrix of scores."""
-    dots = probes.raw.astype(np.float64) @ targets.raw.astype(np.float64).T
-    return _rounded(dots / np.outer(probes.norm, targets.norm))
+    wide = probes.raw.astype(np.float64)
+    scores = np.empty((len(probes), len(targets)))
+    for start in range(0, len(targets), _WIDENED_AT_ONCE):
+        span = slice(start, start + _WIDENED_AT_ONCE)
+        dots = wide @ targets.raw[span].astype(np.float64).T
+        scores[:, span] = _rounded(dots / np.outer(probes.norm, targets.norm[span]))
+    return scores
 
 
 def close_pairs(probes: Block, targets: Block) -> Pairs:
     """The pairs that reach their probe's ``threshold``, in target order for each probe."""
-    return _confirmed(probes, targets, probes.unit @ targets.unit.T, probes.column("threshold"))
+    return _confirmed(probes, targets, probes.sketch @ targets.sketch.T, probes.column("threshold"))
+
+
+def first_pairs(probes: Block, targets: Block) -> Pairs:
+    """Each probe's first pair that reaches its ``threshold``."""
+    bounds = probes.sketch @ targets.sketch.T
+    threshold = probes.column("threshold")
+    # Mostly the first candidate is a match, and then the later ones need no scoring.
+    first = (bounds >= threshold.astype(np.float32)[:, None]).argmax(axis=1)
+    for i in np.flatnonzero(_scores(probes, slice(None), targets, first) >= threshold):
+        bounds[i, first[i] + 1 :] = -np.inf
+    return _confirmed(probes, targets, bounds, threshold).first(1)
 
 
 def best_pairs(probes: Block, targets: Block, count: int) -> Pairs:
     """Each probe's ``count`` best pairs that reach its ``threshold``; the earlier target wins a tie."""
-    rough = probes.unit @ targets.unit.T
+    bounds = probes.sketch @ targets.sketch.T
     floor = probes.column("threshold")
-    if count == 1:
-        floor = np.maximum(floor, rough.max(axis=1))
-    elif count < len(targets):
-        floor = np.maximum(floor, np.partition(rough, -count, axis=1)[:, -count])
-    return _confirmed(probes, targets, rough, floor).best(count)
-
-
-def _confirmed(probes: Block, targets: Block, rough: np.ndarray, floor: np.ndarray) -> Pairs:
-    candidates = np.flatnonzero(rough >= (floor - MARGIN).astype(np.float32)[:, None])
-    probe, target = np.divmod(candidates, len(targets))
-    if len(candidates) > rough.size * _DENSE_SHARE:
+    if count < len(targets):
+        # The best pairs score at least as much as the worst of any ``count`` promising ones.
+        reached = [_scores(probes, slice(None), targets, target) for target in _promising(bounds, count).T]
+        floor = np.maximum(floor, np.min(reached, axis=0))
+    return _confirmed(probes, targets, bounds, floor).best(count)
+
+
+def _promising(bounds: np.ndarray, count: int) -> np.ndarray:
+    """``count`` columns with high values for each row. Taking the maxima of stripes is faster than selecting."""
+    stripes = min(count * count, bounds.shape[1])
+    edges = np.arange(stripes + 1) * bounds.shape[1] // stripes
+    maxima = np.stack([start + bounds[:, start:stop].argmax(axis=1) for start, stop in pairwise(edges)], axis=1)
+    highest = np.take_along_axis(bounds, maxima, axis=1).argsort(axis=1)[:, -count:]
+    return np.take_along_axis(maxima, highest, axis=1)
+
+
+def _shortened(*blocks: Block) -> list[Block]:
+    """Cut the unit vectors down to their main directions, plus one value for the length of the rest.
+
+    By the Cauchy-Schwarz inequality the product is still an upper bound. Texts about one subject span
+    few directions, so it is several times cheaper.
+    """
+    sample = np.concatenate([block.sketch[:: 4 * len(block) // _SHORTEN_FROM] for block in blocks])
+    energies, directions = np.linalg.eigh(sample.T @ sample)
+    main = directions[:, energies.cumsum() > (1 - _KEPT_ENERGY) * energies.sum()]
+    shortened = []
+    for block in blocks:
+        kept = block.sketch @ main
+        rest = np.sqrt(np.maximum(1 - norms(kept) ** 2, 0) + MARGIN)
+        shortened.append(replace(block, sketch=np.hstack([kept, rest[:, None]], dtype=np.float32)))
+    return shortened
+
+
+def _confirmed(probes: Block, targets: Block, bounds: np.ndarray, floor: np.ndarray) -> Pairs:
+    candidates = np.flatnonzero(bounds >= (floor - MARGIN).astype(np.float32)[:, None])
+    probe, target = np.unravel_index(candidates, bounds.shape)
+    if len(candidates) > bounds.size * _DENSE_SHARE:
         score = all_scores(probes, targets).ravel()[candidates]
     else:
-        dots = np.einsum("ij,ij->i", probes.raw[probe], targets.raw[target], dtype=np.float64)
-        score = _rounded(dots / (probes.norm[probe] * targets.norm[target]))
+        score = _scores(probes, probe, targets, target)
     return Pairs(probe, target, score).pick(score >= probes.column("threshold")[probe])
 
 
+def _scores(probes: Block, probe: slice | np.ndarray, targets: Block, target: np.ndarray) -> np.ndarray:
+    dots = np.einsum("ij,ij->i", probes.raw[probe], targets.raw[target], dtype=np.float64)
+    return _rounded(dots / (probes.norm[probe] * targets.norm[target]))
+
+
 def _rounded(cosines: np.ndarray) -> np.ndarray:
     """Round halves away from zero, as SQL does."""
     return np.trunc(cosines * SCORE_STEPS + np.copysign(0.5, cosines)) / SCORE_STEPS

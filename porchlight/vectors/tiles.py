@@ -2,9 +2,11 @@
 
 Both sides have a ``space``, within which vectors are compared, and a usable ``embedding``. Probes have
 a ``key`` and targets a ``position``, each unique within its space. A *reducer* turns a block of probes
-and a block of targets, sorted by position, into a few rows per probe. Pairs never leave the task.
+and a block of targets into a few rows per probe, so pairs never leave the task. A side that has
+positions comes sorted by them.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -20,10 +22,12 @@ from pyspark.sql.types import StructType
 from porchlight.operators.keyed import MAX_BROADCAST_KEYS
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.options import JoinOptions
-from porchlight.vectors.scoring import Block
+from porchlight.vectors.scoring import Block, in_pieces
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_TILE_TASKS = 200_000
+_TILES_PER_CORE = 2
+_MIN_TILE_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class Reducer:
 
     def run(self, probes: Block, targets: Block) -> pa.Table:
         """Reduce the probes piece by piece, which bounds the size of the score matrix."""
-        return pa.concat_tables(self.reduce(piece, targets) for piece in probes.pieces(len(targets)))
+        return pa.concat_tables(self.reduce(*blocks) for blocks in in_pieces(probes, targets)).combine_chunks()
 
 
 def score_by_broadcast(
@@ -56,21 +60,27 @@ def score_by_broadcast(
 def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
     """Cut each space's probes into lanes and its targets into shards, and score lane against shard.
 
-    A tile holds about ``tile_rows`` vectors of each side, however large its space is.
+    A tile holds about ``tile_rows`` vectors of each side at most, however large its space is, and
+    fewer where that is needed to give every core several tiles.
     """
-    lanes = probes.groupBy("space").agg(F.ceil(F.count("*") / options.tile_rows).alias("lanes"))
-    shards = targets.groupBy("space").agg(F.ceil(F.count("*") / options.tile_rows).alias("shards"))
-    grid = materialize(lanes.join(shards, "space"))
-    spaces, tiles = grid.agg(F.count("*"), F.sum(F.col("lanes") * F.col("shards"))).first()
+    probe_counts = probes.groupBy("space").agg(F.count("*").alias("probes"))
+    sizes = materialize(probe_counts.join(targets.groupBy("space").agg(F.count("*").alias("targets")), "space"))
+    spaces, pairs = sizes.agg(F.count("*"), F.sum(F.col("probes").cast("double") * F.col("targets"))).first()
+    wanted_tiles = _TILES_PER_CORE * probes.sparkSession.sparkContext.defaultParallelism
+    edge = min(options.tile_rows, max(_MIN_TILE_ROWS, math.sqrt((pairs or 0) / wanted_tiles)))
+    grid = sizes.select(
+        "space", F.ceil(F.col("probes") / edge).alias("lanes"), F.ceil(F.col("targets") / edge).alias("shards")
+    )
+    tiles = grid.agg(F.sum(F.col("lanes") * F.col("shards"))).first()[0] or 1
+    # Tiles are dealt to tasks by hash; spare tasks make it rare for two to share one.
+    tasks = min(4 * tiles, MAX_TILE_TASKS)
     if spaces <= MAX_BROADCAST_KEYS:
         grid = F.broadcast(grid)
-    # Tiles are dealt to tasks by hash; spare tasks make it rare for two to share one.
-    tasks = min(4 * (tiles or 1), MAX_TILE_TASKS)
     tile = ["space", "lane", "shard"]
 
-    def deal(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+    def deal(vectors: DataFrame, identity: str, own: str, other: str) -> DataFrame:
         dealt = (
-            side.join(grid, "space")
+            vectors.join(grid, "space")
             .withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop("lanes", "shards")
@@ -83,7 +93,8 @@ def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opti
     def score_tile(lane: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(lane) or not len(shard):
             return nothing
-        return reducer.run(Block.of(lane), Block.of(shard.sort_by("position"))).cast(nothing.schema)
+        blocks = [Block.of(table) for side in (lane, shard) for table in _split_by_space(side).values()]
+        return reducer.run(*blocks).cast(nothing.schema)
 
     by_lane = deal(probes, "key", "lane", "shard").groupBy(*tile)
     by_shard = deal(targets, "position", "shard", "lane").groupBy(*tile)
@@ -97,22 +108,22 @@ def largest_space(vectors: DataFrame) -> int:
 
 
 def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool) -> DataFrame:
-    shared = streamed.sparkSession.sparkContext.broadcast(_split_by_space(small, by_position=not small_is_probes))
+    shared = streamed.sparkSession.sparkContext.broadcast(_split_by_space(small))
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = cache(lambda space: Block.of(shared.value[space]))
         for batch in batches:
-            for space, table in _split_by_space(pa.table(batch), by_position=small_is_probes).items():
+            for space, table in _split_by_space(pa.table(batch)).items():
                 if space in shared.value:
                     sides = (held(space), Block.of(table)) if small_is_probes else (Block.of(table), held(space))
-                    yield from reducer.run(*sides).combine_chunks().to_batches()
+                    yield from reducer.run(*sides).to_batches()
 
     scored = streamed.mapInArrow(score_batches, reducer.schema)
     return scored if len(small) else scored.limit(0)
 
 
-def _split_by_space(table: pa.Table, by_position: bool) -> dict[str, pa.Table]:
-    keys = ["space", "position"] if by_position else ["space"]
+def _split_by_space(table: pa.Table) -> dict[str, pa.Table]:
+    keys = ["space", "position"] if "position" in table.column_names else ["space"]
     order = pc.sort_indices(table, [(name, "ascending") for name in keys])
     spaces, counts = pc.value_counts(table["space"].take(order)).flatten()
     members = np.split(np.asarray(order), np.cumsum(counts))
