@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.columns import ACTIVE, CUTOFF, FEED
+from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.collection import TextCollection
 from porchlight.jobs.tagging import tag_listings
 from porchlight.models.answerers import OFFLINE_MODEL, ChatModel, HostedChatClient, Model
@@ -23,6 +24,7 @@ from porchlight.sources.tables import Table
 from porchlight.vectors.neighbors import RESULTS
 from porchlight.vectors.options import APPROXIMATE, EXACT
 
+PAID_CALLS_PER_PORTION = 10_000
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
     for module in (answers, caching, history, inventory, learning, objects, search, tables, tagging, texts)
@@ -47,7 +49,7 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.cache,
         rule=_rule(args),
         encoder=_encoder(args),
-        model=_model(args),
+        model=_model(spark, args),
         options=APPROXIMATE if args.approximate else EXACT,
     )
     return run.statistics
@@ -86,10 +88,11 @@ def _encoder(args: argparse.Namespace) -> Encoder:
     return SentenceEncoder(args.sentence_model) if args.sentence_model else OFFLINE_ENCODER
 
 
-def _model(args: argparse.Namespace) -> Model:
+def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
     if not args.chat_model:
         return OFFLINE_MODEL
-    return ChatModel(partial(HostedChatClient, args.chat_model), args.max_concurrent_calls)
+    hosted = ChatModel(partial(HostedChatClient, args.chat_model), args.max_concurrent_calls)
+    return AnswerBook(spark, f"{args.cache}/replies", hosted, PAID_CALLS_PER_PORTION)
 
 
 def _parser() -> argparse.ArgumentParser:

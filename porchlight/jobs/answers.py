@@ -15,15 +15,19 @@ from porchlight.operators.reply_log import version_answers
 from porchlight.sources.batches import BatchFolder
 from porchlight.sources.workspace import materialize
 
+# Each portion is a job that reads all open prompts; with more prompts, the portions grow instead.
+_MAX_PORTIONS = 100
+
 
 class AnswerBook:
     """Replies by exact prompt, kept at ``location``.
 
     New prompts are asked in portions of about ``portion_size``, each stored before the next begins, so
-    a stop costs at most one portion of paid calls.
+    a stop costs at most one portion of paid calls. A book is itself a model, and can stand between the
+    semantic cache and a paid one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, model: Model = OFFLINE_MODEL, portion_size: int = 1_000_000):
+    def __init__(self, spark: SparkSession, location: str, model: Model = OFFLINE_MODEL, portion_size: int = 500_000):
         self._replies = BatchFolder(spark, location)
         self._model = model
         self._portion_size = portion_size
@@ -36,12 +40,18 @@ class AnswerBook:
         replies = self._replies.read().drop("prompt")
         return salted_join(keyed, replies, ["prompt_key"], sizes=prompts).drop("prompt_key")
 
+    def reply(self, prompts: DataFrame) -> DataFrame:
+        """Add the ``reply`` to each row's ``prompt``."""
+        return self.answer(materialize(prompts)).drop("feature_value")
+
     def _ask_new(self, prompts: DataFrame) -> None:
         stored = self._replies.batches()
         if stored:
             prompts = materialize(prompts.join(self._replies.read(stored), "prompt_key", "left_anti"))
-        # The first call writes even an empty portion, which gives the book its schema.
-        portions = max(math.ceil(prompts.count() / self._portion_size), 0 if stored else 1)
+        portions = min(math.ceil(prompts.count() / self._portion_size), _MAX_PORTIONS)
+        if not stored:
+            # Even an empty portion gives the book its schema.
+            portions = max(portions, 1)
         for portion in range(portions):
             in_portion = F.pmod(F.xxhash64("prompt_key"), F.lit(portions)) == portion
             self._replies.add(ask(prompts.where(in_portion), self._model))

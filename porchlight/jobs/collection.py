@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.columns import PLATFORM_ID, SEARCH_LABELS, VERSION_ORDER
+from porchlight.columns import EVENT_ID, PLATFORM_ID, SEARCH_LABELS, VERSION_ORDER
 from porchlight.functions.embeddings import DIMENSIONS, embedding_problem, is_usable
 from porchlight.functions.ids import stable_uuid
 from porchlight.functions.text import labelled_values
@@ -79,23 +79,25 @@ class TextCollection:
 
     def __init__(self, spark: SparkSession, location: str, encoder: Encoder = OFFLINE_ENCODER):
         self._encoder = encoder
-        self._entries = _open_entries(spark, location, encoder, VERSION_ORDER)
+        self._entries = _open_entries(spark, location, encoder, ["_load"])
 
     def index(self, history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> None:
         """Insert or replace the current listings. Versions that are in the collection are not encoded again."""
         listings = keep_last(current_listings(history, rule), [PLATFORM_ID], VERSION_ORDER)
-        entries = listings.select(entry_id(), PLATFORM_ID, *VERSION_ORDER, search_text(listings))
+        entries = listings.select(EVENT_ID, entry_id(), PLATFORM_ID, search_text(listings))
         if self._entries.exists():
-            entries = entries.join(self._entries.read_uncombined(), VERSION_ORDER[-1], "left_anti").to(entries.schema)
-        self._entries.merge(entries.withColumn("embedding", embed(F.col("text"), self._encoder)))
+            entries = entries.join(self._entries.read(), EVENT_ID, "left_anti")
+        encoded = entries.withColumn("embedding", embed(F.col("text"), self._encoder))
+        self._entries.merge(encoded.withColumn("_load", F.lit(self._entries.next_number())))
 
     def entries(self) -> DataFrame:
         """One entry per listing."""
-        return self._entries.read().drop(*VERSION_ORDER)
+        return self._entries.read().drop(EVENT_ID, "_load")
 
     def search(self, texts: DataFrame, count: int = RESULTS) -> DataFrame:
         """The closest entries for each distinct ``query_text``."""
-        searches = texts.select("query_text").distinct().withColumn("embedding", embed(F.col("query_text"), self._encoder))
+        embedding = embed(F.col("query_text"), self._encoder)
+        searches = texts.select("query_text").distinct().withColumn("embedding", embedding)
         usable = self.entries().where(is_usable(F.col("embedding"), self._encoder.dimensions))
         probes = as_probes(searches, "query_text", self._encoder.dimensions)
         return top_results(probes, as_targets(usable, "id", "text"), "query_text", count)

@@ -47,16 +47,19 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
     rows_before = F.sum("_rows").over(in_partition.orderBy("_file")) - F.col("_rows")
     offsets = broadcast_if_few(files.select("_file", F.when(untidy, rows_before).alias("_offset")).dropna())
     if not offsets.isEmpty():
-        # A row's place in its file and the file's offset number a partition's rows without sorting them.
-        rows = spark.table(table.name)
-        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        new_file = F.floor((F.col("_offset") + F.col("_row")) / table.max_file_rows)
-        replace_partitions(placed.join(offsets, "_file").repartition(*table.partition_by, new_file).to(rows.schema), table)
+        replace_partitions(_by_new_file(spark.table(table.name), offsets, table), table)
     before = _per_partition(files).withColumnsRenamed({"file_count": "files_before", "bytes": "bytes_before"})
     after = file_statistics(spark, table).withColumnsRenamed({"file_count": "files_after", "bytes": "bytes_after"})
     return materialize(before.select("partition", "files_before", "bytes_before").join(after, "partition"))
 
 
+def _by_new_file(rows: DataFrame, offsets: DataFrame, table: Table) -> DataFrame:
+    """Gather the rows of each new file. A file's offset and a row's place in it number rows without a sort."""
+    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    new_file = F.floor((F.col("_offset") + F.col("_row")) / table.max_file_rows)
+    return placed.join(offsets, "_file").repartition(*table.partition_by, new_file).drop("_file", "_row", "_offset")
+
+
 def _data_files(spark: SparkSession, table: Table) -> DataFrame:
     files = spark.table(table.name).select(
         F.struct(*table.partition_by).alias("partition"),

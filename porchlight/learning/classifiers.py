@@ -105,7 +105,10 @@ def _learn_per_flag(
 def _predict(rows: DataFrame, models: Mapping[str, LogisticRegressionModel]) -> DataFrame:
     """Add ``probability`` and ``predicted`` to the rows whose flag has a model."""
     chance = vector_to_array("probability")[1].alias("probability")
-    scored = [model.transform(rows.where(F.col("flag") == name)).select(*rows.columns, chance) for name, model in models.items()]
+    scored = [
+        model.transform(rows.where(F.col("flag") == name)).select(*rows.columns, chance)
+        for name, model in models.items()
+    ]
     nothing = rows.limit(0).withColumn("probability", F.lit(0.0))
     return reduce(DataFrame.union, scored, nothing).withColumn("predicted", F.col("probability") >= 0.5)
 

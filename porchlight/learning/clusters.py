@@ -1,7 +1,7 @@
 """Divide the search collection into clusters of like listings."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,5 +45,5 @@ def _assign(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
         return rows.withColumn("cluster_id", F.lit(0))
     # KMeans fails if it starts with fewer centers than asked for, as its default seeding can on few points.
     seeding = "k-means||" if count > 10 * clusters else "random"
-    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", predictionCol="cluster_id", seed=seed)
-    return learner.fit(points).transform(rows)
+    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", seed=seed)
+    return learner.setPredictionCol("cluster_id").fit(points).transform(rows)

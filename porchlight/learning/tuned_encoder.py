@@ -75,7 +75,8 @@ class TunedEncoder:
 
 def tune_encoder(labelled: DataFrame, base: Encoder) -> TunedEncoder:
     """Learn the layer from the ``train`` rows of all flags, encoding each distinct text and label once."""
-    examples = labelled.where(F.col("data_split") == "train").groupBy("feature_text", F.col("label").cast("int")).count()
+    training = labelled.where(F.col("data_split") == "train")
+    examples = training.groupBy("feature_text", F.col("label").cast("int")).count()
     examples = materialize(examples.select("label", "count", unit_features(embed(F.col("feature_text"), base))))
     if examples.isEmpty():
         return TunedEncoder(base, (0.0,) * base.dimensions, 0.0)

@@ -33,8 +33,11 @@ ARCHIVE_COPIES = f"""
 SELECT DISTINCT source_path,
        CASE WHEN inside IS NOT true THEN 'outside' WHEN size_bytes IS NULL THEN 'missing' ELSE 'copied' END AS status,
        regexp_replace(stored.object_key, '^incoming/', 'archive/') AS target_key, size_bytes, content_md5
-FROM (SELECT *, bucket_name = 'inbox.example' AND starts_with(object_key, 'incoming/') AS inside FROM ({SPLIT_MANIFEST})) m
-LEFT JOIN ({STORED_OBJECTS}) stored ON inside AND stored.bucket_name = m.bucket_name AND stored.object_key = m.object_key
+FROM (
+    SELECT *, bucket_name = 'inbox.example' AND starts_with(object_key, 'incoming/') AS inside FROM ({SPLIT_MANIFEST})
+) m
+LEFT JOIN ({STORED_OBJECTS}) stored
+    ON inside AND stored.bucket_name = m.bucket_name AND stored.object_key = m.object_key
 WHERE source_path IS NOT NULL
 """
 

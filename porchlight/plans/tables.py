@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.columns import EVENT_ID, EVENT_TIME, FEED, PLATFORM_ID, VERSION_COLUMNS
+from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.table_upkeep import LastRows, file_statistics
 from porchlight.operators.history import last_per_listing, loaded_before
 from porchlight.operators.snapshot import SnapshotRule, current_listings
@@ -40,6 +41,15 @@ def parquet_dataset_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listed_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed of the history takes up once loaded, measured through the catalog and a listing."""
+    table = new_table(spark, "history")
+    write_table(load_history(spark, data_dir), table)
+    directory = F.substring_index("prefix", "/", -2).alias("directory")
+    sizes = measure_tables(spark, [table.name])
+    return sizes.select(directory, "file_count", "total_size_bytes", "total_size_mb", "size_rank")
+
+
 def schema_evolving_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table after two typed loads, the second of which brings a new column."""
     table, types = new_table(spark, "bedrooms", ()), {"bedrooms_total": "int"}

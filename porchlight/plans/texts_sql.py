@@ -43,7 +43,8 @@ FROM (
         array_to_string(
             list_transform(
                 regexp_split_to_array(prompt_template, '\{{\w+\}}'),
-                lambda piece, i: piece || coalesce(printed[regexp_extract_all(prompt_template, '\{{(\w+)\}}', 1)[i]], '')
+                lambda piece, i:
+                    piece || coalesce(printed[regexp_extract_all(prompt_template, '\{{(\w+)\}}', 1)[i]], '')
             ),
             ''
         ) AS prompt

@@ -8,6 +8,8 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -16,6 +18,23 @@ from pyarrow import fs
 _CLOUD_ROOTS = {"s3://": fs.S3FileSystem, "gs://": fs.GcsFileSystem}
 
 
+class Child(NamedTuple):
+    """An object with its address as ``path``, or a folder, which has no size."""
+
+    path: str
+    size_bytes: int | None = None
+    last_modified: datetime | None = None
+
+
+def split_location(location: str) -> tuple[str, str]:
+    """The root of the store that holds a fully qualified location, and its address there."""
+    scheme, _, rest = location.replace("s3a://", "s3://", 1).partition(":")
+    if f"{scheme}://" in _CLOUD_ROOTS:
+        return f"{scheme}://", rest.removeprefix("//")
+    host, _, address = rest.removeprefix("//").partition("/")
+    return f"{scheme}://{host}/", address
+
+
 def open_store(root: str) -> "Store":
     """Connect to the store at ``root``."""
     root = root.replace("s3a://", "s3://", 1)
@@ -30,7 +49,7 @@ def open_store(root: str) -> "Store":
 
 
 class Store:
-    """A cloud object store: keys are flat, writes are atomic and content types are kept natively."""
+    """A cloud object store: keys are flat and content types are kept natively."""
 
     def __init__(self, files: fs.FileSystem):
         self._files = files
@@ -62,11 +81,11 @@ class Store:
         """The folders that together hold every object whose address lies under ``folder``."""
         return [folder]
 
-    def children(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """``(address, size)`` for each object directly in the folder, ``(path, None)`` for each subfolder."""
+    def children(self, folder: str) -> Iterator[Child]:
+        """The objects and folders directly in the folder."""
         if self._files.get_file_info(folder).type == fs.FileType.Directory:
             for info in self._files.get_file_info(fs.FileSelector(folder)):
-                yield (self._address(info.path), info.size) if info.is_file else (info.path, None)
+                yield Child(self._address(info.path), info.size, info.mtime) if info.is_file else Child(info.path)
 
     def _path(self, address: str) -> str:
         return address

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.columns import CURRENT_KEY, EVENT_ID, FEED, VERSION_KEY
+from porchlight.columns import CURRENT_KEY, EVENT_ID, FEED, FEED_ID, VERSION_KEY, VERSION_ORDER
 from porchlight.flags import Flag
 from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.tagging import direct_answers, taggable_columns
 from porchlight.models.answerers import OFFLINE_MODEL, Model
-from porchlight.operators.history import MOMENT, first_null_column, is_matchable, latest_event_times
+from porchlight.operators.history import first_null_column, is_matchable
 from porchlight.operators.keyed import broadcast_if_few, keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
@@ -46,20 +46,21 @@ class VersionIngest(StreamJob):
 class CurrentListings(StreamJob):
     """Keeps the table of current listings equal to ``current_listings`` over all versions seen so far.
 
-    Its state is each listing's *heads*: the versions at its latest event time. A batch settles only the
-    feed-assigned ids that its listings hold or held, and writes only those rows or their removal.
+    Its state is the *heads*: the few versions of each listing that can still decide anything. A batch
+    settles only the feed-assigned ids that its listings hold or held, and writes only those rows or
+    their removal.
     """
 
     def __init__(self, spark: SparkSession, location: str, rule: SnapshotRule = EVERY_FEED):
         super().__init__(spark, location)
         self._rule = rule
-        self._heads = MergedTable(spark, f"{location}/heads", _heads_of)
+        self._heads = MergedTable(spark, f"{location}/heads", self._heads_of)
         self._current = MergedTable(spark, f"{location}/current", lambda rows: keep_last(rows, ["_id"], ["_update"]))
 
     def apply(self, batch: DataFrame, name: str) -> None:
         if self._heads.has(name):
             return
-        arrived = materialize(_heads_of(batch.where(self._rule.in_scope())))
+        arrived = materialize(self._heads_of(batch.where(self._rule.in_scope())))
         heads = self._heads.read_uncombined().unionByName(arrived) if self._heads.exists() else arrived
         # As a struct, a null feed-assigned id joins like any other.
         heads = heads.withColumn("_id", F.struct(*CURRENT_KEY))
@@ -69,7 +70,7 @@ class CurrentListings(StreamJob):
         holders = current_listings(heads.join(claimants, list(VERSION_KEY), "left_semi"), self._rule)
         holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
         changes = unsettled.join(holders, "_id", "left").withColumn("_update", F.lit(self._current.next_number()))
-        # The heads go last: until they are stored, a replay still sees which ids the old heads held.
+        # The heads go last, as they mark the batch as done.
         self._current.merge(changes, name)
         self._heads.merge(arrived, name)
 
@@ -77,6 +78,11 @@ class CurrentListings(StreamJob):
         """The current listings."""
         return self._current.read().where(F.col(EVENT_ID).isNotNull()).drop("_id", "_update")
 
+    def _heads_of(self, versions: DataFrame) -> DataFrame:
+        """Of versions with the same ids that fare alike in the rule's tests, only the last matters."""
+        tested = versions.withColumn("_tests", F.struct(self._rule.has_status(), self._rule.has_amenities()))
+        return keep_last(tested, [*VERSION_KEY, FEED_ID, "_tests"], VERSION_ORDER).drop("_tests")
+
     def _complete(self, listings: DataFrame) -> DataFrame:
         """The rows to store for these current listings."""
         return listings
@@ -103,8 +109,3 @@ class TaggedListings(CurrentListings):
     def _complete(self, listings: DataFrame) -> DataFrame:
         listings = materialize(listings)
         return attach_tags(listings, direct_answers(listings, self._flags, self._book), self._flags)
-
-
-def _heads_of(versions: DataFrame) -> DataFrame:
-    latest = versions.join(latest_event_times(versions), list(MOMENT), "left_semi")
-    return latest.dropDuplicates([EVENT_ID]).select(*versions.columns)

@@ -195,5 +195,5 @@ def _scores(probes: Block, probe: slice | np.ndarray, targets: Block, target: np
 
 
 def _rounded(cosines: np.ndarray) -> np.ndarray:
-    """Round halves away from zero, as SQL does."""
+    """Halves go away from zero, as in SQL."""
     return np.trunc(cosines * SCORE_STEPS + np.copysign(0.5, cosines)) / SCORE_STEPS

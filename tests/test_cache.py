@@ -70,7 +70,8 @@ def test_a_stopped_run_carries_on_without_new_calls(spark, tmp_path, six_request
     with stopping_at("decisions"):
         cache.serve(six_requests, "april")
     for _ in range(2):
-        assert [hit for hit, *_ in outcomes(cache.serve(six_requests, "april"))] == [False, True, False, True, True, False]
+        hits = [hit for hit, *_ in outcomes(cache.serve(six_requests, "april"))]
+        assert hits == [False, True, False, True, True, False]
     assert (len(client.calls()), cache.entries().count(), cache.decisions().count()) == (3, 3, 6)
 
 
@@ -115,7 +116,8 @@ def test_approximate_run_is_lawful_and_asks_little_more(spark, tmp_path):
 
 @pytest.mark.parametrize("text, threshold", [("?!", 0.9), ("doorman", 1.5)], ids=["no words", "unreachable threshold"])
 def test_what_cannot_match_is_a_miss_every_time(spark, tmp_path, text, threshold):
-    rows = [(i, DOORMAN.name, str(i), text, YES) for i in (1, 2, 2)] + [(i, PETS.name, str(i), "cat", "") for i in (1, 2)]
+    rows = [(i, DOORMAN.name, str(i), text, YES) for i in (1, 2, 2)]
+    rows += [(i, PETS.name, str(i), "cat", "") for i in (1, 2)]
     requests = frame(spark, "request_id long, flag string, position string, feature_text string, prompt string", rows)
     cache = SemanticCache(spark, str(tmp_path), [replace(DOORMAN, threshold=threshold), PETS], encoder=OFFLINE_ENCODER)
     decisions = cache.decide(requests).orderBy("flag", "request_id").select("answer_source", "feature_value")

@@ -8,7 +8,7 @@ from porchlight.learning.clusters import cluster_entries
 from porchlight.plans import caching, caching_sql, inventory, inventory_sql, learning, search, search_sql, texts_sql
 from tests import brute_force
 from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, at_angle, frame
-from tests.helpers import column, open_tables
+from tests.helpers import assert_matches_sql, column, open_tables
 
 
 @pytest.fixture(scope="module", params=["data_dir", "large_data_dir"])
@@ -79,7 +79,8 @@ def test_approximate_cache_is_lawful_and_asks_little_more(spark, tables):
 
 def test_indexed_search_finds_most_of_the_best(spark, tables):
     folder, select = tables
-    searches = {row["query_id"]: row["embedding"] for row in select(f"FROM search_queries WHERE {caching_sql.IS_USABLE}")}
+    usable = select(f"FROM search_queries WHERE {caching_sql.IS_USABLE}")
+    searches = {row["query_id"]: row["embedding"] for row in usable}
     entries = {row["lp_listing_id"]: row["embedding"] for row in select(search_sql.COLLECTION)}
     assert_good_neighbors(search.approx_semantic_search(spark, folder).collect(), searches, entries, False)
 
@@ -106,7 +107,9 @@ def test_call_budget_is_within_five_percent(spark, tables):
 
 def test_size_quantiles_are_within_a_hundredth_in_rank(spark, tables):
     folder, select = tables
-    exact = select(f"SELECT database_name, table_name, list(size_bytes) FROM ({inventory_sql.TABLE_FILES}) GROUP BY ALL")
+    exact = select(f"""
+        SELECT database_name, table_name, list(size_bytes) FROM ({inventory_sql.TABLE_FILES}) GROUP BY ALL
+    """)
     estimates = {row[:2]: row[2:] for row in inventory.approx_file_size_quantiles(spark, folder).collect()}
     assert len(estimates) == len(exact)
     for database, table, sizes in map(dict.values, exact):
@@ -139,6 +142,24 @@ def test_text_models_beat_the_commoner_answer_on_held_out_versions(spark, large_
     assert not predictions.duplicated(["event_id", "flag"]).any() and predictions.probability.between(0, 1).all()
 
 
+def test_text_models_take_the_latest_clear_reply_as_label(spark, data_dir, duck):
+    expected = """
+        SELECT event_id, flag,
+               CASE WHEN label IS NULL THEN 'unlabeled'
+                    WHEN event_modification_timestamp < TIMESTAMP '2024-09-01' THEN 'train'
+                    ELSE 'test' END AS data_split,
+               label
+        FROM (SELECT DISTINCT event_id, event_modification_timestamp, flag FROM listing_versions, flag_configs)
+        LEFT JOIN (
+            SELECT event_id, flag, last(reply ORDER BY replied_at, reply_id) = 'True' AS label
+            FROM model_replies WHERE http_status = 200 AND reply IN ('True', 'False') GROUP BY ALL
+        ) USING (event_id, flag)
+        QUALIFY bool_or(data_split = 'train') OVER (PARTITION BY flag)
+    """
+    predictions = learning.distilled_text_classifier(spark, data_dir)
+    assert_matches_sql(predictions.drop("probability", "predicted"), duck, expected)
+
+
 def test_vector_models_beat_the_commoner_answer_on_held_out_entries(spark, large_data_dir):
     predictions = learning.cache_vector_classifier(spark, large_data_dir).toPandas()
     assert all(errors <= baseline / 2 for errors, baseline in errors_against_majority(predictions, "feature_value"))

@@ -114,7 +114,8 @@ def test_addresses_split_at_the_first_slash(spark):
 
 def test_keys_cannot_leave_their_bucket(spark):
     unsafe = dict.fromkeys([None, "", "/a", "a/", "a//b", "..", "a/../b", "./a"], False)
-    assert_maps(spark, addresses.is_safe_key, {**dict.fromkeys(["a", ".a/_b", "...", "..\n", "a b/%2F"], True), **unsafe})
+    safe = dict.fromkeys(["a", ".a/_b", "...", "..\n", "a b/%2F"], True)
+    assert_maps(spark, addresses.is_safe_key, safe | unsafe)
 
 
 def test_unusable_vectors_get_the_first_reason_that_applies(spark):

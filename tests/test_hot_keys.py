@@ -34,7 +34,8 @@ def largest_partition(rows):
 
 
 def test_salted_join_spreads_identical_rows(spark):
-    rows = spark.range(0, 4_000, numPartitions=16).select(F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("k"))
+    mostly_zero = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 4_000, numPartitions=16).select(mostly_zero.alias("k"))
     lookup = rows.groupBy("k").agg(F.count("*").alias("copies")).where("k < 2000")
     joined = salted_join(rows, lookup, ["k"], "left", rows_per_shard=100)
     assert_same_rows(joined.collect(), rows.join(lookup, "k", "left").collect())

@@ -11,7 +11,9 @@ from tests.helpers import assert_same_rows, column
 UPLOADS = "upload_id long, bucket_name string, object_key string, content_bytes binary, content_type string"
 MANIFEST = "source_path string, property_id string"
 TABLES = "database_name string, table_name string, table_location string, table_type string"
-ODD_KEYS = ["a b/100%+[1].gz", "_READY", ".hidden/é", "Case", "case", "x" * 300, "nul\0", "both", "both/in", "both/in/x"]
+ODD_KEYS = ["a b/100%+[1].gz", "_READY", ".hidden/é", "Case", "case"]
+# No file system can take these as they are.
+ODD_KEYS += ["x" * 300, "nul\0", "both", "both/in", "both/in/x"]
 
 
 def upload(spark, root, contents, content_type=None):
@@ -35,7 +37,7 @@ def test_the_last_valid_upload_is_stored_and_nothing_escapes(spark, tmp_path):
         (7, "b", None, b"x", None),
     ]
     upload(spark, tmp_path / "store", {"b/k": b"earlier"}, "image/png")
-    outcomes = objects.write_objects(frame(spark, UPLOADS, rows), str(tmp_path / "store")).orderBy("upload_id").collect()
+    outcomes = sorted(objects.write_objects(frame(spark, UPLOADS, rows), str(tmp_path / "store")).collect())
     assert [row.status for row in outcomes] == ["replaced", "stored"] + ["rejected"] * 5
     assert outcomes[1][-3:] == (0, hashlib.md5(b"").hexdigest(), None)
     assert [path.name for path in tmp_path.iterdir()] == ["store"] and (tmp_path / "store/b/k").read_bytes() == b""
@@ -87,9 +89,11 @@ def test_an_empty_manifest_gives_zeros(spark, tmp_path):
 
 
 def test_storage_reports_follow_table_roots(spark):
-    sizes = {"t/a/1": 100, "t/a/sub/2": 200, "t/a/": 0, "t//x": 1, "t/root": 50, "t2/a/1": 7, "t/data/p/1": 2**20, "top": 3}
+    sizes = {"t/a/1": 100, "t/a/sub/2": 200, "t/a/": 0, "t//x": 1, "t/data/p/1": 2**20}
+    sizes |= {"t/root": 50, "t2/a/1": 7, "top": 3}
     stored = frame(spark, "lake_objects", [("b", key, size, april(1)) for key, size in sizes.items()])
-    locations = {"plain": ("s3://b/t", None), "ice": ("b/t//", "ICEBERG"), "empty": ("c/", ""), "view": ("s3://b", None)}
+    locations = {"plain": ("s3://b/t", None), "ice": ("b/t//", "ICEBERG")}
+    locations |= {"empty": ("c/", ""), "view": ("s3://b", None)}
     tables = frame(spark, TABLES, [("d", name, *location) for name, location in locations.items()])
     report = {row.table_name: row[2:] for row in inventory.table_report(stored, tables).collect()}
     assert report["plain"][-1] == [("t/data/", 1, 2**20), ("t/a/", 3, 300), ("t//", 1, 1)]

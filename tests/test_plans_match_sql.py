@@ -2,6 +2,7 @@
 
 import pytest
 
+from porchlight.models.encoders import OFFLINE_ENCODER
 from porchlight.plans import (
     answers,
     answers_sql,
@@ -104,6 +105,26 @@ def test_plan_matches_sql(spark, data_dir, duck, plan):
     assert_matches_sql(plan(spark, data_dir), duck, SQL_OF_PLAN[plan])
 
 
+def test_without_hosted_models_the_offline_ones_are_used_and_named(spark, data_dir, duck):
+    tagged = tagging.tag_with_hosted_model(spark, data_dir)
+    encoder = f"'{OFFLINE_ENCODER.name}' AS encoder"
+    expected = f"""
+        SELECT {history_sql.IDS}, lp_custom_filter_tags, asked_flags, {encoder}, 'keyword-rules' AS model
+        FROM ({tagging_sql.TAGGED_FEED})
+    """
+    assert_matches_sql(tagged, duck, expected)
+    expected = f"""
+        SELECT *, {texts_sql.WORD_COUNTS} AS embedding, {encoder}
+        FROM (
+            SELECT event_id, flag, feature_text AS text FROM ({texts_sql.CURRENT_QUESTIONS})
+            UNION ALL
+            SELECT event_id, NULL, text
+            FROM ({texts_sql.SEARCH_TEXTS}) SEMI JOIN ({history_sql.CURRENT_LISTINGS}) USING (event_id)
+        )
+    """
+    assert_matches_sql(texts.embed_with_sentence_model(spark, data_dir), duck, expected)
+
+
 def test_appended_dataset_holds_the_whole_history(spark, data_dir, duck):
     feeds = tables.parquet_dataset_write(spark, data_dir)
     assert_matches_sql(feeds.drop("file_count", "max_file_rows"), duck, tables_sql.DATASET_CONTENTS)

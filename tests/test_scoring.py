@@ -1,5 +1,7 @@
 """The in-task scoring agrees with brute force on blocks large enough to be shortened and cut into pieces."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tests import brute_force
 SELECTIONS = {
     "close": (close_pairs, lambda row, close: close),
     "first": (first_pairs, lambda row, close: close[:1]),
-    "best": (lambda *blocks: best_pairs(*blocks, 3), lambda row, close: close[np.argsort(-row[close], kind="stable")][:3]),
+    "best": (partial(best_pairs, count=3), lambda row, close: close[np.argsort(-row[close], kind="stable")][:3]),
 }
 
 

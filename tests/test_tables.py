@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import VERSION_COLUMNS
 from porchlight.jobs.collection import TextCollection, VectorCollection
+from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.table_upkeep import LastRows, compact_table
 from porchlight.models.encoders import WordCountEncoder
 from porchlight.sources.batches import MergedTable
@@ -42,8 +43,9 @@ def test_overwrite_replaces_every_partition_unless_empty_or_failed(spark, tmp_pa
     assert replace_unless_empty(rows_of(spark, (1, "a"), (2, "b")), table)
     assert replace_unless_empty(spark.table(table.name).where("feed = 'a'"), table)
     assert not replace_unless_empty(rows_of(spark), table)
+    failing = rows_of(spark, (3, "c")).withColumn("n", F.raise_error("broken row").cast("int"))
     with pytest.raises(Exception, match="broken row"):
-        write_table(rows_of(spark, (3, "c")).withColumn("n", F.raise_error("broken row").cast("int")), table, "overwrite")
+        write_table(failing, table, "overwrite")
     assert_holds(spark, table, (1, "a"))
 
 
@@ -75,7 +77,8 @@ def test_a_stored_table_is_registered_again_in_a_new_catalog(spark, tmp_path):
     table = table_in(tmp_path, "feed")
     write_table(rows_of(spark, (0, "stale")), table)
     write_table(rows_of(spark, (1, "01"), (2, "02")), table, "overwrite")
-    write_table(rows_of(spark, (3, "02")).withColumn("note", F.lit("x")), table, "overwrite_partitions", evolve_schema=True)
+    wider = rows_of(spark, (3, "02")).withColumn("note", F.lit("x"))
+    write_table(wider, table, "overwrite_partitions", evolve_schema=True)
     elsewhere = replace(table, name=f"{table.name}_again")
     assert open_table(spark, elsewhere)
     assert_holds(spark, elsewhere, (1, None, "01"), (3, "x", "02"))
@@ -103,6 +106,17 @@ def test_compaction_rewrites_only_untidy_partitions(spark, tmp_path):
     assert files_of(spark, table, "tidy") == tidy
 
 
+def test_tables_are_measured_from_the_catalog_and_a_listing(spark, tmp_path):
+    table = table_in(tmp_path / "a b", "feed", max_file_rows=2)
+    write_table(rows_of(spark, (1, "small"), *[(n, "large") for n in range(5)]), table)
+    folders = [next(tmp_path.rglob(f"feed={feed}")) for feed in ("large", "small")]
+    sizes = [[path.stat().st_size for path in folder.iterdir()] for folder in folders]
+    found = measure_tables(spark, [table.name]).orderBy("size_rank").select("prefix", "file_count", "total_size_bytes")
+    # The top folder of a file system acts as the bucket, which is no part of a prefix.
+    prefixes = ["/".join(folder.parts[2:]) + "/" for folder in folders]
+    assert found.collect() == [(prefix, len(own), sum(own)) for prefix, own in zip(prefixes, sizes)]
+
+
 def test_merges_are_taken_once_and_folded(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("feed").agg(F.sum("n").alias("n")), 2)
     for name in "abacdb":
@@ -151,7 +165,8 @@ def test_indexing_inserts_and_replaces_by_id(spark, tmp_path):
 def test_queries_take_bound_values_and_nothing_else_runs(spark, tmp_path):
     # A made-up injection attempt.
     value = "x'; DROP TABLE listings; --"
-    assert run_query(spark, "WITH t AS (SELECT :v AS v) SELECT * FROM t;", str(tmp_path), {"v": value}).first().v == value
+    result = run_query(spark, "WITH t AS (SELECT :v AS v) SELECT * FROM t;", str(tmp_path), {"v": value})
+    assert result.first().v == value
     for statement in "SELECT * FROM listings WHERE (", "DROP TABLE IF EXISTS listings":
         with pytest.raises(ParseException):
             run_query(spark, statement, str(tmp_path))

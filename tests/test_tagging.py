@@ -68,7 +68,8 @@ def test_paged_tagging_survives_a_stop_inside_a_step(spark, tmp_path, stop):
     client = RecordingClient(tmp_path)
 
     def sitting(pages_per_step):
-        return PagedTagging(spark, str(tmp_path / "run"), [DOORMAN], model=client.model(), pages_per_step=pages_per_step)
+        location = str(tmp_path / "run")
+        return PagedTagging(spark, location, [DOORMAN], model=client.model(), pages_per_step=pages_per_step)
 
     sitting(1).prepare(history_of(spark, versions), page_size=2)
     sitting(1).run(max_steps=1)
@@ -126,6 +127,17 @@ def test_each_prompt_is_asked_once_across_portions_and_runs(spark, tmp_path):
     assert client.calls() == prompts
 
 
+def test_a_book_in_front_of_the_model_saves_the_calls_of_a_stopped_run(spark, tmp_path):
+    client = RecordingClient(tmp_path)
+    book = AnswerBook(spark, str(tmp_path / "book"), client.model())
+    history = history_of(spark, [version(1, "A", security=STAFFED)])
+    arguments = (history, [DOORMAN], table_in(tmp_path, FEED), str(tmp_path / "cache"))
+    with stopping_at("entries"):
+        tag_listings(*arguments, model=book)
+    assert tags_by_event(tag_listings(*arguments, model=book).tagged) == {1: [DOORMAN.name]}
+    assert len(client.calls()) == 1
+
+
 def test_logged_answers_are_not_asked_again(spark, tmp_path):
     listings = history_of(spark, [version(1, "A", security=["Gate"]), version(2, "B", security=STAFFED)])
     # A made-up call log: listing 1 was answered and then timed out, listing 2 only ever failed.
@@ -161,7 +173,8 @@ def test_hosted_client_sends_one_user_message(monkeypatch):
     create.return_value.choices = [SimpleNamespace(message=SimpleNamespace(content="True."))]
     monkeypatch.setitem(sys.modules, "openai", package)
     assert HostedChatClient("some-model").complete("Doorman?", 300) == "True."
-    create.assert_called_once_with(model="some-model", messages=[{"role": "user", "content": "Doorman?"}], max_tokens=300)
+    message = {"role": "user", "content": "Doorman?"}
+    create.assert_called_once_with(model="some-model", messages=[message], max_tokens=300)
 
 
 def test_sentence_model_is_loaded_once_and_encodes_in_batches(monkeypatch):
