@@ -104,4 +104,5 @@ def with_embeddings(rows: DataFrame, text: str, encoder: Encoder = OFFLINE_ENCOD
     keyed = rows.withColumn("_key", fingerprint(text))
     texts = keyed.groupBy("_key", text).agg(F.count("*").alias("_copies"))
     vectors = materialize(texts.select("_key", "_copies", embed(F.col(text), encoder).alias("embedding")))
-    return salted_join(keyed, vectors, ["_key"], weight="_copies").drop("_key", "_copies")
+    # Spark takes an array for a single value when it estimates sizes, and would broadcast far too much.
+    return salted_join(keyed, vectors.hint("merge"), ["_key"], weight="_copies").drop("_key", "_copies")

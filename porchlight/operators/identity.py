@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import CURRENT_KEY, FEED, FEED_ID, PLATFORM_ID, VERSION_KEY
 from porchlight.operators.keyed import salted_join
-from porchlight.sources.workspace import materialize
+from porchlight.sources.workspace import as_written_table, materialize
 
 
 def identity_groups(history: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = materialize(downward.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = as_written_table(_small_star(materialize(_large_star(edges))))
     sizes = edges.groupBy("other").agg(F.count("*").alias("copies"))
     centers = sizes.withColumn("node", F.col("other"))
     members = salted_join(edges, sizes, ["other"]).unionByName(centers)

@@ -71,11 +71,15 @@ FROM flag_configs LEFT JOIN ({CACHE_DECISIONS}) USING (flag) GROUP BY flag
 """
 
 SECOND_RUN = f"""
-WITH first_run AS (FROM ({CACHE_DECISIONS}) JOIN ({HANDLED_REQUESTS}) USING (request_id, flag))
-SELECT a.request_id, a.flag, a.feature_value AS first_value, b.request_id AS second_source_id,
-       b.feature_value AS second_value, {SCORE} AS second_score, a.feature_value <> b.feature_value AS changed
-FROM first_run a JOIN first_run b ON a.flag = b.flag AND NOT b.is_cache_hit
-QUALIFY row_number() OVER (PARTITION BY a.request_id ORDER BY second_score DESC, b.turn) = 1
+WITH first_run AS (
+    FROM ({CACHE_DECISIONS}) JOIN ({HANDLED_REQUESTS}) USING (request_id, flag)
+), scored AS MATERIALIZED (
+    SELECT a.request_id, a.flag, a.feature_value AS first_value, b.request_id AS second_source_id,
+           b.feature_value AS second_value, {SCORE} AS second_score, b.turn
+    FROM first_run a JOIN first_run b ON a.flag = b.flag AND NOT b.is_cache_hit
+)
+SELECT * EXCLUDE (turn), first_value <> second_value AS changed
+FROM scored QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY second_score DESC, turn) = 1
 """
 
 THRESHOLD_SWEEP = f"""

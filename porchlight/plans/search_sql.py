@@ -64,8 +64,12 @@ QUALIFY result_rank <= 5
 """
 
 SIMILAR_LISTINGS = f"""
-SELECT a.lp_listing_id,
-       row_number() OVER (PARTITION BY a.id ORDER BY {SCORE} DESC, b.lp_listing_id)::INT AS result_rank,
-       b.lp_listing_id AS neighbor_id, {SCORE} AS score
-FROM ({COLLECTION}) a JOIN ({COLLECTION}) b ON a.id <> b.id QUALIFY result_rank <= 5
+WITH scored AS MATERIALIZED (
+    SELECT a.lp_listing_id, b.lp_listing_id AS neighbor_id, {SCORE} AS score
+    FROM ({COLLECTION}) a JOIN ({COLLECTION}) b ON a.id <> b.id
+)
+SELECT lp_listing_id,
+       row_number() OVER (PARTITION BY lp_listing_id ORDER BY score DESC, neighbor_id)::INT AS result_rank,
+       neighbor_id, score
+FROM scored QUALIFY result_rank <= 5
 """

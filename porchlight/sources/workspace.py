@@ -38,3 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files, for rows that are carried around a loop.
+
+    A checkpoint inherits its plan's size estimate. Each pass's joins would multiply that estimate, until
+    planning with the enormous number takes longer than the work. Files have their real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.keyed import first_per_key, salted_join
 from porchlight.operators.sequences import number_rows
-from porchlight.sources.workspace import materialize
+from porchlight.sources.workspace import as_written_table, materialize
 from porchlight.vectors.joins import PROBE_COLUMNS, compare, pair_reducer
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs, first_pairs, in_pieces
@@ -116,7 +116,7 @@ def _earlier_neighbors(points: DataFrame, others: DataFrame, options: JoinOption
 def _split_covered(points: DataFrame, leaders: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     marked = _earlier_neighbors(points, leaders, options)
     is_covered = F.col("leader").isNotNull()
-    return marked.where(is_covered), marked.where(~is_covered).drop("leader", "score")
+    return marked.where(is_covered), as_written_table(marked.where(~is_covered).drop("leader", "score"))
 
 
 def _split_unpreceded(points: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:

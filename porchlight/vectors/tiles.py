@@ -123,6 +123,7 @@ def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_i
 
 
 def _split_by_space(table: pa.Table) -> dict[str, pa.Table]:
+    table = table.combine_chunks()
     keys = ["space", "position"] if "position" in table.column_names else ["space"]
     order = pc.sort_indices(table, [(name, "ascending") for name in keys])
     spaces, counts = pc.value_counts(table["space"].take(order)).flatten()

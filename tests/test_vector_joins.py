@@ -85,7 +85,7 @@ def test_leaders_equal_going_one_by_one(spark, options, threshold):
 
 def test_leaders_along_a_chain_where_each_depends_on_the_one_before(spark):
     vectors = [at_angle(degrees)[:2] for degrees in range(0, 300, 10)]
-    assert replayed(spark, vectors, 0.97, JoinOptions(head_rows=7)) == brute_force.one_by_one(vectors, 0.97)
+    assert replayed(spark, vectors, 0.97, JoinOptions(head_rows=3)) == brute_force.one_by_one(vectors, 0.97)
 
 
 @pytest.mark.parametrize("options", ROUTES.values(), ids=ROUTES)
