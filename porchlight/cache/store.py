@@ -1,8 +1,9 @@
 """The stored semantic cache, and the decision between reusing an answer and asking the model."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,21 @@ ENTRY_COLUMNS = ("entry_id", "flag", "feature_text", "feature_value", "written_e
 _QUESTION = ("feature_text", "prompt", "embedding")
 
 
+@dataclass(frozen=True)
+class _Run:
+    """A run whose misses are stored as ``entries`` and whose decisions are still to be worked out.
+
+    ``points`` are the distinct vectors of its ``rows``. An approximate run keeps in ``covers`` which
+    miss each of them followed.
+    """
+
+    entries: Batch
+    rows: DataFrame
+    points: DataFrame
+    unmatchable: DataFrame | None
+    covers: DataFrame | None
+
+
 class SemanticCache:
     """One cache per flag, kept at ``location`` and created when first used.
 
@@ -87,12 +103,13 @@ class SemanticCache:
         months = sorted(row.month for row in accepted.select("month").distinct().collect())
         # A month needs only the entries of those before it, so their decisions can be worked out meanwhile.
         with ThreadPoolExecutor(1) as background:
-            runs = [
-                background.submit(self._store_misses(accepted.where(F.col("month") == name).drop("month"), name))
-                for name in months or ["no_requests"]
-            ]
-        for run in runs:
-            run.result()
+            deciding = []
+            for name in months or ["no_requests"]:
+                if not self._decisions.find(name):
+                    run = self._store_misses(accepted.where(F.col("month") == name).drop("month"), name)
+                    deciding.append(background.submit(self._store_decisions, run))
+        for decided in deciding:
+            decided.result()
         return self.decisions()
 
     def decide(self, requests: DataFrame, run: str | None = None) -> DataFrame:
@@ -105,24 +122,16 @@ class SemanticCache:
 
         Repeating a named ``run`` after a stop carries on from what it stored and changes no decision.
         """
-        store_decisions = self._store_misses(requests, run or unique_name("run"))
-        return store_decisions()
-
-    def _store_misses(self, requests: DataFrame, run: str) -> Callable[[], DataFrame]:
-        """Ask the model about a run's misses and store them. Returns the step that stores its decisions."""
         if finished := self._decisions.find(run):
-            return lambda: self._decisions.read([finished])
+            return self._decisions.read([finished])
+        return self._store_decisions(self._store_misses(requests, run or unique_name("run")))
+
+    def _store_misses(self, requests: DataFrame, name: str) -> _Run:
+        """Find a run's misses, ask the model and store the answers, unless an earlier attempt got that far."""
         batches = self._entries.batches()
-        own = next((batch for batch in batches if batch.name == run), None)
+        own = next((batch for batch in batches if batch.name == name), None)
         number = own.number if own else next_number(batches)
-        rows = requests.withColumns(
-            {
-                "space": F.col("flag"),
-                "threshold": threshold_of(self.flags),
-                "position": _in_run(number),
-                "key": fingerprint("flag", "feature_text" if self._encoder else "embedding"),
-            }
-        )
+        rows = self._as_rows(requests, number)
         points, unmatchable = self._distinct_points(rows)
         uncovered, covers = points, None
         if earlier := [batch for batch in batches if batch.number < number]:
@@ -135,19 +144,30 @@ class SemanticCache:
             followed = follow_leaders(uncovered, self._options)
             if not self._options.is_exact:
                 followed = covers = materialize(followed)
-            own = self._entries.add(self._new_entries(leaders_of(followed), unmatchable), run)
-
-        def store_decisions() -> DataFrame:
-            distinct_rows, new_entries = rows.drop(*_QUESTION).distinct(), self._targets([own])
-            if covers is None:
-                sourced = best_earlier(distinct_rows, points, new_entries, self._options)
-            else:
-                sourced = _first_found(distinct_rows, points, covers, new_entries)
-            if unmatchable is not None:
-                sourced = sourced.unionByName(_own_entries(unmatchable.drop(*_QUESTION), self._entries.read([own])))
-            return self._decisions.store(_as_decisions(sourced, number), run)
-
-        return store_decisions
+            own = self._entries.add(self._new_entries(leaders_of(followed), unmatchable), name)
+        return _Run(own, rows, points, unmatchable, covers)
+
+    def _store_decisions(self, run: _Run) -> DataFrame:
+        rows, new_entries = run.rows.drop(*_QUESTION).distinct(), self._targets([run.entries])
+        if run.covers is None:
+            sourced = best_earlier(rows, run.points, new_entries, self._options)
+        else:
+            sourced = _first_found(rows, run.points, run.covers, new_entries)
+        if run.unmatchable is not None:
+            alone = _own_entries(run.unmatchable.drop(*_QUESTION), self._entries.read([run.entries]))
+            sourced = sourced.unionByName(alone)
+        return self._decisions.store(_as_decisions(sourced, run.entries.number), run.entries.name)
+
+    def _as_rows(self, requests: DataFrame, number: int) -> DataFrame:
+        """The requests in the terms of :mod:`porchlight.vectors.leaders`."""
+        return requests.withColumns(
+            {
+                "space": F.col("flag"),
+                "threshold": threshold_of(self.flags),
+                "position": _in_run(number),
+                "key": fingerprint("flag", "feature_text" if self._encoder else "embedding"),
+            }
+        )
 
     def _distinct_points(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The distinct vectors, and the rows, if any, that cannot even match a copy of themselves."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.columns import ACTIVE, CUTOFF, FEED
 from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.collection import TextCollection
+from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.tagging import tag_listings
 from porchlight.models.answerers import OFFLINE_MODEL, ChatModel, HostedChatClient, Model
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, SentenceEncoder
@@ -51,6 +52,7 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         encoder=_encoder(args),
         model=_model(spark, args),
         options=APPROXIMATE if args.approximate else EXACT,
+        keep_other_feeds=args.keep_other_feeds,
     )
     return run.statistics
 
@@ -72,6 +74,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_query(spark, args.statement, args.output, dict(args.bind))
 
 
+def _sizes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return measure_tables(spark, args.table).orderBy("database_name", "table_name", "size_rank")
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = PLANS[args.name](spark, args.data)
     if not args.output:
@@ -121,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     tag.add_argument("--format", default="parquet", help="table format")
     tag.add_argument("--chat-model", help="hosted chat model (default: keyword rules)")
     tag.add_argument("--max-concurrent-calls", type=int, default=8, help="limit on calls to the chat model")
+    tag.add_argument("--keep-other-feeds", action="store_true", help="replace only the tagged feeds' partitions")
     tag.add_argument("--all-flags", action="store_true", help="include the flags that are not enabled")
     tag.add_argument("--approximate", action="store_true", help="accept a few extra model calls for speed")
 
@@ -138,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", required=True, help="folder for the result")
     sql.add_argument("statement")
 
+    sizes = add_job("sizes", _sizes, "count files and bytes in the directories of catalog tables")
+    sizes.add_argument("table", nargs="+")
+
     plan = add_job("plan", _plan, "run one of the ready-made plans", data)
     plan.add_argument("--output", help="new folder for the result as Parquet")
     plan.add_argument("name", choices=sorted(PLANS), metavar="name", help=", ".join(sorted(PLANS)))

@@ -66,7 +66,7 @@ def classify_texts(labelled: DataFrame, models_location: str) -> DataFrame:
         return LogisticRegressionModel.load(path)
 
     scored = _predict(texts, _learn_per_flag(examples, learn)).select("key", "copies", "probability", "predicted")
-    predictions = salted_join(rows, materialize(scored), ["key"])
+    predictions = salted_join(rows, scored, ["key"])
     _log_accuracy(predictions, "label")
     return predictions.select(EVENT_ID, "flag", "data_split", "label", "probability", "predicted")
 

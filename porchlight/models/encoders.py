@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -65,7 +66,10 @@ class WordCountEncoder:
 
 @dataclass(frozen=True)
 class SentenceEncoder:
-    """A pretrained sentence model. Executors need the ``sentence-transformers`` package and its weights."""
+    """A pretrained sentence model. Executors need the ``sentence-transformers`` package and its weights.
+
+    The model would read only the start of a long text, so such a text is encoded in parts and averaged.
+    """
 
     name: str = "all-MiniLM-L6-v2"
     dimensions: int = DIMENSIONS
@@ -77,7 +81,21 @@ class SentenceEncoder:
         except ImportError as error:
             raise ImportError("SentenceEncoder needs sentence-transformers on every executor") from error
         model = SentenceTransformer(self.name)
-        return lambda texts: model.encode(texts, batch_size=self.batch_size, show_progress_bar=False)
+        room = model.max_seq_length - model.tokenizer.num_special_tokens_to_add()
+
+        def parts_of(text: str) -> list[str]:
+            if len(model.tokenizer.tokenize(text)) <= room:
+                return [text]
+            middle = len(text) // 2
+            cut = text.rfind(" ", middle // 2, middle) + 1 or middle
+            return parts_of(text[:cut]) + parts_of(text[cut:])
+
+        def encode(texts: list[str]) -> list[np.ndarray]:
+            parts = [parts_of(text) for text in texts]
+            vectors = iter(model.encode(list(chain(*parts)), batch_size=self.batch_size, show_progress_bar=False))
+            return [np.mean([next(vectors) for _ in own], axis=0) for own in parts]
+
+        return encode
 
 
 OFFLINE_ENCODER = WordCountEncoder()
@@ -105,4 +123,5 @@ def with_embeddings(rows: DataFrame, text: str, encoder: Encoder = OFFLINE_ENCOD
     texts = keyed.groupBy("_key", text).agg(F.count("*").alias("_copies"))
     vectors = materialize(texts.select("_key", "_copies", embed(F.col(text), encoder).alias("embedding")))
     # Spark takes an array for a single value when it estimates sizes, and would broadcast far too much.
-    return salted_join(keyed, vectors.hint("merge"), ["_key"], weight="_copies").drop("_key", "_copies")
+    lookup = vectors.drop("_copies").hint("merge")
+    return salted_join(keyed, lookup, ["_key"], sizes=vectors, weight="_copies").drop("_key")

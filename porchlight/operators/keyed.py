@@ -48,14 +48,18 @@ def salted_join(
     keys are broadcast; any other key is too small a share to matter and joins unsalted.
     """
     keys = list(keys)
-    hot = F.broadcast(
-        (lookup if sizes is None else sizes)
-        .where(F.col(weight) > rows_per_shard)
+    if sizes is None:
+        lookup = sizes = materialize(lookup)
+    heaviest = (
+        sizes.where(F.col(weight) > rows_per_shard)
         .select(*keys, F.ceil(F.col(weight) / rows_per_shard).cast("int").alias("_shards"))
-        # Both sides must agree on the hot keys, so the order leaves no ties.
-        .orderBy(F.desc("_shards"), *keys)
+        .orderBy(F.desc("_shards"))
         .limit(MAX_HOT_KEYS)
     )
+    hot_keys = heaviest.toArrow()
+    if not len(hot_keys):
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, heaviest.schema))
     shards = F.coalesce("_shards", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % shards)
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
@@ -80,7 +84,7 @@ def rows_with_keys(
     if wanted.count() <= max_broadcast:
         return rows.join(F.broadcast(wanted), keys, "left_semi")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("copies")).join(wanted, keys, "left_semi")
-    return salted_join(rows, materialize(sizes), keys, "left_semi")
+    return salted_join(rows, sizes, keys, "left_semi")
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows that go to an encoder or a file writer cost more than their bytes suggest.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # The jobs repeat a few hundred small plans, more than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

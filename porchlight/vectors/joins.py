@@ -66,8 +66,8 @@ def compare(
 
     A side that is small enough is broadcast; otherwise both are cut into tiles. Many targets are first
     divided into cells, and a probe goes only to the cells that can hold a match or, in an approximate
-    join, only to its nearest cells.
-    ``top`` says that the reducer keeps only that many best targets, which narrows the search further.
+    join, only to its nearest cells. ``top`` says that the reducer keeps only that many best targets,
+    which narrows the search further.
     """
     if options.is_exact:
         return _compare_exactly(probes, targets, reducer, options, top, few_probes)

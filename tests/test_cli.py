@@ -1,5 +1,6 @@
 from porchlight.cli import main
 from porchlight.sources.workspace import unique_name
+from tests.helpers import column
 
 
 def test_tagging_twice_reuses_the_cache(spark, data_dir, tmp_path, caplog):
@@ -10,6 +11,16 @@ def test_tagging_twice_reuses_the_cache(spark, data_dir, tmp_path, caplog):
     assert f"has_doorman: {spark.table(table).count()} hits, 0 misses" in caplog.text
 
 
+def test_feeds_can_be_tagged_into_one_table_and_measured(spark, data_dir, tmp_path, capsys):
+    table = unique_name("tagged")
+    places = ["--cache", f"{tmp_path}/cache", "--table", table, "--location", f"{tmp_path}/table"]
+    for feed in "0042", "feed larch/east":
+        main(["tag", "--data", data_dir, "--feed", feed, "--keep-other-feeds", *places])
+    assert set(column(spark.table(table), "lp_provider_id")) == {"0042", "feed larch/east"}
+    main(["sizes", table])
+    assert capsys.readouterr().out.count(table) >= 2
+
+
 def test_index_then_search(spark, data_dir, tmp_path, capsys):
     main(["index", "--data", data_dir, "--collection", str(tmp_path), "--show", "0"])
     main(["search", "--collection", str(tmp_path), "--count", "3", "heated pool"])

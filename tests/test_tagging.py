@@ -177,11 +177,16 @@ def test_hosted_client_sends_one_user_message(monkeypatch):
     create.assert_called_once_with(model="some-model", messages=[message], max_tokens=300)
 
 
-def test_sentence_model_is_loaded_once_and_encodes_in_batches(monkeypatch):
+def test_sentence_model_is_loaded_once_and_reads_long_texts_whole(monkeypatch):
+    # A made-up model that has room for four words and counts those that it is given.
     package = MagicMock()
+    model = package.SentenceTransformer.return_value
+    model.max_seq_length = 6
+    model.tokenizer = SimpleNamespace(tokenize=str.split, num_special_tokens_to_add=lambda: 2)
+    model.encode.side_effect = lambda texts, **_: [[text.split()[:4].count(word) for word in "az"] for text in texts]
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     encode = SentenceEncoder("some-model").load()
-    encode(["a", "b"])
+    assert [vector.tolist() for vector in encode(["a z", "a a a a a a z", ""])] == [[1, 1], [3, 0.5], [0, 0]]
     encode(["c"])
     package.SentenceTransformer.assert_called_once_with("some-model")
-    package.SentenceTransformer().encode.assert_called_with(["c"], batch_size=32, show_progress_bar=False)
+    model.encode.assert_called_with(["c"], batch_size=32, show_progress_bar=False)
