@@ -10,9 +10,9 @@ from porchlight.columns import EVENT_ID
 from porchlight.flags import Flag, fan_out
 from porchlight.functions.ids import fingerprint
 from porchlight.models.answerers import OFFLINE_MODEL, Model, ask
-from porchlight.operators.keyed import salted_join
+from porchlight.operators.keyed import rows_with_keys, salted_join
 from porchlight.operators.reply_log import version_answers
-from porchlight.sources.batches import BatchFolder
+from porchlight.sources.batches import Batch, BatchFolder
 from porchlight.sources.workspace import materialize
 
 # Each portion is a job that reads all open prompts; with more prompts, the portions grow instead.
@@ -36,25 +36,27 @@ class AnswerBook:
         """Add ``reply`` and ``feature_value`` for each row's ``prompt``. Reading the result makes no calls."""
         keyed = questions.withColumn("prompt_key", fingerprint("prompt"))
         prompts = materialize(keyed.groupBy("prompt_key", "prompt").agg(F.count("*").alias("copies")))
-        self._ask_new(prompts.drop("copies"))
-        replies = self._replies.read().drop("prompt")
+        known = self._known(prompts)
+        added = self._ask(prompts.drop("copies").join(known, "prompt_key", "left_anti"))
+        replies = known.union(self._replies.read(added).select(*known.columns)) if added else known
         return salted_join(keyed, replies, ["prompt_key"], sizes=prompts).drop("prompt_key")
 
     def reply(self, prompts: DataFrame) -> DataFrame:
         """Add the ``reply`` to each row's ``prompt``."""
         return self.answer(materialize(prompts)).drop("feature_value")
 
-    def _ask_new(self, prompts: DataFrame) -> None:
-        stored = self._replies.batches()
-        if stored:
-            prompts = materialize(prompts.join(self._replies.read(stored), "prompt_key", "left_anti"))
+    def _known(self, prompts: DataFrame) -> DataFrame:
+        """The stored replies to these prompts. A large book is filtered in place, not shuffled for a few."""
+        if stored := self._replies.batches():
+            return materialize(rows_with_keys(self._replies.read(stored).drop("prompt"), prompts, ["prompt_key"]))
+        return prompts.limit(0).select("prompt_key", F.lit("").alias("reply"), F.lit(False).alias("feature_value"))
+
+    def _ask(self, prompts: DataFrame) -> list[Batch]:
         portions = min(math.ceil(prompts.count() / self._portion_size), _MAX_PORTIONS)
-        if not stored:
-            # Even an empty portion gives the book its schema.
-            portions = max(portions, 1)
-        for portion in range(portions):
-            in_portion = F.pmod(F.xxhash64("prompt_key"), F.lit(portions)) == portion
-            self._replies.add(ask(prompts.where(in_portion), self._model))
+        if portions > 1:
+            prompts = materialize(prompts)
+        portion = F.pmod(F.xxhash64("prompt_key"), F.lit(portions))
+        return [self._replies.add(ask(prompts.where(portion == i), self._model)) for i in range(portions)]
 
 
 def finish_calls(listings: DataFrame, flags: Sequence[Flag], replies: DataFrame, book: AnswerBook) -> DataFrame:

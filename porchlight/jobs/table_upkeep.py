@@ -1,11 +1,12 @@
 """Keep stored tables current and compact."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.columns import CURRENT_KEY
 from porchlight.operators.history import version_position
 from porchlight.operators.keyed import broadcast_if_few
+from porchlight.operators.sequences import sum_before
 from porchlight.sources.batches import MergedTable
 from porchlight.sources.tables import Table, replace_partitions
 from porchlight.sources.workspace import materialize
@@ -41,16 +42,16 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
     if not table.partition_by:
         raise ValueError(f"{table.name} has no partitions to compact")
     files = materialize(_data_files(spark, table))
-    in_partition = Window.partitionBy("partition")
-    fewest = F.ceil(F.sum("_rows").over(in_partition) / table.max_file_rows)
-    untidy = (F.count("*").over(in_partition) > fewest) | (F.max("_rows").over(in_partition) > table.max_file_rows)
-    rows_before = F.sum("_rows").over(in_partition.orderBy("_file")) - F.col("_rows")
-    offsets = broadcast_if_few(files.select("_file", F.when(untidy, rows_before).alias("_offset")).dropna())
-    if not offsets.isEmpty():
-        replace_partitions(_by_new_file(spark.table(table.name), offsets, table), table)
-    before = _per_partition(files).withColumnsRenamed({"file_count": "files_before", "bytes": "bytes_before"})
+    before = _per_partition(files)
+    fewest = F.ceil(F.col("row_count") / table.max_file_rows)
+    untidy = before.where((F.col("file_count") > fewest) | (F.col("max_file_rows") > table.max_file_rows))
+    if not untidy.isEmpty():
+        offsets = sum_before(files.join(untidy, "partition", "left_semi"), ["partition"], ["_file"], "_rows", "_offset")
+        rows = _by_new_file(spark.table(table.name), broadcast_if_few(offsets.select("_file", "_offset")), table)
+        replace_partitions(rows, table)
+    before = before.select("partition", F.col("file_count").alias("files_before"), F.col("bytes").alias("bytes_before"))
     after = file_statistics(spark, table).withColumnsRenamed({"file_count": "files_after", "bytes": "bytes_after"})
-    return materialize(before.select("partition", "files_before", "bytes_before").join(after, "partition"))
+    return materialize(before.join(after, "partition"))
 
 
 def _by_new_file(rows: DataFrame, offsets: DataFrame, table: Table) -> DataFrame:

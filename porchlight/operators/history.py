@@ -67,6 +67,11 @@ def latest_event_times(history: DataFrame) -> DataFrame:
     return history.where(is_matchable()).groupBy(*VERSION_KEY).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
 
 
+def rows_at(history: DataFrame, moments: DataFrame) -> DataFrame:
+    """The rows whose listing and event time are among ``moments``, with their columns in order."""
+    return history.join(moments, list(MOMENT), "left_semi").select(*map(quoted, history.columns))
+
+
 def latest_versions(history: DataFrame, **counts: Column) -> DataFrame:
     """Every row at its listing's greatest event time, with ``tied_rows``, the number of such rows.
 

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from porchlight.operators.keyed import broadcast_if_few
 from porchlight.sources.workspace import materialize
 
+_SLICE_COLUMNS = ("_group", "_slice", "_serial", "_first_serial", "_before_slice")
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``: each row's place within its key, from 0 and without gaps."""
-    sliced = _slice(rows, keys, order).withColumn("_group", F.struct(*keys))
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")
-    shifts = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select("_group", "_slice", shift.alias("_shift"))
-    )
-    shifted = sliced.join(broadcast_if_few(shifts), ["_group", "_slice"])
-    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_group", "_slice", "_serial", "_shift")
+    place = F.col("_before_slice") + F.col("_serial") - F.col("_first_serial")
+    return _with_slice_offsets(rows, keys, order, F.lit(1)).withColumn(name, place).drop(*_SLICE_COLUMNS)
+
+
+def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the total ``amount`` of the earlier rows of each row's key."""
+    in_slice = Window.partitionBy("_group", "_slice").orderBy("_serial")
+    total = F.col("_before_slice") + F.sum(amount).over(in_slice) - F.col(amount)
+    return _with_slice_offsets(rows, keys, order, F.col(amount)).withColumn(name, total).drop(*_SLICE_COLUMNS)
 
 
 def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: str) -> DataFrame:
@@ -52,6 +53,20 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return materialize(ranged.withColumns(marks))
 
 
+def _with_slice_offsets(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column
+) -> DataFrame:
+    """Slice the rows, and add where their key starts in their slice and its total ``amount`` in earlier ones."""
+    sliced = _slice(rows, keys, order).withColumn("_group", F.struct(*keys))
+    so_far = F.sum("_amount").over(Window.partitionBy("_group").orderBy("_slice"))
+    offsets = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.sum(amount).alias("_amount"), F.min("_serial").alias("_first_serial"))
+        .select("_group", "_slice", "_first_serial", (so_far - F.col("_amount")).alias("_before_slice"))
+    )
+    return sliced.join(broadcast_if_few(offsets), ["_group", "_slice"])
+
+
 def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], values: str) -> DataFrame:
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_serial")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -24,7 +24,7 @@ from porchlight.columns import (
     VERSION_ORDER,
 )
 from porchlight.functions.ordering import local_time
-from porchlight.operators.history import MOMENT, is_matchable, last_per_listing, latest_versions
+from porchlight.operators.history import MOMENT, is_matchable, last_per_listing, latest_versions, rows_at
 from porchlight.operators.keyed import keep_last, repeat_rows, salted_join
 from porchlight.operators.sequences import number_rows
 
@@ -72,7 +72,7 @@ def current_listings(history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> Dat
     """
     scoped = history.where(rule.in_scope())
     active = _latest_moments(scoped, rule).where("is_active")
-    return last_per_listing(_rows_at(scoped.where(rule.has_amenities()), active))
+    return last_per_listing(rows_at(scoped.where(rule.has_amenities()), active))
 
 
 def rejoined_versions(history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> DataFrame:
@@ -154,7 +154,3 @@ def _latest_moments(versions: DataFrame, rule: SnapshotRule, *within: str) -> Da
         latest.eqNullSafe(latest_active).alias("is_active"),
         F.count("*").alias("copies"),
     )
-
-
-def _rows_at(versions: DataFrame, moments: DataFrame) -> DataFrame:
-    return versions.join(moments, list(MOMENT), "left_semi").to(versions.schema)

@@ -5,10 +5,11 @@ folder whose subfolders act as buckets. An object's *address* is ``bucket/key``.
 """
 
 import hashlib
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -41,9 +42,8 @@ def open_store(root: str) -> "Store":
     if root in _CLOUD_ROOTS:
         return Store(_CLOUD_ROOTS[root]())
     if urlsplit(root).scheme in ("", "file"):
-        files, base = fs.LocalFileSystem(), root.removeprefix("file:").removeprefix("//")
-    else:
-        files, base = fs.FileSystem.from_uri(root)
+        return MountedStore(root.removeprefix("file:").removeprefix("//"))
+    files, base = fs.FileSystem.from_uri(root)
     kind = Store if files.type_name in ("s3", "gcs") else FolderStore
     return kind(fs.SubTreeFileSystem(base, files))
 
@@ -174,3 +174,23 @@ class FolderStore(Store):
         if not path.startswith(self._MISFITS):
             return path
         return bytes.fromhex(path.removeprefix(self._MISFITS).removesuffix(".object").replace("/", "")).decode()
+
+
+class MountedStore(FolderStore):
+    """A folder store on a mounted file system, whose listings are streamed rather than held in memory."""
+
+    def __init__(self, base: str):
+        self._base = os.path.abspath(base)
+        super().__init__(fs.SubTreeFileSystem(self._base, fs.LocalFileSystem()))
+
+    def children(self, folder: str) -> Iterator[Child]:
+        if self._files.get_file_info(folder).type != fs.FileType.Directory:
+            return
+        with os.scandir(os.path.join(self._base, folder)) as entries:
+            for entry in entries:
+                path = f"{folder}/{entry.name}"
+                if entry.is_dir():
+                    yield Child(path)
+                else:
+                    status = entry.stat()
+                    yield Child(self._address(path), status.st_size, datetime.fromtimestamp(status.st_mtime, UTC))

@@ -10,7 +10,7 @@ from porchlight.flags import Flag
 from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.tagging import direct_answers, taggable_columns
 from porchlight.models.answerers import OFFLINE_MODEL, Model
-from porchlight.operators.history import first_null_column, is_matchable
+from porchlight.operators.history import first_null_column, is_matchable, latest_event_times, rows_at
 from porchlight.operators.keyed import broadcast_if_few, keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
@@ -70,7 +70,7 @@ class CurrentListings(StreamJob):
         holders = current_listings(heads.join(claimants, list(VERSION_KEY), "left_semi"), self._rule)
         holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
         changes = unsettled.join(holders, "_id", "left").withColumn("_update", F.lit(self._current.next_number()))
-        # The heads go last, as they mark the batch as done.
+        # The heads go last: until they are stored, a replay still sees which ids the old ones held.
         self._current.merge(changes, name)
         self._heads.merge(arrived, name)
 
@@ -79,9 +79,10 @@ class CurrentListings(StreamJob):
         return self._current.read().where(F.col(EVENT_ID).isNotNull()).drop("_id", "_update")
 
     def _heads_of(self, versions: DataFrame) -> DataFrame:
-        """Of versions with the same ids that fare alike in the rule's tests, only the last matters."""
+        """The versions at each listing's latest time; of those that the rule cannot tell apart, only the last."""
         tested = versions.withColumn("_tests", F.struct(self._rule.has_status(), self._rule.has_amenities()))
-        return keep_last(tested, [*VERSION_KEY, FEED_ID, "_tests"], VERSION_ORDER).drop("_tests")
+        distinct = keep_last(tested, [*VERSION_KEY, FEED_ID, "_tests"], VERSION_ORDER)
+        return rows_at(distinct.drop("_tests"), latest_event_times(versions))
 
     def _complete(self, listings: DataFrame) -> DataFrame:
         """The rows to store for these current listings."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.identity import connected_components
 from porchlight.operators.keyed import keep_last, repeat_rows, rows_with_keys, salted_join
-from porchlight.operators.sequences import number_rows, value_runs
+from porchlight.operators.sequences import number_rows, sum_before, value_runs
 from porchlight.operators.snapshot import SnapshotRule, current_listings
 from porchlight.session import session_settings
 from porchlight.sources.inputs import load_history
@@ -86,6 +86,13 @@ def test_numbering_spans_tasks(spark):
     assert largest_partition(numbered) < 600
 
 
+def test_running_totals_span_tasks(spark):
+    rows = [("hot" if i % 4 else None, i, i % 7) for i in range(300)]
+    totals = sum_before(frame(spark, "k string, i int, n int", rows), ["k"], ["i"], "n", "total")
+    expected = [(k, i, n, sum(m for other, j, m in rows if other == k and j < i)) for k, i, n in rows]
+    assert_same_rows(totals.collect(), expected)
+
+
 @pytest.mark.parametrize("flip_chance", [0, 0.02, 0.5])
 def test_runs_are_joined_up_across_tasks(spark, flip_chance):
     rng = np.random.default_rng(1)
