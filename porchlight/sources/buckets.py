@@ -159,7 +159,8 @@ class FolderStore(Store):
     def _is_nameable(self, address: str) -> bool:
         names = address.split("/")
         short = all(len(name.encode()) <= self._MAX_NAME_BYTES for name in names)
-        return short and "\0" not in address and names[0] != self.BOOKKEEPING
+        # A colon in the first name would be taken for the end of a URI scheme.
+        return short and "\0" not in address and ":" not in names[0] and names[0] != self.BOOKKEEPING
 
     def _path(self, address: str) -> str:
         if self._is_nameable(address):

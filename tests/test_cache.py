@@ -2,6 +2,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from porchlight.cache.inputs import live_entries
@@ -102,6 +104,18 @@ def test_monthly_runs_equal_one_run_after_the_stored_entries(spark, tmp_path):
     assert found == brute_force.one_by_one(vectors, DOORMAN.threshold, stored)
 
 
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.integers(0, 12), min_size=15, max_size=30), st.integers(0, 30))
+def test_two_runs_equal_one_wherever_they_are_cut(spark, tmp_path_factory, steps, cut):
+    vectors = [at_angle(10 * step) for step in steps]
+    rows = [request(i, vector) for i, vector in enumerate(vectors)]
+    cache = SemanticCache(spark, str(tmp_path_factory.mktemp("cache")), [DOORMAN])
+    for part in rows[:cut], rows[cut:]:
+        cache.serve(frame(spark, "flag_requests", part))
+    found = cache.decisions().orderBy("request_id").select("source_request_id", "similarity_score")
+    assert found.collect() == brute_force.one_by_one(vectors, DOORMAN.threshold)
+
+
 def test_approximate_run_is_lawful_and_asks_little_more(spark, tmp_path):
     flag, vectors = replace(DOORMAN, threshold=0.99), clustered_vectors(9, 2_400)
     rows = [request(i, vector, YES if i % 2 else NO) for i, vector in enumerate(vectors)]

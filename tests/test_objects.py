@@ -1,6 +1,8 @@
 import hashlib
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from porchlight.operators import inventory
 from porchlight.sources import objects
@@ -14,6 +16,8 @@ TABLES = "database_name string, table_name string, table_location string, table_
 ODD_KEYS = ["a b/100%+[1].gz", "_READY", ".hidden/é", "Case", "case"]
 # No file system can take these as they are.
 ODD_KEYS += ["x" * 300, "nul\0", "both", "both/in", "both/in/x"]
+SEGMENTS = st.sampled_from(["a", "a.gz", "s3:", "host:80", "~", " ", "\\", "%2F", "\0", "é" * 200, ".porchlight"])
+ADDRESSES = st.lists(SEGMENTS, min_size=2, max_size=4).map("/".join)
 
 
 def upload(spark, root, contents, content_type=None):
@@ -43,7 +47,7 @@ def test_the_last_valid_upload_is_stored_and_nothing_escapes(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["store"] and (tmp_path / "store/b/k").read_bytes() == b""
 
 
-@pytest.mark.parametrize("bucket", ["b", ".porchlight"])
+@pytest.mark.parametrize("bucket", ["b", ".porchlight", "s3:"])
 def test_any_key_survives_writing_listing_and_a_rerun(spark, tmp_path, bucket):
     contents = {f"{bucket}/{key}": key.encode() for key in ODD_KEYS}
     for _ in range(2):
@@ -53,6 +57,19 @@ def test_any_key_survives_writing_listing_and_a_rerun(spark, tmp_path, bucket):
     assert listed(spark, tmp_path, bucket, "both/") == [("both/in", 7), ("both/in/x", 9)]
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.dictionaries(ADDRESSES, st.binary(max_size=4), min_size=1, max_size=8))
+def test_a_folder_store_holds_any_addresses_side_by_side(tmp_path_factory, contents):
+    store = open_store(str(tmp_path_factory.mktemp("store")))
+    for address, content in contents.items():
+        assert store.size(address) is None
+        with store.write(address, address) as stream:
+            stream.write(content)
+    for address, content in contents.items():
+        with store.read(address) as stream:
+            assert (stream.read(), store.size(address), store.content_type(address)) == (content, len(content), address)
+
+
 def test_listings_are_complete_when_walks_hand_work_back(spark, tmp_path):
     keys = [f"in/source-{i % 12:02d}/{i % 5}/{i}" for i in range(60)] + ["in/source-0", "in/Source-01/x", "inbox/x"]
     upload(spark, tmp_path, {f"b/{key}": b"x" for key in keys})

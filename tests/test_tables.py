@@ -84,6 +84,14 @@ def test_a_stored_table_is_registered_again_in_a_new_catalog(spark, tmp_path):
     assert_holds(spark, elsewhere, (1, None, "01"), (3, "x", "02"))
 
 
+def test_tables_can_live_in_another_database(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS homes")
+    table = replace(table_in(tmp_path, "feed", "n"), name="homes.listings")
+    write_table(rows_of(spark, (1, "a"), (None, "a")).withColumn("note", F.lit("old")), table)
+    write_table(rows_of(spark, (None, "a")).withColumn("note", F.lit("new")), table, "overwrite_partitions")
+    assert_holds(spark, table, ("old", "a", 1), ("new", "a", None))
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     table = table_in(tmp_path)
     rows_of(spark, (1, "a")).write.saveAsTable(table.name)
