@@ -19,9 +19,13 @@ from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, SentenceEncoder
 from porchlight.operators.snapshot import SnapshotRule
 from porchlight.plans import answers, caching, history, inventory, learning, objects, search, tables, tagging, texts
 from porchlight.session import build_session
-from porchlight.sources.inputs import load_flags, load_history
+from porchlight.sources.inputs import load_flags, load_history, load_table
 from porchlight.sources.sql import register_views, run_query
 from porchlight.sources.tables import Table
+from porchlight.streaming.arrivals import read_arrivals
+from porchlight.streaming.listings import CurrentListings, TaggedListings, VersionIngest
+from porchlight.streaming.requests import DailyHitRate, RequestServing
+from porchlight.streaming.storage import DirectorySizes, VectorUpserts
 from porchlight.vectors.neighbors import RESULTS
 from porchlight.vectors.options import APPROXIMATE, EXACT
 
@@ -32,6 +36,15 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
+STREAMED_TABLES = {
+    "ingest": "listing_versions",
+    "current": "listing_versions",
+    "tags": "listing_versions",
+    "cache": "flag_requests",
+    "hit-rate": "flag_requests",
+    "vectors": "listing_vectors",
+    "sizes": "lake_objects",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,7 +52,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.job(build_session(), args).show(args.show, truncate=80)
+    result = args.job(build_session(), args)
+    if result is not None:
+        result.show(args.show, truncate=80)
 
 
 def _tag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,6 +93,21 @@ def _sizes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return measure_tables(spark, args.table).orderBy("database_name", "table_name", "size_rank")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    flags, table = partial(load_flags, spark, args.data), partial(load_table, spark, args.data)
+    open_job = {
+        "ingest": lambda: VersionIngest(spark, args.location),
+        "current": lambda: CurrentListings(spark, args.location),
+        "tags": lambda: TaggedListings(spark, args.location, flags(enabled_only=True)),
+        "cache": lambda: RequestServing(spark, args.location, flags()),
+        "hit-rate": lambda: DailyHitRate(spark, args.location, table("cache_entries"), flags()),
+        "vectors": lambda: VectorUpserts(spark, args.location),
+        "sizes": lambda: DirectorySizes(spark, args.location, table("lake_tables")),
+    }[args.name]
+    arrivals = read_arrivals(spark, args.arrivals, STREAMED_TABLES[args.name])
+    open_job().start(arrivals, args.interval).awaitTermination()
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = PLANS[args.name](spark, args.data)
     if not args.output:
@@ -148,7 +178,15 @@ def _parser() -> argparse.ArgumentParser:
     sizes = add_job("sizes", _sizes, "count files and bytes in the directories of catalog tables")
     sizes.add_argument("table", nargs="+")
 
+    stream = add_job("stream", _stream, "apply arriving files to a streaming job's tables", data)
+    stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--location", required=True, help="folder of the job's tables and progress")
+    stream.add_argument("--interval", help="keep running with this pause, such as '1 minute' (default: catch up)")
+    stream.add_argument("name", choices=STREAMED_TABLES)
+
     plan = add_job("plan", _plan, "run one of the ready-made plans", data)
     plan.add_argument("--output", help="new folder for the result as Parquet")
-    plan.add_argument("name", choices=sorted(PLANS), metavar="name", help=", ".join(sorted(PLANS)))
+    plan.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of the plans below")
+    plan.formatter_class = argparse.RawDescriptionHelpFormatter
+    plan.epilog = "\n".join(f"{name:28}{inspect.getdoc(PLANS[name]).splitlines()[0]}" for name in sorted(PLANS))
     return parser

@@ -1,9 +1,15 @@
 """Group the listings of a feed that are one home, linked through relisting and renumbering."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.columns import CURRENT_KEY, FEED, FEED_ID, PLATFORM_ID, VERSION_KEY
+from porchlight.functions.ordering import text_key
 from porchlight.operators.keyed import salted_join
 from porchlight.sources.workspace import as_written_table, materialize
 
@@ -13,26 +19,20 @@ def identity_groups(history: DataFrame) -> DataFrame:
 
     Listings of one feed are linked if they ever shared a feed-assigned id, through chains of any length.
     """
-    names = materialize(history.select(*VERSION_KEY, FEED_ID).dropna(subset=VERSION_KEY).distinct())
+    # With its feed in front, a listing's id is unique and still sorts as it did within the feed.
+    feed_prefix = text_key(F.col(FEED))
+    names = history.select(*VERSION_KEY, FEED_ID).dropna(subset=VERSION_KEY).distinct()
+    names = materialize(names.withColumn("node", F.concat(feed_prefix, PLATFORM_ID)))
     named = names.where(F.col(FEED_ID).isNotNull())
     # Linking every holder of an id to its smallest holder takes one edge per holder, not one per pair.
-    shared = (
-        named.groupBy(*CURRENT_KEY)
-        .agg(F.min(PLATFORM_ID).alias("smallest"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    edges = salted_join(named, shared, CURRENT_KEY).select(
-        F.struct(FEED, PLATFORM_ID).alias("node"),
-        F.struct(FEED, F.col("smallest").alias(PLATFORM_ID)).alias("other"),
-    )
-    members = connected_components(edges).select(
-        "node.*", F.col(f"component.{PLATFORM_ID}").alias("group_id"), "size"
-    )
-    listings = names.select(*VERSION_KEY).distinct()
-    return listings.join(members, list(VERSION_KEY), "left").select(
-        *VERSION_KEY,
-        F.coalesce("group_id", PLATFORM_ID).alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    holders = named.groupBy(*CURRENT_KEY).agg(F.min("node").alias("other"), F.count("*").alias("copies"))
+    edges = salted_join(named, holders.where(F.col("copies") > 1), CURRENT_KEY).select("node", "other")
+    group_id = F.substr(F.coalesce("component", "node"), F.length(feed_prefix) + 1)
+    return (
+        names.drop(FEED_ID)
+        .distinct()
+        .join(connected_components(edges), "node", "left")
+        .select(*VERSION_KEY, group_id.alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size"))
     )
 
 
@@ -40,18 +40,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(node, other)``, each linked ``node`` with its ``component``'s smallest node and ``size``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). The number of steps is polylogarithmic and the edges never grow in number.
+    and Beyond" (2014). The number of steps is polylogarithmic and the edges never grow in number. Before
+    each step, tasks shortcut the chains within their own batches of edges, which needs no shuffle.
     """
-    downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges = materialize(downward.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(edges):
-        edges = as_written_table(_small_star(materialize(_large_star(edges))))
+    while True:
+        edges = as_written_table(edges.mapInArrow(_shortcut_batches, edges.schema).distinct())
+        if _are_stars(edges):
+            break
+        edges = _small_star(materialize(_large_star(edges)))
     sizes = edges.groupBy("other").agg(F.count("*").alias("copies"))
     centers = sizes.withColumn("node", F.col("other"))
     members = salted_join(edges, sizes, ["other"]).unionByName(centers)
     return members.select("node", F.col("other").alias("component"), (F.col("copies") + 1).alias("size"))
 
 
+def _shortcut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the smallest one that the batch connects it with."""
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        ends = np.stack([pc.index_in(column, nodes) for column in batch.columns])
+        root = np.arange(len(nodes))
+        while ((roots := root[ends])[0] != roots[1]).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(linked), "other": nodes.take(root[linked])})
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
@@ -76,4 +92,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbors to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
     joined = salted_join(edges, _smallest_neighbors(edges), ["node"])
-    return joined.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+    return joined.select(moved.alias("node"), F.col("smallest").alias("other"))

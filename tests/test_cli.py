@@ -1,5 +1,7 @@
 from porchlight.cli import main
 from porchlight.sources.workspace import unique_name
+from porchlight.streaming.listings import TaggedListings
+from tests.builders import history_of, version
 from tests.helpers import column
 
 
@@ -33,6 +35,13 @@ def test_sql_with_a_bound_value(spark, data_dir, tmp_path, capsys):
     assert "pets_allowed" in capsys.readouterr().out
 
 
+def test_a_stream_catches_up_and_stops(spark, data_dir, tmp_path):
+    history_of(spark, [version(1, "A", security=["24/7 Doorman"])]).write.parquet(f"{tmp_path}/in")
+    main(["stream", "--data", data_dir, "--arrivals", f"{tmp_path}/in", "--location", f"{tmp_path}/job", "tags"])
+    tagged = TaggedListings(spark, f"{tmp_path}/job", []).read()
+    assert column(tagged, "lp_custom_filter_tags") == [["has_doorman"]]
+
+
 def test_a_plan_writes_its_result(spark, data_dir, tmp_path):
     main(["plan", "--data", data_dir, "--output", f"{tmp_path}/report", "table_storage_report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == 38

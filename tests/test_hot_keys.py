@@ -110,8 +110,10 @@ def test_runs_are_joined_up_across_tasks(spark, flip_chance):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = np.random.default_rng(2).permutation(60).tolist()
+    chain = np.random.default_rng(2).permutation(np.arange(1_000, 3_000)).tolist()
     star, ring = list(range(100, 300)), list(range(400, 410))
     edges = [*zip(chain, chain[1:]), *[(star[-1], node) for node in star], *zip(ring, ring[1:] + ring[:1])]
     expected = [(node, min(group), len(group)) for group in (chain, star, ring) for node in group]
-    assert_same_rows(connected_components(frame(spark, "node int, other int", edges)).collect(), expected)
+    scattered = frame(spark, "node int, other int", edges).repartition(8)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_same_rows(connected_components(scattered).collect(), expected)
