@@ -25,8 +25,8 @@ from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, cl
 from porchlight.vectors.tiles import largest_space
 
 _SETTLED_SINGLY = 128
-# Settling heads is kept up only while each pass leaves less than this share of its points open.
-_WORTHWHILE_SHRINK = 0.7
+_GOOD_SHARE = 0.3
+_WIDENING = 8
 
 
 def first_rows(rows: DataFrame, *carried: str) -> DataFrame:
@@ -45,21 +45,24 @@ def first_rows(rows: DataFrame, *carried: str) -> DataFrame:
 def follow_leaders(points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
     """Add ``leader``, the position of a leader that covers the point or its own, and their ``score``.
 
-    A pass settles the first ``head_rows`` open points of every space in a task, and removes the points
-    that their leaders cover. That is quick where few leaders cover much. Where it is not, the next pass
-    takes every point without an earlier open neighbor as a leader, all at once; Blelloch, Fineman and
-    Shun (SPAA 2012) show that a random order needs few such passes. Passes go on until no point is open.
+    Each pass finds leaders in a *window*, the earliest open points of every space, and closes all points
+    that they cover. A window of ``head_rows`` is settled completely by one task per space. A wider one
+    is spread over the cluster, and yields the points that have no earlier open neighbor. This follows
+    Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel on
+    Average" (2012). Passes go on until no point is open.
     """
-    settled, open_before = [], None
-    while (largest := largest_space(points)) > options.head_rows:
-        if open_before is not None and largest > open_before * _WORTHWHILE_SHRINK:
-            decided, rest = _split_unpreceded(points, options)
-            open_before, join_options = None, options
+    settled, window, still_open = [], options.head_rows, largest_space(points)
+    while still_open > options.head_rows:
+        front, rest = _split_at(points, window) if window < still_open else (points, points.limit(0))
+        if window == options.head_rows:
+            decided = materialize(_settle(front))
+            covered, points = _split_covered(rest, leaders_of(decided), options.exact())
         else:
-            decided, rest = _split_head(points, options)
-            open_before, join_options = largest, options.exact()
-        covered, points = _split_covered(rest, leaders_of(decided), join_options)
+            decided, preceded = _split_unpreceded(front, options)
+            covered, points = _split_covered(preceded.unionByName(rest), decided, options)
         settled += [decided, covered]
+        open_before, still_open = still_open, largest_space(points)
+        window = _next_window(window, open_before, open_before - still_open, options)
     return reduce(DataFrame.unionByName, settled, _settle(points))
 
 
@@ -97,10 +100,17 @@ def replay(rows: DataFrame, points: DataFrame, options: JoinOptions = EXACT) ->
     return best_earlier(rows, points, materialize(leaders), options)
 
 
-def _split_head(points: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
+def _next_window(window: int, open_before: int, closed: int, options: JoinOptions) -> int:
+    """Widen a window that is too small to make a dent. Give up one whose points mostly wait for each other."""
+    if closed < min(window, open_before) * _GOOD_SHARE:
+        return options.head_rows
+    return window * _WIDENING if closed < open_before * _GOOD_SHARE else window
+
+
+def _split_at(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     numbered = number_rows(points, ["space"], ["position"], "_place")
-    in_head = F.col("_place") < options.head_rows
-    return materialize(_settle(numbered.where(in_head).drop("_place"))), numbered.where(~in_head).drop("_place")
+    in_front = F.col("_place") < count
+    return numbered.where(in_front).drop("_place"), numbered.where(~in_front).drop("_place")
 
 
 def _earlier_neighbors(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:

@@ -1,9 +1,12 @@
 """Each route of the similarity joins is compared with brute force. Small limits force the large-data routes."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from porchlight.vectors import leaders
 from porchlight.vectors.cells import divide
 from porchlight.vectors.index import SearchIndex
 from porchlight.vectors.joins import NO_THRESHOLD, best_matches
@@ -88,6 +91,14 @@ def test_leaders_along_a_chain_where_each_depends_on_the_one_before(spark):
     assert replayed(spark, vectors, 0.97, JoinOptions(head_rows=3)) == brute_force.one_by_one(vectors, 0.97)
 
 
+def test_few_passes_settle_groups_that_arrive_one_after_another(spark):
+    rng = np.random.default_rng(0)
+    vectors = (np.repeat(rng.normal(size=(100, 32)), 8, axis=0) + 0.05 * rng.normal(size=(800, 32))).tolist()
+    with patch.object(leaders, "largest_space", wraps=leaders.largest_space) as passes:
+        assert replayed(spark, vectors, 0.95, JoinOptions(head_rows=12)) == brute_force.one_by_one(vectors, 0.95)
+    assert passes.call_count <= 4
+
+
 @pytest.mark.parametrize("options", ROUTES.values(), ids=ROUTES)
 def test_neighbors_among_many_copies(spark, options):
     vectors = clustered_vectors(5, 200, dimensions=16)
