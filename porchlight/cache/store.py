@@ -155,7 +155,7 @@ class SemanticCache:
             sourced = _first_found(rows, run.points, run.covers, new_entries)
         if run.unmatchable is not None:
             alone = _own_entries(run.unmatchable.drop(*_QUESTION), self._entries.read([run.entries]))
-            sourced = sourced.unionByName(alone)
+            sourced = sourced.where(F.col("source").isNotNull()).unionByName(alone)
         return self._decisions.store(_as_decisions(sourced, run.entries.number), run.entries.name)
 
     def _as_rows(self, requests: DataFrame, number: int) -> DataFrame:

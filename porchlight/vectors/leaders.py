@@ -24,7 +24,9 @@ from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs, first_pairs, in_pieces
 from porchlight.vectors.tiles import largest_space
 
+# Inside a task, points are halved until this few are left to take one by one.
 _SETTLED_SINGLY = 128
+# A pass should close this share of its window, and of all open points.
 _GOOD_SHARE = 0.3
 _WIDENING = 8
 
@@ -72,7 +74,7 @@ def leaders_of(followed: DataFrame) -> DataFrame:
 
 
 def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
-    """Add ``source``: the ``position``, ``score`` and ``match`` of the best leader up to each row.
+    """Add ``source``: the ``position``, ``score`` and ``match`` of the best leader up to each row, if any.
 
     Each distinct vector is scored once, for the leaders that beat all before them. Its rows then pick
     from those by position, so a repeated vector moves on to a closer leader once there is one. Points
@@ -84,9 +86,11 @@ def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options
     if "source" in points.columns:
         steps = steps.unionByName(points.where(F.col("source").isNotNull()).select("key", "source.*"))
     step = F.struct((-F.col("score")).alias("rank"), as_source())
+    # Leaders lie apart from each other, so only a few are within the threshold of any one vector.
     ladders = steps.groupBy("key").agg(F.collect_list(step).alias("_steps"))
     best = F.array_min(F.filter("_steps", lambda step: step["source"]["position"] <= F.col("position")))
-    return salted_join(rows, ladders, ["key"], sizes=points).withColumn("source", best["source"]).drop("_steps")
+    joined = salted_join(rows, ladders, ["key"], "left", sizes=points)
+    return joined.withColumn("source", best["source"]).drop("_steps")
 
 
 def as_source() -> Column:

@@ -184,6 +184,11 @@ def test_calibration_counts_each_pair_once(spark, entry_rows, options):
     ]
 
 
+def test_an_unreachable_threshold_keeps_every_entry(spark, entry_rows):
+    judged = redundancy(frame(spark, ENTRY_SCHEMA, entry_rows), [replace(DOORMAN, threshold=1.5)])
+    assert column(judged, "is_kept") == [True] * len(entry_rows)
+
+
 def test_compacting_twice_drops_nothing_more(spark, entry_rows):
     entries = frame(spark, ENTRY_SCHEMA, entry_rows)
     kept = redundancy(entries, [DOORMAN]).where("is_kept").select(*entries.columns)

@@ -3,10 +3,11 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from porchlight.operators import inventory
 from porchlight.sources import objects
-from porchlight.sources.buckets import open_store
+from porchlight.sources.buckets import Store, open_store
 from tests.builders import april, frame
 from tests.helpers import assert_same_rows, column
 
@@ -70,6 +71,17 @@ def test_a_folder_store_holds_any_addresses_side_by_side(tmp_path_factory, conte
             assert (stream.read(), store.size(address), store.content_type(address)) == (content, len(content), address)
 
 
+def test_a_store_with_native_content_types_needs_no_bookkeeping():
+    files = fs._MockFileSystem()
+    files.create_dir("b/folder")
+    store = Store(files)
+    with store.write("b/photo.gz", "image/png") as stream:
+        stream.write(b"bytes")
+    assert (store.size("b/photo.gz"), store.size("b/folder")) == (5, None)
+    assert store.content_type("b/photo.gz") == "image/png"
+    assert sorted(child[:2] for child in store.children("b")) == [("b/folder", None), ("b/photo.gz", 5)]
+
+
 def test_listings_are_complete_when_walks_hand_work_back(spark, tmp_path):
     keys = [f"in/source-{i % 12:02d}/{i % 5}/{i}" for i in range(60)] + ["in/source-0", "in/Source-01/x", "inbox/x"]
     upload(spark, tmp_path, {f"b/{key}": b"x" for key in keys})
