@@ -100,7 +100,7 @@ class TextCollection:
         searches = texts.select("query_text").distinct().withColumn("embedding", embedding)
         usable = self.entries().where(is_usable(F.col("embedding"), self._encoder.dimensions))
         probes = as_probes(searches, "query_text", self._encoder.dimensions)
-        return top_results(probes, as_targets(usable, "id", "text"), "query_text", count)
+        return top_results(probes, as_targets(usable, "id", PLATFORM_ID, "text"), "query_text", count)
 
 
 def _is_acceptable() -> Column:

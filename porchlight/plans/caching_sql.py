@@ -1,6 +1,6 @@
 """The results of :mod:`porchlight.plans.caching` in DuckDB SQL, over views named after the input tables."""
 
-from porchlight.plans.texts_sql import KEYWORD_ANSWER
+from porchlight.plans.texts_sql import FEATURE_TEXTS, KEYWORD_ANSWER, WORD_COUNTS
 
 IS_USABLE = """
 (len(embedding) = 384 AND len(list_filter(embedding, lambda x: isfinite(x))) = 384
@@ -147,3 +147,21 @@ WITH passing AS (
 SELECT flag, similarity_threshold AS current_threshold, suggested_threshold, pairs, agreeing_pairs
 FROM flag_configs LEFT JOIN passing USING (flag)
 """
+
+STORED_ANSWERS = """
+SELECT flag, feature_text, is_enabled, count(*) AS merged_entries,
+       first(feature_value ORDER BY written_epoch NULLS LAST, entry_id) AS stored_answer
+FROM cache_entries JOIN flag_configs USING (flag)
+WHERE feature_text IS NOT NULL AND feature_value IS NOT NULL GROUP BY ALL
+"""
+
+REENCODED_ENTRIES = f"""
+SELECT flag, feature_text, stored_answer AS feature_value, merged_entries, {WORD_COUNTS} AS embedding
+FROM (SELECT *, feature_text AS text FROM ({STORED_ANSWERS}))
+"""
+
+EXACT_CALL_BUDGET = f"""
+SELECT flag, grouping(lp_provider_id) = 1 AS all_feeds, lp_provider_id, count(*) AS row_count,
+       count(DISTINCT feature_text) AS distinct_texts
+FROM listing_versions JOIN ({FEATURE_TEXTS}) USING (event_id) GROUP BY flag, ROLLUP (lp_provider_id)
+"""

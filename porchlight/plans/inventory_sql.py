@@ -31,6 +31,8 @@ SELECT *, substr(object_key, length(root) + 1) AS rest, root || string_split(res
 FROM ({TABLE_FOLDERS}) JOIN lake_objects USING (bucket_name) WHERE starts_with(object_key, root) AND contains(rest, '/')
 """
 
+FILE_SIZES = f"SELECT database_name, table_name, list(size_bytes) AS sizes FROM ({TABLE_FILES}) GROUP BY ALL"
+
 DIRECTORY_USAGE = f"""
 SELECT database_name, table_name, prefix, count(*) AS file_count, sum(size_bytes)::BIGINT AS total_size_bytes,
        max(last_modified) AS last_modified

@@ -31,7 +31,7 @@ def index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest current listings for the example search and for each saved search text."""
     example = spark.range(1, numPartitions=1).select(F.lit(EXAMPLE_SEARCH))
     texts = _searches(spark, data_dir).select("query_text").union(example)
-    return _indexed_listings(spark, data_dir).search(texts)
+    return _indexed_listings(spark, data_dir).search(texts).drop(PLATFORM_ID)
 
 
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`porchlight.plans.tagging` in DuckDB SQL, over views named after the input tables."""
 
-from porchlight.plans.caching_sql import IS_USABLE, ONE_BY_ONE
+from porchlight.plans.caching_sql import IS_USABLE, ONE_BY_ONE, STORED_ANSWERS
 from porchlight.plans.history_sql import (
     AS_LOADED_BEFORE_OCTOBER,
     IDS,
@@ -44,12 +44,6 @@ FROM decisions GROUP BY ALL
 
 ALL_FEEDS_TAGGED = f"{_deciding(CURRENT_QUESTIONS)} SELECT {IDS}, {_TAGS}, {_ASKED_FLAGS} FROM decisions GROUP BY ALL"
 
-STORED_ANSWERS = """
-SELECT flag, feature_text, is_enabled, count(*) AS merged_entries,
-       first(feature_value ORDER BY written_epoch NULLS LAST, entry_id) AS stored_answer
-FROM cache_entries JOIN flag_configs USING (flag)
-WHERE feature_text IS NOT NULL AND feature_value IS NOT NULL GROUP BY ALL
-"""
 _STORED_THEN_CURRENT = f"FROM ({STORED_ANSWERS} UNION ALL BY NAME FROM ({CURRENT_QUESTIONS})) WHERE is_enabled"
 
 DECISIONS_WITH_STORED_CACHE = f"""

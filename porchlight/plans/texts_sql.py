@@ -96,3 +96,12 @@ FROM (
     FROM (SELECT feature_text AS text FROM flag_requests UNION SELECT query_text FROM search_queries)
 )
 """
+
+CURRENT_TEXT_VECTORS = f"""
+SELECT *, {WORD_COUNTS} AS embedding
+FROM (
+    SELECT event_id, flag, feature_text AS text FROM ({CURRENT_QUESTIONS})
+    UNION ALL
+    SELECT event_id, NULL, text FROM ({SEARCH_TEXTS}) SEMI JOIN ({CURRENT_LISTINGS}) USING (event_id)
+)
+"""

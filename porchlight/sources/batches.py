@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from porchlight.sources.files import create_json, find_paths, read_json
 
+MAX_UNFOLDED_BATCHES = 32
 _MARKER = "_schema.json"
 _NAME = re.compile(r"[\w.-]+")
 _MARKER_PATH = re.compile(rf"(?P<path>.*/_batch=(?P<number>\d+)-(?P<name>{_NAME.pattern})-\w+)/{_MARKER}")
@@ -100,7 +101,7 @@ class MergedTable:
         spark: SparkSession,
         location: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_batches: int = 32,
+        max_batches: int = MAX_UNFOLDED_BATCHES,
     ):
         self._folder = BatchFolder(spark, location)
         self._combine = combine

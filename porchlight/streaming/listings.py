@@ -11,7 +11,7 @@ from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.tagging import direct_answers, taggable_columns
 from porchlight.models.answerers import OFFLINE_MODEL, Model
 from porchlight.operators.history import first_null_column, is_matchable, latest_event_times, rows_at
-from porchlight.operators.keyed import broadcast_if_few, keep_last
+from porchlight.operators.keyed import keep_last, rows_with_keys
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
 from porchlight.sources.batches import BatchFolder, MergedTable
@@ -64,10 +64,9 @@ class CurrentListings(StreamJob):
         heads = self._heads.read_uncombined().unionByName(arrived) if self._heads.exists() else arrived
         # As a struct, a null feed-assigned id joins like any other.
         heads = heads.withColumn("_id", F.struct(*CURRENT_KEY))
-        touched = broadcast_if_few(arrived.select(*VERSION_KEY).distinct())
-        unsettled = broadcast_if_few(heads.join(touched, list(VERSION_KEY), "left_semi").select("_id").distinct())
-        claimants = broadcast_if_few(heads.join(unsettled, "_id", "left_semi").select(*VERSION_KEY).distinct())
-        holders = current_listings(heads.join(claimants, list(VERSION_KEY), "left_semi"), self._rule)
+        unsettled = materialize(rows_with_keys(heads, arrived, VERSION_KEY).select("_id").distinct())
+        claimants = rows_with_keys(heads, unsettled, ["_id"])
+        holders = current_listings(rows_with_keys(heads, claimants, VERSION_KEY), self._rule)
         holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
         changes = unsettled.join(holders, "_id", "left").withColumn("_update", F.lit(self._current.next_number()))
         # The heads go last: until they are stored, a replay still sees which ids the old ones held.

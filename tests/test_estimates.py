@@ -5,7 +5,7 @@ import pytest
 
 from porchlight.learning.classifiers import classify_entries, classify_texts
 from porchlight.learning.clusters import cluster_entries
-from porchlight.plans import caching, caching_sql, inventory, inventory_sql, learning, search, search_sql, texts_sql
+from porchlight.plans import caching, caching_sql, inventory, inventory_sql, learning, learning_sql, search, search_sql
 from tests import brute_force
 from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, at_angle, frame
 from tests.helpers import assert_matches_sql, column, open_tables
@@ -93,23 +93,14 @@ def test_approximate_neighbors_are_mostly_the_best(spark, tables):
 
 def test_call_budget_is_within_five_percent(spark, tables):
     folder, select = tables
-    exact = select(f"""
-        SELECT flag, grouping(lp_provider_id) = 1 AS all_feeds, lp_provider_id, count(*) AS rows,
-               count(DISTINCT feature_text) AS texts
-        FROM listing_versions JOIN ({texts_sql.FEATURE_TEXTS}) USING (event_id) GROUP BY flag, ROLLUP (lp_provider_id)
-    """)
-    estimates = {row[:3]: row[3:] for row in caching.approx_model_call_budget(spark, folder).collect()}
-    assert estimates == {
-        (row["flag"], row["all_feeds"], row["lp_provider_id"]): (row["rows"], pytest.approx(row["texts"], rel=0.05))
-        for row in exact
-    }
+    exact = map(dict.values, select(caching_sql.EXACT_CALL_BUDGET))
+    estimates = {row[:4]: row.distinct_texts for row in caching.approx_model_call_budget(spark, folder).collect()}
+    assert estimates == {tuple(group): pytest.approx(texts, rel=0.05) for *group, texts in exact}
 
 
 def test_size_quantiles_are_within_a_hundredth_in_rank(spark, tables):
     folder, select = tables
-    exact = select(f"""
-        SELECT database_name, table_name, list(size_bytes) FROM ({inventory_sql.TABLE_FILES}) GROUP BY ALL
-    """)
+    exact = select(inventory_sql.FILE_SIZES)
     estimates = {row[:2]: row[2:] for row in inventory.approx_file_size_quantiles(spark, folder).collect()}
     assert len(estimates) == len(exact)
     for database, table, sizes in map(dict.values, exact):
@@ -143,21 +134,13 @@ def test_text_models_beat_the_commoner_answer_on_held_out_versions(spark, large_
 
 
 def test_text_models_take_the_latest_clear_reply_as_label(spark, data_dir, duck):
-    expected = """
-        SELECT event_id, flag,
-               CASE WHEN label IS NULL THEN 'unlabeled'
-                    WHEN event_modification_timestamp < TIMESTAMP '2024-09-01' THEN 'train'
-                    ELSE 'test' END AS data_split,
-               label
-        FROM (SELECT DISTINCT event_id, event_modification_timestamp, flag FROM listing_versions, flag_configs)
-        LEFT JOIN (
-            SELECT event_id, flag, last(reply ORDER BY replied_at, reply_id) = 'True' AS label
-            FROM model_replies WHERE http_status = 200 AND reply IN ('True', 'False') GROUP BY ALL
-        ) USING (event_id, flag)
-        QUALIFY bool_or(data_split = 'train') OVER (PARTITION BY flag)
-    """
     predictions = learning.distilled_text_classifier(spark, data_dir)
-    assert_matches_sql(predictions.drop("probability", "predicted"), duck, expected)
+    assert_matches_sql(predictions.drop("probability", "predicted"), duck, learning_sql.VERSION_LABELS)
+
+
+def test_vector_models_check_every_live_entry(spark, data_dir, duck):
+    predictions = learning.cache_vector_classifier(spark, data_dir)
+    assert_matches_sql(predictions.drop("probability", "predicted", "is_suspect"), duck, learning_sql.ENTRY_SPLITS)
 
 
 def test_vector_models_beat_the_commoner_answer_on_held_out_entries(spark, large_data_dir):

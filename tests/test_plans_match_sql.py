@@ -2,12 +2,14 @@
 
 import pytest
 
-from porchlight.models.encoders import OFFLINE_ENCODER
+from porchlight.models.answerers import HostedChatClient
+from porchlight.models.encoders import OFFLINE_ENCODER, SentenceEncoder
 from porchlight.plans import (
     answers,
     answers_sql,
     caching,
     caching_sql,
+    common,
     history,
     history_sql,
     inventory,
@@ -23,6 +25,7 @@ from porchlight.plans import (
     texts,
     texts_sql,
 )
+from porchlight.session import session_settings
 from tests.helpers import assert_matches_sql
 
 SQL_OF_PLAN = {
@@ -107,22 +110,18 @@ def test_plan_matches_sql(spark, data_dir, duck, plan):
 
 def test_without_hosted_models_the_offline_ones_are_used_and_named(spark, data_dir, duck):
     tagged = tagging.tag_with_hosted_model(spark, data_dir)
-    encoder = f"'{OFFLINE_ENCODER.name}' AS encoder"
-    expected = f"""
-        SELECT {history_sql.IDS}, lp_custom_filter_tags, asked_flags, {encoder}, 'keyword-rules' AS model
-        FROM ({tagging_sql.TAGGED_FEED})
-    """
-    assert_matches_sql(tagged, duck, expected)
-    expected = f"""
-        SELECT *, {texts_sql.WORD_COUNTS} AS embedding, {encoder}
-        FROM (
-            SELECT event_id, flag, feature_text AS text FROM ({texts_sql.CURRENT_QUESTIONS})
-            UNION ALL
-            SELECT event_id, NULL, text
-            FROM ({texts_sql.SEARCH_TEXTS}) SEMI JOIN ({history_sql.CURRENT_LISTINGS}) USING (event_id)
-        )
-    """
-    assert_matches_sql(texts.embed_with_sentence_model(spark, data_dir), duck, expected)
+    assert_matches_sql(tagged.drop("encoder", "model"), duck, tagging_sql.TAGGED_FEED)
+    assert set(tagged.select("encoder", "model").collect()) == {(OFFLINE_ENCODER.name, "keyword-rules")}
+    encoded = texts.embed_with_sentence_model(spark, data_dir)
+    assert_matches_sql(encoded.drop("encoder"), duck, texts_sql.CURRENT_TEXT_VECTORS)
+    assert encoded.first().encoder == OFFLINE_ENCODER.name
+
+
+def test_models_named_by_the_session_replace_the_offline_ones(spark):
+    with session_settings(spark, {common.SENTENCE_MODEL_SETTING: "an-encoder", common.CHAT_MODEL_SETTING: "a-model"}):
+        encoder, (name, model) = common.configured_encoder(spark), common.configured_model(spark)
+    assert encoder == SentenceEncoder("an-encoder")
+    assert (model.connect.func, model.connect.args) == (HostedChatClient, (name,)) and name == "a-model"
 
 
 def test_appended_dataset_holds_the_whole_history(spark, data_dir, duck):
@@ -133,11 +132,7 @@ def test_appended_dataset_holds_the_whole_history(spark, data_dir, duck):
 
 def test_reencoded_cache_keeps_the_oldest_answer_of_each_text(spark, data_dir, duck):
     entries = caching.cache_reencode(spark, data_dir)
-    expected = f"""
-        SELECT flag, feature_text, stored_answer AS feature_value, merged_entries, {texts_sql.WORD_COUNTS} AS embedding
-        FROM (SELECT *, feature_text AS text FROM ({tagging_sql.STORED_ANSWERS}))
-    """
-    assert_matches_sql(entries.drop("entry_id"), duck, expected)
+    assert_matches_sql(entries.drop("entry_id"), duck, caching_sql.REENCODED_ENTRIES)
     ids = sorted(entries.select("entry_id", "flag", "feature_text").collect())
     assert len({row.entry_id for row in ids}) == len(ids)
     assert ids == sorted(caching.cache_reencode(spark, data_dir).select("entry_id", "flag", "feature_text").collect())
