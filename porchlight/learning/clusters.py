@@ -13,6 +13,8 @@ from porchlight.sources.workspace import materialize
 
 CLUSTERS = 16
 MAX_CLUSTERS = 10_000
+# Learning ends once no center moves farther than this; the vectors have length one.
+_SETTLED_MOVE = 0.01
 
 
 def cluster_entries(entries: DataFrame, location: str, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:
@@ -45,5 +47,5 @@ def _assign(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
         return rows.withColumn("cluster_id", F.lit(0))
     # KMeans fails if it starts with fewer centers than asked for, as its default seeding can on few points.
     seeding = "k-means||" if count > 10 * clusters else "random"
-    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", seed=seed)
+    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", tol=_SETTLED_MOVE, seed=seed)
     return learner.setPredictionCol("cluster_id").fit(points).transform(rows)

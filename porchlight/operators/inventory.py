@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import PLATFORM_ID
 from porchlight.functions.addresses import as_folder, depth_of, folder_of, leading_folders, split_address
+from porchlight.operators.keyed import broadcast_if_few
 from porchlight.operators.sequences import number_rows
 
 TABLE = ("database_name", "table_name")
@@ -26,7 +27,7 @@ def table_files(objects: DataFrame, tables: DataFrame) -> DataFrame:
     key = F.col("object_key")
     iceberg = F.col("table_type").rlike(r"(?i)\Aiceberg\z") & ~key.endswith("/data/")
     root = F.when(iceberg, F.concat(F.rtrim(key, F.lit("/")), F.lit("/data/"))).otherwise(as_folder(key))
-    roots = _located(tables).select(*TABLE, "bucket_name", root.alias("ancestor"))
+    roots = broadcast_if_few(_located(tables).select(*TABLE, "bucket_name", root.alias("ancestor")))
     nested = _with_ancestors(objects.where(key.contains("/")), key, depth_of(key) - 1)
     prefix = leading_folders(key, F.col("depth") + 1)
     return nested.join(roots, ["bucket_name", "ancestor"]).withColumn("prefix", prefix).drop("ancestor", "depth")
@@ -81,7 +82,8 @@ def file_size_quantiles(objects: DataFrame, tables: DataFrame, rank_error: float
 
 def unowned_folders(objects: DataFrame, tables: DataFrame) -> DataFrame:
     """Files, bytes and the latest change of each folder in a table bucket that lies under no table."""
-    locations = _located(tables).select("bucket_name", as_folder(F.col("object_key")).alias("ancestor"))
+    table_folder = as_folder(F.col("object_key")).alias("ancestor")
+    locations = broadcast_if_few(_located(tables).select("bucket_name", table_folder))
     folders = (
         objects.join(locations, "bucket_name", "left_semi")
         .groupBy("bucket_name", folder_of(F.col("object_key")).alias("folder"))

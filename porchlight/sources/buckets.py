@@ -16,7 +16,8 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyarrow import fs
 
-_CLOUD_ROOTS = {"s3://": fs.S3FileSystem, "gs://": fs.GcsFileSystem}
+# Looked up by name when needed, since not every build of PyArrow has both.
+_CLOUD_ROOTS = {"s3://": "S3FileSystem", "gs://": "GcsFileSystem"}
 
 
 class Child(NamedTuple):
@@ -40,7 +41,7 @@ def open_store(root: str) -> "Store":
     """Connect to the store at ``root``."""
     root = root.replace("s3a://", "s3://", 1)
     if root in _CLOUD_ROOTS:
-        return Store(_CLOUD_ROOTS[root]())
+        return Store(getattr(fs, _CLOUD_ROOTS[root])())
     if urlsplit(root).scheme in ("", "file"):
         return MountedStore(root.removeprefix("file:").removeprefix("//"))
     files, base = fs.FileSystem.from_uri(root)

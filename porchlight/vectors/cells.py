@@ -30,7 +30,7 @@ class Cells:
     sizes: np.ndarray
     least_cosines: np.ndarray
 
-    def nearest(self, embedding: Column, count: int | Column, min_members: int = 1) -> Column:
+    def nearest(self, embedding: Column, count: int, min_members: int = 1) -> Column:
         """The ``count`` nearest cells, nearest first, and more if they hold fewer than ``min_members``."""
         sizes = self.sizes
 
@@ -68,7 +68,7 @@ def divide(vectors: DataFrame, cell_count: Callable[[int], float]) -> tuple[Cell
     total = vectors.count()
     wanted = min(math.ceil(cell_count(total)), MAX_CELLS)
     sample = vectors.sample(min(1.0, wanted * _SAMPLE_PER_CELL / total), seed=_SEED)
-    seeds = sample.orderBy(F.xxhash64("position")).limit(wanted).select("embedding").toArrow()
+    seeds = pick(vectors, "position", wanted, total).select("embedding").toArrow()
     centers = unit_rows(to_matrix(seeds["embedding"]))
     for _ in range(_TRAINING_PASSES):
         centers = _recentered(sample, centers)
@@ -86,6 +86,15 @@ def divide(vectors: DataFrame, cell_count: Callable[[int], float]) -> tuple[Cell
     return Cells(centers, sizes, least_cosines), placed.drop("cosine")
 
 
+def pick(rows: DataFrame, identity: str, count: int, total: int) -> DataFrame:
+    """``count`` of the ``total`` rows, chosen by a hash of their ``identity``.
+
+    A filter thins the rows out first, so that no task has to go through those of every partition.
+    """
+    lot = F.xxhash64(identity) / float(2**64) + 0.5
+    return rows.where(lot <= (2 * count + 50) / max(total, 1)).orderBy(lot).limit(count)
+
+
 def _recentered(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
     """Move each center to the mean direction of the vectors nearest to it; one without any is dropped."""
     shared = vectors.sparkSession.sparkContext.broadcast(centers)

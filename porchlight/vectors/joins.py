@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from porchlight.operators.keyed import first_per_key
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import Cells, divide
+from porchlight.vectors.cells import Cells, divide, pick
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import Block, Pairs, best_pairs
 from porchlight.vectors.tiles import Reducer, largest_space, score_by_broadcast, score_by_tiles
@@ -93,7 +93,7 @@ def cells_needed(
 
     Measured rather than assumed: a sample of probes is answered exactly, to see where the answers lie.
     """
-    sample = materialize(probes.orderBy(F.xxhash64("key")).limit(sample_size))
+    sample = materialize(pick(probes, "key", sample_size, probes.count()))
     neighbors = best_matches(
         sample.withColumn("threshold", F.lit(NO_THRESHOLD)),
         placed.select("space", "position", "embedding", F.col("cell").alias("match")),

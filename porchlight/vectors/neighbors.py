@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from porchlight.columns import FEED, PLATFORM_ID, TAGS
 from porchlight.functions.embeddings import DIMENSIONS, is_usable
 from porchlight.functions.ids import fingerprint
-from porchlight.operators.keyed import first_per_key, salted_join
+from porchlight.operators.keyed import first_per_key, rows_with_keys, salted_join
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.joins import NO_THRESHOLD, best_matches
 from porchlight.vectors.options import EXACT, JoinOptions
@@ -58,13 +58,12 @@ def filtered_search(
     space = F.to_json(F.struct(FEED, "required_tag"))
     no_filter = F.array(F.lit(None).cast("string"))
     probes = as_probes(searches, "query_id", space=space)
-    eligible = (
+    filters_met = (
         tagged.withColumn(FEED, F.explode(F.array_append(no_filter, F.col(FEED))))
         .withColumn("required_tag", F.explode(F.concat(no_filter, F.coalesce(TAGS, F.array()))))
         .select(space.alias("space"), PLATFORM_ID)
-        .join(probes, "space", "left_semi")
-        .distinct()
     )
+    eligible = rows_with_keys(filters_met, probes, ["space"]).distinct()
     targets = as_targets(entries.join(eligible, PLATFORM_ID), PLATFORM_ID, space=F.col("space"))
     return top_results(probes, targets, "query_id", count, options)
 

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import ParseException
@@ -84,6 +85,15 @@ def test_a_stored_table_is_registered_again_in_a_new_catalog(spark, tmp_path):
     assert_holds(spark, elsewhere, (1, None, "01"), (3, "x", "02"))
 
 
+def test_an_interrupted_registration_is_finished_by_the_next_job(spark, tmp_path):
+    table = table_in(tmp_path, "feed")
+    stop = patch.object(spark.catalog, "recoverPartitions", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        write_table(rows_of(spark, (1, "a")), table, "overwrite")
+    write_table(rows_of(spark, (2, "b")), table)
+    assert_holds(spark, table, (1, "a"), (2, "b"))
+
+
 def test_tables_can_live_in_another_database(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS homes")
     table = replace(table_in(tmp_path, "feed", "n"), name="homes.listings")
