@@ -25,7 +25,7 @@ from porchlight.columns import (
 )
 from porchlight.functions.ordering import local_time
 from porchlight.operators.history import MOMENT, is_matchable, last_per_listing, latest_versions, rows_at
-from porchlight.operators.keyed import keep_last, repeat_rows, salted_join
+from porchlight.operators.keyed import broadcast_if_few, keep_last, repeat_rows, salted_join
 from porchlight.operators.sequences import number_rows
 
 PAGE_SIZE = 10_000
@@ -67,11 +67,12 @@ def current_listings(history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> Dat
     older version. One active version among those tied at that time is enough. Of the tied versions
     with amenities, the last per feed-assigned id is kept.
 
-    The join is on listing and time, which spreads a much-resent listing over many tasks. If its rows
-    also share one time, adaptive execution splits them.
+    The latest times come from a narrow scan. If they are too many to broadcast, the join is on listing
+    and time, which spreads a much-resent listing over many tasks; should its rows also share one time,
+    adaptive execution splits them.
     """
     scoped = history.where(rule.in_scope())
-    active = _latest_moments(scoped, rule).where("is_active")
+    active = broadcast_if_few(_latest_moments(scoped, rule).where("is_active").select(*MOMENT))
     return last_per_listing(rows_at(scoped.where(rule.has_amenities()), active))
 
 
@@ -91,7 +92,7 @@ def listings_as_of(history: DataFrame, days: Sequence[date], rule: SnapshotRule
     period = sum(((F.col(EVENT_TIME) >= local_time(day)).cast("int") for day in days), F.lit(0))
     scoped = history.where(rule.in_scope() & (F.col(EVENT_TIME) < local_time(days[-1])))
     next_period = F.lead("period", default=len(days)).over(Window.partitionBy(*VERSION_KEY).orderBy("period"))
-    spans = (
+    spans = broadcast_if_few(
         _latest_moments(scoped.withColumn("period", period), rule, "period")
         .withColumn("as_of", F.slice(F.lit(days), F.col("period") + 1, next_period - F.col("period")))
         .where("is_active")

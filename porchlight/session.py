@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where one side of a join turns out narrow, this spares the wide side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows that go to an encoder or a file writer cost more than their bytes suggest.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",

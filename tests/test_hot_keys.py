@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from porchlight.operators import keyed
 from porchlight.operators.identity import connected_components
 from porchlight.operators.keyed import keep_last, repeat_rows, rows_with_keys, salted_join
 from porchlight.operators.sequences import number_rows, sum_before, value_runs
@@ -59,13 +60,21 @@ def test_keep_last_reduces_before_the_shuffle(spark, capsys):
     assert "row_number(), 1, Partial" in plan
 
 
-def test_snapshot_filters_and_prunes_at_the_scan(spark, data_dir, capsys):
+def test_snapshot_of_few_listings_shuffles_only_their_latest_rows(spark, data_dir, capsys):
+    plan = plan_of(current_listings(load_history(spark, data_dir)), capsys)
+    assert "BroadcastHashJoin LeftSemi" in plan and plan.count("hashpartitioning") == 1
+
+
+def test_snapshot_filters_and_prunes_at_the_scan(spark, data_dir, capsys, monkeypatch):
+    # Without the checkpoint in between, both scans show in one plan.
+    monkeypatch.setattr(keyed, "materialize", lambda rows: rows)
     plan = plan_of(current_listings(load_history(spark, data_dir), SnapshotRule("f")).select("event_id"), capsys)
     assert plan.count("EqualTo(lp_provider_id,f)") == plan.count("GreaterThan(event_modification_timestamp") == 2
     assert "public_remarks" not in plan
 
 
-def test_snapshot_splits_a_listing_whose_versions_all_tie(spark, capsys):
+def test_snapshot_splits_a_listing_whose_versions_all_tie(spark, capsys, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     versions = [version(i, "HOT" if i % 10 else f"L{i}") for i in range(5_000)]
     small_skew = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
