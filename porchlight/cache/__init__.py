@@ -1 +1,5 @@
-"""The semantic cache: reuse a model's answer for texts that are close enough to one already answered."""
+"""The semantic cache: reuse a model's answer for texts that are close enough to one already answered.
+
+``store`` runs it, ``lookup`` only reads it, ``upkeep`` reviews and shrinks it, and ``tuning`` helps to
+choose its thresholds. ``inputs`` says which requests and entries they all accept.
+"""

@@ -25,7 +25,10 @@ def model_classify(spark: SparkSession, data_dir: str, model: Model = OFFLINE_CH
 
 
 def resume_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flag of every current listing, answered from the call log where possible."""
+    """Every flag of every current listing, answered from the call log where possible.
+
+    It finishes an interrupted series of paid calls: only pairs without a successful reply go to the model.
+    """
     listings = current_listings(load_history(spark, data_dir))
     return finish_calls(listings, load_flags(spark, data_dir), _replies(spark, data_dir), new_answer_book(spark))
 
@@ -50,7 +53,10 @@ def flag_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed, clear and loosely worded replies per flag and month."""
+    """Failed, clear and loosely worded replies per flag and month.
+
+    ``loose_true`` counts the replies that say yes but are read as no, which are lost tags.
+    """
     return reply_log.audit_replies(_replies(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ ANSWER_COLUMNS = ("request_id", "flag", "feature_value", "is_cache_hit", "simila
 
 
 def semantic_cache(spark: SparkSession, data_dir: str, options: JoinOptions = EXACT) -> DataFrame:
-    """Each request answered in order, from the closest earlier miss or else by the model."""
+    """Each request answered in order, from the closest earlier miss or else by the model.
+
+    The cache starts empty. A miss scores 1 and is its own ``source_request_id``. Requests with an unknown
+    flag or an unusable vector are set aside.
+    """
     decisions = _new_cache(spark, data_dir, options=options).serve(_requests(spark, data_dir))
     return decisions.select(*ANSWER_COLUMNS, "source_request_id")
 
@@ -28,7 +32,11 @@ def approx_semantic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_cache_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests answered month by month, from a cache that starts with the stored entries."""
+    """The requests answered month by month, from a cache that starts with the stored entries.
+
+    The result equals one run over all months. An answer names either the starting entry or the request that
+    it came from.
+    """
     cache = _new_cache(spark, data_dir)
     cache.import_entries(live_entries(_entries(spark, data_dir), cache.flags))
     decisions = cache.serve_by_month(_requests(spark, data_dir))
@@ -56,12 +64,18 @@ def cache_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model calls against wrongly reused answers at several thresholds."""
+    """Model calls against wrongly reused answers at several thresholds.
+
+    A lower threshold saves calls but reuses more answers that the model would not have given.
+    """
     return tuning.sweep_thresholds(_requests(spark, data_dir), load_flags(spark, data_dir))
 
 
 def similarity_lookup(spark: SparkSession, data_dir: str, options: JoinOptions = EXACT) -> DataFrame:
-    """Each request's closest stored entry within its flag's threshold."""
+    """Each request's closest stored entry within its flag's threshold.
+
+    The cache is only read, so this shows how well it would serve the requests as it stands.
+    """
     found = look_up(_requests(spark, data_dir), _entries(spark, data_dir), load_flags(spark, data_dir), options)
     return found.select("request_id", "flag", "outcome", "entry_id", "feature_value", "similarity_score")
 
@@ -72,13 +86,19 @@ def approx_similarity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many requests each stored entry answers."""
+    """How many requests each stored entry answers.
+
+    The busiest entries deserve a review, as a wrong one spreads furthest; unused ones can go.
+    """
     entries = _entries(spark, data_dir)
     return entry_usage(look_up(_requests(spark, data_dir), entries, load_flags(spark, data_dir)), entries)
 
 
 def cache_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entries that lie close to one with the opposite answer."""
+    """The stored entries that lie close to one with the opposite answer.
+
+    Near such a pair, a small change of wording flips the answer that a request gets.
+    """
     return upkeep.conflicts(_entries(spark, data_dir), load_flags(spark, data_dir))
 
 
@@ -98,7 +118,11 @@ def cache_reencode(spark: SparkSession, data_dir: str, encoder: Encoder = OFFLIN
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested threshold per flag, from how often close stored entries agree."""
+    """A suggested threshold per flag, from how often close stored entries agree.
+
+    It is the lowest hundredth from 0.50 up at which 85% of the pairs scoring that much share their answer, or
+    null if there is none.
+    """
     return tuning.calibrate_thresholds(_entries(spark, data_dir), load_flags(spark, data_dir))
 
 

@@ -51,7 +51,11 @@ ACTIVITY_STATEMENT = """
 
 
 def active_snapshot(spark: SparkSession, data_dir: str, rule: SnapshotRule = EVERY_FEED) -> DataFrame:
-    """The listings that are on the market now."""
+    """The listings that are on the market now.
+
+    One row per feed and feed-assigned id, for listings whose latest version is active, changed after the
+    cutoff and names an amenity. Tagging and search start from these rows.
+    """
     return snapshot.current_listings(load_history(spark, data_dir), rule).select(*SNAPSHOT_COLUMNS)
 
 
@@ -94,7 +98,11 @@ def rows_with_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest rows of active listings with amenities, before any deduplication."""
+    """The latest rows of active listings with amenities, before any deduplication.
+
+    A row comes once for every active row tied with it, as it would from joining the active rows back to the
+    history. This shows the duplicates that ``active_snapshot`` resolves.
+    """
     return snapshot.rejoined_versions(load_history(spark, data_dir)).select(*SNAPSHOT_COLUMNS)
 
 
@@ -104,7 +112,10 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current listing's offset and page within its feed."""
+    """Each current listing's offset and page within its feed.
+
+    Pages cut a feed into units of work that do not overlap and are full but for the last.
+    """
     listings = active_snapshot(spark, data_dir).select(*ID_COLUMNS)
     return snapshot.with_pages(listings)
 
@@ -117,12 +128,18 @@ def ordered_page(
 
 
 def snapshot_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many versions of each feed survive each test on the way to the current listings."""
+    """How many versions of each feed survive each test on the way to the current listings.
+
+    Use it to see why a feed has fewer current listings than expected.
+    """
     return snapshot.funnel(load_history(spark, data_dir))
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, days: Sequence[date] = BACKFILL_DAYS) -> DataFrame:
-    """The current listings as of the start of past months, written as one table partitioned by day."""
+    """The current listings as of the start of past months, written as one table partitioned by day.
+
+    A day sees the versions whose event time lies before it, whenever they were loaded.
+    """
     table = new_table(spark, "past_listings", ["as_of"])
     columns = ("as_of", *VERSION_COLUMNS)
     write_table(snapshot.listings_as_of(load_history(spark, data_dir), days).select(*columns), table, "overwrite")
@@ -130,5 +147,9 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, days: Sequence[date] =
 
 
 def listing_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of each feed, grouped into homes."""
+    """The listings of each feed, grouped into homes.
+
+    Relisting and renumbering give one home several ids. Listings that ever shared a feed-assigned id,
+    directly or through others, get the same ``group_id``.
+    """
     return identity_groups(load_history(spark, data_dir))

@@ -43,7 +43,10 @@ def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unowned_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders in table buckets that belong to no catalog table."""
+    """The folders in table buckets that belong to no catalog table.
+
+    These are mostly leftovers of dropped tables. They are only reported, with what they cost in bytes.
+    """
     return inventory.unowned_folders(_objects(spark, data_dir), _tables(spark, data_dir))
 
 

@@ -14,17 +14,26 @@ from porchlight.sources.workspace import materialize, new_folder
 
 
 def distilled_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flag answered for every version by a text model learned from the logged answers."""
+    """Each flag answered for every version by a text model learned from the logged answers.
+
+    Labelled versions from September 2024 on are held out, to judge whether it could replace the hosted model.
+    """
     return classify_texts(_labelled(spark, data_dir, load_flags(spark, data_dir)), new_folder(spark, "text_models"))
 
 
 def cache_vector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live cache entry's answer, checked against a model learned from the entries' vectors."""
+    """Each live cache entry's answer, checked against a model learned from the entries' vectors.
+
+    ``is_suspect`` marks the stored answers that the model contradicts, as candidates for asking again.
+    """
     return classify_entries(load_table(spark, data_dir, "cache_entries"), load_flags(spark, data_dir))
 
 
 def listing_vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster of each listing in the search collection."""
+    """The cluster of each listing in the search collection.
+
+    The collection is also stored partitioned by cluster, so that a search can read only the nearest ones.
+    """
     clustered = cluster_entries(collection_entries(spark, data_dir), new_folder(spark, "clusters"))
     return clustered.select(PLATFORM_ID, "cluster_id", "cluster_size", "squared_distance")
 

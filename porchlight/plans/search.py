@@ -35,7 +35,11 @@ def index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after the vector writes have been loaded in two batches."""
+    """The collection after the vector writes have been loaded in two batches.
+
+    Each listing holds its last acceptable write. A write without a listing or a usable vector is set aside
+    and replaces nothing.
+    """
     writes = load_table(spark, data_dir, "listing_vectors")
     collection = VectorCollection(spark, new_folder(spark, "collection"))
     is_early = F.col("written_at") < local_time(SECOND_LOAD_FROM)
@@ -63,7 +67,10 @@ def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``semantic_search`` among the current listings that have each search's feed and tag."""
+    """``semantic_search`` among the current listings that have each search's feed and tag.
+
+    Filters apply before the five best are chosen, so a narrow search still gets five if there are that many.
+    """
     listings = current_listings(load_history(spark, data_dir))
     tagged = listings.select(FEED, PLATFORM_ID, keyword_tags(load_flags(spark, data_dir), listings.schema))
     return neighbors.filtered_search(_searches(spark, data_dir), collection_entries(spark, data_dir), tagged)

@@ -1 +1,9 @@
-"""Cosine similarity joins between tables of vectors, exact or approximate."""
+"""Cosine similarity joins between tables of vectors, exact or approximate.
+
+From the top down:
+
+- ``leaders``, ``neighbors`` and ``index`` are what jobs call: cache misses, nearest neighbors, stored search.
+- ``joins`` chooses how two tables meet: by broadcast, in tiles, or in the tiles of nearby cells only.
+- ``cells`` divides vectors by k-means, and ``tiles`` brings bounded blocks of them together in tasks.
+- ``scoring`` is the arithmetic on two such blocks.
+"""
