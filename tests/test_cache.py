@@ -77,6 +77,14 @@ def test_a_stopped_run_carries_on_without_new_calls(spark, tmp_path, six_request
     assert (len(client.calls()), cache.entries().count(), cache.decisions().count()) == (3, 3, 6)
 
 
+def test_an_approximate_run_reuses_stored_entries(spark, tmp_path, six_requests):
+    cache = SemanticCache(spark, str(tmp_path), [DOORMAN], options=APPROXIMATE)
+    cache.serve(six_requests.where("request_id = 1"))
+    decisions = cache.serve(six_requests).orderBy("request_id").collect()
+    assert [row.answer_source for row in decisions] == ["stored", "stored", "model", "stored", "stored", "model"]
+    assert [row.source_request_id for row in decisions] == [1, 1, 3, 1, 1, 6]
+
+
 def test_a_failed_call_is_not_stored_as_a_no(spark, tmp_path, six_requests):
     failing = RecordingClient(tmp_path, fails_on=YES).model()
     with pytest.raises(Exception, match="unreachable"):

@@ -39,3 +39,9 @@ def test_selected_pairs(vectors, selection, threshold):
     matrix = brute_force.scores(vectors[:4_100], vectors[4_100:])
     close = [np.flatnonzero(row >= threshold) for row in matrix]
     assert found == [(i, j, row[j]) for i, row in enumerate(matrix) for j in expected_targets(row, close[i])]
+
+
+def test_every_vector_matches_itself_despite_single_precision(vectors):
+    block = Block.of(pa.table({"threshold": np.ones(300), "embedding": to_column(vectors[:300])}))
+    pairs = close_pairs(block, block)
+    assert (pairs.probe == pairs.target).sum() == 300

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import ID_COLUMNS, VERSION_COLUMNS
 from porchlight.operators import snapshot
-from porchlight.operators.history import last_per_listing, latest_versions, project_columns, versions_of
+from porchlight.operators.history import last_per_listing, latest_versions, loaded_before, project_columns, versions_of
 from porchlight.operators.identity import identity_groups
 from porchlight.operators.snapshot import SnapshotRule, current_listings
 from porchlight.plans import history_sql
@@ -69,6 +69,12 @@ def test_later_events_do_not_change_the_past(spark):
     assert column(snapshot.listings_as_of(history, days), "as_of") == days[1:3]
 
 
+def test_load_batches_divide_the_history_without_gaps(spark):
+    history = history_of(spark, [version(i, "A", loaded=day) for i, day in enumerate([11, 12, None])])
+    assert column(history.where(loaded_before(april(12))), "event_id") == [0]
+    assert column(history.where(~loaded_before(april(12))), "event_id") == [1, 2]
+
+
 def test_one_page_can_be_fetched(spark):
     listings = history_of(spark, [version(-i, f"L{i:02d}", feed=feed) for i in range(25) for feed in "fg"])
     assert [row.lp_listing_id for row in snapshot.fetch_page(listings, "g", 22, 5).collect()] == ["L22", "L23", "L24"]

@@ -64,6 +64,8 @@ def test_current_listings_follow_late_tied_and_renumbered_versions(spark, locati
         ([version(3, "A", 16, "CLOSED", listing_id="y", loaded=20)], [2]),
         ([version(4, "A", 13, listing_id="z")], [2]),
         ([version(5, "A", 16, listing_id="y")], [2, 3]),
+        ([version(6, "B", 14, listing_id="x", loaded=30, security=[])], [2, 3]),
+        ([version(7, "C"), version(8, "C", security=[])], [2, 3, 7]),
     ]
     for number, (versions, expected) in enumerate(steps):
         if number == 1:

@@ -124,6 +124,12 @@ def test_compaction_rewrites_only_untidy_partitions(spark, tmp_path):
     assert files_of(spark, table, "tidy") == tidy
 
 
+def test_compaction_splits_a_file_that_is_too_large(spark, tmp_path):
+    table = table_in(tmp_path, "feed", max_file_rows=10)
+    write_table(rows_of(spark, *[(n, "f") for n in range(25)]), replace(table, max_file_rows=100))
+    assert compact_table(spark, table).select("files_before", "files_after", "max_file_rows").collect() == [(1, 3, 10)]
+
+
 def test_tables_are_measured_from_the_catalog_and_a_listing(spark, tmp_path):
     table = table_in(tmp_path / "a b", "feed", max_file_rows=2)
     write_table(rows_of(spark, (1, "small"), *[(n, "large") for n in range(5)]), table)

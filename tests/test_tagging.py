@@ -86,6 +86,13 @@ def test_paged_tagging_survives_a_stop_inside_a_step(spark, tmp_path, stop):
     assert len(client.calls()) == (4 if stop == "entries" else 3)
 
 
+def test_pages_tagged_together_keep_their_order(spark, tmp_path):
+    job = PagedTagging(spark, str(tmp_path), [DOORMAN])
+    job.prepare(history_of(spark, [version(i, f"L{i}", 20 - i, feed="fg"[i // 4]) for i in range(6)]), page_size=2)
+    job.run()
+    assert column(job.tagged().where("misses > 0"), "event_id") == [1]
+
+
 def test_retagging_asks_only_about_changes(spark, tmp_path):
     old = [version(1, "KEPT", listing_id=None), version(2, "CHANGED"), version(3, "GONE", security=STAFFED)]
     new = [
