@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.exact_dedup import duplicate_groups
+from porchlight.llm.html_extraction import extract_articles
 from porchlight.llm.language_id import identify_languages, train_identifier
+from porchlight.llm.language_model import score_texts, train_model
 from porchlight.llm.packing import cut_pieces, pack_pieces
+from porchlight.llm.sentence_pieces import PieceModel, encode_texts
+from porchlight.llm.simhash import near_duplicate_groups
+from porchlight.llm.toxicity import THRESHOLD, score_toxicity, train_scorer
+from porchlight.llm.warc import read_archives, resolve_revisits, write_archives
 from porchlight.sources.inputs import load_table
+from porchlight.sources.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,6 +31,36 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, storing equal payloads once, and report what reading the archives gives back."""
+    files = write_archives(load_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
+    records = read_archives(files).withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    resolved = resolve_revisits(records, ["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(load_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and why, learned without the labels of a quarter of them."""
+    docs = load_table(spark, data_dir, "documents")
+    scorer = train_scorer(docs, load_table(spark, data_dir, "labels").where(~held_out(4, 2)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, scorer).select("doc_id", held_out(4, 2), "score", predicted, "terms", "evidence")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of nine tenths of the corpus."""
+    docs = load_table(spark, data_dir, "documents")
+    model = train_model(docs.where(~held_out(10, 0)), new_folder(spark, "language_model"))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out(10, 0), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a network that has not seen a quarter of them."""
     docs = load_table(spark, data_dir, "documents")
@@ -35,6 +73,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(load_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash in hexadecimal and its group of near copies."""
+    groups = near_duplicate_groups(load_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of every document, and whether decoding restores its text."""
+    encoded = encode_texts(load_table(spark, data_dir, "documents"), PieceModel(tokenizer_file(PIECE_MODEL)))
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "score", "round_trip", "ids", "alternatives")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return sequence_layout(load_table(spark, data_dir, "documents"))
