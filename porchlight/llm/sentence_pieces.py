@@ -128,7 +128,7 @@ class PieceModel:
                 closest = np.partition(closest, best - 1)[: best - 1]
             paths = [(cost, [])]
             for word in sorted((closest & 0xFFFFFFFF).tolist()):
-                at, options = int(word_bounds[word]), detours(int(words.codes[word]))
+                at, options = int(word_bounds[word] - word_bounds[start]), detours(int(words.codes[word]))
                 paths += [(total + more, [*edits, (at, *edit)]) for total, edits in paths for more, *edit in options]
                 paths = sorted(paths, key=itemgetter(0))[:best]
             alternatives.append([(-total / _UNITS_PER_NAT, edits) for total, edits in paths[1:]])
