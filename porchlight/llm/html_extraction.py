@@ -166,16 +166,14 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
             root, blocks = parse(html)
             places = {node: place for place, node in enumerate(root.walk())}
-            furniture, prose, sizes = _furniture(list(places), blocks), defaultdict(list), Counter()
+            furniture, sizes = _furniture(list(places), blocks), Counter()
             for node, text, plain_chars in blocks:
                 sizes[places[node], _text_key(text)] += max(plain_chars, 1)
-                if node not in furniture:
-                    prose[node].append(text)
             sizes = dict(sorted(sizes.items()))
             rows.append(
                 {
                     "host": host,
-                    "article": _text_key(max(map("\n".join, prose.values()), key=len, default="")),
+                    "article": _article_key([block for block in blocks if block.node not in furniture]),
                     "skeleton": json.dumps(root.skeleton()),
                     "nodes": [node for node, _ in sizes],
                     "texts": [text for _, text in sizes],
@@ -185,6 +183,16 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
+def _article_key(blocks: list[Block]) -> int:
+    """What copies of an article share though their dates differ: the longest headline, running text and other text."""
+    by_node = defaultdict(list)
+    for block in blocks:
+        by_node[block.node].append(block.text)
+    texts = sorted(((node.tag, "\n".join(lines)) for node, lines in by_node.items()), key=lambda each: -len(each[1]))
+    longest = (next((text for tag, text in texts if not tags or tag in tags), "") for tags in ({"h1"}, PROSE, None))
+    return _text_key("\n".join(longest))
+
+
 def _aligned_blocks(outlines: DataFrame) -> DataFrame:
     """The blocks of outlines that carry their seed, with their slots. ``opens`` marks one block per page and slot."""
 
