@@ -28,6 +28,8 @@ _FOLDS = 5
 _CHUNK_BYTES = 8 << 20
 _NOT_IN_TERM = r"[^\p{L}\p{M}\p{N}]+"
 _CANDIDATES_PER_TERM = 4
+_SHINGLE_WORDS = 5
+_REST_WEIGHT = 1.5
 _PRIOR_SLOPE = 6.0
 _RIDGE = 0.05
 _SCORE = "score double, terms array<string>, evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
@@ -38,8 +40,8 @@ class Settings(NamedTuple):
 
     max_examples: int = 50_000
     max_terms: int = 2000
-    # The likelihood-ratio statistic that chance exceeds once in a thousand times.
-    min_significance: float = 10.83
+    # The likelihood-ratio statistic that chance exceeds once in ten thousand times.
+    min_significance: float = 15.1
     min_odds_ratio: float = 10.0
     neighbors: int = 15
 
@@ -61,12 +63,17 @@ class Jury:
 
     def __init__(self, examples: Counts, toxic: np.ndarray, idf: np.ndarray, neighbors: int):
         self.toxic, self._idf, self._neighbors = toxic, idf, neighbors
+        self._rest = _REST_WEIGHT * idf.max(initial=0)
         self._index = BlockMaxIndex(owners_of(examples.bounds), examples.terms, self.weights(examples), len(idf))
 
     def weights(self, texts: Counts) -> np.ndarray:
-        """The entries of each text's unit vector, from ``(1 + ln tf) * idf``."""
+        """The entries of each text's unit vector, from ``(1 + ln tf) * idf``.
+
+        A text's words outside the vocabulary are one more entry, which no other text shares. One stray term thus
+        brings a text less near to the examples than several do.
+        """
         owners, weights = owners_of(texts.bounds), (1 + np.log(texts.counts)) * self._idf[texts.terms]
-        return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        return weights / np.sqrt(np.bincount(owners, weights**2) + self._rest**2)[owners]
 
     def vote(self, texts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's vote; then all neighbors, their cosines and the bounds of each text's neighbors.
@@ -119,14 +126,15 @@ class ToxicityScorer:
 def train_scorer(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityScorer:
     """Learn from the documents that ``labels`` marks by ``doc_id`` and ``toxic``.
 
-    The examples are a sample of at most ``settings.max_examples``, in which equal texts count once. Null ids and
+    The examples are a sample of at most ``settings.max_examples``, in which copies count once. Null ids and
     null labels teach nothing, and of conflicting labels toxic wins. Only their counts of at most a few times
     ``settings.max_terms`` terms leave the cluster.
     """
-    examples = stored(_sample(docs, labels, settings.max_examples))
+    examples = _sample(docs, labels, settings.max_examples)
     vocabulary = _candidate_terms(examples, settings)
     schema = "draw long, doc_id long, toxic boolean, terms array<int>, counts array<int>"
-    table = examples.mapInArrow(partial(_example_counts, vocabulary), schema).toArrow().sort_by("draw")
+    table = examples.mapInArrow(partial(_example_counts, vocabulary), schema).toArrow()
+    table = table.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     terms, counts = (pc.list_flatten(table[name]).to_numpy().astype(np.int64) for name in ("terms", "counts"))
     entries = Counts(terms, counts, bounds_of(pc.list_value_length(table["terms"]).to_numpy()))
     toxic, folds, owners = table["toxic"].to_numpy(), table["draw"].to_numpy() % _FOLDS, owners_of(entries.bounds)
@@ -173,8 +181,13 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     texts = ids_and_texts(docs)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(size)
-    examples = texts.join(F.broadcast(chosen), "doc_id").withColumn("draw", F.xxhash64("text"))
-    return first_per_key(examples, ["draw"], [F.desc("toxic"), "doc_id"], 1, "place").drop("place")
+    once = first_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"], 1, "place").drop("place")
+    # Copies and most near copies share their least shingle hash. Counted apart, all their words would look toxic.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    draw = F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS))))
+    examples = stored(once.withColumn("words", F.split("text", r"\s+")).withColumn("draw", draw).drop("words"))
+    firsts = first_per_key(examples, ["draw", "toxic"], [F.xxhash64("text"), "doc_id"], 1, "place")
+    return examples.join(F.broadcast(stored(firsts.select("doc_id"))), "doc_id", "left_semi")
 
 
 def _candidate_terms(examples: DataFrame, settings: Settings) -> pa.Array:
