@@ -18,8 +18,9 @@ def register_views(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 def run_query(spark: SparkSession, statement: str, output: str, values: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query with ``values`` bound to its ``:name`` markers, store the result under ``output`` and return it.
 
-    A malformed statement raises ``ParseException`` before any data is read. So does one that is no
-    query, since only a query may stand in parentheses.
+    A malformed statement raises ``ParseException`` before any data is read. So does one that is no query.
     """
-    result = spark.sql(f"({statement.strip().rstrip(';')}\n)", dict(values or {}))
+    # The query parser takes no closing semicolon. A misplaced one is refused when the unchanged text is run.
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.replace(";", " "))
+    result = spark.sql(statement, dict(values or {}))
     return BatchFolder(spark, output).store(result)

@@ -14,7 +14,7 @@ from porchlight.functions.embeddings import embedding_problem
 from porchlight.functions.ids import stable_uuid
 from porchlight.functions.keywords import keyword_answer, keyword_branch
 from porchlight.functions.replies import is_yes, reply_class
-from porchlight.functions.text import plain_digits
+from porchlight.functions.text import fill_template, plain_digits
 from porchlight.models.answerers import KeywordClient
 from porchlight.models.encoders import embed
 from porchlight.session import session_settings
@@ -162,3 +162,10 @@ def test_time_keys_keep_order_across_a_clock_change(spark):
     extremes = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), datetime.max]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_keeps_order(spark, ordering.time_key, "timestamp_ntz", skipped_hour + extremes)
+
+
+def test_any_text_in_braces_is_a_placeholder(spark):
+    listing = frame(spark, "`pet-policy` string", [("cats",)])
+    assert listing.select(fill_template("{pet-policy}? {}", listing.schema)).first()[0] == "cats? {}"
+    with pytest.raises(ValueError, match="no such"):
+        fill_template("{no such}", listing.schema)
