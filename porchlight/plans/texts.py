@@ -8,7 +8,7 @@ from porchlight.flags import fan_out, input_columns
 from porchlight.functions.keywords import keyword_answer, keyword_branch
 from porchlight.jobs.collection import entry_id, search_text
 from porchlight.models.encoders import WORD_PATTERN, embed, with_embeddings
-from porchlight.operators.history import distinct_versions
+from porchlight.operators.history import distinct_versions, last_per_listing
 from porchlight.operators.snapshot import current_listings
 from porchlight.plans.common import configured_encoder
 from porchlight.sources.inputs import load_flags, load_history, load_table
@@ -59,12 +59,13 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current listing's flag texts and search text (null flag), encoded by the session's sentence model.
+    """Every listing's flag texts and search text (null flag), encoded by the session's sentence model.
 
-    ``encoder`` names what made the vectors, which is the offline encoder where no model is configured.
+    The texts are those of the listing's last version, whatever its status. ``encoder`` names what made the vectors,
+    which is the offline encoder where no model is configured.
     """
     flags, encoder = load_flags(spark, data_dir), configured_encoder(spark)
-    listings = current_listings(load_history(spark, data_dir))
+    listings = last_per_listing(load_history(spark, data_dir))
     listings = materialize(listings.drop(*set(listings.columns) - {EVENT_ID, *SEARCH_LABELS, *input_columns(flags)}))
     texts = listings.select(EVENT_ID, F.lit(None).cast("string").alias("flag"), search_text(listings))
     texts = texts.union(fan_out(listings, flags).select(EVENT_ID, "flag", "feature_text"))

@@ -1,6 +1,6 @@
 """The results of :mod:`porchlight.plans.texts` in DuckDB SQL, over views named after the input tables."""
 
-from porchlight.plans.history_sql import CURRENT_LISTINGS
+from porchlight.plans.history_sql import CURRENT_LISTINGS, IS_LAST
 
 _LISTS = [f"{kind}_features" for kind in ("security", "building", "interior", "exterior", "lot", "community", "pool")]
 _STRINGS = ["city", "public_remarks", "pet_policy", "rules_and_regulations", "kitchen_features"]
@@ -42,9 +42,9 @@ FROM (
         ) AS feature_text,
         array_to_string(
             list_transform(
-                regexp_split_to_array(prompt_template, '\{{\w+\}}'),
+                regexp_split_to_array(prompt_template, '\{{[^{{}}]+\}}'),
                 lambda piece, i:
-                    piece || coalesce(printed[regexp_extract_all(prompt_template, '\{{(\w+)\}}', 1)[i]], '')
+                    piece || coalesce(printed[regexp_extract_all(prompt_template, '\{{([^{{}}]+)\}}', 1)[i]], '')
             ),
             ''
         ) AS prompt
@@ -97,11 +97,12 @@ FROM (
 )
 """
 
-CURRENT_TEXT_VECTORS = f"""
+LAST_TEXT_VECTORS = f"""
+WITH listings AS (FROM listing_versions QUALIFY {IS_LAST})
 SELECT *, {WORD_COUNTS} AS embedding
 FROM (
-    SELECT event_id, flag, feature_text AS text FROM ({CURRENT_QUESTIONS})
+    SELECT event_id, flag, feature_text AS text FROM ({QUESTIONS_OF_LISTINGS})
     UNION ALL
-    SELECT event_id, NULL, text FROM ({SEARCH_TEXTS}) SEMI JOIN ({CURRENT_LISTINGS}) USING (event_id)
+    SELECT event_id, NULL, text FROM ({SEARCH_TEXTS}) SEMI JOIN listings USING (event_id)
 )
 """

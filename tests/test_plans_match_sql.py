@@ -113,7 +113,7 @@ def test_without_hosted_models_the_offline_ones_are_used_and_named(spark, data_d
     assert_matches_sql(tagged.drop("encoder", "model"), duck, tagging_sql.TAGGED_FEED)
     assert set(tagged.select("encoder", "model").collect()) == {(OFFLINE_ENCODER.name, "keyword-rules")}
     encoded = texts.embed_with_sentence_model(spark, data_dir)
-    assert_matches_sql(encoded.drop("encoder"), duck, texts_sql.CURRENT_TEXT_VECTORS)
+    assert_matches_sql(encoded.drop("encoder"), duck, texts_sql.LAST_TEXT_VECTORS)
     assert encoded.first().encoder == OFFLINE_ENCODER.name
 
 
