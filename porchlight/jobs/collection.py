@@ -13,7 +13,7 @@ from porchlight.functions.text import labelled_values
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, embed
 from porchlight.operators.keyed import keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
-from porchlight.sources.batches import BatchFolder, MergedTable
+from porchlight.sources.batches import FoldingFolder, MergedTable
 from porchlight.sources.files import declare
 from porchlight.vectors.neighbors import RESULTS, as_probes, as_targets, top_results
 
@@ -56,7 +56,7 @@ class VectorCollection:
 
     def __init__(self, spark: SparkSession, location: str):
         self._entries = _open_entries(spark, location, None, WRITE_ORDER)
-        self._rejected = BatchFolder(spark, f"{location}/rejected")
+        self._rejected = FoldingFolder(spark, f"{location}/rejected")
 
     def load(self, writes: DataFrame, name: str | None = None) -> None:
         """Insert or replace entries. An older write never replaces a newer one, and unfit ones are set aside."""

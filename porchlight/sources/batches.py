@@ -8,14 +8,17 @@ has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from porchlight.sources.files import create_json, find_paths, read_json
+from porchlight.operators.keyed import rows_with_keys
+from porchlight.sources.files import create_json, declare, find_paths, read_json
 
 MAX_UNFOLDED_BATCHES = 32
+BUCKETS = 16
 _MARKER = "_schema.json"
 _NAME = re.compile(r"[\w.-]+")
 _MARKER_PATH = re.compile(rf"(?P<path>.*/_batch=(?P<number>\d+)-(?P<name>{_NAME.pattern})-\w+)/{_MARKER}")
@@ -40,8 +43,7 @@ class BatchFolder:
 
     def batches(self) -> list[Batch]:
         """The finished batches, oldest first."""
-        markers = map(_MARKER_PATH.fullmatch, find_paths(self.spark, self.location, f"*/{_MARKER}"))
-        return [Batch(int(found["number"]), found["name"], found["path"]) for found in markers if found]
+        return _batches_in(self.spark, self.location)
 
     def find(self, name: str | None) -> Batch | None:
         """The finished batch of that name, if any."""
@@ -49,19 +51,8 @@ class BatchFolder:
 
     def add(self, rows: DataFrame, name: str | None = None, **write_options: str | int) -> Batch:
         """Write the rows as the next batch. If ``name`` is already there, they are not even computed."""
-        name = name or uuid.uuid4().hex[:12]
-        if not _NAME.fullmatch(name):
-            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
-        finished = self.batches()
-        for batch in finished:
-            if batch.name == name:
-                return batch
-        number = next_number(finished)
-        # The random ending keeps this attempt apart from the remains of a failed one.
-        path = f"{self.location}/_batch={number:010d}-{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).options(**write_options).parquet(path)
-        create_json(self.spark, f"{path}/{_MARKER}", rows.schema.jsonValue())
-        return Batch(number, name, path)
+        name = _checked(name)
+        return self.find(name) or self._write(rows, self.location, next_number(self.batches()), name, write_options)
 
     def store(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """``add`` the rows and return that batch as read back."""
@@ -76,10 +67,84 @@ class BatchFolder:
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.location}")
-        schema = StructType.fromJson(read_json(self.spark, f"{batches[-1].path}/{_MARKER}")).toNullable()
+        schema = self.schema(batches[-1])
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*[batch.path for batch in batches]).to(schema)
 
+    def schema(self, batch: Batch) -> StructType:
+        """The columns that a batch was written with."""
+        return StructType.fromJson(read_json(self.spark, f"{batch.path}/{_MARKER}")).toNullable()
+
+    def _write(self, rows: DataFrame, folder: str, number: int, name: str, options: dict) -> Batch:
+        # The random ending keeps this attempt apart from the remains of a failed one.
+        path = f"{folder}/_batch={number:010d}-{name}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*self.partition_by).options(**options).parquet(path)
+        create_json(self.spark, f"{path}/{_MARKER}", rows.schema.jsonValue())
+        return Batch(number, name, path)
+
+
+@dataclass(frozen=True)
+class FoldingFolder(BatchFolder):
+    """A folder that gains batches without end, yet is listed and read as a few.
+
+    Batches go into *generations* of ``max_batches``. Each new generation begins with a fold, which stands for the
+    rows before it. Folds absorb each other like the digits of a binary counter, so after ``g`` generations a reader
+    needs at most ``log2(g) + 1`` of them, and a row has been rewritten as often. ``combine`` reduces folded rows.
+    """
+
+    max_batches: int = MAX_UNFOLDED_BATCHES
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def batches(self) -> list[Batch]:
+        """The folds and recent batches that together hold all rows. A fold has the number of its last batch."""
+        generation = self._newest_generation()
+        live = self._batches_of(generation)
+        while generation := generation & generation - 1:
+            live.insert(0, self._batches_of(generation)[0])
+        return live
+
+    def find(self, name: str | None) -> Batch | None:
+        """The finished batch of that name as it was written, also if it has been folded since."""
+        folded = name and read_json(self.spark, self._receipt(name))
+        return Batch(**folded) if folded else super().find(name)
+
+    def add(self, rows: DataFrame, name: str | None = None, **write_options: str | int) -> Batch:
+        """Write the rows as the next batch. If ``name`` is already there, they are not even computed."""
+        if name and (finished := self.find(_checked(name))):
+            return finished
+        generation = self._newest_generation()
+        own = self._batches_of(generation)
+        own.append(self._write(rows, self._folder(generation), next_number(own), _checked(name), write_options))
+        if len(unfolded := own[1:] if generation else own) >= self.max_batches:
+            self._fold(generation + 1, unfolded)
+        return own[-1]
+
+    def _fold(self, generation: int, unfolded: Sequence[Batch]) -> None:
+        for batch in unfolded:
+            if read_json(self.spark, self._receipt(batch.name)) is None:
+                create_json(self.spark, self._receipt(batch.name), asdict(batch))
+        rows = self.read(self.batches()[generation.bit_count() - 1 :])
+        rows = (self.combine(rows) if self.combine else rows).hint("rebalance", *self.partition_by)
+        self._write(rows, self._folder(generation), unfolded[-1].number, f"fold.{generation}", {})
+
+    def _newest_generation(self) -> int:
+        """Found by doubling and halving, so that the generations need not be listed."""
+        begun, unused = 0, 1
+        while self._batches_of(unused):
+            begun, unused = unused, 2 * unused
+        while (middle := (begun + unused) // 2) > begun:
+            begun, unused = (middle, unused) if self._batches_of(middle) else (begun, middle)
+        return begun
+
+    def _batches_of(self, generation: int) -> list[Batch]:
+        return _batches_in(self.spark, self._folder(generation))
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.location}/_generation={generation}"
+
+    def _receipt(self, name: str) -> str:
+        return f"{self.location}/_folded/batch-{name}.json"
+
 
 def next_number(finished: Sequence[Batch]) -> int:
     """The number of the batch that follows these."""
@@ -90,22 +155,19 @@ class MergedTable:
     """A table that takes updates without being rewritten for each of them.
 
     Its content is ``combine`` over all batches, where ``combine`` reduces rows per key, for instance to
-    the latest row or to sums, and can be applied to its own results. An update costs as much as its
-    batch. Once ``max_batches`` have piled up they are folded into one, which keeps reads short.
+    the latest row or to sums, and can be applied to its own results. An update writes only its batch, and
+    batches are folded as they pile up, which keeps reads short.
     """
 
-    _FOLDED = "folded."
-
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         combine: Callable[[DataFrame], DataFrame],
         max_batches: int = MAX_UNFOLDED_BATCHES,
+        partition_by: Sequence[str] = (),
     ):
-        self._folder = BatchFolder(spark, location)
-        self._combine = combine
-        self._max_batches = max_batches
+        self._folder = FoldingFolder(spark, location, partition_by, max_batches, combine)
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
@@ -122,21 +184,53 @@ class MergedTable:
     def merge(self, rows: DataFrame, name: str | None = None) -> None:
         """Merge a batch that is already reduced in itself, unless one of that name was merged before."""
         self._folder.add(rows, name)
-        live = self._live_batches()
-        if len(live) > self._max_batches:
-            self._folder.add(self.read(), f"{self._FOLDED}{live[-1].number}")
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        live = self._live_batches()
+        live = self._folder.batches()
         rows = self._folder.read(live)
-        return rows if len(live) == 1 else self._combine(rows)
+        return rows if len(live) == 1 else self._folder.combine(rows)
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows before ``combine``, for readers that filter them first."""
-        return self._folder.read(self._live_batches())
+        return self._folder.read()
+
+
+class KeyedTable(MergedTable):
+    """A merged table in hash buckets of its ``keys``, so that looking up a few keys reads only their buckets."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, location, combine, partition_by=["_bucket"])
+        declare(spark, location, {"keys": list(keys), "buckets": buckets})
+        self._keys, self._buckets = keys, buckets
+
+    def merge(self, rows: DataFrame, name: str | None = None) -> None:
+        super().merge(rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket"), name)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The uncombined rows whose key is among the stored rows ``wanted``."""
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        rows = self.read_uncombined().where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        return rows_with_keys(rows, wanted, self._keys)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), self._buckets)
+
+
+def _batches_in(spark: SparkSession, folder: str) -> list[Batch]:
+    markers = map(_MARKER_PATH.fullmatch, find_paths(spark, folder, f"*/{_MARKER}"))
+    return [Batch(int(found["number"]), found["name"], found["path"]) for found in markers if found]
+
 
-    def _live_batches(self) -> list[Batch]:
-        batches = self._folder.batches()
-        folds = [i for i, batch in enumerate(batches) if batch.name.startswith(self._FOLDED)]
-        return batches[max(folds, default=0) :]
+def _checked(name: str | None) -> str:
+    """The name of a new batch, a random one if none is given."""
+    if name and not _NAME.fullmatch(name):
+        raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
+    return name or uuid.uuid4().hex[:12]

@@ -11,10 +11,10 @@ from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.tagging import direct_answers, taggable_columns
 from porchlight.models.answerers import OFFLINE_MODEL, Model
 from porchlight.operators.history import first_null_column, is_matchable, latest_event_times, rows_at
-from porchlight.operators.keyed import keep_last, rows_with_keys
+from porchlight.operators.keyed import keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
-from porchlight.sources.batches import BatchFolder, MergedTable
+from porchlight.sources.batches import BUCKETS, FoldingFolder, KeyedTable, MergedTable
 from porchlight.sources.workspace import materialize
 from porchlight.streaming.job import StreamJob
 
@@ -26,8 +26,8 @@ class VersionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._history = BatchFolder(spark, f"{location}/history", [FEED])
-        self._quarantine = BatchFolder(spark, f"{location}/quarantine")
+        self._history = FoldingFolder(spark, f"{location}/history", [FEED])
+        self._quarantine = FoldingFolder(spark, f"{location}/quarantine")
 
     def apply(self, batch: DataFrame, name: str) -> None:
         self._history.add(batch.where(is_matchable()).hint("rebalance", FEED), name)
@@ -48,29 +48,35 @@ class CurrentListings(StreamJob):
 
     Its state is the *heads*: the few versions of each listing that can still decide anything. A batch
     settles only the feed-assigned ids that its listings hold or held, and writes only those rows or
-    their removal.
+    their removal. *Claims* say which listings ever held an id. Heads and claims lie in ``buckets``, of which a
+    batch reads only those of its own keys; choose about as many as keep a bucket to a few hundred megabytes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rule: SnapshotRule = EVERY_FEED):
+    def __init__(self, spark: SparkSession, location: str, rule: SnapshotRule = EVERY_FEED, buckets: int = BUCKETS):
         super().__init__(spark, location)
         self._rule = rule
-        self._heads = MergedTable(spark, f"{location}/heads", self._heads_of)
+        self._heads = KeyedTable(spark, f"{location}/heads", VERSION_KEY, self._heads_of, buckets)
+        self._claims = KeyedTable(spark, f"{location}/claims", ["_id"], lambda rows: rows.distinct(), buckets)
         self._current = MergedTable(spark, f"{location}/current", lambda rows: keep_last(rows, ["_id"], ["_update"]))
 
     def apply(self, batch: DataFrame, name: str) -> None:
         if self._heads.has(name):
             return
         arrived = materialize(self._heads_of(batch.where(self._rule.in_scope())))
-        heads = self._heads.read_uncombined().unionByName(arrived) if self._heads.exists() else arrived
         # As a struct, a null feed-assigned id joins like any other.
-        heads = heads.withColumn("_id", F.struct(*CURRENT_KEY))
-        unsettled = materialize(rows_with_keys(heads, arrived, VERSION_KEY).select("_id").distinct())
-        claimants = rows_with_keys(heads, unsettled, ["_id"])
-        holders = current_listings(rows_with_keys(heads, claimants, VERSION_KEY), self._rule)
+        feed_id = F.struct(*CURRENT_KEY).alias("_id")
+        claims = arrived.select(feed_id, *VERSION_KEY).distinct()
+        heads, unsettled = arrived, claims.select("_id").distinct()
+        if self._heads.exists():
+            unsettled = materialize(self._heads.look_up(arrived).select(feed_id).union(unsettled).distinct())
+            claimants = materialize(self._claims.look_up(unsettled).select(*VERSION_KEY).distinct())
+            heads = materialize(arrived.unionByName(self._heads.look_up(claimants)))
+        holders = current_listings(heads.select("*", feed_id), self._rule)
         holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
         changes = unsettled.join(holders, "_id", "left").withColumn("_update", F.lit(self._current.next_number()))
         # The heads go last: until they are stored, a replay still sees which ids the old ones held.
         self._current.merge(changes, name)
+        self._claims.merge(claims, name)
         self._heads.merge(arrived, name)
 
     def read(self) -> DataFrame:
@@ -98,8 +104,9 @@ class TaggedListings(CurrentListings):
         flags: Sequence[Flag],
         model: Model = OFFLINE_MODEL,
         rule: SnapshotRule = EVERY_FEED,
+        buckets: int = BUCKETS,
     ):
-        super().__init__(spark, location, rule)
+        super().__init__(spark, location, rule, buckets)
         self._flags = flags
         self._book = AnswerBook(spark, f"{location}/answers", model)
 

@@ -51,7 +51,7 @@ def stopping_at(folder):
     finish = batches.create_json
 
     def finish_unless_there(spark, location, content):
-        if location.split("/")[-3] == folder:
+        if folder in location.split("/")[-4:-2]:
             raise InterruptedError(location)
         finish(spark, location, content)
 

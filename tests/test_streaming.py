@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from porchlight.columns import TAGS, VERSION_COLUMNS
@@ -83,6 +85,19 @@ def test_current_listings_equal_a_rebuild_after_every_batch(spark, location):
         assert_same_rows(job.read().select(*VERSION_COLUMNS).collect(), rebuilt.select(*VERSION_COLUMNS).collect())
 
 
+def test_a_batch_of_one_row_reads_only_its_buckets(spark, location):
+    job = CurrentListings(spark, location, buckets=4)
+    job.apply(history_of(spark, [version(0, "MINE")]), "mine")
+    own = {(path.parts[-4], path.name) for path in Path(location).glob("*/*/*/_bucket=*")}
+    job.apply(history_of(spark, [version(i, f"L{i}") for i in range(1, 40)]), "others")
+    foreign = [path for path in Path(location).glob("*/*/*/_bucket=*/*") if (path.parts[-5], path.parts[-2]) not in own]
+    for path in foreign:
+        # Spoiled on purpose: the batch would fail if it opened this file.
+        path.write_bytes(b"not Parquet")
+    job.apply(history_of(spark, [version(40, "MINE", 13)]), "update")
+    assert foreign and column(job.read(), "event_id") == list(range(1, 41))
+
+
 def test_tags_follow_versions_and_prompts_are_asked_once(spark, tmp_path, location, deliver):
     client = RecordingClient(tmp_path)
     job = TaggedListings(spark, location, [DOORMAN], client.model())
