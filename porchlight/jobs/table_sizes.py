@@ -9,6 +9,7 @@ from porchlight.functions.addresses import as_folder, split_address
 from porchlight.operators.inventory import ranked_directories
 from porchlight.sources.buckets import split_location
 from porchlight.sources.objects import list_objects
+from porchlight.sources.tables import describe_table
 
 _TABLES_SCHEMA = "database_name string, table_name string, table_location string, table_type string"
 
@@ -18,12 +19,12 @@ def measure_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     roots, described = set(), []
     for name in names:
         table = spark.catalog.getTable(name)
-        details = _details(spark, name)
-        if "Location" not in details:
+        details = describe_table(spark, name)
+        if "location" not in details:
             raise ValueError(f"{name} has no location")
-        root, address = split_location(details["Location"])
+        root, address = split_location(details["location"])
         roots.add(root)
-        described.append((".".join(table.namespace), table.name, address, details.get("Provider")))
+        described.append((".".join(table.namespace), table.name, address, details.get("provider")))
     if len(roots) != 1:
         raise ValueError(f"the tables must lie in one store, not in {sorted(roots)}")
     tables = spark.createDataFrame(described, _TABLES_SCHEMA)
@@ -31,8 +32,3 @@ def measure_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     objects = list_objects(folders.withColumn("prefix", as_folder(F.col("object_key"))), roots.pop())
     # Where one table lies inside another, its files are listed for both.
     return ranked_directories(objects.drop("prefix").distinct(), tables)
-
-
-def _details(spark: SparkSession, name: str) -> dict[str, str]:
-    lines = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return {line.col_name: line.data_type for line in lines}

@@ -8,7 +8,7 @@ from porchlight.operators.history import version_position
 from porchlight.operators.keyed import broadcast_if_few
 from porchlight.operators.sequences import sum_before
 from porchlight.sources.batches import MergedTable
-from porchlight.sources.tables import Table, replace_partitions
+from porchlight.sources.tables import Table, open_table, replace_partitions
 from porchlight.sources.workspace import materialize
 
 
@@ -41,6 +41,7 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
     """
     if not table.partition_by:
         raise ValueError(f"{table.name} has no partitions to compact")
+    open_table(spark, table)
     files = materialize(_data_files(spark, table))
     before = _per_partition(files)
     fewest = F.ceil(F.col("row_count") / table.max_file_rows)

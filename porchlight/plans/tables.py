@@ -69,9 +69,12 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     history, table = load_history(spark, data_dir), new_table(spark, "listings")
     remaining = current_listings(history.where(F.col(FEED) != RETIRED_FEED))
     for rows in last_per_listing(history), remaining, history.limit(0):
-        replace_unless_empty(rows.select(*VERSION_COLUMNS), table)
-    stored = spark.table(table.name) if spark.catalog.tableExists(table.name) else history.limit(0)
-    return stored.select(*VERSION_COLUMNS)
+        # Empty and null feed names share a partition, so a column has to tell them apart.
+        replace_unless_empty(rows.select(*VERSION_COLUMNS, (F.col(FEED) == "").alias("feed_is_empty")), table)
+    if not spark.catalog.tableExists(table.name):
+        return history.limit(0).select(*VERSION_COLUMNS)
+    feed = F.when(F.col("feed_is_empty"), "").otherwise(F.col(FEED))
+    return spark.table(table.name).withColumn(FEED, feed).select(*VERSION_COLUMNS)
 
 
 def partition_overwrite(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED) -> DataFrame:

@@ -50,6 +50,16 @@ def create_json(spark: SparkSession, location: str, content: Any) -> None:
         raise FileExistsError(f"could not create {location}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder, if it exists, to an address that is still free."""
+    file_system, old = _resolve(spark, source)
+    if file_system.exists(old):
+        new = _resolve(spark, target)[1]
+        file_system.mkdirs(new.getParent())
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def declare(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:
     """Record the settings that a folder's data depends on, or check them against those recorded."""
     location = f"{folder}/_settings.json"

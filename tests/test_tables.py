@@ -1,6 +1,8 @@
 from dataclasses import replace
-from unittest.mock import patch
+from pathlib import Path
+from unittest.mock import call, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from porchlight.jobs.collection import TextCollection, VectorCollection
 from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.table_upkeep import LastRows, compact_table
 from porchlight.models.encoders import WordCountEncoder
-from porchlight.sources.batches import MergedTable
+from porchlight.sources import batches, tables
+from porchlight.sources.batches import FoldingFolder, MergedTable
 from porchlight.sources.sql import run_query
 from porchlight.sources.tables import SchemaChangeError, open_table, replace_unless_empty, write_table
 from tests.builders import april, at_angle, frame, history_of, table_in, version
@@ -24,7 +27,11 @@ def rows_of(spark, *rows):
 
 
 def assert_holds(spark, table, *rows):
-    assert_same_rows(spark.table(table.name).collect(), rows)
+    """The table has these rows by name, and so have the files under its location."""
+    by_name = spark.table(table.name)
+    assert_same_rows(by_name.collect(), rows)
+    assert_same_rows(spark.read.schema(by_name.schema).parquet(table.location).collect(), rows)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(table.location).rglob("*.parquet")) == len(rows)
 
 
 def files_of(spark, table, feed):
@@ -107,7 +114,42 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path):
     rows_of(spark, (1, "a")).write.saveAsTable(table.name)
     with pytest.raises(ValueError, match="not an external table"):
         write_table(rows_of(spark, (2, "a")), table, "overwrite")
-    assert_holds(spark, table, (1, "a"))
+    assert spark.table(table.name).collect() == [(1, "a")]
+
+
+@pytest.mark.parametrize("mode, others", [("overwrite", []), ("overwrite_partitions", [(0, "gone")])])
+def test_an_exchange_that_was_cut_short_is_finished_and_deletes_nothing(spark, tmp_path, mode, others):
+    table, move = table_in(tmp_path, "feed"), tables.move
+
+    def fail_for_b(spark, source, target):
+        if target.endswith("/table/feed=b"):
+            raise InterruptedError(target)
+        move(spark, source, target)
+
+    write_table(rows_of(spark, (0, "gone"), (1, "a"), (2, "b")), table)
+    with patch.object(tables, "move", fail_for_b), pytest.raises(InterruptedError):
+        write_table(rows_of(spark, (3, "a"), (4, "b")), table, mode)
+    assert open_table(spark, table)
+    assert_holds(spark, table, (3, "a"), (4, "b"), *others)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5
+
+
+def test_appending_adopts_files_that_another_program_wrote(spark, tmp_path):
+    table = table_in(tmp_path, "feed")
+    rows_of(spark, (1, "007")).write.partitionBy("feed").parquet(table.location)
+    write_table(rows_of(spark, (2, "007")), table)
+    assert_holds(spark, table, (1, "007"), (2, "007"))
+
+
+def test_other_formats_are_written_by_their_own_catalog(spark, tmp_path):
+    table, rows = table_in(tmp_path, "feed", format="iceberg", compression="zstd"), rows_of(spark, (1, "a"))
+    with patch.object(type(rows), "writeTo") as writer:
+        write_table(rows, table, "overwrite")
+        tables.replace_partitions(rows, table)
+    options = {"compression": "zstd", "maxRecordsPerFile": "100000"}
+    created = call(table.name).using("iceberg").tableProperty("location", table.location).options(**options)
+    replaced = call(table.name).options(**options).overwritePartitions()
+    assert writer.mock_calls == created.partitionedBy("feed").createOrReplace().call_list() + replaced.call_list()
 
 
 def test_compaction_rewrites_only_untidy_partitions(spark, tmp_path):
@@ -115,7 +157,7 @@ def test_compaction_rewrites_only_untidy_partitions(spark, tmp_path):
     rows = [(n % 3, "hot") for n in range(41)] + [(n, None) for n in range(20)] + [(0, "tidy")]
     write_table(rows_of(spark, *rows), replace(table, max_file_rows=4))
     tidy = files_of(spark, table, "tidy")
-    with stopping_at("_replacements"):
+    with stopping_at("table.versions"):
         compact_table(spark, table)
     assert_holds(spark, table, *rows)
     report = compact_table(spark, table).select("partition.feed", "row_count", "files_before", "files_after")
@@ -132,8 +174,9 @@ def test_compaction_splits_a_file_that_is_too_large(spark, tmp_path):
 
 def test_tables_are_measured_from_the_catalog_and_a_listing(spark, tmp_path):
     table = table_in(tmp_path / "a b", "feed", max_file_rows=2)
-    write_table(rows_of(spark, (1, "small"), *[(n, "large") for n in range(5)]), table)
-    folders = [next(tmp_path.rglob(f"feed={feed}")) for feed in ("large", "small")]
+    write_table(rows_of(spark, (1, "small"), (1, "large")), table)
+    write_table(rows_of(spark, *[(n, "large") for n in range(5)]), table, "overwrite_partitions")
+    folders = [Path(table.location, f"feed={feed}") for feed in ("large", "small")]
     sizes = [[path.stat().st_size for path in folder.iterdir()] for folder in folders]
     found = measure_tables(spark, [table.name]).orderBy("size_rank").select("prefix", "file_count", "total_size_bytes")
     # The top folder of a file system acts as the bucket, which is no part of a prefix.
@@ -149,6 +192,18 @@ def test_merges_are_taken_once_and_folded(spark, tmp_path):
     assert table.read_uncombined().count() <= 2
 
 
+def test_many_batches_are_listed_and_read_as_few(spark, tmp_path):
+    folder = FoldingFolder(spark, str(tmp_path), max_batches=2)
+    for number in [*range(1, 24), 3]:
+        assert folder.add(spark.range(number, number + 1, numPartitions=1), f"batch_{number}").number == number
+        assert len(folder.batches()) <= 4
+    with patch.object(batches, "find_paths", wraps=batches.find_paths) as listings:
+        assert column(folder.read(), "id") == list(range(1, 24))
+    listed = {listing.args[1] for listing in listings.call_args_list}
+    assert len(listed) <= 8 and all(len(list(Path(path).glob("*"))) <= 3 for path in listed)
+    assert column(folder.read([folder.find("batch_5")]), "id") == [5]
+
+
 def test_late_rows_and_stops_do_not_undo_a_merge(spark, tmp_path):
     table = LastRows(spark, str(tmp_path / "rows"))
 
@@ -189,8 +244,9 @@ def test_indexing_inserts_and_replaces_by_id(spark, tmp_path):
 def test_queries_take_bound_values_and_nothing_else_runs(spark, tmp_path):
     # A made-up injection attempt.
     value = "x'; DROP TABLE listings; --"
-    result = run_query(spark, "WITH t AS (SELECT :v AS v) SELECT * FROM t;", str(tmp_path), {"v": value})
+    result = run_query(spark, "WITH t AS (SELECT :v AS v) SELECT * FROM t; -- note", str(tmp_path), {"v": value})
     assert result.first().v == value
-    for statement in "SELECT * FROM listings WHERE (", "DROP TABLE IF EXISTS listings":
+    malformed = ["SELECT * FROM listings WHERE (", "SELECT 1 AS a) UNION ALL (SELECT 2", "SELECT 1; DROP TABLE t"]
+    for statement in *malformed, "DROP TABLE IF EXISTS listings", "WITH t AS (SELECT 1) INSERT INTO u FROM t":
         with pytest.raises(ParseException):
             run_query(spark, statement, str(tmp_path))
