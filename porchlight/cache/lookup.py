@@ -13,9 +13,6 @@ from porchlight.sources.workspace import materialize
 from porchlight.vectors.joins import best_matches
 from porchlight.vectors.options import EXACT, JoinOptions
 
-# A vector behind at least this share of all requests is looked up exactly, even by an approximate join.
-_HEAVY_SHARE = 0.002
-
 
 def look_up(
     requests: DataFrame,
@@ -37,7 +34,8 @@ def look_up(
     )
     match = F.struct("entry_id", "feature_value", *carried).alias("match")
     targets = live_entries(entries, flags).select(F.col("flag").alias("space"), "position", "embedding", match)
-    found = _best_entries(probes, targets, options).select("key", "match.*", F.col("score").alias("similarity_score"))
+    found = best_matches(probes, targets, options=options)
+    found = found.select("key", "match.*", F.col("score").alias("similarity_score"))
     # A rejected request joins on its own id, which matches nothing but keeps such rows spread out.
     marks = {"is_rejected": F.col("key").isNull(), "key": F.coalesce("key", F.col("request_id").cast("string"))}
     joined = salted_join(keyed.drop("embedding").withColumns(marks).distinct(), found, ["key"], "left", sizes=probes)
@@ -58,12 +56,3 @@ def entry_usage(lookups: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     return entries.select("entry_id", "flag").join(usage, "entry_id", "left").fillna(0, ["hits", "distinct_texts"])
-
-
-def _best_entries(probes: DataFrame, targets: DataFrame, options: JoinOptions) -> DataFrame:
-    if options.is_exact:
-        return best_matches(probes, targets, options=options)
-    total = probes.agg(F.sum("copies")).first()[0] or 0
-    heavy = F.col("copies") > max(1, total * _HEAVY_SHARE)
-    certain = best_matches(probes.where(heavy), targets, options=options.exact(), few_probes=True)
-    return certain.union(best_matches(probes.where(~heavy), targets, options=options))

@@ -15,11 +15,11 @@ from porchlight.functions.ids import fingerprint, stable_uuid
 from porchlight.models.answerers import OFFLINE_MODEL, Model, ask
 from porchlight.models.encoders import Encoder, embed
 from porchlight.operators.keyed import salted_join
-from porchlight.sources.batches import Batch, BatchFolder, next_number
+from porchlight.sources.batches import Batch, BatchFolder, FoldingFolder, next_number
 from porchlight.sources.files import declare
 from porchlight.sources.workspace import materialize, new_folder, unique_name
 from porchlight.vectors.joins import PROBE_COLUMNS, best_matches
-from porchlight.vectors.leaders import as_source, best_earlier, first_rows, follow_leaders, leaders_of
+from porchlight.vectors.leaders import as_source, best_earlier, find_leaders, first_rows, with_cells
 from porchlight.vectors.options import EXACT, JoinOptions
 
 ENTRY_COLUMNS = ("entry_id", "flag", "feature_text", "feature_value", "written_epoch", "embedding")
@@ -30,15 +30,13 @@ _QUESTION = ("feature_text", "prompt", "embedding")
 class _Run:
     """A run whose misses are stored as ``entries`` and whose decisions are still to be worked out.
 
-    ``points`` are the distinct vectors of its ``rows``. An approximate run keeps in ``covers`` which
-    miss each of them followed.
+    ``points`` are the distinct vectors of its ``rows``.
     """
 
     entries: Batch
     rows: DataFrame
     points: DataFrame
     unmatchable: DataFrame | None
-    covers: DataFrame | None
 
 
 class SemanticCache:
@@ -66,9 +64,9 @@ class SemanticCache:
         self._encoder = encoder
         self._options = options
         self._dimensions = encoder.dimensions if encoder else DIMENSIONS
-        self._entries = BatchFolder(spark, f"{location}/entries", ["flag"])
-        self._decisions = BatchFolder(spark, f"{location}/decisions")
-        self._rejected = BatchFolder(spark, f"{location}/rejected")
+        self._entries = FoldingFolder(spark, f"{location}/entries", ["flag"])
+        self._decisions = FoldingFolder(spark, f"{location}/decisions")
+        self._rejected = FoldingFolder(spark, f"{location}/rejected")
         declare(spark, location, {"encoder": encoder and encoder.name, "dimensions": self._dimensions})
 
     def entries(self) -> DataFrame:
@@ -94,20 +92,26 @@ class SemanticCache:
         return self.decide(accepted_requests(requests, self.flags), run)
 
     def serve_by_month(self, requests: DataFrame) -> DataFrame:
-        """``serve`` as one run per calendar month, oldest first. Months served before are not served again."""
+        """``serve`` the requests that have no decision yet, as one run per calendar month, oldest first.
+
+        Returns the decisions of all runs. A request that arrives after its month was served gets a run of its own.
+        """
         spark = requests.sparkSession
         self._rejected.add(rejected_requests(requests, self.flags))
+        undecided = accepted_requests(requests, self.flags)
+        if self._decisions.batches():
+            undecided = undecided.join(self.decisions(), "request_id", "left_anti")
         month = F.date_format(F.col("requested_at").cast("date"), "yyyy-MM")
         by_month = BatchFolder(spark, new_folder(spark, "requests"), ["month"])
-        accepted = by_month.store(accepted_requests(requests, self.flags).withColumn("month", month))
-        months = sorted(row.month for row in accepted.select("month").distinct().collect())
+        accepted = by_month.store(undecided.withColumn("month", month))
+        # A run is named after its requests, so a stopped one is carried on only if they are still the same.
+        checksums = accepted.groupBy("month").agg(F.expr("hex(bit_xor(DISTINCT xxhash64(request_id)))"))
         # A month needs only the entries of those before it, so their decisions can be worked out meanwhile.
         with ThreadPoolExecutor(1) as background:
             deciding = []
-            for name in months or ["no_requests"]:
-                if not self._decisions.find(name):
-                    run = self._store_misses(accepted.where(F.col("month") == name).drop("month"), name)
-                    deciding.append(background.submit(self._store_decisions, run))
+            for name, checksum in sorted(checksums.collect()) or [("no_requests", "0")]:
+                run = self._store_misses(accepted.where(F.col("month") == name).drop("month"), f"{name}.{checksum}")
+                deciding.append(background.submit(self._store_decisions, run))
         for decided in deciding:
             decided.result()
         return self.decisions()
@@ -128,31 +132,25 @@ class SemanticCache:
 
     def _store_misses(self, requests: DataFrame, name: str) -> _Run:
         """Find a run's misses, ask the model and store the answers, unless an earlier attempt got that far."""
-        batches = self._entries.batches()
-        own = next((batch for batch in batches if batch.name == name), None)
+        batches, own = self._entries.batches(), self._entries.find(name)
         number = own.number if own else next_number(batches)
+        # A repeated run stores no more misses, so it must find every match that the first attempt did.
+        options = self._options.exact() if own else self._options
         rows = self._as_rows(requests, number)
         points, unmatchable = self._distinct_points(rows)
-        uncovered, covers = points, None
-        if earlier := [batch for batch in batches if batch.number < number]:
-            # A repeated run stores no more misses, so it must find every match that the first attempt did.
-            options = self._options.exact() if own else self._options
-            found = best_matches(points.select(*PROBE_COLUMNS), self._targets(earlier), options=options)
+        uncovered = points = with_cells(points, options)
+        if number > 1:
+            earlier = self._targets(batches).where(F.col("position") < _run_prefix(number))
+            found = best_matches(points.select(*PROBE_COLUMNS), earlier, options=options, stored=True)
             points = materialize(points.join(found.select("key", as_source()), "key", "left"))
-            uncovered = points.where(F.col("source").isNull()).drop("source")
+            uncovered = points.where(F.col("source").isNull())
         if own is None:
-            followed = follow_leaders(uncovered, self._options)
-            if not self._options.is_exact:
-                followed = covers = materialize(followed)
-            own = self._entries.add(self._new_entries(leaders_of(followed), unmatchable), name)
-        return _Run(own, rows, points, unmatchable, covers)
+            own = self._entries.add(self._new_entries(find_leaders(uncovered, options), unmatchable), name)
+        return _Run(own, rows, points, unmatchable)
 
     def _store_decisions(self, run: _Run) -> DataFrame:
-        rows, new_entries = run.rows.drop(*_QUESTION).distinct(), self._targets([run.entries])
-        if run.covers is None:
-            sourced = best_earlier(rows, run.points, new_entries, self._options)
-        else:
-            sourced = _first_found(rows, run.points, run.covers, new_entries)
+        rows = run.rows.drop(*_QUESTION).distinct()
+        sourced = best_earlier(rows, run.points, self._targets([run.entries]), self._options)
         if run.unmatchable is not None:
             alone = _own_entries(run.unmatchable.drop(*_QUESTION), self._entries.read([run.entries]))
             sourced = sourced.where(F.col("source").isNotNull()).unionByName(alone)
@@ -214,16 +212,6 @@ def _match() -> Column:
     return F.struct("entry_id", "source_request_id", "feature_value").alias("match")
 
 
-def _first_found(rows: DataFrame, points: DataFrame, covers: DataFrame, new_entries: DataFrame) -> DataFrame:
-    """Answer each row from the entry that first covered its vector, without looking for a closer one."""
-    led = covers.select("key", "space", "score", F.col("leader").alias("position"))
-    followers = led.groupBy("space", "position").agg(F.count("*").alias("copies"))
-    sources = salted_join(led, new_entries, ["space", "position"], sizes=followers).select("key", as_source())
-    if "source" in points.columns:
-        sources = sources.union(points.select("key", "source").dropna())
-    return salted_join(rows, sources, ["key"], sizes=points)
-
-
 def _own_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
     own = entries.select("flag", "position", F.lit(1.0).alias("score"), _match())
     return rows.join(own.select("flag", "position", as_source()), ["flag", "position"])

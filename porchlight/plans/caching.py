@@ -27,7 +27,7 @@ def semantic_cache(spark: SparkSession, data_dir: str, options: JoinOptions = EX
 
 
 def approx_semantic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``semantic_cache`` for very many requests: a few more model calls, and any close entry will do."""
+    """``semantic_cache`` for very many requests: only nearby cells are searched, for a few more model calls."""
     return semantic_cache(spark, data_dir, APPROXIMATE)
 
 

@@ -59,11 +59,10 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``semantic_search`` through a stored index."""
-    searches = _searches(spark, data_dir)
+    """``semantic_search`` through a stored index, which is built from the collection alone."""
     index = SearchIndex(spark, new_folder(spark, "search_index"))
-    index.build(collection_entries(spark, data_dir), searches)
-    return index.search(searches)
+    index.build(collection_entries(spark, data_dir))
+    return index.search(_searches(spark, data_dir))
 
 
 def tag_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 From the top down:
 
 - ``leaders``, ``neighbors`` and ``index`` are what jobs call: cache misses, nearest neighbors, stored search.
-- ``joins`` chooses how two tables meet: by broadcast, in tiles, or in the tiles of nearby cells only.
-- ``cells`` divides vectors by k-means, and ``tiles`` brings bounded blocks of them together in tasks.
+- ``joins`` finds each probe's best targets, among all of them or only in its nearest cells.
+- ``cells`` divides vectors by k-means, and ``tiles`` brings them together in tasks, by broadcast or in tiles.
 - ``scoring`` is the arithmetic on two such blocks.
 """

@@ -1,97 +1,103 @@
 """Divide vectors into cells around k-means centers, so that a probe need not visit all of them."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.scoring import MARGIN, to_column, to_matrix, unit_rows
+from porchlight.vectors.options import CellSearch
+from porchlight.vectors.scoring import to_column, to_matrix, unit_rows
+from porchlight.vectors.tiles import MAX_BROADCAST_BYTES
 
-# Centers are broadcast; this many take 50 MB with 384 dimensions.
-MAX_CELLS = 32_768
-_SAMPLE_PER_CELL = 64
-_TRAINING_PASSES = 2
+_TRAINING_PASSES = 3
 _ROUTED_AT_ONCE = 256
-_SEED = 7
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: its center of length one, its number of members and their least cosine to the center."""
+    """Per cell: its center of length one and its number of members."""
 
     centers: np.ndarray
     sizes: np.ndarray
-    least_cosines: np.ndarray
 
-    def nearest(self, embedding: Column, count: int, min_members: int = 1) -> Column:
-        """The ``count`` nearest cells, nearest first, and more if they hold fewer than ``min_members``."""
-        sizes = self.sizes
+    def __len__(self) -> int:
+        return len(self.sizes)
 
-        def choose(cosines: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def route(self, probes: DataFrame, search: CellSearch, min_members: int = 1) -> DataFrame:
+        """Store the probes with their ``visits``: the nearest cells, and more if those lack ``min_members``."""
+        if not len(self):
+            return materialize(probes.withColumn("visits", F.array().cast("array<int>")))
+        shared = probes.sparkSession.sparkContext.broadcast(self.centers)
+        sizes, depth = self.sizes, search.visits(len(self))
+
+        def choose(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             order = np.argsort(-cosines, axis=1)
             members = sizes[order]
             too_few = members.cumsum(axis=1) - members < min_members
-            chosen = ((np.arange(len(sizes)) < counts[:, None]) | too_few) & (members > 0)
+            chosen = ((np.arange(len(sizes)) < depth) | too_few) & (members > 0)
             return chosen.sum(axis=1), order[chosen]
 
-        return _route(self.centers, choose)(embedding, F.lit(count))
-
-    def within_reach(self, embedding: Column, threshold: Column) -> Column:
-        """Every cell that can hold a vector scoring at least ``threshold``.
+        @F.arrow_udf("array<int>")
+        def visits(embeddings: pa.Array) -> pa.Array:
+            parts = map(choose, _center_cosines(unit_rows(to_matrix(embeddings)), shared.value))
+            lengths, cells = map(np.concatenate, zip(*parts))
+            return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), cells.astype(np.int32))
 
-        Angles obey the triangle inequality: no member is nearer to a probe than the cell's center is,
-        less the cell's radius.
-        """
-        radii = _angle(self.least_cosines - MARGIN)
-        filled = self.sizes > 0
+        return materialize(probes.withColumn("visits", visits("embedding")))
 
-        def choose(cosines: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            chosen = filled & (_angle(cosines + MARGIN) - radii <= _angle(thresholds - MARGIN)[:, None])
-            return chosen.sum(axis=1), np.nonzero(chosen)[1]
 
-        return _route(self.centers, choose)(embedding, threshold)
+NO_CELLS = Cells(np.empty((0, 0), np.float32), np.empty(0, np.int64))
 
 
-def divide(vectors: DataFrame, cell_count: Callable[[int], float]) -> tuple[Cells, DataFrame]:
-    """Learn cells from a sample of a non-empty table, and return them with the table's rows and their ``cell``.
+def divide(vectors: DataFrame, search: CellSearch) -> tuple[Cells, DataFrame]:
+    """Learn cells from all rows of a stored table, and return them with those rows and their ``cell``.
 
-    ``cell_count`` gives the number of cells for a number of rows. Cells need only be compact, not
-    optimal, so a few passes of spherical k-means will do.
+    Cells need only be compact, not optimal, so a few passes of spherical k-means will do.
     """
-    total = vectors.count()
-    wanted = min(math.ceil(cell_count(total)), MAX_CELLS)
-    sample = vectors.sample(min(1.0, wanted * _SAMPLE_PER_CELL / total), seed=_SEED)
-    seeds = pick(vectors, "position", wanted, total).select("embedding").toArrow()
+    total, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not total:
+        return NO_CELLS, vectors.withColumn("cell", F.lit(0))
+    if 4 * dimensions * search.cells(total) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"the centers of {search.cells(total)} cells are too large to broadcast; lower cell_factor")
+    seeds = _seeds(vectors, search.cells(total), total).select("embedding").toArrow()
     centers = unit_rows(to_matrix(seeds["embedding"]))
     for _ in range(_TRAINING_PASSES):
-        centers = _recentered(sample, centers)
+        centers = _recentered(vectors, centers)
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
-    @F.arrow_udf("cell int, cosine float")
+    @F.arrow_udf("int")
     def home(embeddings: pa.Array) -> pa.Array:
-        found = _nearest_centers(unit_rows(to_matrix(embeddings)), shared.value)
-        return pa.StructArray.from_arrays(found, ["cell", "cosine"])
+        return pa.array(_nearest_centers(unit_rows(to_matrix(embeddings)), shared.value))
+
+    placed = materialize(vectors.withColumn("cell", home("embedding")))
+    sizes = np.zeros(len(centers), np.int64)
+    for cell, size in placed.groupBy("cell").count().collect():
+        sizes[cell] = size
+    return Cells(centers, sizes), placed
+
 
-    placed = materialize(vectors.withColumn("_home", home("embedding")).select(*vectors.columns, "_home.*"))
-    sizes, least_cosines = np.zeros(len(centers), np.int64), np.ones(len(centers))
-    for cell, size, least in placed.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
-        sizes[cell], least_cosines[cell] = size, least
-    return Cells(centers, sizes, least_cosines), placed.drop("cosine")
+def at_home(placed: DataFrame) -> DataFrame:
+    """Make the ``cell`` part of the ``space``, so that vectors meet only within a cell."""
+    return placed.withColumn("space", F.concat_ws("/", "cell", "space")).drop("cell", "visits")
 
 
-def pick(rows: DataFrame, identity: str, count: int, total: int) -> DataFrame:
-    """``count`` of the ``total`` rows, chosen by a hash of their ``identity``.
+def on_visits(routed: DataFrame) -> DataFrame:
+    """Each probe once for each of its ``visits``, in the space of that cell."""
+    return at_home(routed.withColumn("cell", F.explode("visits")))
+
+
+def _seeds(rows: DataFrame, count: int, total: int) -> DataFrame:
+    """``count`` of the ``total`` rows, chosen by a hash of their space and position.
 
     A filter thins the rows out first, so that no task has to go through those of every partition.
     """
-    lot = F.xxhash64(identity) / float(2**64) + 0.5
+    lot = F.xxhash64("space", "position") / float(2**64) + 0.5
     return rows.where(lot <= (2 * count + 50) / max(total, 1)).orderBy(lot).limit(count)
 
 
@@ -102,7 +108,7 @@ def _recentered(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = unit_rows(to_matrix(batch["embedding"]))
-            nearest, _ = _nearest_centers(unit, shared.value)
+            nearest = _nearest_centers(unit, shared.value)
             order = nearest.argsort()
             cells, starts = np.unique(nearest[order], return_index=True)
             yield pa.record_batch({"cell": cells, "total": to_column(np.add.reduceat(unit[order], starts))})
@@ -116,34 +122,9 @@ def _recentered(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
     return unit_rows(to_matrix(totals.toArrow().sort_by("cell")["total"]))
 
 
-def _nearest_centers(unit: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest center, and its cosine to it."""
-    found = [(cosines.argmax(axis=1), cosines.max(axis=1)) for cosines in _center_cosines(unit, centers)]
-    cells, best = map(np.concatenate, zip(*found))
-    return cells.astype(np.int32), best
-
-
-def _route(centers: np.ndarray, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> Callable[..., Column]:
-    """A function of an embedding and a limit that lists cells. ``choose`` gives list lengths and cells."""
-    shared = SparkSession.active().sparkContext.broadcast(centers)
-
-    @F.arrow_udf("array<int>")
-    def route(embeddings: pa.Array, limits: pa.Array) -> pa.Array:
-        cosines = _center_cosines(unit_rows(to_matrix(embeddings)), shared.value)
-        parts = map(choose, cosines, _chunks(np.asarray(limits)))
-        lengths, cells = map(np.concatenate, zip(*parts))
-        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), cells.astype(np.int32))
-
-    return route
-
-
-def _chunks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_ROUTED_AT_ONCE, len(rows), _ROUTED_AT_ONCE))
+def _nearest_centers(unit: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.concatenate([cosines.argmax(axis=1) for cosines in _center_cosines(unit, centers)]).astype(np.int32)
 
 
 def _center_cosines(unit: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
-    return (chunk @ centers.T for chunk in _chunks(unit))
-
-
-def _angle(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosine, -1, 1))
+    return (chunk @ centers.T for chunk in np.split(unit, range(_ROUTED_AT_ONCE, len(unit), _ROUTED_AT_ONCE)))

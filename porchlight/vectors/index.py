@@ -1,6 +1,5 @@
 """A stored inverted-file index: searches read and score only the cells nearest to them."""
 
-import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,14 +9,15 @@ from pyspark.sql import functions as F
 from porchlight.columns import PLATFORM_ID
 from porchlight.sources.batches import BatchFolder
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import Cells, divide
-from porchlight.vectors.joins import cells_needed, in_cells
+from porchlight.vectors.cells import NO_CELLS, Cells, at_home, divide, on_visits
 from porchlight.vectors.neighbors import RESULTS, as_probes, as_targets, top_results
-from porchlight.vectors.options import APPROXIMATE, JoinOptions
+from porchlight.vectors.options import CellSearch, JoinOptions
 from porchlight.vectors.scoring import to_column, to_matrix
 
-_CELLS_SCHEMA = "cell long, center array<float>, size long, least_cosine double, visits long"
-_TUNING_SEARCHES = 40
+# Searches are worded unlike listings and have their answers scattered, which many small cells follow best.
+FINE_CELLS = JoinOptions(CellSearch(cell_factor=8, visit_factor=5))
+
+_CELLS_SCHEMA = "cell long, center array<float>, size long"
 
 
 @dataclass(frozen=True)
@@ -26,55 +26,28 @@ class SearchIndex:
 
     spark: SparkSession
     location: str
-    options: JoinOptions = APPROXIMATE
-
-    def build(self, entries: DataFrame, typical_searches: DataFrame) -> None:
-        """Index the entries, replacing any earlier index once the new one is complete.
+    options: JoinOptions = FINE_CELLS
 
-        Searches are worded unlike listings and have their answers spread over more cells, so the number
-        of cells to visit is measured on a few of ``typical_searches``.
-        """
-        targets = materialize(as_targets(entries, PLATFORM_ID))
-        if targets.isEmpty():
-            placed = targets.withColumn("cell", F.lit(0))
-            described = self.spark.createDataFrame([], _CELLS_SCHEMA)
-        else:
-            cells, placed = divide(targets, lambda rows: 4 * math.sqrt(rows))
-            probes = as_probes(typical_searches, "query_id")
-            visits = cells_needed(probes, placed, cells, RESULTS, self.options, _TUNING_SEARCHES)
-            described = self.spark.createDataFrame(_describe(cells, visits), _CELLS_SCHEMA)
+    def build(self, entries: DataFrame) -> None:
+        """Index the entries, replacing any earlier index once the new one is complete."""
+        cells, placed = divide(materialize(as_targets(entries, PLATFORM_ID)), self.options.search)
+        described = pa.table({"cell": range(len(cells)), "center": to_column(cells.centers), "size": cells.sizes})
         stored = self._folder("entries").add(placed.repartitionByRange("cell", "position").sortWithinPartitions("cell"))
-        self._folder("cells").add(described.coalesce(1), stored.name)
+        self._folder("cells").add(self.spark.createDataFrame(described, _CELLS_SCHEMA).coalesce(1), stored.name)
 
     def search(self, searches: DataFrame, count: int = RESULTS) -> DataFrame:
         """The best listings found for each ``query_id``, with their true scores."""
+        return top_results(*self.candidates(searches, count), "query_id", count, self.options.exact())
+
+    def candidates(self, searches: DataFrame, count: int = RESULTS) -> tuple[DataFrame, DataFrame]:
+        """The searches and the entries of the cells that they visit. Only rows of equal ``space`` are scored."""
         latest = self._folder("cells").batches()[-1:]
         described = self._folder("cells").read(latest).toArrow().sort_by("cell")
+        cells = Cells(to_matrix(described["center"]), described["size"].to_numpy()) if len(described) else NO_CELLS
         entries = self._folder("entries").read([self._folder("entries").find(latest[0].name)])
-        visits = F.array().cast("array<int>")
-        if len(described):
-            cells = Cells(
-                to_matrix(described["center"]), described["size"].to_numpy(), described["least_cosine"].to_numpy()
-            )
-            visits = cells.nearest(F.col("embedding"), described["visits"][0].as_py(), min_members=count)
-        routed = materialize(as_probes(searches, "query_id").withColumn("cell", visits))
-        routed = routed.withColumn("cell", F.explode("cell"))
-        visited = [row.cell for row in routed.select("cell").distinct().collect()]
-        targets = in_cells(entries.where(F.col("cell").isin(visited)))
-        return top_results(in_cells(routed), targets, "query_id", count, self.options.exact())
+        probes = cells.route(as_probes(searches, "query_id"), self.options.search, min_members=count)
+        visited = [row[0] for row in probes.select(F.explode("visits")).distinct().collect()]
+        return on_visits(probes), at_home(entries.where(F.col("cell").isin(visited)))
 
     def _folder(self, name: str) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.location}/{name}")
-
-
-def _describe(cells: Cells, visits: int) -> pa.Table:
-    count = len(cells.sizes)
-    return pa.table(
-        {
-            "cell": range(count),
-            "center": to_column(cells.centers),
-            "size": cells.sizes,
-            "least_cosine": cells.least_cosines,
-            "visits": [visits] * count,
-        }
-    )

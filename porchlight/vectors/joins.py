@@ -5,37 +5,43 @@
 a tie. Every embedding must be usable. A *match row* is ``key``, ``score``, ``position`` and ``match``.
 """
 
-import math
 from collections.abc import Callable
-from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from porchlight.operators.keyed import first_per_key
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import Cells, divide, pick
+from porchlight.vectors.cells import at_home, divide, on_visits
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import Block, Pairs, best_pairs
-from porchlight.vectors.tiles import Reducer, largest_space, score_by_broadcast, score_by_tiles
+from porchlight.vectors.tiles import Reducer, score_spaces
 
 PROBE_COLUMNS = ("space", "key", "threshold", "embedding")
 NO_THRESHOLD = -1.0
-# A few tile-sized cells are too wide for a probe to be sure of skipping any.
-_MIN_TILES_FOR_CELLS = 4
-_TUNING_PROBES = 1_000
-_ENOUGH_MATCHES = 100
 
 
 def best_matches(
-    probes: DataFrame, targets: DataFrame, count: int = 1, options: JoinOptions = EXACT, few_probes: bool = False
+    probes: DataFrame,
+    targets: DataFrame,
+    count: int = 1,
+    options: JoinOptions = EXACT,
+    *,
+    few_probes: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
-    """Match rows for each probe's ``count`` best targets within its threshold, with ``result_rank``."""
+    """Match rows for each probe's ``count`` best targets within its threshold, with ``result_rank``.
+
+    An exact join scores every probe against every target of its space. An approximate one divides the targets into
+    cells, and scores a probe only against those of its nearest cells. The keywords are those of ``score_spaces``.
+    """
     reducer = pair_reducer(probes, targets, lambda block, others: best_pairs(block, others, count))
-    found = compare(probes, targets, reducer, options, top=count, few_probes=few_probes)
+    if options.search:
+        cells, placed = divide(targets if stored else materialize(targets), options.search)
+        probes, targets, stored = on_visits(cells.route(probes, options.search, count)), at_home(placed), True
+    found = score_spaces(probes, targets, reducer, options, few_probes=few_probes, stored=stored)
     return first_per_key(found, ["key"], [F.desc("score"), "position"], count, "result_rank")
 
 
@@ -51,111 +57,3 @@ def pair_reducer(probes: DataFrame, targets: DataFrame, select: Callable[[Block,
     schema = StructType([probes.schema["key"], score, targets.schema["position"], targets.schema["match"]])
     names = schema.names
     return Reducer(match_rows, schema.toNullable())
-
-
-def compare(
-    probes: DataFrame,
-    targets: DataFrame,
-    reducer: Reducer,
-    options: JoinOptions = EXACT,
-    *,
-    top: int | None = None,
-    few_probes: bool = False,
-) -> DataFrame:
-    """Run the reducer so that each probe meets each target within its threshold once.
-
-    A side that is small enough is broadcast; otherwise both are cut into tiles. Many targets are first
-    divided into cells, and a probe goes only to the cells that can hold a match or, in an approximate
-    join, only to its nearest cells. ``top`` says that the reducer keeps only that many best targets,
-    which narrows the search further.
-    """
-    if options.is_exact:
-        return _compare_exactly(probes, targets, reducer, options, top, few_probes)
-    probes, targets = materialize(probes), materialize(targets)
-    # Measuring the recall would answer this many probes exactly anyway.
-    if probes.count() <= _TUNING_PROBES or targets.isEmpty():
-        return _compare_exactly(probes, targets, reducer, options.exact(), top, few_probes=True)
-    cells, placed = divide(targets, lambda rows: math.sqrt(rows) / 4)
-    needed = cells_needed(probes, placed, cells, top or 1, options)
-    visits = cells.nearest(F.col("embedding"), needed, min_members=top or 1)
-    return _compare_in_cells(probes, visits, placed, reducer, options)
-
-
-def cells_needed(
-    probes: DataFrame,
-    placed: DataFrame,
-    cells: Cells,
-    top: int,
-    options: JoinOptions,
-    sample_size: int = _TUNING_PROBES,
-) -> int:
-    """How many of its nearest cells a probe must visit to reach ``options.recall``.
-
-    Measured rather than assumed: a sample of probes is answered exactly, to see where the answers lie.
-    """
-    sample = materialize(pick(probes, "key", sample_size, probes.count()))
-    neighbors = best_matches(
-        sample.withColumn("threshold", F.lit(NO_THRESHOLD)),
-        placed.select("space", "position", "embedding", F.col("cell").alias("match")),
-        top + 1,
-        replace(options, recall=1.0, broadcast_rows=max(options.broadcast_rows, sample_size)),
-        few_probes=True,
-    )
-    # A copy of the probe always lies in its nearest cell, and would flatter the estimate.
-    neighbors = first_per_key(neighbors.where(F.col("score") < 1), ["key"], ["result_rank"], top, "_rank")
-    order = sample.select("key", "threshold", cells.nearest(F.col("embedding"), len(cells.sizes)).alias("cells"))
-    found = (
-        neighbors.join(order, "key")
-        .select(F.array_position("cells", F.col("match")), F.col("score") >= F.col("threshold"))
-        .collect()
-    )
-    depths = [depth for depth, is_match in found if is_match]
-    if len(depths) < _ENOUGH_MATCHES:
-        # Near misses lie farther out than matches, so counting them too errs on the side of recall.
-        return max([*depths, _quantile([depth for depth, _ in found], options.recall)])
-    return _quantile(depths, options.recall)
-
-
-def in_cells(rows: DataFrame) -> DataFrame:
-    """Make the ``cell`` part of the ``space``, so that vectors meet only within a cell."""
-    return rows.withColumn("space", F.concat_ws("/", "cell", "space")).drop("cell")
-
-
-def _quantile(depths: list[int], share: float) -> int:
-    return int(np.quantile(depths or [1], share, method="higher"))
-
-
-def _compare_exactly(
-    probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions, top: int | None, few_probes: bool
-) -> DataFrame:
-    scored = score_by_broadcast(probes, targets, reducer, options, few_probes)
-    if scored is not None:
-        return scored
-    probes, targets = materialize(probes), materialize(targets)
-    if largest_space(targets) <= _MIN_TILES_FOR_CELLS * options.tile_rows:
-        return score_by_tiles(probes, targets, reducer, options)
-    cells, placed = divide(targets, lambda rows: 2 * rows / options.tile_rows)
-    if top:
-        probes = _with_tight_thresholds(probes, placed, cells, top, options)
-    visits = cells.within_reach(F.col("embedding"), F.col("threshold"))
-    return _compare_in_cells(probes, visits, placed, reducer, options)
-
-
-def _compare_in_cells(
-    probes: DataFrame, visits: Column, placed: DataFrame, reducer: Reducer, options: JoinOptions
-) -> DataFrame:
-    routed = in_cells(materialize(probes.withColumn("cell", visits)).withColumn("cell", F.explode("cell")))
-    targets = in_cells(placed)
-    scored = None if options.is_exact else score_by_broadcast(routed, targets, reducer, options)
-    return score_by_tiles(routed, targets, reducer, options) if scored is None else scored
-
-
-def _with_tight_thresholds(
-    probes: DataFrame, placed: DataFrame, cells: Cells, top: int, options: JoinOptions
-) -> DataFrame:
-    """Raise each probe's threshold to a score that ``top`` targets of its nearest cell already reach."""
-    reducer = pair_reducer(probes, placed, lambda block, others: best_pairs(block, others, top))
-    nearby = _compare_in_cells(probes, cells.nearest(F.col("embedding"), 1, top), placed, reducer, options)
-    ranked = first_per_key(nearby, ["key"], [F.desc("score")], top, "_rank")
-    floors = ranked.where(F.col("_rank") == top).select("key", "score")
-    return probes.join(floors, "key", "left").withColumn("threshold", F.greatest("threshold", "score")).drop("score")

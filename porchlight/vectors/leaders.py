@@ -6,8 +6,12 @@ the lexicographically first maximal independent set of the similarity graph, whi
 
 *Rows* have ``space``, ``position``, ``threshold`` and a ``key`` that is shared by the rows of a space
 that have the same vector. A *point* is the first such row, with its ``embedding``.
+
+Points that come from ``with_cells`` see only the leaders in the cells that they visit. That makes a few more
+leaders, and it holds in every step below, so the outcome does not depend on how the work is divided.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -15,15 +19,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from porchlight.operators.keyed import first_per_key, salted_join
+from porchlight.operators.keyed import broadcast_if_few, salted_join
 from porchlight.operators.sequences import number_rows
 from porchlight.sources.workspace import as_written_table, materialize
-from porchlight.vectors.joins import PROBE_COLUMNS, compare, pair_reducer
+from porchlight.vectors.cells import at_home, divide, on_visits
+from porchlight.vectors.joins import PROBE_COLUMNS, pair_reducer
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs, first_pairs, in_pieces
-from porchlight.vectors.tiles import largest_space
+from porchlight.vectors.tiles import Reducer, largest_space, score_spaces
 
+_CELL_COLUMNS = ("cell", "visits")
 # Inside a task, points are halved until this few are left to take one by one.
 _SETTLED_SINGLY = 128
 # A pass should close this share of its window, and of all open points.
@@ -44,33 +51,37 @@ def first_rows(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def follow_leaders(points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
-    """Add ``leader``, the position of a leader that covers the point or its own, and their ``score``.
+def with_cells(points: DataFrame, options: JoinOptions) -> DataFrame:
+    """For an approximate search, add to stored points their own ``cell`` and their ``visits``."""
+    if not options.search:
+        return points
+    cells, placed = divide(points, options.search)
+    return cells.route(placed, options.search)
+
+
+def find_leaders(points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
+    """Those of some stored points that are leaders, with all their columns.
 
     Each pass finds leaders in a *window*, the earliest open points of every space, and closes all points
     that they cover. A window of ``head_rows`` is settled completely by one task per space. A wider one
     is spread over the cluster, and yields the points that have no earlier open neighbor. This follows
     Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel on
-    Average" (2012). Passes go on until no point is open.
+    Average" (2012). Passes go on until no point is open, and carry only what the search needs.
     """
-    settled, window, still_open = [], options.head_rows, largest_space(points)
+    waiting = points.select(*PROBE_COLUMNS, "position", *_cell_columns(points))
+    found, window, still_open = [], options.head_rows, largest_space(waiting)
     while still_open > options.head_rows:
-        front, rest = _split_at(points, window) if window < still_open else (points, points.limit(0))
+        front = _earliest(waiting, window) if window < still_open else waiting
         if window == options.head_rows:
-            decided = materialize(_settle(front))
-            covered, points = _split_covered(rest, leaders_of(decided), options.exact())
+            leaders = materialize(front.join(_settle(front), "key", "left_semi"))
         else:
-            decided, preceded = _split_unpreceded(front, options)
-            covered, points = _split_covered(preceded.unionByName(rest), decided, options)
-        settled += [decided, covered]
-        open_before, still_open = still_open, largest_space(points)
+            leaders = materialize(front.join(_preceded(front, front, options), "key", "left_anti"))
+        found.append(leaders.select("key"))
+        closed = found[-1].union(_preceded(waiting, leaders, options))
+        waiting = as_written_table(waiting.join(broadcast_if_few(closed), "key", "left_anti"))
+        open_before, still_open = still_open, largest_space(waiting)
         window = _next_window(window, open_before, open_before - still_open, options)
-    return reduce(DataFrame.unionByName, settled, _settle(points))
-
-
-def leaders_of(followed: DataFrame) -> DataFrame:
-    """The points that ``follow_leaders`` made leaders."""
-    return followed.where(F.col("leader") == F.col("position"))
+    return points.join(reduce(DataFrame.union, found, _settle(waiting)), "key", "left_semi")
 
 
 def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
@@ -81,8 +92,10 @@ def best_earlier(rows: DataFrame, points: DataFrame, leaders: DataFrame, options
     may bring a ``source`` from before these leaders, which holds until one of them beats it.
     """
     span = F.col("position").alias("first_position"), F.col("last_position").alias("position")
-    probes = points.select(*PROBE_COLUMNS, *span)
-    steps = compare(probes, leaders, pair_reducer(probes, leaders, _improvements), options.exact())
+    probes = points.select(*PROBE_COLUMNS, *span, *_cell_columns(points))
+    if _cell_columns(points):
+        leaders = materialize(leaders.join(points.select("space", "position", "cell"), ["space", "position"]))
+    steps = _meet(probes, leaders, pair_reducer(probes, leaders, _improvements), options)
     if "source" in points.columns:
         steps = steps.unionByName(points.where(F.col("source").isNotNull()).select("key", "source.*"))
     step = F.struct((-F.col("score")).alias("rank"), as_source())
@@ -100,7 +113,8 @@ def as_source() -> Column:
 
 def replay(rows: DataFrame, points: DataFrame, options: JoinOptions = EXACT) -> DataFrame:
     """``best_earlier`` from an empty start. Points carry the ``match`` that they would have as leaders."""
-    leaders = leaders_of(follow_leaders(points, options)).select("space", "position", "embedding", "match")
+    points = with_cells(points, options)
+    leaders = find_leaders(points, options).select("space", "position", "embedding", "match")
     return best_earlier(rows, points, materialize(leaders), options)
 
 
@@ -111,55 +125,50 @@ def _next_window(window: int, open_before: int, closed: int, options: JoinOption
     return window * _WIDENING if closed < open_before * _GOOD_SHARE else window
 
 
-def _split_at(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    numbered = number_rows(points, ["space"], ["position"], "_place")
-    in_front = F.col("_place") < count
-    return numbered.where(in_front).drop("_place"), numbered.where(~in_front).drop("_place")
+def _cell_columns(points: DataFrame) -> list[str]:
+    return [name for name in _CELL_COLUMNS if name in points.columns]
 
 
-def _earlier_neighbors(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:
-    """Add ``leader`` and ``score`` for the first of ``others`` within the threshold; null unless it is earlier."""
-    probes = points.select(*PROBE_COLUMNS, "position")
-    targets = others.select("space", "position", "embedding", F.lit(True).alias("match"))
-    found = compare(probes, targets, pair_reducer(probes, targets, _first_neighbors), options)
-    first = first_per_key(found, ["key"], ["position"], 1, "_rank")
-    joined = points.join(first.select("key", F.col("position").alias("leader"), "score"), "key", "left")
-    return materialize(joined.withColumn("leader", F.when(F.col("leader") < F.col("position"), F.col("leader"))))
+def _meet(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
+    if _cell_columns(probes):
+        probes, targets = on_visits(probes), at_home(targets)
+    return score_spaces(probes, targets, reducer, options, stored=True)
 
 
-def _split_covered(points: DataFrame, leaders: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
-    marked = _earlier_neighbors(points, leaders, options)
-    is_covered = F.col("leader").isNotNull()
-    return marked.where(is_covered), as_written_table(marked.where(~is_covered).drop("leader", "score"))
+def _earliest(points: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` points of each space. Only positions are sorted to find where they end."""
+    places = number_rows(points.select("space", "position"), ["space"], ["position"], "_place")
+    ends = broadcast_if_few(places.where(F.col("_place") == count).select("space", F.col("position").alias("_end")))
+    before_end = F.col("_end").isNull() | (F.col("position") < F.col("_end"))
+    return points.join(ends, "space", "left").where(before_end).drop("_end")
 
 
-def _split_unpreceded(points: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
-    marked = _earlier_neighbors(points, points, options)
-    is_first = F.col("leader").isNull()
-    leaders = marked.where(is_first).withColumns({"leader": F.col("position"), "score": F.lit(1.0)})
-    return leaders, marked.where(~is_first).drop("leader", "score")
+def _preceded(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:
+    """The keys, perhaps repeated, of the points that have an earlier one of ``others`` within their threshold."""
+    return _meet(points, others, Reducer(_with_earlier_neighbor, _key_schema(points)), options)
 
 
 def _settle(head: DataFrame) -> DataFrame:
-    """Settle at most ``head_rows`` points per space, none of which has an open point before it elsewhere."""
-    schema = head.select("*", F.col("position").alias("leader"), F.lit(1.0).alias("score")).schema
-    return head.groupBy("space").applyInArrow(_settle_in_order, schema)
+    """The keys of the leaders among at most ``head_rows`` points per space, before which no point is open."""
+    return head.groupBy("space").applyInArrow(_settle_in_order, _key_schema(head))
+
+
+def _key_schema(points: DataFrame) -> StructType:
+    return StructType([points.schema["key"]]).toNullable()
 
 
 def _settle_in_order(points: pa.Table) -> pa.Table:
     points = points.sort_by("position")
-    block = Block.of(points.select(["threshold", "embedding"]))
-    leader, score = np.arange(len(block)), np.ones(len(block))
+    block, sees = Block.of(points.select(["threshold", "embedding"])), _sight(points)
 
     def uncovered(followers: np.ndarray, leaders: np.ndarray) -> np.ndarray:
-        """Record which of the followers the leaders cover, and return the others."""
-        start = 0
+        is_open, start = np.ones(len(followers), bool), 0
         for piece, targets in in_pieces(block[followers], block[leaders]):
-            found = first_pairs(piece, targets)
-            covered = followers[start + found.probe]
-            leader[covered], score[covered] = leaders[found.target], found.score
+            found = close_pairs(piece, targets)
+            places = start + found.probe
+            is_open[places[sees(followers[places], leaders[found.target])]] = False
             start += len(piece)
-        return followers[leader[followers] == followers]
+        return followers[is_open]
 
     def leaders_among(waiting: np.ndarray) -> np.ndarray:
         """Settle the earlier half, then what its leaders leave of the later half."""
@@ -169,19 +178,33 @@ def _settle_in_order(points: pa.Table) -> pa.Table:
             rest = uncovered(later, first)
             return np.append(first, leaders_among(rest)) if len(rest) else first
         few = block[waiting]
-        close = all_scores(few, few) >= few.column("threshold")[:, None]
+        close = (all_scores(few, few) >= few.column("threshold")[:, None]) & sees(waiting[:, None], waiting)
         leads = np.zeros(len(few), bool)
         for i in range(len(few)):
             leads[i] = not (close[i] & leads).any()
-        uncovered(waiting[~leads], waiting[leads])
         return waiting[leads]
 
-    leaders_among(np.arange(len(block)))
-    return points.append_column("leader", points["position"].take(leader)).append_column("score", [score])
+    return points.select(["key"]).take(leaders_among(np.arange(len(block))))
+
+
+def _sight(points: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two arrays of row numbers: whether the first point visits the cell of the second."""
+    if "visits" not in points.column_names:
+        return lambda follower, leader: np.ones(np.broadcast(follower, leader).shape, bool)
+    lists, homes = points["visits"].combine_chunks(), points["cell"].to_numpy()
+    visits = np.sort(lists.value_parent_indices().to_numpy().astype(np.int64) << 32 | lists.flatten().to_numpy())
+
+    def sees(follower: np.ndarray, leader: np.ndarray) -> np.ndarray:
+        wanted = follower << 32 | homes[leader]
+        return visits.take(np.searchsorted(visits, wanted), mode="clip") == wanted
+
+    return sees
 
 
-def _first_neighbors(points: Block, others: Block) -> Pairs:
-    return first_pairs(points, others.up_to(points.rows["position"]))
+def _with_earlier_neighbor(points: Block, others: Block) -> pa.Table:
+    pairs = first_pairs(points, others.up_to(points.rows["position"]))
+    is_earlier = pc.less(others.rows["position"].take(pairs.target), points.rows["position"].take(pairs.probe))
+    return points.rows.select(["key"]).take(pairs.probe).filter(is_earlier)
 
 
 def _improvements(points: Block, leaders: Block) -> Pairs:

@@ -1,33 +1,50 @@
 """Settings shared by the similarity joins."""
 
+import math
 from dataclasses import dataclass, replace
 
 
+@dataclass(frozen=True)
+class CellSearch:
+    """How an approximate search divides its targets, and how deep it looks. The same rule holds at every size.
+
+    Attributes:
+        cell_factor: ``n`` targets are divided into ``cell_factor * sqrt(n)`` cells.
+        visit_factor: Of ``c`` cells, a probe visits the ``visit_factor * sqrt(c)`` nearest. Raise it for more recall.
+    """
+
+    cell_factor: float = 1.0
+    visit_factor: float = 2.0
+
+    def cells(self, targets: int) -> int:
+        """The number of cells for so many targets."""
+        return math.ceil(self.cell_factor * math.sqrt(targets))
+
+    def visits(self, cells: int) -> int:
+        """The number of cells that a probe visits."""
+        return math.ceil(self.visit_factor * math.sqrt(cells))
+
+
 @dataclass(frozen=True)
 class JoinOptions:
-    """How similarity joins spend their work. Only ``recall`` affects results.
+    """How similarity joins spend their work. ``search`` decides the result; the three limits only shape the plan.
 
     Attributes:
-        recall: The share of true matches to aim for; 1 makes the join exact.
+        search: The cells of an approximate join, or None for an exact one.
         broadcast_rows: The most vectors to broadcast. With 384 dimensions, 50,000 take 77 MB.
         tile_rows: About how many vectors of each side one task scores when neither is broadcast.
         head_rows: The most vectors whose order-dependent outcome one task settles.
     """
 
-    recall: float = 1.0
+    search: CellSearch | None = None
     broadcast_rows: int = 50_000
     tile_rows: int = 50_000
     head_rows: int = 20_000
 
-    @property
-    def is_exact(self) -> bool:
-        """Whether every true match must be found."""
-        return self.recall >= 1
-
     def exact(self) -> "JoinOptions":
         """The same limits, for an exact join."""
-        return replace(self, recall=1.0)
+        return replace(self, search=None)
 
 
 EXACT = JoinOptions()
-APPROXIMATE = JoinOptions(recall=0.985)
+APPROXIMATE = JoinOptions(CellSearch())

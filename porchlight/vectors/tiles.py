@@ -42,22 +42,37 @@ class Reducer:
         return pa.concat_tables(self.reduce(*blocks) for blocks in in_pieces(probes, targets)).combine_chunks()
 
 
-def score_by_broadcast(
-    probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions, few_probes: bool = False
-) -> DataFrame | None:
-    """Stream one side past a broadcast of the other, or return None if both are too large for that.
-
-    ``few_probes`` says that the probes are the side to try first.
+def score_spaces(
+    probes: DataFrame,
+    targets: DataFrame,
+    reducer: Reducer,
+    options: JoinOptions,
+    *,
+    few_probes: bool = False,
+    stored: bool = False,
+) -> DataFrame:
+    """Run the reducer so that each probe meets each target of its space once.
+
+    A side is stored and measured, and broadcast if it fits; if neither does, both are cut into tiles. Either way
+    each side is computed once. ``few_probes`` says that the probes are the side to try first, and ``stored`` that
+    both sides are already cheap to read again.
     """
-    for send_probes in (few_probes, not few_probes):
-        small, large = (probes, targets) if send_probes else (targets, probes)
-        table = small.limit(options.broadcast_rows + 1).toArrow()
-        if len(table) <= options.broadcast_rows and table.nbytes <= MAX_BROADCAST_BYTES:
-            return _stream_past(large, table, reducer, send_probes)
-    return None
+    sides = {True: probes, False: targets}
+    for is_probes in (few_probes, not few_probes):
+        if not stored:
+            sides[is_probes] = materialize(sides[is_probes])
+        if _fits_broadcast(sides[is_probes], options):
+            return _stream_past(sides[not is_probes], sides[is_probes].toArrow(), reducer, is_probes)
+    return _score_by_tiles(sides[True], sides[False], reducer, options)
+
+
+def _fits_broadcast(side: DataFrame, options: JoinOptions) -> bool:
+    payload = F.to_json(F.struct(*side.drop("embedding").columns))
+    rows, size = side.agg(F.count("*"), F.sum(4 * F.size("embedding") + F.octet_length(payload))).first()
+    return rows <= options.broadcast_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
+def _score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
     """Cut each space's probes into lanes and its targets into shards, and score lane against shard.
 
     A tile holds about ``tile_rows`` vectors of each side at most, however large its space is, and

@@ -24,6 +24,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -22,7 +22,7 @@ YES, NO = "24/7 doorman", "part-time doorman"
 EVERY_ROUTE = pytest.mark.parametrize(
     "options",
     [EXACT, JoinOptions(broadcast_rows=10, tile_rows=60), JoinOptions(broadcast_rows=10, tile_rows=15)],
-    ids=["broadcast", "tiles", "cells"],
+    ids=["broadcast", "tiles", "many tiles"],
 )
 
 
@@ -81,8 +81,8 @@ def test_an_approximate_run_reuses_stored_entries(spark, tmp_path, six_requests)
     cache = SemanticCache(spark, str(tmp_path), [DOORMAN], options=APPROXIMATE)
     cache.serve(six_requests.where("request_id = 1"))
     decisions = cache.serve(six_requests).orderBy("request_id").collect()
-    assert [row.answer_source for row in decisions] == ["stored", "stored", "model", "stored", "stored", "model"]
-    assert [row.source_request_id for row in decisions] == [1, 1, 3, 1, 1, 6]
+    assert [row.answer_source for row in decisions] == ["stored", "stored", "model", "run", "stored", "model"]
+    assert [row.source_request_id for row in decisions] == [1, 1, 3, 3, 1, 6]
 
 
 def test_a_failed_call_is_not_stored_as_a_no(spark, tmp_path, six_requests):
@@ -101,6 +101,13 @@ def test_unfit_requests_are_set_aside_once(spark, tmp_path):
     assert column(cache.rejected(), "reason") == ["missing", "unknown_flag", "wrong_size"]
 
 
+def test_a_late_request_of_a_served_month_is_decided(spark, tmp_path, six_requests):
+    cache = SemanticCache(spark, str(tmp_path), [DOORMAN])
+    cache.serve_by_month(six_requests.where("request_id <= 3"))
+    assert column(cache.serve_by_month(six_requests), "request_id") == [1, 2, 3, 4, 5, 6]
+    assert column(cache.entries(), "source_request_id") == [1, 3, 6]
+
+
 def test_monthly_runs_equal_one_run_after_the_stored_entries(spark, tmp_path):
     vectors, stored = clustered_vectors(7, 260), 20
     entries = [(f"e{i:03d}", DOORMAN.name, None, True, None if i > 15 else i // 2, vectors[i]) for i in range(stored)]

@@ -1,5 +1,6 @@
 """Each route of the similarity joins is compared with brute force. Small limits force the large-data routes."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -7,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from porchlight.vectors import leaders
-from porchlight.vectors.cells import divide
 from porchlight.vectors.index import SearchIndex
 from porchlight.vectors.joins import NO_THRESHOLD, best_matches
-from porchlight.vectors.leaders import first_rows, replay
+from porchlight.vectors.leaders import find_leaders, first_rows, replay, with_cells
 from porchlight.vectors.neighbors import filtered_search, nearest_others, search
-from porchlight.vectors.options import APPROXIMATE, EXACT, JoinOptions
+from porchlight.vectors.options import APPROXIMATE, EXACT, CellSearch, JoinOptions
 from tests import brute_force
 from tests.builders import at_angle, clustered_vectors, frame
 from tests.helpers import assert_same_rows, column
@@ -21,7 +21,7 @@ ROUTES = {
     "broadcast targets": EXACT,
     "broadcast probes": JoinOptions(broadcast_rows=135),
     "tiles": JoinOptions(broadcast_rows=10, tile_rows=80),
-    "cells": JoinOptions(broadcast_rows=10, tile_rows=25),
+    "many tiles": JoinOptions(broadcast_rows=10, tile_rows=25),
 }
 ENTRIES = "lp_listing_id string, embedding array<float>"
 SEARCHES = "query_id long, embedding array<float>, lp_provider_id string, required_tag string"
@@ -64,11 +64,39 @@ def test_an_empty_side_or_another_space_matches_nothing(spark, options):
         assert best_matches(probes, targets, options=options).collect() == []
 
 
-def test_exact_routing_skips_most_cells(spark):
-    vectors = numbered(spark, clustered_vectors(3, 900, dimensions=16, spread=0.1))
-    cells, _ = divide(vectors, lambda rows: 60)
-    visits = vectors.select(F.avg(F.size(cells.within_reach(F.col("embedding"), F.lit(0.99))))).first()[0]
-    assert visits < np.count_nonzero(cells.sizes) / 3
+def test_large_sides_are_computed_once_and_never_collected(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    vectors = numbered(spark, clustered_vectors(3, 100, dimensions=16))
+    counted = vectors.mapInArrow(count_rows, vectors.schema)
+    refuse = {"side_effect": AssertionError("gathered in one place")}
+    with patch.object(type(counted), "toArrow", **refuse), patch.object(type(counted), "limit", **refuse):
+        with patch.object(type(counted), "first", lambda rows: rows.collect()[0]):
+            assert len(best_matches(counted, counted, options=ROUTES["tiles"]).collect()) == 100
+    assert computed.value == 200
+
+
+def test_even_a_small_approximate_join_looks_only_in_its_cells(spark):
+    vectors = numbered(spark, np.random.default_rng(0).normal(size=(100, 16)).tolist())
+    shallow = JoinOptions(CellSearch(visit_factor=0.1))
+    scores = [sum(column(best_matches(vectors, vectors, 3, options), "score")) for options in (shallow, EXACT)]
+    assert scores[0] < scores[1] - 1
+
+
+def test_approximate_leaders_do_not_depend_on_the_plan_and_passes_carry_no_text(spark):
+    vectors = np.random.default_rng(1).normal(size=(150, 4)).tolist()
+    shallow = JoinOptions(CellSearch(visit_factor=0.1))
+    points = with_cells(numbered(spark, vectors, 0.9).withColumn("prompt", F.lit("long text")), shallow)
+    in_one_task = find_leaders(points, shallow)
+    with patch.object(leaders, "as_written_table", wraps=leaders.as_written_table) as written:
+        assert column(find_leaders(points, replace(shallow, head_rows=12)), "key") == column(in_one_task, "key")
+    assert written.called and not any("prompt" in call.args[0].columns for call in written.call_args_list)
+    assert len(column(in_one_task, "prompt")) > len({source for source, _ in brute_force.one_by_one(vectors, 0.9)})
 
 
 @pytest.mark.parametrize(
@@ -116,7 +144,7 @@ def test_small_collections_give_fewer_neighbors(spark, options, size):
 
 def test_approximate_tiles_reach_their_recall(spark):
     vectors = clustered_vectors(6, 3_000, dimensions=16)
-    options = JoinOptions(recall=0.97, broadcast_rows=100, tile_rows=400)
+    options = replace(APPROXIMATE, broadcast_rows=100, tile_rows=400)
     found = nearest_others(numbered(spark, vectors), "position", options=options).collect()
     matrix = brute_force.scores(vectors, vectors)
     fifth_best = np.sort(matrix, axis=1)[:, -6]
@@ -137,8 +165,7 @@ def test_filters_must_be_met_by_one_row_and_apply_first(spark):
 @pytest.mark.parametrize("size", [0, 3, 40])
 def test_a_stored_index_serves_later_searches_in_full(spark, tmp_path, size):
     entries = frame(spark, ENTRIES, [(f"L{i:02d}", at_angle(9 * i)) for i in range(size)])
-    typical = frame(spark, SEARCHES, [(i, at_angle(7 * i + 1)) for i in range(50)])
-    SearchIndex(spark, str(tmp_path)).build(entries, typical)
+    SearchIndex(spark, str(tmp_path)).build(entries)
     later = frame(spark, SEARCHES, [(1, at_angle(100, length=3)), (2, None), (3, [0.0] * 384)])
     found = SearchIndex(spark, str(tmp_path)).search(later)
     assert column(found, "query_id") == [1] * min(size, 5)
