@@ -46,6 +46,5 @@ def _assign(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
     if min(count, clusters) < 2:
         return rows.withColumn("cluster_id", F.lit(0))
     # KMeans fails if it starts with fewer centers than asked for, as its default seeding can on few points.
-    seeding = "k-means||" if count > 10 * clusters else "random"
-    learner = KMeans(k=min(count, clusters), initMode=seeding, weightCol="copies", tol=_SETTLED_MOVE, seed=seed)
+    learner = KMeans(k=min(count, clusters), initMode="random", weightCol="copies", tol=_SETTLED_MOVE, seed=seed)
     return learner.setPredictionCol("cluster_id").fit(points).transform(rows)

@@ -1,7 +1,7 @@
 """Tune an encoder on logged answers, so that texts with different answers stop looking alike."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,9 +73,9 @@ class TunedEncoder:
         return cls(base, tuple(stored["weights"]), stored["intercept"], stored["strength"])
 
 
-def tune_encoder(labelled: DataFrame, base: Encoder) -> TunedEncoder:
-    """Learn the layer from the ``train`` rows of all flags, encoding each distinct text and label once."""
-    training = labelled.where(F.col("data_split") == "train")
+def tune_encoder(labelled: DataFrame, flag: Flag, base: Encoder) -> TunedEncoder:
+    """Learn the layer for one flag's cache from its ``train`` rows, encoding each distinct text and label once."""
+    training = labelled.where((F.col("data_split") == "train") & (F.col("flag") == flag.name))
     examples = training.groupBy("feature_text", F.col("label").cast("int")).count()
     examples = materialize(examples.select("label", "count", unit_features(embed(F.col("feature_text"), base))))
     if examples.isEmpty():
@@ -84,23 +84,28 @@ def tune_encoder(labelled: DataFrame, base: Encoder) -> TunedEncoder:
     return TunedEncoder(base, tuple(model.coefficients.toArray().tolist()), model.intercept)
 
 
-def compare_encoders(labelled: DataFrame, flags: Sequence[Flag], encoders: Mapping[str, Encoder]) -> DataFrame:
-    """Replay the cache over the ``test`` rows with each encoder; a hit is wrong if it contradicts the row's label."""
+def compare_encoders(labelled: DataFrame, base: Encoder, tuned: Mapping[Flag, Encoder]) -> DataFrame:
+    """Replay each flag's cache over its ``test`` rows with the ``base`` encoder and with its ``tuned`` one.
+
+    A hit is wrong if it contradicts the row's label.
+    """
     rows = labelled.where(F.col("data_split") == "test").select(
         "flag",
         "feature_text",
-        F.explode(F.lit(list(encoders))).alias("encoder"),
-        threshold_of(flags).alias("threshold"),
+        F.explode(F.lit(["base", "tuned"])).alias("encoder"),
+        threshold_of(list(tuned)).alias("threshold"),
         F.concat(time_key(F.col(EVENT_TIME)), number_key(F.col(EVENT_ID))).alias("position"),
         F.col("label").alias("match"),
     )
     space = F.to_json(F.struct("flag", "encoder"))
     rows = rows.withColumns({"space": space, "key": fingerprint(space, "feature_text")})
+    is_base = F.col("encoder") == "base"
+    shares = [(is_base, base), *((~is_base & (F.col("flag") == flag.name), own) for flag, own in tuned.items())]
     encoded = [
-        first_rows(rows.where(F.col("encoder") == name), "match", "feature_text")
+        first_rows(rows.where(share), "match", "feature_text")
         .withColumn("embedding", embed(F.col("feature_text"), encoder))
         .where(is_usable(F.col("embedding"), encoder.dimensions))
-        for name, encoder in encoders.items()
+        for share, encoder in shares
     ]
     quality = reuse_quality(replay(rows, materialize(reduce(DataFrame.union, encoded))), "flag", "encoder")
     wrong_share = F.coalesce(F.try_divide("wrong_hits", "hits"), F.lit(0.0))

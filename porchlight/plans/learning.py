@@ -39,12 +39,14 @@ def listing_vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune and store the session's encoder, and compare cache reuse before and after on held-out versions."""
+    """Tune and store an encoder for each flag, and compare cache reuse before and after on held-out versions."""
     flags, base = load_flags(spark, data_dir), configured_encoder(spark)
     labelled = materialize(_labelled(spark, data_dir, flags).where(F.col("label").isNotNull()))
-    location = f"{new_folder(spark, 'tuned_encoder')}/layer.json"
-    tune_encoder(labelled, base).save(spark, location)
-    quality = compare_encoders(labelled, flags, {"base": base, "tuned": TunedEncoder.restore(spark, location, base)})
+    folder, tuned = new_folder(spark, "tuned_encoders"), {}
+    for number, flag in enumerate(flags):
+        tune_encoder(labelled, flag, base).save(spark, f"{folder}/{number}.json")
+        tuned[flag] = TunedEncoder.restore(spark, f"{folder}/{number}.json", base)
+    quality = compare_encoders(labelled, base, tuned)
     return quality.withColumn("base_encoder", F.lit(base.name))
 
 

@@ -6,18 +6,30 @@ import pytest
 from porchlight.learning.classifiers import classify_entries, classify_texts
 from porchlight.learning.clusters import cluster_entries
 from porchlight.plans import caching, caching_sql, inventory, inventory_sql, learning, learning_sql, search, search_sql
+from porchlight.plans.common import collection_entries
+from porchlight.sources.inputs import load_table
+from porchlight.vectors.index import SearchIndex
 from tests import brute_force
 from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, at_angle, frame
 from tests.helpers import assert_matches_sql, column, open_tables
 
 
-@pytest.fixture(scope="module", params=["data_dir", "large_data_dir"])
-def tables(request):
+def folder_and_reader(request):
     folder = request.getfixturevalue(request.param)
     connection = open_tables(folder)
     return folder, lambda sql: connection.sql(sql).to_arrow_table().to_pylist()
 
 
+@pytest.fixture(scope="module", params=["data_dir", "large_data_dir"])
+def tables(request):
+    return folder_and_reader(request)
+
+
+@pytest.fixture(scope="module", params=["small_data_dir", "data_dir", "large_data_dir"])
+def every_size(request):
+    return folder_and_reader(request)
+
+
 def assert_good_neighbors(found, probes, entries, exclude_self):
     """``found`` holds (probe, rank, entry, score): five true scores per probe in order, nine in ten among the best."""
     row_of, column_of = ({key: i for i, key in enumerate(side)} for side in (probes, entries))
@@ -47,8 +59,8 @@ def converged_k_means_cost(points, clusters):
     return ((points - centers[nearest]) ** 2).sum()
 
 
-def test_approximate_lookup_reports_real_hits_and_misses_few(spark, tables):
-    folder, select = tables
+def test_approximate_lookup_reports_real_hits_and_misses_few(spark, every_size):
+    folder, select = every_size
     exact = {row["request_id"]: row for row in select(caching_sql.LOOKUP_OUTCOMES)}
     vectors = {row["request_id"]: row["embedding"] for row in select("FROM flag_requests")}
     entries = {row["entry_id"]: row for row in select(caching_sql.LIVE_ENTRIES)}
@@ -64,8 +76,8 @@ def test_approximate_lookup_reports_real_hits_and_misses_few(spark, tables):
     assert len(hits) >= 0.95 * sum(row["outcome"] == "hit" for row in exact.values())
 
 
-def test_approximate_cache_is_lawful_and_asks_little_more(spark, tables):
-    folder, select = tables
+def test_approximate_cache_is_lawful_and_asks_little_more(spark, every_size):
+    folder, select = every_size
     requests = {row["request_id"]: row for row in select(caching_sql.HANDLED_REQUESTS)}
     thresholds = {row["flag"]: row["similarity_threshold"] for row in requests.values()}
     decisions = caching.approx_semantic_cache(spark, folder).collect()
@@ -77,16 +89,23 @@ def test_approximate_cache_is_lawful_and_asks_little_more(spark, tables):
         assert sum(row.flag == flag and not row.is_cache_hit for row in decisions) <= 1.1 * len(exact)
 
 
-def test_indexed_search_finds_most_of_the_best(spark, tables):
-    folder, select = tables
+def test_indexed_search_finds_most_of_the_best(spark, every_size):
+    folder, select = every_size
     usable = select(f"FROM search_queries WHERE {caching_sql.IS_USABLE}")
     searches = {row["query_id"]: row["embedding"] for row in usable}
     entries = {row["lp_listing_id"]: row["embedding"] for row in select(search_sql.COLLECTION)}
     assert_good_neighbors(search.approx_semantic_search(spark, folder).collect(), searches, entries, False)
 
 
-def test_approximate_neighbors_are_mostly_the_best(spark, tables):
-    folder, select = tables
+def test_the_index_scores_far_fewer_pairs_than_a_scan(spark, large_data_dir, tmp_path):
+    entries, index = collection_entries(spark, large_data_dir), SearchIndex(spark, str(tmp_path))
+    index.build(entries)
+    probes, targets = index.candidates(load_table(spark, large_data_dir, "search_queries"))
+    assert probes.join(targets, "space").count() < probes.select("key").distinct().count() * entries.count() / 3
+
+
+def test_approximate_neighbors_are_mostly_the_best(spark, every_size):
+    folder, select = every_size
     entries = {row["lp_listing_id"]: row["embedding"] for row in select(search_sql.COLLECTION)}
     assert_good_neighbors(search.approx_similar_listings(spark, folder).collect(), entries, entries, True)
 
@@ -149,7 +168,10 @@ def test_vector_models_beat_the_commoner_answer_on_held_out_entries(spark, large
 
 
 def test_tuning_the_encoder_lowers_wrong_reuse_on_held_out_versions(spark, large_data_dir):
-    totals = learning.domain_encoder_training(spark, large_data_dir).toPandas().groupby("encoder").sum()
+    quality = learning.domain_encoder_training(spark, large_data_dir).toPandas()
+    by_flag = quality.pivot(index="flag", columns="encoder", values="wrong_hits")
+    assert (by_flag.tuned < by_flag.base).all(), by_flag
+    totals = quality.groupby("encoder").sum()
     assert totals.wrong_hits["tuned"] <= 0.75 * totals.wrong_hits["base"]
     assert totals.hits["tuned"] >= 0.95 * totals.hits["base"]
 
