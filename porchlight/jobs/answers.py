@@ -12,11 +12,10 @@ from porchlight.functions.ids import fingerprint
 from porchlight.models.answerers import OFFLINE_MODEL, Model, ask
 from porchlight.operators.keyed import rows_with_keys, salted_join
 from porchlight.operators.reply_log import version_answers
-from porchlight.sources.batches import Batch, BatchFolder
-from porchlight.sources.workspace import materialize
+from porchlight.sources.batches import Batch, BatchFolder, FoldingFolder
+from porchlight.sources.workspace import materialize, new_folder
 
-# Each portion is a job that reads all open prompts; with more prompts, the portions grow instead.
-_MAX_PORTIONS = 100
+PAID_CALLS_PER_PORTION = 10_000
 
 
 class AnswerBook:
@@ -28,7 +27,7 @@ class AnswerBook:
     """
 
     def __init__(self, spark: SparkSession, location: str, model: Model = OFFLINE_MODEL, portion_size: int = 500_000):
-        self._replies = BatchFolder(spark, location)
+        self._replies = FoldingFolder(spark, location)
         self._model = model
         self._portion_size = portion_size
 
@@ -52,11 +51,14 @@ class AnswerBook:
         return prompts.limit(0).select("prompt_key", F.lit("").alias("reply"), F.lit(False).alias("feature_value"))
 
     def _ask(self, prompts: DataFrame) -> list[Batch]:
-        portions = min(math.ceil(prompts.count() / self._portion_size), _MAX_PORTIONS)
-        if portions > 1:
-            prompts = materialize(prompts)
-        portion = F.pmod(F.xxhash64("prompt_key"), F.lit(portions))
-        return [self._replies.add(ask(prompts.where(portion == i), self._model)) for i in range(portions)]
+        spark, count = prompts.sparkSession, math.ceil(prompts.count() / self._portion_size)
+        dealt = prompts.withColumn("portion", F.pmod(F.xxhash64("prompt_key"), F.lit(count)))
+        if count > 1:
+            # With a folder for each portion, a portion reads only its own prompts.
+            by_portion = BatchFolder(spark, new_folder(spark, "prompts"), ["portion"])
+            dealt = by_portion.store(dealt.hint("rebalance", "portion"))
+        portions = (dealt.where(F.col("portion") == number).drop("portion") for number in range(count))
+        return [self._replies.add(ask(portion, self._model)) for portion in portions]
 
 
 def finish_calls(listings: DataFrame, flags: Sequence[Flag], replies: DataFrame, book: AnswerBook) -> DataFrame:

@@ -1,17 +1,21 @@
 import sys
 from dataclasses import dataclass, replace
 from types import SimpleNamespace
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
 from porchlight.columns import FEED, TAGS
+from porchlight.flags import fan_out
 from porchlight.jobs.answers import AnswerBook, finish_calls
 from porchlight.jobs.paged_tagging import PagedTagging
-from porchlight.jobs.tagging import retag_changed, tag_directly, tag_listings
+from porchlight.jobs.tagging import retag_changed, tag_directly, tag_listings, taggable_listings
 from porchlight.models.answerers import HostedChatClient
 from porchlight.models.encoders import SentenceEncoder, with_embeddings
 from porchlight.operators.snapshot import SnapshotRule
+from porchlight.plans.tables import table_overwrite
+from porchlight.plans.tagging import tag_all_feeds, tag_pages_with_restart
+from porchlight.sources.batches import FoldingFolder
 from tests.builders import DOORMAN, PETS, RecordingClient, april, frame, history_of, table_in, version
 from tests.helpers import assert_same_rows, column, stopping_at
 
@@ -124,6 +128,40 @@ def test_retagging_asks_only_about_changes(spark, tmp_path):
     assert column(retag([]), "change_kind") == ["removed"] * 3 and spark.table(table.name).isEmpty()
 
 
+def test_an_empty_feed_name_survives_and_unchanged_feeds_keep_their_files(spark, tmp_path):
+    versions = [version(1, "A", feed=""), version(2, "B", feed=None), version(3, "C", feed="0042")]
+    table, book = table_in(tmp_path, FEED), AnswerBook(spark, str(tmp_path / "book"))
+    assert column(tag_directly(history_of(spark, versions), [DOORMAN], table, book), FEED) == ["", "0042"]
+    untouched = [path for path in spark.table(table.name).inputFiles() if "=0042" in path]
+    later = history_of(spark, [*versions, version(4, "D", feed="")])
+    for kind in "added", "kept":
+        changes = retag_changed(later, [DOORMAN], table, book).select(FEED, "event_id", "change_kind")
+        assert sorted(changes.collect()) == [("", 1, "kept"), ("", 4, kind), ("0042", 3, "kept")]
+    assert [path for path in spark.table(table.name).inputFiles() if "=0042" in path] == untouched
+
+
+@pytest.mark.parametrize("plan", [table_overwrite, tag_all_feeds, tag_pages_with_restart])
+def test_plans_return_an_empty_feed_name_as_it_is(spark, data_dir, tmp_path, plan):
+    versions = [version(1, "A", feed=""), version(2, "B", feed=None), version(3, "C", feed="0042")]
+    history_of(spark, versions).coalesce(1).write.parquet(f"{tmp_path}/listing_versions.parquet")
+    spark.read.parquet(f"{data_dir}/flag_configs.parquet").write.parquet(f"{tmp_path}/flag_configs.parquet")
+    assert column(plan(spark, str(tmp_path)), FEED) == ["", "0042"]
+
+
+def test_deciding_reads_only_the_columns_of_its_flags(spark, capsys):
+    listings = taggable_listings(history_of(spark, [version(1, "A")]), [DOORMAN])
+    fan_out(listings, [DOORMAN]).select("event_id", "feature_text", "prompt").explain("formatted")
+    assert "ReadSchema: struct<event_id:bigint,security_features:array<string>>" in capsys.readouterr().out
+
+
+def test_portions_keep_their_size_however_many_there_are(spark, tmp_path):
+    book = AnswerBook(spark, str(tmp_path), portion_size=40)
+    stop = patch.object(FoldingFolder, "add", side_effect=InterruptedError)
+    with stop as stored, pytest.raises(InterruptedError):
+        book.answer(spark.range(8000, numPartitions=1).selectExpr("CAST(id AS string) AS prompt"))
+    assert stored.call_args.args[0].count() < 60
+
+
 def test_each_prompt_is_asked_once_across_portions_and_runs(spark, tmp_path):
     client = RecordingClient(tmp_path)
     prompts = [f"microwave {i}" for i in range(7)]
