@@ -88,8 +88,11 @@ def rows_with_keys(
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
-    """Each row as often as its column ``times`` says, generated in chunks so that no large array is built."""
+    """Each row as often as its column ``times`` says. The copies are made in chunks, which are dealt to tasks."""
     count = F.col(times)
     starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
     copies = F.explode(F.sequence(F.lit(1), F.least(count - F.col("_start"), F.lit(chunk))))
-    return rows.where(count > 0).withColumn("_start", starts).withColumn("_copy", copies).drop("_start", "_copy")
+    # A chunk is far smaller than its copies, so the number of tasks must not follow from bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.where(count > 0).withColumn("_start", starts).repartition(tasks)
+    return chunks.withColumn("_copy", copies).drop("_start", "_copy")

@@ -55,6 +55,10 @@ def test_rows_are_repeated_in_chunks(spark):
     assert column(repeated, "n") == [1] + [3] * 3 + [7] * 7
 
 
+def test_the_copies_of_one_row_are_spread_over_tasks(spark):
+    assert largest_partition(repeat_rows(frame(spark, "n long", [(800,)]), "n", chunk=10)) <= 200
+
+
 def test_keep_last_reduces_before_the_shuffle(spark, capsys):
     plan = plan_of(keep_last(spark.range(100).withColumn("k", F.col("id") % 2), ["k"], ["id"]), capsys)
     assert "row_number(), 1, Partial" in plan

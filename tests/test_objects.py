@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -112,6 +113,29 @@ def test_copies_by_property(spark, tmp_path, target, new_type, direct):
     assert open_store(roots["target_root"]).content_type("c/p/Q/x.jpg") == (new_type or "image/jpeg")
 
 
+def test_calls_of_one_task_overlap(spark, tmp_path):
+    def meet_the_other(store, name):
+        (tmp_path / name).touch()
+        deadline = time.monotonic() + 10
+        while len(list(tmp_path.iterdir())) < 2 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return (len(list(tmp_path.iterdir())),)
+
+    seen = objects._per_object(str(tmp_path), meet_the_other, "callers int")("name")
+    names = frame(spark, "name string", [("a",), ("b",)]).coalesce(1)
+    assert column(names.select(seen["callers"].alias("callers")), "callers") == [2, 2]
+
+
+def test_tasks_follow_the_manifest_and_copies_are_fetched_only_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "ROWS_PER_TASK", 1)
+    upload(spark, tmp_path, {"b/x": b"one"})
+    count = spark.sparkContext.defaultParallelism + 3
+    manifest = frame(spark, "source string, target string", [("b/x", f"c/{n}") for n in range(count)])
+    copied = objects.copy_objects(manifest, str(tmp_path))
+    assert copied.rdd.getNumPartitions() == count
+    assert copied.select("size_bytes", "content_md5").collect() == [(3, None)] * count
+
+
 def test_an_empty_manifest_gives_zeros(spark, tmp_path):
     outcomes = objects.copy_by_property(frame(spark, MANIFEST, []), str(tmp_path), "c/p")
     assert objects.summarize_copies(outcomes).first() == (0,) * 8
