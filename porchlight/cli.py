@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.columns import ACTIVE, CUTOFF, FEED
-from porchlight.jobs.answers import AnswerBook
+from porchlight.columns import ACTIVE, CUTOFF, FEED, VERSION_COLUMNS
+from porchlight.jobs.answers import PAID_CALLS_PER_PORTION, AnswerBook
 from porchlight.jobs.collection import TextCollection
 from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.tagging import tag_listings
 from porchlight.models.answerers import OFFLINE_MODEL, ChatModel, HostedChatClient, Model
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, SentenceEncoder
+from porchlight.operators.history import versions_in_feed
 from porchlight.operators.snapshot import SnapshotRule
 from porchlight.plans import answers, caching, history, inventory, learning, objects, search, tables, tagging, texts
 from porchlight.session import build_session
@@ -29,7 +30,6 @@ from porchlight.streaming.storage import DirectorySizes, VectorUpserts
 from porchlight.vectors.neighbors import RESULTS
 from porchlight.vectors.options import APPROXIMATE, EXACT
 
-PAID_CALLS_PER_PORTION = 10_000
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
     for module in (answers, caching, history, inventory, learning, objects, search, tables, tagging, texts)
@@ -65,7 +65,7 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.cache,
         rule=_rule(args),
         encoder=_encoder(args),
-        model=_model(spark, args),
+        model=_model(spark, args, args.cache),
         options=APPROXIMATE if args.approximate else EXACT,
         keep_other_feeds=args.keep_other_feeds,
     )
@@ -84,6 +84,10 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return results.orderBy("query_text", "result_rank")
 
 
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return versions_in_feed(load_history(spark, args.data), args.feed, args.id).select(*VERSION_COLUMNS)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     register_views(spark, args.data, args.view)
     return run_query(spark, args.statement, args.output, dict(args.bind))
@@ -95,11 +99,12 @@ def _sizes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     flags, table = partial(load_flags, spark, args.data), partial(load_table, spark, args.data)
+    model = _model(spark, args, args.location)
     open_job = {
         "ingest": lambda: VersionIngest(spark, args.location),
         "current": lambda: CurrentListings(spark, args.location),
-        "tags": lambda: TaggedListings(spark, args.location, flags(enabled_only=True)),
-        "cache": lambda: RequestServing(spark, args.location, flags()),
+        "tags": lambda: TaggedListings(spark, args.location, flags(enabled_only=True), model),
+        "cache": lambda: RequestServing(spark, args.location, flags(), model),
         "hit-rate": lambda: DailyHitRate(spark, args.location, table("cache_entries"), flags()),
         "vectors": lambda: VectorUpserts(spark, args.location),
         "sizes": lambda: DirectorySizes(spark, args.location, table("lake_tables")),
@@ -124,11 +129,11 @@ def _encoder(args: argparse.Namespace) -> Encoder:
     return SentenceEncoder(args.sentence_model) if args.sentence_model else OFFLINE_ENCODER
 
 
-def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
+def _model(spark: SparkSession, args: argparse.Namespace, folder: str) -> Model:
     if not args.chat_model:
         return OFFLINE_MODEL
     hosted = ChatModel(partial(HostedChatClient, args.chat_model), args.max_concurrent_calls)
-    return AnswerBook(spark, f"{args.cache}/replies", hosted, PAID_CALLS_PER_PORTION)
+    return AnswerBook(spark, f"{folder}/replies", hosted, PAID_CALLS_PER_PORTION)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--status", default=ACTIVE, help="status of a current listing")
     encoding = argparse.ArgumentParser(add_help=False)
     encoding.add_argument("--sentence-model", help="pretrained sentence model (default: word counts)")
+    asking = argparse.ArgumentParser(add_help=False)
+    asking.add_argument("--chat-model", help="hosted chat model (default: keyword rules)")
+    asking.add_argument("--max-concurrent-calls", type=int, default=8, help="limit on calls to the chat model")
 
     parser = argparse.ArgumentParser(prog="porchlight")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -150,13 +158,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    tag = add_job("tag", _tag, "tag current listings through the semantic cache", data, scope, encoding)
+    tag = add_job("tag", _tag, "tag current listings through the semantic cache", data, scope, encoding, asking)
     tag.add_argument("--cache", required=True, help="folder of the semantic cache")
     tag.add_argument("--table", required=True, help="catalog name of the tagged table")
     tag.add_argument("--location", required=True, help="folder of the tagged table")
     tag.add_argument("--format", default="parquet", help="table format")
-    tag.add_argument("--chat-model", help="hosted chat model (default: keyword rules)")
-    tag.add_argument("--max-concurrent-calls", type=int, default=8, help="limit on calls to the chat model")
     tag.add_argument("--keep-other-feeds", action="store_true", help="replace only the tagged feeds' partitions")
     tag.add_argument("--all-flags", action="store_true", help="include the flags that are not enabled")
     tag.add_argument("--approximate", action="store_true", help="accept a few extra model calls for speed")
@@ -169,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--count", type=int, default=RESULTS, help="results per search")
     find.add_argument("text", nargs="+")
 
+    lookup = add_job("lookup", _lookup, "show every version of some listings of a feed", data)
+    lookup.add_argument("--feed", required=True, help="the feed that assigned the ids")
+    lookup.add_argument("id", nargs="+")
+
     sql = add_job("sql", _sql, "run a SQL query and keep its result", data)
     sql.add_argument("--view", action="append", default=[], help="input table to make readable by name")
     sql.add_argument("--bind", action="append", default=[], nargs=2, metavar=("NAME", "VALUE"), help="value of :NAME")
@@ -178,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     sizes = add_job("sizes", _sizes, "count files and bytes in the directories of catalog tables")
     sizes.add_argument("table", nargs="+")
 
-    stream = add_job("stream", _stream, "apply arriving files to a streaming job's tables", data)
+    stream = add_job("stream", _stream, "apply arriving files to a streaming job's tables", data, asking)
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--location", required=True, help="folder of the job's tables and progress")
     stream.add_argument("--interval", help="keep running with this pause, such as '1 minute' (default: catch up)")

@@ -12,6 +12,8 @@ from porchlight.columns import (
     DENIED_COLUMNS,
     EVENT_ID,
     EVENT_TIME,
+    FEED,
+    FEED_ID,
     LOAD_TIME,
     VERSION_KEY,
     VERSION_ORDER,
@@ -93,3 +95,8 @@ def last_per_listing(history: DataFrame) -> DataFrame:
 def versions_of(history: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every row, in any status, of the listings that ``lookups`` names by feed and feed-assigned id."""
     return rows_with_keys(history, lookups, CURRENT_KEY)
+
+
+def versions_in_feed(history: DataFrame, feed: str, ids: Collection[str]) -> DataFrame:
+    """``versions_of`` for a plain list of one feed's ids, as a filter that reaches the scan. No ids give no rows."""
+    return history.where((F.col(FEED) == feed) & F.col(FEED_ID).isin(list(ids)))

@@ -1,3 +1,7 @@
+from unittest.mock import patch
+
+import pytest
+
 from porchlight.cli import main
 from porchlight.sources.workspace import unique_name
 from porchlight.streaming.listings import TaggedListings
@@ -42,6 +46,23 @@ def test_a_stream_catches_up_and_stops(spark, data_dir, tmp_path):
     assert column(tagged, "lp_custom_filter_tags") == [["has_doorman"]]
 
 
+@pytest.mark.parametrize("name, job", [("tags", "TaggedListings"), ("cache", "RequestServing")])
+def test_streams_can_ask_a_hosted_model(spark, data_dir, tmp_path, name, job):
+    places = ["--data", data_dir, "--arrivals", str(tmp_path), "--location", str(tmp_path)]
+    with patch(f"porchlight.cli.{job}") as opened, patch("porchlight.cli.AnswerBook") as book:
+        main(["stream", *places, "--chat-model", "some-model", name])
+    assert opened.call_args.args[-1] is book.return_value
+    assert book.call_args.args[2].connect.args == ("some-model",)
+
+
+def test_lookup_by_feed_and_ids(spark, tmp_path, capsys):
+    versions = [version(1, "WANTED", listing_id="it's"), version(2, "ELSEWHERE", listing_id="it's", feed="g")]
+    history_of(spark, [*versions, version(3, "OTHER")]).write.parquet(f"{tmp_path}/listing_versions.parquet")
+    main(["lookup", "--data", str(tmp_path), "--feed", "f", "it's", "absent"])
+    shown = capsys.readouterr().out
+    assert "WANTED" in shown and "ELSEWHERE" not in shown and "OTHER" not in shown
+
+
 def test_a_plan_writes_its_result(spark, data_dir, tmp_path):
     main(["plan", "--data", data_dir, "--output", f"{tmp_path}/report", "table_storage_report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == 38
