@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.cache.corrections import Corrections
 from porchlight.cache.inputs import accepted_requests, rejected_requests
 from porchlight.flags import Flag, threshold_of
 from porchlight.functions.embeddings import DIMENSIONS, is_usable
@@ -64,18 +65,19 @@ class SemanticCache:
         self._encoder = encoder
         self._options = options
         self._dimensions = encoder.dimensions if encoder else DIMENSIONS
-        self._entries = FoldingFolder(spark, f"{location}/entries", ["flag"])
+        self._entries = _entry_folder(spark, location)
+        self._corrections = Corrections(spark, location)
         self._decisions = FoldingFolder(spark, f"{location}/decisions")
         self._rejected = FoldingFolder(spark, f"{location}/rejected")
         declare(spark, location, {"encoder": encoder and encoder.name, "dimensions": self._dimensions})
 
     def entries(self) -> DataFrame:
         """All entries. ``source_request_id`` names the miss that made one, and is null for an imported one."""
-        return self._entries.read()
+        return self._corrections.applied_to(self._entries.read())
 
     def decisions(self) -> DataFrame:
-        """The decisions of all runs."""
-        return self._decisions.read()
+        """The decisions of all runs, each with the present answer of its entry."""
+        return self._corrections.applied_to(self._decisions.read(), "source_entry_id")
 
     def rejected(self) -> DataFrame:
         """The requests that any run set aside, once each, with their ``reason``."""
@@ -100,7 +102,7 @@ class SemanticCache:
         self._rejected.add(rejected_requests(requests, self.flags))
         undecided = accepted_requests(requests, self.flags)
         if self._decisions.batches():
-            undecided = undecided.join(self.decisions(), "request_id", "left_anti")
+            undecided = undecided.join(self._decisions.read(), "request_id", "left_anti")
         month = F.date_format(F.col("requested_at").cast("date"), "yyyy-MM")
         by_month = BatchFolder(spark, new_folder(spark, "requests"), ["month"])
         accepted = by_month.store(undecided.withColumn("month", month))
@@ -195,10 +197,20 @@ class SemanticCache:
         return ask(misses, self._model).withColumns(stamps).select(*ENTRY_COLUMNS, "position", "source_request_id")
 
     def _targets(self, batches: Sequence[Batch]) -> DataFrame:
-        usable = self._entries.read(batches).where(is_usable(F.col("embedding"), self._dimensions))
+        entries = self._corrections.applied_to(self._entries.read(batches))
+        usable = entries.where(is_usable(F.col("embedding"), self._dimensions))
         return usable.select(F.col("flag").alias("space"), "position", "embedding", _match())
 
 
+def stored_entries(spark: SparkSession, location: str) -> DataFrame:
+    """``SemanticCache.entries`` of the cache at a location, whatever its flags and encoder."""
+    return Corrections(spark, location).applied_to(_entry_folder(spark, location).read())
+
+
+def _entry_folder(spark: SparkSession, location: str) -> FoldingFolder:
+    return FoldingFolder(spark, f"{location}/entries", ["flag"])
+
+
 def _run_prefix(number: int) -> str:
     return f"{number:010d}"
 

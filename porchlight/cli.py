@@ -9,9 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from porchlight.cache.refresh import refresh_answers
 from porchlight.columns import ACTIVE, CUTOFF, FEED, VERSION_COLUMNS
 from porchlight.jobs.answers import PAID_CALLS_PER_PORTION, AnswerBook
 from porchlight.jobs.collection import TextCollection
+from porchlight.jobs.relocation import relocate_table
 from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.tagging import tag_listings
 from porchlight.models.answerers import OFFLINE_MODEL, ChatModel, HostedChatClient, Model
@@ -74,7 +76,8 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     collection = TextCollection(spark, args.collection, _encoder(args))
-    collection.index(load_history(spark, args.data), _rule(args))
+    update = collection.sync if args.sync else collection.index
+    update(load_history(spark, args.data), _rule(args))
     return collection.entries().drop("embedding")
 
 
@@ -97,6 +100,16 @@ def _sizes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return measure_tables(spark, args.table).orderBy("database_name", "table_name", "size_rank")
 
 
+def _relocate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return measure_tables(spark, [relocate_table(spark, args.source, args.table, args.location).name])
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    # A book of its own keeps the new model from being handed the old one's replies.
+    model = _model(spark, args, f"{args.cache}/refresh/{args.chat_model}")
+    return refresh_answers(spark, model, args.cache, args.decisions).groupBy("flag", "status").count()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     flags, table = partial(load_flags, spark, args.data), partial(load_table, spark, args.data)
     model = _model(spark, args, args.location)
@@ -169,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = add_job("index", _index, "add current listings to a search collection", data, scope, encoding)
     index.add_argument("--collection", required=True, help="folder of the collection")
+    index.add_argument("--sync", action="store_true", help="also remove the listings that are not current")
 
     find = add_job("search", _search, "find the listings closest to free-text searches", encoding)
     find.add_argument("--collection", required=True, help="folder of the collection")
@@ -188,6 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     sizes = add_job("sizes", _sizes, "count files and bytes in the directories of catalog tables")
     sizes.add_argument("table", nargs="+")
 
+    relocate = add_job("relocate", _relocate, "copy a Parquet table to a new location and register it there")
+    relocate.add_argument("--table", required=True, help="catalog name of the copy")
+    relocate.add_argument("--location", required=True, help="folder of the copy")
+    relocate.add_argument("source", help="catalog name of the table to copy")
+
+    refresh = add_job("refresh", _refresh, "ask a cache's questions again and correct what it served", asking)
+    refresh.add_argument("--cache", required=True, help="folder of the semantic cache")
+    refresh.add_argument("--decisions", required=True, help="folder of the decisions served from it")
+
     stream = add_job("stream", _stream, "apply arriving files to a streaming job's tables", data, asking)
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--location", required=True, help="folder of the job's tables and progress")

@@ -1,7 +1,7 @@
 """The search collection: one vector per listing, inserted or replaced by a stable id."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from porchlight.functions.text import labelled_values
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder, embed
 from porchlight.operators.keyed import keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
-from porchlight.sources.batches import FoldingFolder, MergedTable
+from porchlight.sources.batches import FoldingFolder, LatestRows, MergedTable
 from porchlight.sources.files import declare
+from porchlight.sources.workspace import materialize
 from porchlight.vectors.neighbors import RESULTS, as_probes, as_targets, top_results
 
 WRITE_ORDER = ("written_at", "write_id")
@@ -55,7 +56,9 @@ class VectorCollection:
     """A collection at ``location`` that is loaded with writes whose vectors were made elsewhere."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._entries = _open_entries(spark, location, None, WRITE_ORDER)
+        _declare(spark, location, None)
+        latest = partial(keep_last, keys=[PLATFORM_ID], order=WRITE_ORDER)
+        self._entries = MergedTable(spark, f"{location}/entries", latest)
         self._rejected = FoldingFolder(spark, f"{location}/rejected")
 
     def load(self, writes: DataFrame, name: str | None = None) -> None:
@@ -79,20 +82,42 @@ class TextCollection:
 
     def __init__(self, spark: SparkSession, location: str, encoder: Encoder = OFFLINE_ENCODER):
         self._encoder = encoder
-        self._entries = _open_entries(spark, location, encoder, ["_load"])
+        _declare(spark, location, encoder)
+        self._entries = LatestRows(spark, f"{location}/entries", [PLATFORM_ID])
 
     def index(self, history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> None:
         """Insert or replace the current listings. Versions that are in the collection are not encoded again."""
-        listings = keep_last(current_listings(history, rule), [PLATFORM_ID], VERSION_ORDER)
-        entries = listings.select(EVENT_ID, entry_id(), PLATFORM_ID, search_text(listings))
+        entries = _current_entries(history, rule)
         if self._entries.exists():
             entries = entries.join(self._entries.read(), EVENT_ID, "left_anti")
-        encoded = entries.withColumn("embedding", embed(F.col("text"), self._encoder))
-        self._entries.merge(encoded.withColumn("_load", F.lit(self._entries.next_number())))
+        self._entries.merge(self._encoded(entries))
+
+    def sync(self, history: DataFrame, rule: SnapshotRule = EVERY_FEED) -> DataFrame:
+        """Make the collection equal to one built from nothing, encoding only the texts that are new or changed.
+
+        Returns ``id``, listing and ``change_kind`` (``added``, ``removed``, ``reencoded`` or ``kept``) for every
+        listing that is or was in it. All changes are stored in one batch, and none if there are none.
+        """
+        target = _current_entries(history, rule)
+        stored = self.entries() if self._entries.exists() else target.limit(0)
+        kind = (
+            F.when(F.col("old_text").isNull(), "added")
+            .when(F.col("text").isNull(), "removed")
+            .when(F.col("text") != F.col("old_text"), "reencoded")
+            .otherwise("kept")
+        )
+        both = target.join(stored.select(PLATFORM_ID, F.col("text").alias("old_text")), PLATFORM_ID, "full")
+        changes = materialize(both.select(EVENT_ID, entry_id(), PLATFORM_ID, "text", kind.alias("change_kind")))
+        updates = changes.where(F.col("change_kind") != "kept").drop("change_kind")
+        if not self._entries.exists() or not updates.isEmpty():
+            # An entry without a text marks a removal.
+            removals, texts = updates.where(F.col("text").isNull()), updates.where(F.col("text").isNotNull())
+            self._entries.merge(self._encoded(texts).unionByName(removals, allowMissingColumns=True))
+        return changes.drop(EVENT_ID, "text")
 
     def entries(self) -> DataFrame:
         """One entry per listing."""
-        return self._entries.read().drop(EVENT_ID, "_load")
+        return self._entries.read().where(F.col("text").isNotNull()).drop(EVENT_ID)
 
     def search(self, texts: DataFrame, count: int = RESULTS) -> DataFrame:
         """The closest entries for each distinct ``query_text``."""
@@ -102,12 +127,19 @@ class TextCollection:
         probes = as_probes(searches, "query_text", self._encoder.dimensions)
         return top_results(probes, as_targets(usable, "id", PLATFORM_ID, "text"), "query_text", count)
 
+    def _encoded(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("embedding", embed(F.col("text"), self._encoder))
+
+
+def _current_entries(history: DataFrame, rule: SnapshotRule) -> DataFrame:
+    listings = keep_last(current_listings(history, rule), [PLATFORM_ID], VERSION_ORDER)
+    return listings.select(EVENT_ID, entry_id(), PLATFORM_ID, search_text(listings))
+
 
 def _is_acceptable() -> Column:
     return F.col(PLATFORM_ID).isNotNull() & is_usable(F.col("embedding"))
 
 
-def _open_entries(spark: SparkSession, location: str, encoder: Encoder | None, order: Sequence[str]) -> MergedTable:
+def _declare(spark: SparkSession, location: str, encoder: Encoder | None) -> None:
     dimensions = encoder.dimensions if encoder else DIMENSIONS
     declare(spark, location, {"metric": "cosine", "dimensions": dimensions, "encoder": encoder and encoder.name})
-    return MergedTable(spark, f"{location}/entries", lambda rows: keep_last(rows, [PLATFORM_ID], order))

@@ -1,5 +1,7 @@
 """Keep stored tables current and compact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ class LastRows:
         return self._table.read()
 
 
-def file_statistics(spark: SparkSession, table: Table) -> DataFrame:
+def file_statistics(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows, files, bytes and the most rows in a file, per ``partition``: a struct of the partition's values."""
-    return _per_partition(_data_files(spark, table))
+    return _per_partition(_data_files(stored, partition_by))
 
 
 def compact_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -42,7 +44,7 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
     if not table.partition_by:
         raise ValueError(f"{table.name} has no partitions to compact")
     open_table(spark, table)
-    files = materialize(_data_files(spark, table))
+    files = materialize(_data_files(spark.table(table.name), table.partition_by))
     before = _per_partition(files)
     fewest = F.ceil(F.col("row_count") / table.max_file_rows)
     untidy = before.where((F.col("file_count") > fewest) | (F.col("max_file_rows") > table.max_file_rows))
@@ -51,7 +53,8 @@ def compact_table(spark: SparkSession, table: Table) -> DataFrame:
         rows = _by_new_file(spark.table(table.name), broadcast_if_few(offsets.select("_file", "_offset")), table)
         replace_partitions(rows, table)
     before = before.select("partition", F.col("file_count").alias("files_before"), F.col("bytes").alias("bytes_before"))
-    after = file_statistics(spark, table).withColumnsRenamed({"file_count": "files_after", "bytes": "bytes_after"})
+    after = file_statistics(spark.table(table.name), table.partition_by)
+    after = after.withColumnsRenamed({"file_count": "files_after", "bytes": "bytes_after"})
     return materialize(before.join(after, "partition"))
 
 
@@ -62,9 +65,9 @@ def _by_new_file(rows: DataFrame, offsets: DataFrame, table: Table) -> DataFrame
     return placed.join(offsets, "_file").repartition(*table.partition_by, new_file).drop("_file", "_row", "_offset")
 
 
-def _data_files(spark: SparkSession, table: Table) -> DataFrame:
-    files = spark.table(table.name).select(
-        F.struct(*table.partition_by).alias("partition"),
+def _data_files(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    files = stored.select(
+        F.struct(*partition_by).alias("partition"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_bytes"),
     )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from porchlight.cache import tuning, upkeep
 from porchlight.cache.inputs import live_entries
 from porchlight.cache.lookup import entry_usage, look_up
+from porchlight.cache.refresh import refresh_answers, served_decisions
 from porchlight.cache.store import SemanticCache
+from porchlight.models.answerers import OFFLINE_MODEL, Model
 from porchlight.models.encoders import OFFLINE_ENCODER, Encoder
 from porchlight.operators.tags import hit_statistics
 from porchlight.sources.inputs import load_flags, load_history, load_table
@@ -117,6 +119,16 @@ def cache_reencode(spark: SparkSession, data_dir: str, encoder: Encoder = OFFLIN
     return cache.entries().select("flag", "feature_text", "entry_id", "feature_value", "merged_entries", "embedding")
 
 
+def cache_answer_refresh(spark: SparkSession, data_dir: str, model: Model = OFFLINE_MODEL) -> DataFrame:
+    """Each stored answer checked against a new model, and how many served decisions had to change with it."""
+    flags, location = load_flags(spark, data_dir), new_folder(spark, "refresh")
+    cache = SemanticCache(spark, f"{location}/cache", flags)
+    cache.import_entries(live_entries(_entries(spark, data_dir), flags))
+    hits = look_up(_requests(spark, data_dir), cache.entries(), flags).where(F.col("outcome") == "hit")
+    served_decisions(spark, f"{location}/served").merge(hits.select("request_id", "flag", "entry_id", "feature_value"))
+    return refresh_answers(spark, model, f"{location}/cache", f"{location}/served")
+
+
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested threshold per flag, from how often close stored entries agree.
 

@@ -165,3 +165,14 @@ SELECT flag, grouping(lp_provider_id) = 1 AS all_feeds, lp_provider_id, count(*)
        count(DISTINCT feature_text) AS distinct_texts
 FROM listing_versions JOIN ({FEATURE_TEXTS}) USING (event_id) GROUP BY flag, ROLLUP (lp_provider_id)
 """
+
+REFRESHED_ANSWERS = f"""
+SELECT entry_id, flag, old_value, feature_value,
+       CASE WHEN prompt IS NULL THEN 'no_text' WHEN old_value = feature_value THEN 'confirmed'
+            ELSE 'corrected' END AS status,
+       if(old_value = feature_value, 0, hits) AS corrected_decisions
+FROM (
+    SELECT *, if(prompt IS NULL, old_value, {KEYWORD_ANSWER}) AS feature_value
+    FROM (SELECT entry_id, flag, feature_value AS old_value, feature_text AS prompt FROM ({LIVE_ENTRIES}))
+) JOIN ({ENTRY_USAGE}) USING (entry_id, flag)
+"""

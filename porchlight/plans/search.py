@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from porchlight.columns import FEED, PLATFORM_ID
 from porchlight.functions.ordering import local_time
 from porchlight.jobs.collection import TextCollection, VectorCollection, unusable_vectors
+from porchlight.operators.history import loaded_before
 from porchlight.operators.snapshot import current_listings
 from porchlight.operators.tags import keyword_tags
 from porchlight.plans.common import collection_entries
@@ -19,6 +20,7 @@ from porchlight.vectors.options import APPROXIMATE
 
 EXAMPLE_SEARCH = "Listings with in-ground pool"
 SECOND_LOAD_FROM = datetime(2024, 7, 1)
+PREVIOUS_INDEXING = datetime(2024, 10, 1)
 VECTOR_TABLES = ("flag_requests", "cache_entries", "listing_vectors", "search_queries")
 
 
@@ -34,6 +36,18 @@ def index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _indexed_listings(spark, data_dir).search(texts).drop(PLATFORM_ID)
 
 
+def search_collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes when a collection that was built at ``PREVIOUS_INDEXING`` is brought up to date.
+
+    Homes that left the market are removed, and have a null text and vector here.
+    """
+    history, collection = load_history(spark, data_dir), TextCollection(spark, new_folder(spark, "collection"))
+    collection.index(history.where(loaded_before(PREVIOUS_INDEXING)))
+    changes = collection.sync(history)
+    # Spark takes an array for a single value when it estimates sizes, and would broadcast far too much.
+    return changes.join(collection.entries().hint("merge"), ["id", PLATFORM_ID], "left")
+
+
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the vector writes have been loaded in two batches.
 

@@ -1,7 +1,7 @@
 """The results of :mod:`porchlight.plans.search` in DuckDB SQL, over views named after the input tables."""
 
 from porchlight.plans.caching_sql import IS_USABLE, SCORE
-from porchlight.plans.history_sql import CURRENT_LISTINGS, NEWEST_FIRST
+from porchlight.plans.history_sql import AS_LOADED_BEFORE_OCTOBER, CURRENT_LISTINGS, NEWEST_FIRST
 from porchlight.plans.tagging_sql import DIRECT_TAGS
 from porchlight.plans.texts_sql import LISTING_IDS, SEARCH_TEXTS, STABLE_IDS, WORD_COUNTS
 
@@ -73,3 +73,12 @@ SELECT lp_listing_id,
        neighbor_id, score
 FROM scored QUALIFY result_rank <= 5
 """
+
+COLLECTION_CHANGES = f"""
+SELECT id, lp_listing_id,
+       CASE WHEN earlier.text IS NULL THEN 'added' WHEN later.text IS NULL THEN 'removed'
+            WHEN earlier.text = later.text THEN 'kept' ELSE 'reencoded' END AS change_kind,
+       later.text, later.embedding
+FROM ({AS_LOADED_BEFORE_OCTOBER} {INDEXED_LISTINGS}) earlier
+FULL JOIN ({INDEXED_LISTINGS}) later USING (id, lp_listing_id)
+"""

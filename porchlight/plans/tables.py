@@ -2,13 +2,15 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.columns import EVENT_ID, EVENT_TIME, FEED, PLATFORM_ID, VERSION_COLUMNS
+from porchlight.jobs.relocation import relocate_table
 from porchlight.jobs.table_sizes import measure_tables
-from porchlight.jobs.table_upkeep import LastRows, file_statistics
+from porchlight.jobs.table_upkeep import LastRows, compact_table, file_statistics
 from porchlight.operators.history import last_per_listing, loaded_before
 from porchlight.operators.snapshot import SnapshotRule, current_listings
 from porchlight.plans.common import MAIN_FEED, new_table
@@ -27,18 +29,27 @@ def parquet_dataset_write(spark: SparkSession, data_dir: str) -> DataFrame:
     history, table = load_history(spark, data_dir), new_table(spark, "history")
     write_table(history.where(loaded_before(JULY)), table)
     write_table(history.where(~loaded_before(JULY)), table)
-    contents = (
-        spark.table(table.name)
-        .groupBy(F.struct(FEED).alias("partition"))
-        .agg(
-            F.count_distinct(EVENT_ID).alias("versions"),
-            F.coalesce(F.sum(F.array_size("media")), F.lit(0)).alias("media_items"),
-            F.max(EVENT_TIME).alias("latest_event"),
-        )
-    )
-    return contents.join(file_statistics(spark, table), "partition").select(
-        "partition.*", "row_count", "versions", "media_items", "latest_event", "file_count", "max_file_rows"
-    )
+    return _feed_summary(spark.table(table.name)).drop("bytes")
+
+
+def dataset_relocation(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED) -> DataFrame:
+    """A dataset that is rewritten, compacted and copied elsewhere, as read by ``name``, by ``path`` and as ``copy``.
+
+    The three readings of a feed agree, since a table's location holds nothing but the table.
+    """
+    history, table, new = load_history(spark, data_dir), new_table(spark, "history"), new_table(spark, "relocated")
+    write_table(history, table)
+    write_table(spark.table(table.name).dropDuplicates([EVENT_ID]), table, "overwrite")
+    write_table(last_per_listing(history.where(F.col(FEED) == feed)), table, "overwrite_partitions")
+    compact_table(spark, table)
+    relocate_table(spark, table.name, new.name, new.location)
+    readings = {
+        "name": spark.table(table.name),
+        "path": spark.read.schema(history.schema).parquet(table.location),
+        "copy": spark.table(new.name),
+    }
+    summaries = [_feed_summary(rows).select(F.lit(way).alias("read_from"), "*") for way, rows in readings.items()]
+    return reduce(DataFrame.union, summaries).drop("max_file_rows").withColumnRenamed("bytes", "total_size_bytes")
 
 
 def listed_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +104,14 @@ def current_listings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in 1, 2, 3:
         table.merge(versions.where(batch == number), number)
     return table.read()
+
+
+def _feed_summary(stored: DataFrame) -> DataFrame:
+    contents = stored.groupBy(F.struct(FEED).alias("partition")).agg(
+        F.count_distinct(EVENT_ID).alias("versions"),
+        F.coalesce(F.sum(F.array_size("media")), F.lit(0)).alias("media_items"),
+        F.max(EVENT_TIME).alias("latest_event"),
+    )
+    return contents.join(file_statistics(stored, [FEED]), "partition").select(
+        "partition.*", "row_count", "versions", "media_items", "latest_event", "file_count", "max_file_rows", "bytes"
+    )

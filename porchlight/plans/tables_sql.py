@@ -33,3 +33,11 @@ FROM (
 )
 QUALIFY {IS_LAST}
 """
+
+RELOCATED_CONTENTS = f"""
+WITH rewritten AS (
+    SELECT DISTINCT * FROM listing_versions QUALIFY lp_provider_id IS DISTINCT FROM 'feed-alder' OR {IS_LAST}
+)
+SELECT unnest(['name', 'path', 'copy']) AS read_from, *
+FROM (WITH listing_versions AS (FROM rewritten) {DATASET_CONTENTS})
+"""

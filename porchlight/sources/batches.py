@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from porchlight.operators.keyed import rows_with_keys
+from porchlight.operators.keyed import keep_last, rows_with_keys
 from porchlight.sources.files import create_json, declare, find_paths, read_json
 
 MAX_UNFOLDED_BATCHES = 32
@@ -196,6 +196,19 @@ class MergedTable:
         return self._folder.read()
 
 
+class LatestRows(MergedTable):
+    """A merged table in which a row replaces any that an earlier merge stored under the same ``keys``."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+        super().__init__(spark, location, lambda rows: keep_last(rows, keys, ["_merge"]))
+
+    def merge(self, rows: DataFrame, name: str | None = None) -> None:
+        super().merge(rows.withColumn("_merge", F.lit(self.next_number())), name)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("_merge")
+
+
 class KeyedTable(MergedTable):
     """A merged table in hash buckets of its ``keys``, so that looking up a few keys reads only their buckets."""
 

@@ -37,6 +37,12 @@ def split_location(location: str) -> tuple[str, str]:
     return f"{scheme}://{host}/", address
 
 
+def nearest_store(location: str) -> tuple[str, str]:
+    """Like ``split_location``, but a file system's store begins at the parent folder, where it can keep its books."""
+    root, address = split_location(location)
+    return (root, address) if root in _CLOUD_ROOTS else tuple(location.rsplit("/", 1))
+
+
 def open_store(root: str) -> "Store":
     """Connect to the store at ``root``."""
     root = root.replace("s3a://", "s3://", 1)

@@ -50,6 +50,12 @@ def create_json(spark: SparkSession, location: str, content: Any) -> None:
         raise FileExistsError(f"could not create {location}")
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder, if it exists, to an address that is still free."""
     file_system, old = _resolve(spark, source)

@@ -14,7 +14,7 @@ from porchlight.operators.history import first_null_column, is_matchable, latest
 from porchlight.operators.keyed import keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
-from porchlight.sources.batches import BUCKETS, FoldingFolder, KeyedTable, MergedTable
+from porchlight.sources.batches import BUCKETS, FoldingFolder, KeyedTable, LatestRows
 from porchlight.sources.workspace import materialize
 from porchlight.streaming.job import StreamJob
 
@@ -57,7 +57,7 @@ class CurrentListings(StreamJob):
         self._rule = rule
         self._heads = KeyedTable(spark, f"{location}/heads", VERSION_KEY, self._heads_of, buckets)
         self._claims = KeyedTable(spark, f"{location}/claims", ["_id"], lambda rows: rows.distinct(), buckets)
-        self._current = MergedTable(spark, f"{location}/current", lambda rows: keep_last(rows, ["_id"], ["_update"]))
+        self._current = LatestRows(spark, f"{location}/current", ["_id"])
 
     def apply(self, batch: DataFrame, name: str) -> None:
         if self._heads.has(name):
@@ -73,7 +73,7 @@ class CurrentListings(StreamJob):
             heads = materialize(arrived.unionByName(self._heads.look_up(claimants)))
         holders = current_listings(heads.select("*", feed_id), self._rule)
         holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
-        changes = unsettled.join(holders, "_id", "left").withColumn("_update", F.lit(self._current.next_number()))
+        changes = unsettled.join(holders, "_id", "left")
         # The heads go last: until they are stored, a replay still sees which ids the old ones held.
         self._current.merge(changes, name)
         self._claims.merge(claims, name)
@@ -81,7 +81,7 @@ class CurrentListings(StreamJob):
 
     def read(self) -> DataFrame:
         """The current listings."""
-        return self._current.read().where(F.col(EVENT_ID).isNotNull()).drop("_id", "_update")
+        return self._current.read().where(F.col(EVENT_ID).isNotNull()).drop("_id")
 
     def _heads_of(self, versions: DataFrame) -> DataFrame:
         """The versions at each listing's latest time; of those that the rule cannot tell apart, only the last."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.cache.inputs import live_entries
 from porchlight.cache.lookup import look_up
+from porchlight.cache.refresh import refresh_answers, served_decisions
 from porchlight.cache.store import SemanticCache
 from porchlight.cache.tuning import calibrate_thresholds
 from porchlight.cache.upkeep import conflicts, redundancy
@@ -153,6 +154,24 @@ def test_what_cannot_match_is_a_miss_every_time(spark, tmp_path, text, threshold
     assert decisions.collect() == [("model", True), ("model", True), ("model", False), ("run", False)]
 
 
+def test_a_new_model_corrects_entries_and_what_they_served(spark, tmp_path):
+    texts = {"a": YES, "b": YES, "c": NO, "d": None}
+    entries = [(name, DOORMAN.name, texts[name], False, 1.0, at_angle(40 * i)) for i, name in enumerate(texts)]
+    places, client = (str(tmp_path / "cache"), str(tmp_path / "served")), RecordingClient(tmp_path)
+    cache, served = SemanticCache(spark, places[0], [DOORMAN]), served_decisions(spark, places[1])
+    cache.import_entries(live_entries(frame(spark, ENTRY_SCHEMA, entries), cache.flags))
+    served.merge(frame(spark, "request_id long, entry_id string, feature_value boolean", [(1, "a", False)]))
+    with pytest.raises(Exception, match="unreachable"):
+        refresh_answers(spark, RecordingClient(tmp_path, fails_on="doorman").model(), *places)
+    report = refresh_answers(spark, client.model(), *places).orderBy("entry_id").select("status", "corrected_decisions")
+    assert report.collect() == [("corrected", 1), ("corrected", 0), ("confirmed", 0), ("no_text", 0)]
+    assert client.calls() == [YES, NO] and served.read().collect() == [(1, "a", True)]
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert "corrected" not in column(refresh_answers(spark, client.model(), *places), "status")
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+    assert column(cache.serve(frame(spark, "flag_requests", [request(2, at_angle(1))])), "feature_value") == [True]
+
+
 def test_a_cache_refuses_another_encoder(spark, tmp_path):
     SemanticCache(spark, str(tmp_path), [DOORMAN], encoder=OFFLINE_ENCODER)
     with pytest.raises(ValueError, match="was created with"):

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state is compared with DuckDB."""
 
+from collections import Counter
+
 import pytest
 
 from porchlight.models.answerers import HostedChatClient
@@ -76,9 +78,11 @@ SQL_OF_PLAN = {
     caching.cache_entry_usage: caching_sql.ENTRY_USAGE,
     caching.cache_conflicts: caching_sql.CONFLICTS,
     caching.cache_compaction: caching_sql.REDUNDANT_ENTRIES,
+    caching.cache_answer_refresh: caching_sql.REFRESHED_ANSWERS,
     caching.threshold_calibration: caching_sql.SUGGESTED_THRESHOLDS,
     search.index_listings: search_sql.INDEXED_LISTINGS,
     search.index_and_search: search_sql.TEXT_SEARCH_RESULTS,
+    search.search_collection_sync: search_sql.COLLECTION_CHANGES,
     search.vector_upsert: search_sql.COLLECTION,
     search.vector_validation: search_sql.UNUSABLE_VECTORS,
     search.semantic_search: search_sql.SEARCH_RESULTS,
@@ -130,6 +134,13 @@ def test_appended_dataset_holds_the_whole_history(spark, data_dir, duck):
     assert all(feed.max_file_rows <= feed.row_count <= feed.file_count * feed.max_file_rows for feed in feeds.collect())
 
 
+def test_a_relocated_dataset_reads_alike_in_three_ways(spark, data_dir, duck):
+    readings = tables.dataset_relocation(spark, data_dir)
+    assert_matches_sql(readings.drop("file_count", "total_size_bytes"), duck, tables_sql.RELOCATED_CONTENTS)
+    measures = Counter(row[1:] for row in readings.where("file_count = 1").collect())
+    assert set(measures.values()) == {3} and measures.total() == len(duck.sql(tables_sql.RELOCATED_CONTENTS))
+
+
 def test_reencoded_cache_keeps_the_oldest_answer_of_each_text(spark, data_dir, duck):
     entries = caching.cache_reencode(spark, data_dir)
     assert_matches_sql(entries.drop("entry_id"), duck, caching_sql.REENCODED_ENTRIES)

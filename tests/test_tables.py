@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.columns import VERSION_COLUMNS
 from porchlight.jobs.collection import TextCollection, VectorCollection
+from porchlight.jobs.relocation import relocate_table
 from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.table_upkeep import LastRows, compact_table
 from porchlight.models.encoders import WordCountEncoder
@@ -184,6 +185,19 @@ def test_tables_are_measured_from_the_catalog_and_a_listing(spark, tmp_path):
     assert found.collect() == [(prefix, len(own), sum(own)) for prefix, own in zip(prefixes, sizes)]
 
 
+def test_a_relocated_table_needs_nothing_of_its_source(spark, tmp_path):
+    table, place = table_in(tmp_path, "feed"), tmp_path / "else where" / "copy"
+    write_table(rows_of(spark, (1, ODD_FEED), (2, None)), table)
+    for _ in range(2):
+        copy = relocate_table(spark, table.name, f"{table.name}_copy", str(place))
+    write_table(rows_of(spark, (3, "new")), table, "overwrite")
+    with pytest.raises(FileExistsError, match="no part of"):
+        relocate_table(spark, table.name, copy.name, str(place))
+    with pytest.raises(ValueError, match="lies in"):
+        relocate_table(spark, table.name, copy.name, f"{table.location}/inside")
+    assert_holds(spark, replace(copy, location=str(place)), (1, ODD_FEED), (2, None))
+
+
 def test_merges_are_taken_once_and_folded(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("feed").agg(F.sum("n").alias("n")), 2)
     for name in "abacdb":
@@ -241,6 +255,17 @@ def test_indexing_inserts_and_replaces_by_id(spark, tmp_path):
         TextCollection(spark, str(tmp_path), WordCountEncoder(dimensions=8))
 
 
+def test_syncing_removes_listings_and_writes_only_changes(spark, tmp_path):
+    collection = TextCollection(spark, str(tmp_path))
+    collection.sync(history_of(spark, [version(1, "KEPT"), version(2, "CHANGED"), version(3, "GONE")]))
+    later = history_of(spark, [version(4, "KEPT", feed="g"), version(5, "CHANGED", pool_features=["Spa"])])
+    assert column(collection.sync(later), "change_kind") == ["kept", "reencoded", "removed"]
+    assert column(collection.sync(later), "change_kind") == ["kept", "kept"]
+    assert sum(len(pq.ParquetFile(path).read()["embedding"].drop_null()) for path in tmp_path.rglob("*.parquet")) == 4
+    assert column(collection.sync(later.limit(0)), "change_kind") == ["removed", "removed"]
+    assert collection.search(frame(spark, "query_text string", [("spa",)])).isEmpty()
+
+
 def test_queries_take_bound_values_and_nothing_else_runs(spark, tmp_path):
     # A made-up injection attempt.
     value = "x'; DROP TABLE listings; --"
