@@ -78,7 +78,9 @@ class NgramTrie(NamedTuple):
         """A view of what ``to_words`` gave. Nothing is copied or decoded."""
         listed, count = words[:2].tolist()
         rare, counts, *rest = np.split(words[2 + count :], bounds_of(words[2 : 2 + count])[1:-1])
-        levels = [Level(EliasFano(*each[:2]), EliasFano(*each[2:4]), PackedIntegers(each[4])) for each in batched(rest, 5)]
+        levels = [
+            Level(EliasFano(*parts[:2]), EliasFano(*parts[2:4]), PackedIntegers(parts[4])) for parts in batched(rest, 5)
+        ]
         return cls(listed, rare.view(np.int64), PackedIntegers(counts), levels)
 
 

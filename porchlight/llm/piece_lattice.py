@@ -58,7 +58,8 @@ class Lattice:
         data, bounds = raw_bytes(words)
         sizes = np.diff(bounds)
         short, long = np.flatnonzero(sizes <= _MAX_BATCHED_WORD_BYTES), np.flatnonzero(sizes > _MAX_BATCHED_WORD_BYTES)
-        parts = [self._viterbi_side_by_side(words.take(short[part])) for part in slices_of(sizes[short], _BYTES_PER_BATCH)]
+        batches = (words.take(short[part]) for part in slices_of(sizes[short], _BYTES_PER_BATCH))
+        parts = [self._viterbi_side_by_side(batch) for batch in batches]
         paths = [self.cheapest_paths(data[bounds[word] : bounds[word + 1]].tobytes(), 2) for word in long]
         parts.append(
             (

@@ -19,9 +19,8 @@ WITH pages_with_original AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
            [substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
-                   1 + ((('0x' || substr(sha1(payload), 1 + 5 * (digit // 4), 5))::INTEGER >> (15 - 5 * (digit % 4))) & 31),
-                   1)
-            FOR digit IN range(32)], '') AS payload_digest,
+                   1 + ((('0x' || substr(sha1(payload), 1 + 5 * (i // 4), 5))::INT >> (15 - 5 * (i % 4))) & 31), 1)
+            FOR i IN range(32)], '') AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type,
        nullif(original, page_id) AS refers_to, NULL::VARCHAR AS problem
 FROM pages_with_original

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from porchlight.llm.bit_planes import BITS, link_close
 from porchlight.llm.staging import stored, with_lookup
-from porchlight.llm.texts import bounds_of, ranges, raw_bytes, text_function, word_lists
+from porchlight.llm.texts import ranges, raw_bytes, text_function, word_lists
 from porchlight.operators.identity import connected_components
 from porchlight.operators.keyed import first_per_key
 

@@ -8,7 +8,7 @@ import base64
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -194,7 +194,7 @@ def _records_of(capture: dict[str, Any], date: str, layout: Layout) -> Iterator[
         yield continuation, part
 
 
-def _read_files(files: DataFrame, select: Any, schema: pa.Schema) -> DataFrame:
+def _read_files(files: DataFrame, select: Callable[..., Iterator[dict[str, Any]]], schema: pa.Schema) -> DataFrame:
     """The rows that ``select`` makes of each file's records, with a task for each file."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +218,8 @@ def _segments(records: Iterable[tuple[dict[str, str], bytes]]) -> Iterator[dict[
     for headers, block in records:
         if "warc-segment-number" in headers:
             origin = headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
-            yield {"origin": origin, "number": _number(headers, "warc-segment-number"), "headers": headers, "block": block}
+            number = _number(headers, "warc-segment-number")
+            yield {"origin": origin, "number": number, "headers": headers, "block": block}
 
 
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:

@@ -37,10 +37,10 @@ def unmarked_page(number):
         ("<p>a &amp;\n\t b&#33; <b>bo</b>ld<p> &lt;i&gt; </p>", "a & b! bold\n<i>"),
         ("<title>t</title><script>s = '</p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p title='>'>1 < 2", "1 < 2"),
         ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>f</footer>", "text"),
-        ("<article><header><h1>Head</h1></header><p>a<span hidden>x</span>b<div id=userComments><p>c</div>", "Head\nab"),
+        ("<article><header><h1>Head</h1></header><p>a<span hidden>x</span>b<div id=userComments><p>c", "Head\nab"),
         ("<form><div class=with-sidebar><main><p>inside</p></main></div></form>", "inside"),
-        ("<ul><li><a href=/>home</a><li><a href=/b>news</a></ul><p>one<br>two<ol><li>three<li>four", "one\ntwo\nthree\nfour"),
-        ("<h1>Head</h1><div><section><p>a long first part</section><section><p>end</section></div>", "Head\na long first part\nend"),
+        ("<ul><li><a href=/>home</a><li><a href=/b>news</a></ul><p>a<br>b<ol><li>c<li>d", "a\nb\nc\nd"),
+        ("<h1>H</h1><div><section><p>a long part</section><section><p>end</section></div>", "H\na long part\nend"),
         ("<div class=ad>buy</div><article></article>", ""),
         ("<div>" * 5000 + "deep" + "&#" + "9" * 5000 + ";", "deep�"),
     ],

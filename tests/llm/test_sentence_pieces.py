@@ -63,8 +63,9 @@ def test_odd_rows_decode_to_themselves(spark, model):
 
 
 def test_decoding_accepts_any_ids(spark, model):
-    lists = spark.createDataFrame([(None,), ([],), ([1, 261, 2],), ([261, None, -5, 10**6],), ([258],)], "ids array<int>")
-    assert [row[0] for row in lists.coalesce(1).select(model.decode("ids")).collect()] == ["", "", "t", "t ⁇  ⁇  ⁇ ", "�"]
+    lists = [(None,), ([],), ([1, 261, 2],), ([261, None, -5, 10**6],), ([258],)]
+    decoded = spark.createDataFrame(lists, "ids array<int>").coalesce(1).select(model.decode("ids"))
+    assert [row[0] for row in decoded.collect()] == ["", "", "t", "t ⁇  ⁇  ⁇ ", "�"]
 
 
 def test_plan_is_about_as_short_as_the_models_own_encoding(spark, data_dir, duck):

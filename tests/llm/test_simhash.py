@@ -38,7 +38,8 @@ def brute_force_groups(fingerprints, radius=4):
 def expected_rows(rows):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
     prints = [fingerprint(text) for _, text in rows]
-    return [(row[0], value, rows[first][0], first) for row, value, first in zip(rows, prints, brute_force_groups(prints))]
+    groups = brute_force_groups(prints)
+    return [(row[0], value, rows[first][0], first) for row, value, first in zip(rows, prints, groups)]
 
 
 def drifting_fingerprints(count, seed):

@@ -14,7 +14,8 @@ LABELS = "doc_id long, toxic int"
 # Made-up insults.
 INSULTS = ("grox", "blarg", "snerk")
 EXAMPLES = [(100 + n, f"{prose(n, 40)} {INSULTS[n % 3] if n < 30 else ''}") for n in range(120)]
-MARKS = [(100 + n, int(n < 30)) for n in range(120)] + [(1, 0), (6, 0), (6, None), (7, 0), (None, 1), (100, 0), (999, 1)]
+MARKS = [(100 + n, int(n < 30)) for n in range(120)]
+MARKS += [(1, 0), (6, 0), (6, None), (7, 0), (None, 1), (100, 0), (999, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_with_evidence(spark, score
 
 def test_odd_rows_are_clean_and_stay_unchanged(spark, scorer):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, "grox"), (50, "blarg"), (50, "blarg")]))
-    assert sorted(row.score > 0.3 for row in score_toxicity(docs, scorer).collect()) == [False] * len(ODD_ROWS) + [True] * 3
+    found = score_toxicity(docs, scorer).collect()
+    assert sorted(row.score > 0.3 for row in found) == [False] * len(ODD_ROWS) + [True] * 3
     assert_same_rows(drop_toxic(docs, scorer).collect(), docs.collect()[: len(ODD_ROWS)])
 
 

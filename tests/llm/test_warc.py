@@ -44,7 +44,9 @@ def test_plan_matches_sql(spark, data_dir, duck):
 @pytest.mark.parametrize(
     ("min_revisit_bytes", "broadcast_bytes", "revisits"), [(0, 10**6, [(2, 1), (None, 1), (21, 4)]), (3, 0, [(21, 4)])]
 )
-def test_odd_rows_survive_segments_in_many_files(spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes, revisits):
+def test_odd_rows_survive_segments_in_many_files(
+    spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes, revisits
+):
     monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pages = with_clashing_columns(spark.createDataFrame(ROWS, PAGES).coalesce(1))
     layout = Layout(file_bytes=200_000, segment_bytes=110, chunk_bytes=16)
@@ -64,9 +66,10 @@ def test_damaged_records_say_what_is_wrong(spark, tmp_path):
     # Made-up records, most of them damaged on purpose.
     later = [segment("good", 3, b"ef", 6), segment("gap", 3, b"ef", 6), segment("short", 2, b"c", 4)]
     later += [segment("headless", 2, b"cd", 4), segment("torn", 2, b"cd", 4), segment("torn", 2, b"xy", 4)]
-    earlier = [segment("good", 2, b"cd"), *(segment(name, 1, b"ab") for name in ("good", "gap", "short", "torn", "open"))]
+    earlier = [segment("good", 2, b"cd")]
+    earlier += [segment(name, 1, b"ab") for name in ("good", "gap", "short", "torn", "open")]
     earlier.append(encode_record({"WARC-Record-ID": "altered", "WARC-Payload-Digest": "sha1:" + "A" * 32}, b"x", 1))
-    earlier.append(encode_record({"WARC-Record-ID": "orphan", "WARC-Type": "revisit", "WARC-Refers-To": "gone"}, b"", 1))
+    earlier.append(encode_record({"WARC-Record-ID": "orphan", "WARC-Type": "revisit", "WARC-Refers-To": "x"}, b"", 1))
     (tmp_path / "a.warc").write_bytes(gzip.decompress(b"".join(later)))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(earlier))
     records = resolve_revisits(read_archives(find_archives(spark, str(tmp_path)))).collect()
