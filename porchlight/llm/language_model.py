@@ -138,7 +138,7 @@ def train_model(
         gathered = unfinished.repartition("shard").sortWithinPartitions("shard")
         unfinished = gathered.mapInArrow(partial(_merge_blocks, model, set()), schema)
     with releasing_shuffles(spark):
-        unfinished.collect()
+        unfinished.write.format("noop").mode("append").save()
     create_json(spark, f"{folder}/model.json", {"shards": model.shards, "smoothing": asdict(smoothing)})
     return model
 
