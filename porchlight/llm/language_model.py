@@ -296,8 +296,8 @@ def _totals(parts: pa.Table, step: float) -> pa.Table:
         texts = np.cumsum(rows[0])
         whole[:, texts] += rows[1:4]
         base[texts] += rows[4].view(float)
-    tokens, known, steps = whole
-    return pa.table({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known, "base_score": base, "score": steps * step})
+    tokens, known, score = whole[0], whole[1], whole[2] * step
+    return pa.table({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known, "base_score": base, "score": score})
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
