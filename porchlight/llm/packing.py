@@ -6,7 +6,6 @@ binary values of little-endian unsigned 32-bit integers, the form in which a dat
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,46 +14,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from porchlight.llm.staging import stored
-from porchlight.llm.texts import (
-    Words,
-    bounds_of,
-    byte_strings,
-    chunks,
-    ids_and_texts,
-    ranges,
-    slices_of,
-    spell_out,
-    split_words,
-)
+from porchlight.llm.texts import bounds_of, byte_strings, chunks, ids_and_texts, ranges
+from porchlight.llm.token_ids import TokenEncoder
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 16_384
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_VOCABULARY_CHUNK_BYTES = 32 << 20
-_ENCODER_CALL_BYTES = 16 << 10
-_WORDS_PER_BATCH = 500_000
+_CHUNK_BYTES = 32 << 20
 _NO_BIN = 1 << 40
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, *, length: int = SEQUENCE_LENGTH, end_id: int = 0, by_word: bool = False
-) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_file: str, *, length: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
     """Each document's ids, followed by ``end_id``, in pieces of ``length``; only the last piece may be shorter.
 
     The result has ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``. A null or empty text is the end
     id alone. Rows are cut one by one, so null ids pass through and repeated rows give repeated pieces.
-
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. It is then run once for each
-    distinct word of a chunk, which gives the same ids several times faster.
     """
     if length < 1:
         raise ValueError("a sequence must have room for a token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return ids_and_texts(docs).mapInArrow(partial(_cut, definition, length, end_id, by_word), _PIECES)
+    return ids_and_texts(docs).mapInArrow(partial(_cut, definition, length, end_id), _PIECES)
 
 
 def pack_pieces(
@@ -114,32 +96,11 @@ def _pack_group(group: pa.Table, length: int) -> pa.Table:
     return pa.table({"row": rows, "sequence_id": first_id + np.array(bins), "offset": np.array(offsets)})
 
 
-def _cut(
-    definition: str, length: int, end_id: int, by_word: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    for chunk in chunks(batches, "text", _VOCABULARY_CHUNK_BYTES):
-        whole_texts = Words(chunk["text"], np.arange(len(chunk)), np.arange(len(chunk) + 1))
-        words = split_words(chunk["text"]) if by_word else whole_texts
-        spellings = _encode(tokenizer, words.distinct)
-        for part in slices_of(np.diff(words.bounds), _WORDS_PER_BATCH):
-            bounds = words.bounds[part.start : part.stop + 1]
-            ids, word_bounds = spell_out(words._replace(codes=words.codes[bounds[0] : bounds[-1]]), *spellings)
-            id_bounds = word_bounds[bounds - bounds[0]]
-            ended = np.insert(ids, id_bounds[1:], end_id)
-            yield _pieces(chunk["doc_id"][part], ended, np.diff(id_bounds) + 1, length)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds of each text's ids."""
-    ids, sizes = [np.empty(0, "<u4")], []
-    for part in slices_of(pc.binary_length(texts).to_numpy(), _ENCODER_CALL_BYTES):
-        encoded = [each.ids for each in tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        sizes.extend(map(len, encoded))
-    return np.concatenate(ids), bounds_of(np.array(sizes, np.int64))
+def _cut(definition: str, length: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = TokenEncoder(definition)
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for part, ids, bounds in encoder.encode(chunk["text"]):
+            yield _pieces(chunk["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, length)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, length: int) -> pa.RecordBatch:

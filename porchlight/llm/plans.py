@@ -92,5 +92,5 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), by_word=True)
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 
+_SPLIT_BYTES = 1 << 20
+
 
 class Words(NamedTuple):
     """The words of some texts. Text ``i`` is ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -40,6 +42,7 @@ def text_function(
         for texts in batches:
             for part in slices_of(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield describe(texts[part])
+            release_memory()
 
     return describe_texts(or_empty(text))
 
@@ -49,6 +52,12 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CH
     for batch in batches:
         for part in slices_of(pc.binary_length(batch[column]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch[part]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Its allocator would keep it, and NumPy's cannot reuse it."""
+    pa.default_memory_pool().release_unused()
 
 
 def slices_of(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -98,10 +107,22 @@ def word_lists(texts: pa.Array) -> pa.Array:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The same words, with each spelling stored once so that costly steps run once for it."""
-    lists = word_lists(texts)
-    encoded = lists.flatten().dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64))
+    """The same words, with each spelling stored once so that costly steps run once for it.
+
+    Small parts are split first and their spellings merged, which needs less memory and suits the processor's cache.
+    """
+    spellings, codes, counts = [], [], []
+    for part in slices_of(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES):
+        lists = word_lists(texts[part])
+        encoded = lists.flatten().dictionary_encode()
+        spellings.append(encoded.dictionary)
+        codes.append(encoded.indices.to_numpy())
+        counts.append(np.diff(lists.offsets))
+    merged = pa.concat_arrays(spellings).dictionary_encode()
+    release_memory()
+    renumbered = np.split(merged.indices.to_numpy(), np.cumsum([len(part) for part in spellings]))
+    codes = np.concatenate([new.take(old) for new, old in zip(renumbered, codes)])
+    return Words(merged.dictionary, codes, bounds_of(np.concatenate(counts)))
 
 
 def spell_out(words: Words, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from porchlight.llm import plans
 from porchlight.llm.packing import cut_pieces, join_sequences, pack_pieces, sum_of_squares
+from porchlight.llm.token_ids import TokenEncoder
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -52,16 +55,31 @@ def test_a_piece_that_cannot_fit_is_refused():
         sum_of_squares([13], 12)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(plans.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_pieces_hold_the_ids_of_the_whole_texts(spark, name, by_word):
+@pytest.mark.parametrize("name", [plans.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_pieces_hold_the_ids_of_the_whole_texts(spark, name):
     docs = with_clashing_columns(documents(spark, ROWS))
-    pieces = cut_pieces(docs, plans.tokenizer_file(name), length=64, by_word=by_word)
+    pieces = cut_pieces(docs, plans.tokenizer_file(name), length=64)
     assert_same_rows(pieces.collect(), expected_pieces(ROWS, name, 64))
 
 
+@pytest.fixture(scope="module")
+def word_encoders():
+    definition = Path(plans.tokenizer_file(plans.WORD_TOKENIZER)).read_text(encoding="utf-8")
+    return TokenEncoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(max_codepoint=0x3FF) | st.sampled_from("aSt'.É ")), min_size=1, max_size=5))
+def test_encoding_by_words_gives_the_tokenizers_ids(word_encoders, texts):
+    encoder, tokenizer = word_encoders
+    ((_, ids, bounds),) = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_groups_stay_even_when_all_rows_share_an_id(spark):
     rows = [(None, prose(n, 1 + n % 20)) for n in range(400)]
-    pieces = cut_pieces(documents(spark, rows), plans.tokenizer_file(plans.WORD_TOKENIZER), length=64, by_word=True)
+    pieces = cut_pieces(documents(spark, rows), plans.tokenizer_file(plans.WORD_TOKENIZER), length=64)
     packed = pack_pieces(pieces.selectExpr("*", "-1 AS offset", "5 AS `group`"), length=64, pieces_per_group=100)
     placed = packed.collect()
     assert max(sequence_lengths(placed)) <= 64
