@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.exact_dedup import duplicate_groups
+from porchlight.llm.fingerprints import fingerprints
 from porchlight.llm.html_extraction import extract_articles
 from porchlight.llm.language_id import identify_languages, train_identifier
 from porchlight.llm.language_model import score_texts, train_model
@@ -79,6 +80,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weighted-sampling fingerprint."""
+    return fingerprints(load_table(spark, data_dir, "documents"))
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best SentencePiece segmentations of every document, and whether decoding restores its text."""
     encoded = encode_texts(load_table(spark, data_dir, "documents"), PieceModel(tokenizer_file(PIECE_MODEL)))
