@@ -13,6 +13,8 @@ from porchlight.functions.ordering import text_key
 from porchlight.operators.keyed import salted_join
 from porchlight.sources.workspace import as_written_table, materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def identity_groups(history: DataFrame) -> DataFrame:
     """Each listing with ``group_id``, the smallest platform id of its group, and ``group_size``.
@@ -43,12 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of steps is polylogarithmic and the edges never grow in number. Before
     each step, tasks shortcut the chains within their own batches of edges, which needs no shuffle.
     """
+    edges = as_written_table(edges)
+    # Edges are often far fewer than the rows that a session is set up for, and each step has many stages.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
     while True:
-        edges = as_written_table(edges.mapInArrow(_shortcut_batches, edges.schema).distinct())
-        if _are_stars(edges):
+        shortened = edges.coalesce(tasks).mapInArrow(_shortcut_batches, edges.schema)
+        edges = as_written_table(shortened.distinct().coalesce(tasks))
+        if _are_stars(edges, tasks):
             break
-        edges = _small_star(materialize(_large_star(edges)))
-    sizes = edges.groupBy("other").agg(F.count("*").alias("copies"))
+        edges = _small_star(materialize(_large_star(edges, tasks).coalesce(tasks)), tasks)
+    sizes = edges.groupBy("other").agg(F.count("*").alias("copies")).coalesce(tasks)
     centers = sizes.withColumn("node", F.col("other"))
     members = salted_join(edges, sizes, ["other"]).unionByName(centers)
     return members.select("node", F.col("other").alias("component"), (F.col("copies") + 1).alias("size"))
@@ -72,24 +78,24 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _smallest_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("copies"))
+def _smallest_neighbors(edges: DataFrame, tasks: int) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("copies")).coalesce(tasks)
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node with a smaller neighbor has no other neighbor."""
-    nodes = _smallest_neighbors(_both_ways(edges))
+    nodes = _smallest_neighbors(_both_ways(edges), tasks)
     return nodes.where((F.col("smallest") < F.col("node")) & (F.col("copies") > 1)).isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Attach each node's larger neighbors to the smallest node around it."""
-    around = _smallest_neighbors(_both_ways(edges)).withColumnRenamed("node", "other")
+    around = _smallest_neighbors(_both_ways(edges), tasks).withColumnRenamed("node", "other")
     return salted_join(edges, around, ["other"]).select("node", F.least("other", "smallest").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Attach each node and its smaller neighbors to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    joined = salted_join(edges, _smallest_neighbors(edges), ["node"])
+    joined = salted_join(edges, _smallest_neighbors(edges, tasks), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("other"))
