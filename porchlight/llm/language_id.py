@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.byte_network import PADDING, WINDOW, ByteNetwork, Schedule, cover, train_network
+from porchlight.llm.staging import stored, with_lookup
 from porchlight.llm.texts import raw_bytes, text_function
-from porchlight.operators.keyed import first_per_key
 
 UNDETERMINED = "und"
 # Low enough to keep a text that is half in one language and half in another.
@@ -60,17 +60,21 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, leaving out the rows without a language or without a letter.
 
-    The network is fitted on a bounded sample: one excerpt of ``excerpt_chars``, from anywhere in the text, of at most
-    ``texts_per_language`` distinct texts per language and ``max_texts`` in all. Hashes of the texts choose the
-    sample, so neither ids, copies nor the order of rows affect the model.
+    The network is fitted on a bounded sample: one excerpt of ``excerpt_chars``, from anywhere in the text, of about
+    ``texts_per_language`` distinct texts per language and at most ``max_texts`` in all. Hashes of the texts choose
+    the sample, so neither ids, copies nor the order of rows affect the model.
     """
     draw = F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
     )
-    ranked = first_per_key(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language, "place")
-    chosen = F.broadcast(ranked.orderBy("place", "draw", "lang").limit(max_texts))
+    draws = stored(labelled.select("lang", "draw").distinct())
+    sizes = stored(draws.groupBy("lang").agg(F.count("*").alias("copies")))
+    # Hashes are uniform, so this is about a text's rank in its language, found without gathering the language.
+    place = (F.col("draw") / float(2**64) + 0.5) * F.col("copies")
+    ranked = with_lookup(draws, sizes, ["lang"]).where(place <= texts_per_language)
+    chosen = F.broadcast(ranked.orderBy(place, "lang").limit(max_texts))
     sample = labelled.join(chosen, ["lang", "draw"], "left_semi").distinct().toArrow()
     if not len(sample):
         return LanguageIdentifier((), None)
