@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from porchlight.functions import ids
 from porchlight.llm.bit_planes import BITS, link_close
 from porchlight.llm.staging import stored, with_lookup
 from porchlight.llm.texts import ranges, raw_bytes, text_function, word_lists
@@ -62,7 +63,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, tile: int = TILE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged: that with the smallest id, null coming last."""
-    identity = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("identity")
+    # With one plain key, the join reuses the shuffle that removes repeated rows, so the texts move only once.
+    identity = ids.fingerprint("doc_id", "text").alias("identity")
     prints = stored(docs.select("doc_id", identity, simhash("text", shingle_words).alias("fingerprint")))
     grouped = with_lookup(prints, _shared_groups(prints, radius, tile), ["fingerprint"])
     group = F.coalesce("component", "fingerprint")
