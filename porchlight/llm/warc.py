@@ -151,7 +151,7 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",
 def _write_files(folder: str, date: str, layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = open_store(folder)
     captures = (row for chunk in chunks(batches, "payload") for row in chunk.to_pylist())
-    records = (record for capture in captures for record in _records_of(capture, date, layout))
+    records = (record for capture in _told_apart(captures) for record in _records_of(capture, date, layout))
     for first in records:
         name, count, segments, size = f"files/{uuid.uuid4().hex}.warc.gz", 0, 0, 0
         with store.write(name, None) as stream:
@@ -164,6 +164,16 @@ def _write_files(folder: str, date: str, layout: Layout, batches: Iterable[pa.Re
         yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count], "segments": [segments]})
 
 
+def _told_apart(captures: Iterable[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    """Mark the revisits, and give repeats of a row new record ids, or one reader would get all their segments."""
+    seen = set()
+    for capture in captures:
+        record = capture["record"]
+        is_revisit = capture["original"] not in (None, record)
+        yield {**capture, "record": str(uuid.uuid4()) if record in seen else record, "is_revisit": is_revisit}
+        seen.add(record)
+
+
 def _records_of(capture: dict[str, Any], date: str, layout: Layout) -> Iterator[tuple[dict[str, Any], bytes]]:
     record_id = f"<urn:uuid:{capture['record']}>"
     url = _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), capture["url"] or "about:blank")
@@ -174,7 +184,7 @@ def _records_of(capture: dict[str, Any], date: str, layout: Layout) -> Iterator[
         "WARC-Page-ID": capture["page_id"],
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(capture['sha1'])).decode()}",
     }
-    if capture["original"] not in (None, capture["record"]):
+    if capture["is_revisit"]:
         reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<urn:uuid:{capture['original']}>"}
         yield {"WARC-Type": "revisit", **headers, **reference}, b""
         return

@@ -57,6 +57,15 @@ def test_odd_rows_survive_segments_in_many_files(
     assert_same_rows([(row.page_id, row.refers_to) for row in records if row.record_type == "revisit"], revisits)
 
 
+def test_repeats_of_a_segmented_row_are_put_together_apart(spark, tmp_path):
+    rows = [(1, "https://a.example/", "page " * 100)] * 40 + [(2, "https://b.example/", "page " * 100)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
+    files = write_archives(pages, str(tmp_path), layout=Layout(segment_bytes=200))
+    records = resolve_revisits(read_archives(files)).collect()
+    assert len({row.record_id for row in records}) == len(rows)
+    assert_same_rows([(row.page_id, row.url, row.payload.decode()) for row in records], rows)
+
+
 def test_damaged_records_say_what_is_wrong(spark, tmp_path):
     def segment(origin, number, block, total=None, **more):
         name = "WARC-Record-ID" if number == 1 else "WARC-Segment-Origin-ID"
