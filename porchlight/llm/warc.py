@@ -26,10 +26,12 @@ from porchlight.llm.staging import releasing_shuffles, stored, with_lookup
 from porchlight.llm.texts import chunks, or_empty
 from porchlight.llm.warc_format import (
     DamagedRecord,
+    content_headers,
     decode_records,
     encode_record,
     http_payload,
     http_response,
+    page_text,
     payload_digest,
 )
 from porchlight.operators.keyed import first_per_key
@@ -45,12 +47,15 @@ _RECORD = pa.schema(
         "refers_to_record": pa.string(),
         "payload": pa.binary(),
         "payload_digest": pa.string(),
+        "content_type": pa.string(),
+        "content_encoding": pa.string(),
         "problem": pa.string(),
     }
 )
 _SEGMENT = pa.schema(
     {"origin": pa.string(), "number": pa.int64(), "headers": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
 )
+_CONTENT = ("payload", "payload_digest", "content_type", "content_encoding")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _SHA1_DIGEST = re.compile(r"sha1:([A-Z2-7]{32})")
@@ -116,9 +121,9 @@ def read_archives(files: DataFrame) -> DataFrame:
     """One row for each record in the files, with its segments put together and its payload freed of HTTP framing.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``, ``payload``,
-    ``payload_digest`` and ``problem``. A record with missing or conflicting segments, a wrong total length, broken
-    chunks or a wrong digest has a null payload, and ``problem`` says which. A revisit has no payload of its own.
-    A file that is cut off or is no archive fails the job.
+    ``payload_digest``, ``content_type``, ``content_encoding`` and ``problem``. A record with missing or conflicting
+    segments, a wrong total length, broken chunks or a wrong digest has a null payload, and ``problem`` says which.
+    A revisit has no payload of its own. A file that is cut off or is no archive fails the job.
     """
     whole = _read_files(files, _whole_records, _RECORD)
     with_segments = files.where(F.col("segments") > 0) if "segments" in files.columns else files
@@ -127,7 +132,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     return whole.unionByName(ordered.mapInArrow(lambda rows: _batches(_reassemble(rows), _RECORD), whole.schema))
 
 
-def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload", "payload_digest")) -> DataFrame:
+def resolve_revisits(records: DataFrame, inherited: Sequence[str] = _CONTENT) -> DataFrame:
     """Give each revisit the ``inherited`` columns of the record it refers to, and that page's id as ``refers_to``.
 
     A revisit whose original is not among the records gets the problem ``original missing``.
@@ -148,6 +153,23 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",
     return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long")).union(resolved)
 
 
+def as_pages(records: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of the records whose payload is HTML, decompressed and decoded.
+
+    A record without a page id gets a hash of its record id. ``html`` is null where the payload cannot be decompressed.
+    Damaged records and unresolved revisits have no payload, and so give no page.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(contents: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, contents), "payload"):
+            yield pa.array([page_text(**content) for content in chunk.to_pylist()], pa.string())
+
+    is_html = F.col("payload").isNotNull() & F.col("content_type").rlike(r"(?i)^(text/html|application/xhtml\+xml)")
+    html = decoded(F.struct("payload", "content_type", "content_encoding")).alias("html")
+    return records.where(is_html).select(F.coalesce("page_id", F.xxhash64("record_id")).alias("page_id"), "url", html)
+
+
 def _write_files(folder: str, date: str, layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = open_store(folder)
     captures = (row for chunk in chunks(batches, "payload") for row in chunk.to_pylist())
@@ -262,8 +284,10 @@ def _decoded(headers: dict[str, str], block: bytes, problem: str | None = None)
     }
     if problem or record["record_type"] == "revisit":
         return record
+    is_http = headers.get("content-type", "").startswith("application/http")
+    record |= content_headers(block) if is_http else {"content_type": headers.get("content-type")}
     try:
-        payload = http_payload(block) if headers.get("content-type", "").startswith("application/http") else block
+        payload = http_payload(block) if is_http else block
     except DamagedRecord as damage:
         return {**record, "problem": str(damage)}
     digest, declared = payload_digest(payload), _SHA1_DIGEST.fullmatch(headers.get("warc-payload-digest", ""))

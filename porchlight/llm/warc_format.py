@@ -5,12 +5,21 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
+import pyarrow as pa
+
 _CRLF = b"\r\n"
 _MAX_HEADER_LINE = 1 << 20
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+_CONTENT_HEADER = re.compile(rb"^content-(type|encoding):([^\r\n]*)", re.IGNORECASE | re.MULTILINE)
+_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+# HTML requires a page to declare its charset within this many bytes.
+_DECLARATION_BYTES = 1024
+# HTTP content codings, and the Arrow codecs that undo them.
+_CODECS = {"identity": None, "gzip": "gzip", "x-gzip": "gzip", "deflate": "gzip", "br": "brotli", "zstd": "zstd"}
 
 
 class DamagedRecord(ValueError):
@@ -74,3 +83,27 @@ def http_payload(message: bytes) -> bytes:
             break
         parts.append(body[start : start + size])
     raise DamagedRecord("broken chunk framing")
+
+
+def content_headers(message: bytes) -> dict[str, str]:
+    """The ``content_type`` and ``content_encoding`` of an HTTP message, as far as it declares them."""
+    declared = _CONTENT_HEADER.findall(message.partition(2 * _CRLF)[0])
+    return {f"content_{name.lower().decode()}": value.strip().decode(errors="replace") for name, value in declared}
+
+
+def page_text(payload: bytes, content_type: str, content_encoding: str | None) -> str | None:
+    """A payload decompressed and decoded, or None if its content coding is unknown or damaged.
+
+    The charset is that of the content type, else the one that the page declares, else UTF-8. Bytes that do not fit
+    it become U+FFFD.
+    """
+    try:
+        for coding in reversed((content_encoding or "").lower().replace(",", " ").split()):
+            payload = pa.input_stream(pa.py_buffer(payload), _CODECS[coding]).read()
+    except (KeyError, OSError):
+        return None
+    for charset in _CHARSET.findall(b"%b %b" % (content_type.encode(), payload[:_DECLARATION_BYTES])):
+        with suppress(LookupError, UnicodeError):
+            # Encoding once more refuses the lone surrogates that a few codecs can produce.
+            return payload.decode(charset.decode(), "replace").encode().decode("utf-8-sig")
+    return payload.decode("utf-8-sig", "replace")

@@ -1,12 +1,14 @@
 import gzip
 import io
+import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from porchlight.llm import plans, plans_sql, staging
-from porchlight.llm.warc import Layout, find_archives, read_archives, resolve_revisits, write_archives
+from porchlight.llm.warc import Layout, as_pages, find_archives, read_archives, resolve_revisits, write_archives
 from porchlight.llm.warc_format import DamagedRecord, decode_records, encode_record, http_payload, http_response
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, with_clashing_columns
@@ -94,6 +96,34 @@ def test_damaged_records_say_what_is_wrong(spark, tmp_path):
     }
 
 
+def test_pages_of_another_crawler_are_decompressed_and_decoded(spark, tmp_path):
+    text, declared = "<p>Café</p>", "<meta charset='latin-1'>Café"
+    # Made-up responses: the content type and further headers, the body and the page that is expected.
+    responses = {
+        "gzip": ("text/html\r\nContent-Encoding: GZIP", gzip.compress(text.encode()), text),
+        "deflate": ("text/html\r\ncontent-encoding: deflate", zlib.compress(text.encode()), text),
+        "twice": ("text/html\r\nContent-Encoding: br, gzip", gzip.compress(pa.compress(text.encode(), "brotli")), text),
+        "header": ('Text/HTML; charset="windows-1252"', text.encode("cp1252"), text),
+        "meta": ("text/html; charset=no-such", declared.encode("latin-1"), declared),
+        "unfit": ("text/html", text.encode("cp1252"), "<p>Caf\ufffd</p>"),
+        "surrogate": ("text/html; charset=utf-7", b"+2AA-", "+2AA-"),
+        "torn": ("text/html\r\nContent-Encoding: gzip", b"no gzip", None),
+        "unknown": ("text/html\r\nContent-Encoding: no-such", b"x", None),
+    }
+
+    def record(url, content_type, body):
+        headers = {"WARC-Record-ID": url, "WARC-Target-URI": url, "Content-Type": "application/http"}
+        return encode_record(headers, f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\n\r\n".encode() + body, 1)
+
+    records = [record(url, content_type, body) for url, (content_type, body, _) in responses.items()]
+    revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "again", "WARC-Target-URI": "again", "WARC-Refers-To": "gzip"}
+    records += [record("picture", "image/png", b"x"), encode_record(revisit, b"", 1)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    pages = as_pages(resolve_revisits(read_archives(find_archives(spark, str(tmp_path))))).collect()
+    assert {page.url: page.html for page in pages} == {url: row[2] for url, row in responses.items()} | {"again": text}
+    assert len({page.page_id for page in pages}) == len(pages)
+
+
 def test_no_rows(spark, tmp_path):
     files = write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert resolve_revisits(read_archives(files)).collect() == []
