@@ -71,19 +71,22 @@ def filtered_search(
 def nearest_others(entries: DataFrame, entry_id: str, count: int = RESULTS, options: JoinOptions = EXACT) -> DataFrame:
     """For every entry its ``count`` closest other entries: ``result_rank``, ``neighbor_id`` and ``score``.
 
-    Entries with the same vector are searched for once. As ties go to the smaller id, only the first
+    Entries with the same vector are scored once. As ties go to the smaller id, only the first
     ``count + 1`` of them can be anyone's neighbor, so a vector with many copies adds no work.
     """
     keyed = materialize(entries.select(entry_id, "embedding", fingerprint("embedding").alias("key")))
-    foremost = materialize(first_per_key(keyed, ["key"], [entry_id], count + 1, "_copy"))
-    probes = foremost.where(F.col("_copy") == 1).select(
-        F.lit("").alias("space"), "key", F.lit(NO_THRESHOLD).alias("threshold"), "embedding"
+    vectors = (
+        first_per_key(keyed, ["key"], [entry_id], count + 1, "_copy")
+        .groupBy("key")
+        .agg(F.first("embedding").alias("embedding"), F.collect_list(entry_id).alias("match"))
+        .withColumns({"space": F.lit(""), "threshold": F.lit(NO_THRESHOLD), "position": F.array_min("match")})
     )
-    neighbor = F.struct("result_rank", F.col("position").alias("neighbor_id"), "score")
+    neighbor = F.struct((-F.col("score")).alias("rank"), "neighbor_id", "score")
     closest = (
-        best_matches(probes, as_targets(foremost, entry_id), count + 1, options)
+        best_matches(vectors, vectors, count + 1, options)
+        .withColumn("neighbor_id", F.explode("match"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(neighbor)).alias("closest"))
+        .agg(F.slice(F.sort_array(F.collect_list(neighbor)), 1, count + 1).alias("closest"))
     )
     sizes = keyed.groupBy("key").agg(F.count("*").alias("copies"))
     others = F.slice(F.filter("closest", lambda found: found["neighbor_id"] != F.col(entry_id)), 1, count)

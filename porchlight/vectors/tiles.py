@@ -55,8 +55,11 @@ def score_spaces(
 
     A side is stored and measured, and broadcast if it fits; if neither does, both are cut into tiles. Either way
     each side is computed once. ``few_probes`` says that the probes are the side to try first, and ``stored`` that
-    both sides are already cheap to read again.
+    both sides are already cheap to read again. Pass the same DataFrame twice to join vectors with each other: they
+    are then stored and measured once, and two parts of them meet in one tile instead of two.
     """
+    if probes is targets:
+        return _score_among(probes if stored else materialize(probes), reducer, options)
     sides = {True: probes, False: targets}
     for is_probes in (few_probes, not few_probes):
         if not stored:
@@ -66,6 +69,12 @@ def score_spaces(
     return _score_by_tiles(sides[True], sides[False], reducer, options)
 
 
+def _score_among(vectors: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
+    if _fits_broadcast(vectors, options):
+        return _stream_past(vectors, vectors.toArrow(), reducer, small_is_probes=False)
+    return _score_by_tiles(vectors, vectors, reducer, options)
+
+
 def _fits_broadcast(side: DataFrame, options: JoinOptions) -> bool:
     payload = F.to_json(F.struct(*side.drop("embedding").columns))
     rows, size = side.agg(F.count("*"), F.sum(4 * F.size("embedding") + F.octet_length(payload))).first()
@@ -76,8 +85,10 @@ def _score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opt
     """Cut each space's probes into lanes and its targets into shards, and score lane against shard.
 
     A tile holds about ``tile_rows`` vectors of each side at most, however large its space is, and
-    fewer where that is needed to give every core several tiles.
+    fewer where that is needed to give every core several tiles. If both sides are the same, so are
+    lanes and shards, and a tile also does the work of its mirror image.
     """
+    mirrored = probes is targets
     probe_counts = probes.groupBy("space").agg(F.count("*").alias("probes"))
     sizes = materialize(probe_counts.join(targets.groupBy("space").agg(F.count("*").alias("targets")), "space"))
     spaces, pairs = sizes.agg(F.count("*"), F.sum(F.col("probes").cast("double") * F.col("targets"))).first()
@@ -100,6 +111,8 @@ def _score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opt
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop("lanes", "shards")
         )
+        if mirrored:
+            dealt = dealt.where(F.col("lane") <= F.col("shard"))
         # Renaming gives the sides columns of their own, also where both come from one table.
         return dealt.toDF(*dealt.columns).repartition(tasks, *tile)
 
@@ -109,9 +122,11 @@ def _score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, opt
         if not len(lane) or not len(shard):
             return nothing
         blocks = [Block.of(table) for side in (lane, shard) for table in _split_by_space(side).values()]
-        return reducer.run(*blocks).cast(nothing.schema)
+        has_mirror = mirrored and lane["lane"][0] != lane["shard"][0]
+        orders = (blocks, blocks[::-1]) if has_mirror else (blocks,)
+        return pa.concat_tables(reducer.run(*order).cast(nothing.schema) for order in orders)
 
-    by_lane = deal(probes, "key", "lane", "shard").groupBy(*tile)
+    by_lane = deal(probes, "position" if mirrored else "key", "lane", "shard").groupBy(*tile)
     by_shard = deal(targets, "position", "shard", "lane").groupBy(*tile)
     return by_lane.cogroup(by_shard).applyInArrow(score_tile, reducer.schema)
 

@@ -4,8 +4,11 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from porchlight.vectors import leaders
 from porchlight.vectors.index import SearchIndex
@@ -13,6 +16,7 @@ from porchlight.vectors.joins import NO_THRESHOLD, best_matches
 from porchlight.vectors.leaders import find_leaders, first_rows, replay, with_cells
 from porchlight.vectors.neighbors import filtered_search, nearest_others, search
 from porchlight.vectors.options import APPROXIMATE, EXACT, CellSearch, JoinOptions
+from porchlight.vectors.tiles import Reducer, score_spaces
 from tests import brute_force
 from tests.builders import at_angle, clustered_vectors, frame
 from tests.helpers import assert_same_rows, column
@@ -64,7 +68,8 @@ def test_an_empty_side_or_another_space_matches_nothing(spark, options):
         assert best_matches(probes, targets, options=options).collect() == []
 
 
-def test_large_sides_are_computed_once_and_never_collected(spark):
+@pytest.mark.parametrize("sides", [1, 2])
+def test_large_sides_are_computed_once_and_never_collected(spark, sides):
     computed = spark.sparkContext.accumulator(0)
 
     def count_rows(batches):
@@ -74,11 +79,25 @@ def test_large_sides_are_computed_once_and_never_collected(spark):
 
     vectors = numbered(spark, clustered_vectors(3, 100, dimensions=16))
     counted = vectors.mapInArrow(count_rows, vectors.schema)
+    targets = counted if sides == 1 else counted.select("*")
     refuse = {"side_effect": AssertionError("gathered in one place")}
     with patch.object(type(counted), "toArrow", **refuse), patch.object(type(counted), "limit", **refuse):
         with patch.object(type(counted), "first", lambda rows: rows.collect()[0]):
-            assert len(best_matches(counted, counted, options=ROUTES["tiles"]).collect()) == 100
-    assert computed.value == 200
+            assert len(best_matches(counted, targets, options=ROUTES["tiles"]).collect()) == 100
+    assert computed.value == 100 * sides
+
+
+def test_a_self_join_meets_every_pair_once_and_both_ways_in_one_task(spark):
+    def meetings(probes, targets):
+        left, right = (grid.ravel() for grid in np.meshgrid(probes.column("key"), targets.column("key")))
+        return pa.table({"left": left, "right": right, "task": np.full(len(left), TaskContext.get().partitionId())})
+
+    vectors = numbered(spark, clustered_vectors(7, 100, dimensions=16))
+    reducer = Reducer(meetings, StructType.fromDDL("left long, right long, task long"))
+    met = score_spaces(vectors, vectors, reducer, ROUTES["many tiles"]).collect()
+    task_of = {(row.left, row.right): row.task for row in met}
+    assert len(met) == len(task_of) == 100 * 100 and len(set(task_of.values())) > 4
+    assert all(task == task_of[right, left] for (left, right), task in task_of.items())
 
 
 def test_even_a_small_approximate_join_looks_only_in_its_cells(spark):
