@@ -10,7 +10,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import NamedTuple
+from functools import cached_property
+from importlib import import_module
+from importlib.util import find_spec
+from typing import Any, NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -47,12 +50,18 @@ def open_store(root: str) -> "Store":
     """Connect to the store at ``root``."""
     root = root.replace("s3a://", "s3://", 1)
     if root in _CLOUD_ROOTS:
-        return Store(getattr(fs, _CLOUD_ROOTS[root])())
+        return _cloud_store(getattr(fs, _CLOUD_ROOTS[root])(), "")
     if urlsplit(root).scheme in ("", "file"):
         return MountedStore(root.removeprefix("file:").removeprefix("//"))
     files, base = fs.FileSystem.from_uri(root)
-    kind = Store if files.type_name in ("s3", "gcs") else FolderStore
-    return kind(fs.SubTreeFileSystem(base, files))
+    if files.type_name in ("s3", "gcs"):
+        return _cloud_store(files, base)
+    return FolderStore(fs.SubTreeFileSystem(base, files))
+
+
+def _cloud_store(files: fs.FileSystem, base: str) -> "Store":
+    inside = fs.SubTreeFileSystem(base, files) if base else files
+    return PagedS3Store(inside, base) if files.type_name == "s3" and find_spec("boto3") else Store(inside)
 
 
 class Store:
@@ -101,6 +110,31 @@ class Store:
         return path
 
 
+class PagedS3Store(Store):
+    """A store under ``base`` in S3 that is listed page by page through boto3. Arrow would hold a whole folder."""
+
+    def __init__(self, files: fs.FileSystem, base: str):
+        super().__init__(files)
+        self._base = base.strip("/")
+
+    @cached_property
+    def _paginator(self) -> Any:
+        return import_module("boto3").client("s3").get_paginator("list_objects_v2")
+
+    def children(self, folder: str) -> Iterator[Child]:
+        if self._files.get_file_info(folder).type != fs.FileType.Directory:
+            return
+        bucket, _, prefix = f"{self._base}/{folder}/".lstrip("/").partition("/")
+        for page in self._paginator.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/"):
+            # An empty name is the folder's own marker, or comes from a doubled slash.
+            for inner in page.get("CommonPrefixes", ()):
+                if name := inner["Prefix"].removeprefix(prefix).rstrip("/"):
+                    yield Child(f"{folder}/{name}")
+            for found in page.get("Contents", ()):
+                if name := found["Key"].removeprefix(prefix):
+                    yield Child(f"{folder}/{name}", found["Size"], found["LastModified"])
+
+
 class FolderStore(Store):
     """A store on a file system, where an object is the file ``<root>/<bucket>/<key>``.
 
