@@ -50,13 +50,14 @@ def test_texts_print_lists_nulls_and_absent_fields(spark):
 
 def test_inserted_values_are_not_expanded_again(spark):
     rows = frame(spark, "a string, b int", [("{b} $1 \\ %s", 3)])
-    flag = Flag("f", (), 0.9, '{a}\n{b}{b} {"json": 1} {}')
-    assert fan_out(rows, [flag]).first().prompt == '{b} $1 \\ %s\n33 {"json": 1} {}'
+    flag = Flag("f", (), 0.9, '{a}\n{b}{b} {"json": {b}} {}')
+    assert fan_out(rows, [flag]).first().prompt == '{b} $1 \\ %s\n33 {"json": 3} {}'
 
 
-def test_unknown_placeholder_fails_before_any_row(spark):
-    with pytest.raises(ValueError, match="absent"):
-        fan_out(frame(spark, "a string", []), [Flag("f", (), 0.9, "{a} {absent}")])
+@pytest.mark.parametrize("name", ["absent", '"json": 1'])
+def test_unknown_placeholder_fails_before_any_row(spark, name):
+    with pytest.raises(ValueError, match=name):
+        fan_out(frame(spark, "a string", []), [Flag("f", (), 0.9, "{a} {" + name + "}")])
 
 
 def test_no_flags_give_no_rows(spark):
