@@ -3,16 +3,13 @@
 The model is a folder of tries of bounded size. An n-gram's shard is chosen by its last two words, or by its last
 word if that is rare, so that one shard knows all that a token's probability needs and a frequent word is spread over
 all of them. Only a bounded list of frequent words goes to every task. N-grams travel to their shards in compressed
-blocks, one for each chunk of texts and shard, and sums per text travel back.
+blocks, and sums per text travel back; see :mod:`porchlight.llm.ngram_routing`.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
-from typing import Any
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -27,7 +24,6 @@ from porchlight.llm.ngram_counts import (
     END_KEY,
     Lexicon,
     Smoothing,
-    by_shard,
     mixed,
     ngrams_at,
     pack,
@@ -35,6 +31,7 @@ from porchlight.llm.ngram_counts import (
     tokenize,
     unpack,
 )
+from porchlight.llm.ngram_routing import COUNTS, FAN_OUT, MESSAGE, Bundle, Lanes, Sums, bundles, by_address, counted
 from porchlight.llm.ngram_trie import NgramTrie, build_trie
 from porchlight.llm.staging import releasing_shuffles
 from porchlight.llm.texts import chunks, ids_and_texts, owners_of
@@ -44,8 +41,6 @@ from porchlight.sources.files import create_json, qualified, read_json
 TOKENS_PER_SHARD = 1_000_000
 CHUNK_BYTES = 12 << 20
 
-_BLOCK = pa.schema({"shard": pa.int64(), "salt": pa.int64(), "block": pa.binary()})
-_MESSAGE = pa.schema({"shard": pa.int64(), "chunk": pa.int64(), "block": pa.binary(), "doc_ids": pa.list_(pa.int64())})
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _PAIRS_PER_CHUNK = 1000
 
@@ -107,12 +102,14 @@ def train_model(
     *,
     tokens_per_shard: int = TOKENS_PER_SHARD,
     chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> NgramModel:
     """Count all n-grams of all texts and store the model in a new folder that executors share.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per row. A null text
     is empty, and repeated rows count every time. Words are told apart by 63-bit hashes. The two sizes set how much
     memory a task needs and do not affect any score; raise both on large executors, to get fewer and larger blocks.
+    With more shards than ``fan_out``, blocks are relayed in a further shuffle, which changes no count.
     """
     if smoothing.order < 2:
         raise ValueError("the order must be at least 2")
@@ -129,8 +126,9 @@ def train_model(
     hot_pairs = counts.where(F.col("is_pair") & (F.col("count") > tokens_per_shard))
     hot_shards = hot_pairs.groupBy(F.col("key") % model.shards).agg(F.ceil(F.sum("count") / tokens_per_shard))
     salts = dict(hot_shards.collect())
-    schema = from_arrow_schema(_BLOCK)
-    blocks = texts.mapInArrow(partial(_training_blocks, model, salts, chunk_bytes), schema)
+    schema, lanes = from_arrow_schema(COUNTS), Lanes.of(model.shards, smoothing.order, fan_out)
+    by_lane = texts.mapInArrow(partial(_training_blocks, model, lanes, salts, chunk_bytes), schema)
+    blocks = lanes.relay_counts(by_lane, salts)
     every_shard = spark.range(model.shards).select(F.col("id").alias("shard"), F.lit(0).cast("long").alias("salt"))
     dealt = blocks.unionByName(every_shard, allowMissingColumns=True).repartition("shard", "salt")
     unfinished = dealt.sortWithinPartitions("shard").mapInArrow(partial(_merge_blocks, model, set(salts)), schema)
@@ -153,19 +151,21 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(qualified(spark, folder), settings["shards"], smoothing, lexicon)
 
 
-def score_texts(docs: DataFrame, model: NgramModel, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: NgramModel, *, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability as ``score``.
 
     ``base_score`` is the same under the unigrams alone. A null or empty text is the end token. Repeated rows and rows
     without an id are scored like any others. A model of no texts gives every text the score 0.
     """
-    schema = from_arrow_schema(_MESSAGE)
+    schema, lanes = from_arrow_schema(MESSAGE), Lanes.of(model.shards, model.smoothing.order, fan_out)
     # Sorting gives a repeated task the same chunks, whatever the order in which its rows arrive.
     texts = ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
-    questions = texts.mapInArrow(partial(_questions, model, chunk_bytes), schema)
+    questions = lanes.relay_questions(texts.mapInArrow(partial(_questions, model, lanes, chunk_bytes), schema))
     # Any task can open any shard, so Spark is free to split the blocks of a busy one.
     dealt = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = dealt.mapInArrow(partial(_answers, model), schema)
+    answers = lanes.relay_answers(dealt.mapInArrow(partial(_answers, model), schema))
     step = model.smoothing.step
     return answers.groupBy("chunk").applyInArrow(lambda parts: _totals(parts, step), _SCORES)
 
@@ -198,22 +198,21 @@ def _tally(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _training_blocks(
-    model: NgramModel, salts: dict[int, int], chunk_bytes: int, batches: Iterable[pa.RecordBatch]
+    model: NgramModel, lanes: Lanes, salts: dict[int, int], chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
     for chunk in chunks(batches, "text", chunk_bytes):
         ids, shards, _ = model.route(chunk["text"])
         blocks = []
-        for shard, places in by_shard(shards):
-            rows = np.vstack([ngrams_at(ids, places, model.smoothing.order), np.ones_like(places)])
-            blocks.append({"shard": shard, "salt": task % salts.get(shard, 1), "block": pack(summed(rows))})
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
+        for lane, places, address in lanes.cut(shards):
+            rows = np.vstack([*address, ngrams_at(ids, places, model.smoothing.order), np.ones_like(places)])
+            blocks.append(counted(lane, rows, salts))
+        yield pa.RecordBatch.from_pylist(blocks, COUNTS)
 
 
 def _merge_blocks(model: NgramModel, salted: set[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write the shards whose blocks are all here, and pass on the sums of the ``salted`` ones."""
     height = model.smoothing.order + 1
-    for shard, messages in groupby(_rows(batches), itemgetter("shard")):
+    for shard, messages in by_address(batches):
         parts, waiting = [np.empty((height, 0), np.int64)], 0
         for message in messages:
             if message["block"] is not None:
@@ -225,11 +224,13 @@ def _merge_blocks(model: NgramModel, salted: set[int], batches: Iterable[pa.Reco
         if shard not in salted:
             model.write_shard(shard, parts)
         elif parts.size:
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "block": pack(summed(parts))}], _BLOCK)
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "block": pack(summed(parts))}], COUNTS)
 
 
-def _questions(model: NgramModel, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's n-grams by shard, and a message with its ids and what the listed words settle by themselves."""
+def _questions(
+    model: NgramModel, lanes: Lanes, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each chunk's n-grams by lane, and a message with its ids and what the listed words settle by themselves."""
     for number, chunk in enumerate(chunks(batches, "text", chunk_bytes), TaskContext.get().partitionId() << 32):
         ids, shards, bounds = model.route(chunk["text"])
         owners, is_listed = owners_of(bounds), ids < len(model.lexicon.keys)
@@ -238,33 +239,27 @@ def _questions(model: NgramModel, chunk_bytes: int, batches: Iterable[pa.RecordB
         log_probabilities = np.log10(model.lexicon.probabilities(model.lexicon.counts))
         known = model.lexicon.counts > 0
         sums = (total(column.take(listed)) for column in (known, log_probabilities, model.listed_values))
-        settled = _pack_sums(np.arange(len(chunk)), np.diff(bounds), *sums)
+        settled = Sums(np.diff(bounds), *sums).to_block(np.arange(len(chunk)))
         messages = [{"shard": ~number, "chunk": number, "block": settled, "doc_ids": chunk["doc_id"].to_pylist()}]
-        for shard, places in by_shard(shards):
-            rows = np.vstack([ngrams_at(ids, places, model.smoothing.order), np.diff(owners[places], prepend=0)])
-            messages.append({"shard": shard, "chunk": number, "block": pack(rows)})
-        yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
+        for lane, places, address in lanes.cut(shards):
+            ngrams = ngrams_at(ids, places, model.smoothing.order)
+            rows = np.vstack([*address, ngrams, np.diff(owners[places], prepend=0)])
+            messages.append({"shard": lane, "chunk": number, "block": pack(rows)})
+        yield pa.RecordBatch.from_pylist(messages, MESSAGE)
 
 
 def _answers(model: NgramModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, messages in groupby(_rows(batches), itemgetter("shard")):
+    for shard, messages in by_address(batches):
         if shard < 0:
-            yield pa.RecordBatch.from_pylist(list(messages), _MESSAGE)
+            yield pa.RecordBatch.from_pylist(list(messages), MESSAGE)
             continue
-        trie, blocks, waiting = model.open_shard(shard), {}, 0
-        for message in messages:
-            blocks[message["chunk"]] = rows = unpack(message["block"], model.smoothing.order + 1)
-            waiting += rows.shape[1]
-            if waiting >= TOKENS_PER_SHARD // 2:
-                yield _answer(model, trie, blocks)
-                blocks, waiting = {}, 0
-        if blocks:
-            yield _answer(model, trie, blocks)
+        trie = model.open_shard(shard)
+        yield from map(partial(_answer, model, trie), bundles(messages, model.smoothing.order + 1))
 
 
-def _answer(model: NgramModel, trie: NgramTrie, blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+def _answer(model: NgramModel, trie: NgramTrie, bundle: Bundle) -> pa.RecordBatch:
     """What one shard adds to the texts of some chunks: its rare words, and each gain from a longer match."""
-    ids = np.hstack([rows[:-1] for rows in blocks.values()])
+    ids = np.hstack([rows[:-1] for _, rows in bundle])
     ngrams, rare = trie.positions(ids), np.flatnonzero(ids[0] >= trie.listed)
     counts = trie.rare_counts[np.maximum(ngrams[0][rare] - trie.listed, 0)] * (ngrams[0][rare] >= 0)
     known, base, steps = columns = np.zeros((3, ids.shape[1]))
@@ -274,31 +269,17 @@ def _answer(model: NgramModel, trie: NgramTrie, blocks: dict[int, np.ndarray]) -
     words = ngrams[0][matched]
     steps[matched] = values - model.listed_values.take(words, mode="clip") * (words < trie.listed)
     messages, start = [], 0
-    for chunk, rows in blocks.items():
+    for chunk, rows in bundle:
         owners, stop = np.cumsum(rows[-1]), start + rows.shape[1]
         texts = np.flatnonzero(np.bincount(owners))
         sums = (np.bincount(owners, column[start:stop])[texts] for column in columns)
-        messages.append({"chunk": chunk, "block": _pack_sums(texts, np.zeros_like(texts), *sums)})
+        messages.append({"chunk": chunk, "block": Sums(np.zeros_like(texts), *sums).to_block(texts)})
         start = stop
-    return pa.RecordBatch.from_pylist(messages, _MESSAGE)
-
-
-def _pack_sums(texts: np.ndarray, tokens: np.ndarray, known: np.ndarray, base: np.ndarray, steps: np.ndarray) -> bytes:
-    whole = [np.diff(texts, prepend=0), tokens, known.astype(np.int64), steps.astype(np.int64)]
-    return pack(np.stack([*whole, base.view(np.int64)]))
+    return pa.RecordBatch.from_pylist(messages, MESSAGE)
 
 
 def _totals(parts: pa.Table, step: float) -> pa.Table:
     doc_ids = parts["doc_ids"].drop_null()[0].values
-    whole, base = np.zeros((3, len(doc_ids)), np.int64), np.zeros(len(doc_ids))
-    for block in sorted(parts["block"].to_pylist()):
-        rows = unpack(block, 5)
-        texts = np.cumsum(rows[0])
-        whole[:, texts] += rows[1:4]
-        base[texts] += rows[4].view(float)
-    tokens, known, score = whole[0], whole[1], whole[2] * step
+    tokens, known, base, steps = Sums.of_blocks(parts["block"], len(doc_ids))
+    score = steps * step
     return pa.table({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known, "base_score": base, "score": score})
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    return (row for chunk in chunks(batches, "block") for row in chunk.to_pylist())

@@ -13,6 +13,7 @@ from porchlight.llm import plans, plans_sql
 from porchlight.llm.elias_fano import EliasFano, PackedIntegers
 from porchlight.llm.language_model import load_model, score_texts, train_model
 from porchlight.llm.ngram_counts import Smoothing, pack, unpack
+from porchlight.llm.ngram_routing import FAN_OUT, Lanes
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 TRAINING = [*ODD_ROWS, *((100 + n, prose(n, 150)) for n in range(20))]
@@ -80,11 +81,13 @@ def test_the_formula_is_a_distribution():
         assert sum(model.probability(word, contexts) for word in [*model.words, b"unseen"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 2], ids=["direct", "relayed"])
 @pytest.mark.parametrize("smoothing", [Smoothing(step=1e-9), Smoothing(order=4, min_frequency=0.01, step=1e-9)])
-def test_sharded_tries_give_the_formula_on_odd_rows(spark, tmp_path, smoothing):
-    train_model(documents(spark, TRAINING), str(tmp_path), smoothing, tokens_per_shard=5000, chunk_bytes=3000)
+def test_sharded_tries_give_the_formula_on_odd_rows(spark, tmp_path, smoothing, fan_out):
+    sizes = {"tokens_per_shard": 5000, "chunk_bytes": 3000, "fan_out": fan_out}
+    train_model(documents(spark, TRAINING), str(tmp_path), smoothing, **sizes)
     docs = with_clashing_columns(documents(spark, SCORED))
-    found = score_texts(docs, load_model(spark, str(tmp_path)), chunk_bytes=5000).collect()
+    found = score_texts(docs, load_model(spark, str(tmp_path)), chunk_bytes=5000, fan_out=fan_out).collect()
     plain, expected = PlainModel([text for _, text in TRAINING], smoothing), []
     for doc_id, text in SCORED:
         events = list(histories(text, smoothing.order))
@@ -104,6 +107,16 @@ def test_sharding_changes_no_score(spark, tmp_path):
     assert not model.open_shard(0).levels[1].values.words.flags.writeable
 
 
+@pytest.mark.parametrize("shards", [FAN_OUT, FAN_OUT + 1, 20_000_000])
+def test_no_step_cuts_its_ngrams_into_more_blocks_than_the_fan_out(shards):
+    lanes = Lanes.of(shards, 3, FAN_OUT)
+    targets = np.random.default_rng(0).integers(0, shards, 200_000).astype(np.min_scalar_type(shards))
+    blocks = list(lanes.cut(targets))
+    assert max(len(blocks), lanes.width) <= FAN_OUT
+    assert sum(len(places) for _, places, _ in blocks) == len(targets)
+    assert all((lane * lanes.width + sum(address) == targets[places]).all() for lane, places, address in blocks)
+
+
 def test_plan_matches_sql_and_beats_its_unigrams(spark, data_dir, duck):
     found = sorted(plans.language_model_scores(spark, data_dir).collect())
     folds = [{"doc_id": row.doc_id, "held_out": zlib.crc32(b"%d" % row.doc_id) % 10 == 0} for row in found]
@@ -117,3 +130,8 @@ def test_no_rows(spark, tmp_path):
     model = train_model(documents(spark, []), str(tmp_path))
     assert score_texts(documents(spark, [(1, "two words")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_no_rows_to_relay(spark, tmp_path):
+    model = train_model(documents(spark, [(1, "a b c")]), str(tmp_path), tokens_per_shard=1, fan_out=2)
+    assert score_texts(documents(spark, []), model, fan_out=2).collect() == []
