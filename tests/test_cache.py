@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from porchlight.cache.inputs import live_entries
+from porchlight.cache.inputs import accepted_requests, live_entries
 from porchlight.cache.lookup import look_up
 from porchlight.cache.refresh import refresh_answers, served_decisions
 from porchlight.cache.store import SemanticCache
@@ -14,6 +14,7 @@ from porchlight.cache.tuning import calibrate_thresholds
 from porchlight.cache.upkeep import conflicts, redundancy
 from porchlight.models.encoders import OFFLINE_ENCODER, WordCountEncoder
 from porchlight.operators.tags import hit_statistics
+from porchlight.sources.inputs import load_flags, load_table
 from porchlight.vectors.options import APPROXIMATE, EXACT, JoinOptions
 from tests import brute_force
 from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, RecordingClient, at_angle, clustered_vectors, frame, request
@@ -109,6 +110,16 @@ def test_a_late_request_of_a_served_month_is_decided(spark, tmp_path, six_reques
     assert column(cache.entries(), "source_request_id") == [1, 3, 6]
 
 
+def test_half_a_month_and_then_all_of_it_equal_the_month_at_once(spark, tmp_path, large_data_dir):
+    flags = load_flags(spark, large_data_dir)
+    march = load_table(spark, large_data_dir, "flag_requests").where(F.month("requested_at") == 3)
+    in_parts, at_once = (SemanticCache(spark, str(tmp_path / name), flags) for name in ("in_parts", "at_once"))
+    early = in_parts.serve_by_month(march.where(F.dayofmonth("requested_at") <= 15)).count()
+    decisions = in_parts.serve_by_month(march)
+    assert 0 < early < decisions.count() == accepted_requests(march, flags).select("request_id").distinct().count()
+    assert outcomes(decisions) == outcomes(at_once.serve(march))
+
+
 def test_monthly_runs_equal_one_run_after_the_stored_entries(spark, tmp_path):
     vectors, stored = clustered_vectors(7, 260), 20
     entries = [(f"e{i:03d}", DOORMAN.name, None, True, None if i > 15 else i // 2, vectors[i]) for i in range(stored)]
