@@ -4,6 +4,7 @@ Placement follows Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packin
 binary values of little-endian unsigned 32-bit integers, the form in which a data loader maps them.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -25,6 +26,7 @@ PIECES_PER_GROUP = 16_384
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _CHUNK_BYTES = 32 << 20
 _NO_BIN = 1 << 40
+_LAST_RESORT = _NO_BIN // 2
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, *, length: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
@@ -63,19 +65,31 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
-def sum_of_squares(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
+def fewest_bins(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
+    """``sum_of_squares`` for items that are all known.
+
+    The plain rule opens bins to keep a variety of gaps for later items, which wastes room if those never come. Here
+    it may open at will either the bins that the total size needs anyway, or none, whichever ends with fewer.
+    """
+    packings = (sum_of_squares(sizes, capacity, free_bins) for free_bins in (math.ceil(sum(sizes) / capacity), 0))
+    return min(packings, key=lambda packing: max(packing[0], default=0))
+
+
+def sum_of_squares(sizes: Sequence[int], capacity: int, free_bins: float = math.inf) -> tuple[list[int], list[int]]:
     """The bin and the offset of each item, placed in turn so that the sum of ``open(gap) ** 2`` is least.
 
-    ``open(gap)`` counts the partly filled bins with that much room. Of equally good places the tightest wins.
+    ``open(gap)`` counts the partly filled bins with that much room. Of equally good places the tightest wins. Once
+    ``free_bins`` are in use, a new one is opened only for an item that fits nowhere else.
     """
     bins_with_gap = [[] for _ in range(capacity)]
     # What the sum gains when a bin leaves a gap or arrives at it. New bins and full ones are not counted.
     leaving, arriving = np.full(capacity + 1, _NO_BIN), np.ones(capacity + 1, np.int64)
-    leaving[capacity] = arriving[0] = 0
+    arriving[0] = 0
     bins, offsets, opened = [], [], 0
     for size in sizes:
         if not 0 < size <= capacity:
             raise ValueError(f"a piece of {size} tokens cannot go into a sequence of {capacity}")
+        leaving[capacity] = 0 if opened < free_bins else _LAST_RESORT
         left = int((leaving[size:] + arriving[:-size]).argmin())
         gap = left + size
         bins.append(opened if gap == capacity else bins_with_gap[gap].pop())
@@ -91,7 +105,7 @@ def sum_of_squares(sizes: Sequence[int], capacity: int) -> tuple[list[int], list
 def _pack_group(group: pa.Table, length: int) -> pa.Table:
     rows = group["row"].combine_chunks()
     rows = rows.take(pc.sort_indices(rows, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]))
-    bins, offsets = sum_of_squares(rows.field("length").to_pylist(), length)
+    bins, offsets = fewest_bins(rows.field("length").to_pylist(), length)
     first_id = group["group"][0].as_py() << 32
     return pa.table({"row": rows, "sequence_id": first_id + np.array(bins), "offset": np.array(offsets)})
 

@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from porchlight.llm import plans
-from porchlight.llm.packing import cut_pieces, join_sequences, pack_pieces, sum_of_squares
+from porchlight.llm.packing import cut_pieces, fewest_bins, join_sequences, pack_pieces, sum_of_squares
 from porchlight.llm.token_ids import TokenEncoder
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -35,21 +36,29 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
+@pytest.mark.parametrize("free_bins", [math.inf, 5, 0])
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.integers(1, 12), max_size=40))
-def test_each_item_goes_where_the_squares_are_least(sizes):
+def test_each_item_goes_where_the_squares_are_least(free_bins, sizes):
     gaps = {}
-    for size, chosen, offset in zip(sizes, *sum_of_squares(sizes, 12)):
+    for size, chosen, offset in zip(sizes, *sum_of_squares(sizes, 12, free_bins)):
         options = {}
         for place, gap in {**gaps, len(gaps): 12}.items():
             if gap >= size:
                 counts = Counter(left for left in {**gaps, place: gap - size}.values() if left)
                 options[place] = sum(count**2 for count in counts.values()), gap
+        if len(gaps) >= free_bins and len(options) > 1:
+            del options[len(gaps)]
         assert options[chosen] == min(options.values())
         assert offset == 12 - gaps.get(chosen, 12)
         gaps[chosen] = 12 - offset - size
 
 
+@pytest.mark.parametrize("sizes, needed", [([100] * 4000, 200), ([700] * 600 + [300] * 600, 300), ([], 0)])
+def test_many_copies_of_few_lengths_open_no_spare_bins(sizes, needed):
+    assert len(set(fewest_bins(sizes, 2048)[0])) == needed
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="13 tokens"):
         sum_of_squares([13], 12)
@@ -97,7 +106,7 @@ def test_plan_wastes_little(spark, data_dir, duck):
     assert_same_rows([piece[:5] for piece in placed], [(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
     lengths = sequence_lengths(placed)
     assert max(lengths) <= 2048
-    assert len(lengths) <= 1.02 * sum(lengths) / 2048
+    assert len(lengths) <= 1.01 * sum(lengths) / 2048
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
