@@ -25,16 +25,14 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
     """The ``keys`` and a ``fingerprint`` of four hexadecimal digits per sample, which depends on the text alone.
 
     Texts that are null or have no word share one fingerprint. Keys may be null. Rows that agree in keys and text
-    give one row, and no rows give none.
+    give one row, and no rows give none. Rows that are already partitioned by one of the keys are not shuffled.
     """
-    rows = docs.select(F.struct(*keys).alias("keys"), or_empty("text").alias("text"))
     carried = [f"key_{place}" for place in range(len(keys))]
+    rows = docs.select(*keys, or_empty("text")).toDF(*carried, "text")
     terms = _weighted_terms(rows.withColumn("content", F.xxhash64("text")))
-    drawn = terms.select(
-        *(F.col("keys")[key].alias(name) for key, name in zip(keys, carried)),
-        "content",
-        F.inline_outer("terms"),
-    ).withColumns({"log_weight": F.log("weight"), **_gamma_tables(docs.sparkSession)})
+    drawn = terms.select(*carried, "content", F.inline_outer("terms")).withColumns(
+        {"log_weight": F.log("weight"), **_gamma_tables(docs.sparkSession)}
+    )
     winners = F.array(*(F.min(F.expr(_candidate(sample))) for sample in range(samples)))
     tags = F.transform("winners", lambda winner: F.lpad(F.hex(winner.bitwiseAND(2**_TAG_BITS - 1)), _TAG_DIGITS, "0"))
     sampled = drawn.groupBy(*carried, "content").agg(winners.alias("winners"))

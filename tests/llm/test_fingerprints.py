@@ -51,5 +51,11 @@ def test_odd_rows(spark):
     assert not re.search("Arrow|Pandas|EvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_rows_partitioned_by_a_key_stay_where_they_are(spark):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(20)]).repartition(3, "doc_id")
+    before, after = (rows.select("doc_id", F.spark_partition_id()) for rows in (docs, fingerprints(docs, samples=2)))
+    assert_same_rows(after.collect(), before.collect())
+
+
 def test_no_rows(spark):
     assert fingerprints(documents(spark, []), samples=2).collect() == []
