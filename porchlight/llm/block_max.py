@@ -1,63 +1,119 @@
 """Exact nearest neighbors of sparse vectors through a block-max inverted index.
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), with blocks that span the same
-examples in every posting list, so that one matrix product bounds all of them.
+examples in every posting list, so that one matrix product bounds all of them. A list too short to reach half of the
+blocks has no maxima and is always read whole, so the index grows with its entries however many terms there are. The
+long lists are stored block by block, and within a block by example.
 """
 
 import numpy as np
 
-from porchlight.llm.texts import ranges
+from porchlight.llm.texts import bounds_of, ranges
 
 BLOCK = 64
 
-_FIRST_BLOCKS = 4
+_FIRST_BLOCKS = 16
 _DECIMALS = 9
 
 
 class BlockMaxIndex:
-    """Posting lists of ``(example, term, weight)`` entries with positive weights."""
+    """Posting lists of ``(example, term, weight)`` entries with positive weights, given in order of example."""
 
     def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int):
-        # Examples with the same heaviest term share blocks, which makes the blocks' bounds tell them apart.
-        heaviest_first = np.lexsort((terms, -weights, examples))
-        present, first = np.unique(examples[heaviest_first], return_index=True)
-        layout = np.lexsort((-weights[heaviest_first][first], terms[heaviest_first][first]))
-        self._examples = present[layout]
-        slots = np.argsort(layout)[np.searchsorted(present, examples)]
+        lengths, sizes = tally(terms, term_count), tally(examples, int(examples.max(initial=0)) + 1)
+        present = np.flatnonzero(sizes)
+        starts, sizes = bounds_of(sizes)[present], sizes[present]
         self._blocks = -(-len(present) // BLOCK)
-        lists = terms * self._blocks + slots // BLOCK
-        order = np.argsort(lists, kind="stable")
-        self._lanes, self._weights = slots[order] % BLOCK, weights[order]
-        self._starts = np.searchsorted(lists[order], np.arange(term_count * self._blocks + 1))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima, (terms, slots // BLOCK), weights)
+        is_long = 2 * lengths > self._blocks
+        layout = _layout(terms, weights, is_long, starts, sizes)
+        self._examples = present[layout]
+        self._rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        self._maxima = np.zeros((is_long.sum(), self._blocks), weights.dtype)
+        self._lists = bounds_of(lengths * ~is_long)
+        self._short_slots = np.empty(self._lists[-1], np.min_scalar_type(len(present)))
+        self._short_weights = np.empty(self._lists[-1], weights.dtype)
+        self._long_rows = np.empty(lengths[is_long].sum(), np.min_scalar_type(is_long.sum()))
+        self._long_weights = np.empty(len(self._long_rows), weights.dtype)
+        long_sizes, list_ends, written = np.zeros((self._blocks, BLOCK), np.int64), self._lists.copy(), 0
+        for block in range(self._blocks):
+            members = layout[block * BLOCK : (block + 1) * BLOCK]
+            entries, lanes = ranges(starts[members], sizes[members]), np.repeat(np.arange(len(members)), sizes[members])
+            block_terms, block_weights = terms[entries], weights[entries]
+            rows = self._rows[block_terms]
+            long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+            span, written = slice(written, written + len(long)), written + len(long)
+            self._long_rows[span], self._long_weights[span] = rows[long], block_weights[long]
+            long_sizes[block] = np.bincount(lanes[long], minlength=BLOCK)
+            np.maximum.at(self._maxima[:, block], rows[long], block_weights[long])
+            short = short[np.argsort(block_terms[short])]
+            found, counts = np.unique(block_terms[short], return_counts=True)
+            places = ranges(list_ends[found], counts)
+            self._short_slots[places], self._short_weights[places] = block * BLOCK + lanes[short], block_weights[short]
+            list_ends[found] += counts
+        self._long_starts = bounds_of(long_sizes.ravel())
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples with the greatest positive dot product, and the products; ties go to the earlier.
 
         Blocks are read in order of their upper bound, until none that is left could enter the result.
         """
-        bounds = (weights @ self._maxima[terms]).round(_DECIMALS)
+        rows, query = self._rows[terms], np.zeros(len(self._maxima))
+        begun = self._short_products(terms[rows < 0], weights[rows < 0].astype(np.float64))
+        rows, weights = rows[rows >= 0], weights[rows >= 0]
+        query[rows] = weights
+        # Raised by the most that rounding can have taken off, so that they stay upper bounds.
+        gains = (weights @ self._maxima[rows]) * (1 + (len(rows) + 1) * np.finfo(self._maxima.dtype).eps)
+        reached = begun.max(axis=1)
+        bounds, needed = reached + gains, np.partition(reached, -count)[-count] if self._blocks >= count else 0
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         examples, scores, step = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
-        while len(waiting):
-            more_examples, more_scores = self.score_blocks(terms, weights, waiting[:step])
-            examples, scores = np.concatenate([examples, more_examples]), np.concatenate([scores, more_scores])
-            waiting, step = waiting[step:], 4 * step
+        while len(waiting := waiting[bounds[waiting] >= needed - 10**-_DECIMALS]):
+            blocks, waiting, step = waiting[:step], waiting[step:], 2 * step
+            more = self.score_blocks(query, begun, blocks, needed - 10**-_DECIMALS - gains[blocks].astype(np.float64))
+            examples, scores = map(np.concatenate, zip((examples, scores), more))
             if len(scores) >= count:
-                needed = np.partition(scores, -count)[-count]
-                examples, scores = examples[scores >= needed], scores[scores >= needed]
-                waiting = waiting[bounds[waiting] >= needed - 10**-_DECIMALS]
+                needed = max(needed, np.partition(scores, -count)[-count])
         best = np.lexsort((examples, -scores))[:count]
         return examples[best], scores[best]
 
-    def score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of some blocks that share a term with the query, and their exact dot products."""
-        lists = (terms[:, None] * self._blocks + blocks).ravel()
-        starts = self._starts[lists]
-        sizes = self._starts[lists + 1] - starts
+    def score_blocks(
+        self, query: np.ndarray, begun: np.ndarray, blocks: np.ndarray, least: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of some blocks that could enter the result, and their exact dot products.
+
+        ``query`` has a weight for each long list. ``begun`` is what the short lists gave each example, of which it
+        needs its block's ``least``.
+        """
+        places, lanes = np.nonzero(begun[blocks] >= least[:, None])
+        slots = blocks[places] * BLOCK + lanes
+        starts = self._long_starts[slots]
+        sizes = self._long_starts[slots + 1] - starts
+        postings, sums = ranges(starts, sizes), begun.take(slots).astype(np.float64)
+        products = query.take(self._long_rows.take(postings)) * self._long_weights.take(postings)
+        sums[sizes > 0] += np.add.reduceat(products, bounds_of(sizes)[:-1][sizes > 0])
+        return self._examples[slots[sums > 0]], sums[sums > 0].round(_DECIMALS)
+
+    def _short_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What some short lists add to each example's dot product, with a row for each block."""
+        starts = self._lists[terms]
+        sizes = self._lists[terms + 1] - starts
         postings = ranges(starts, sizes)
-        term, block = np.divmod(np.repeat(np.arange(len(lists)), sizes), len(blocks))
-        sums = np.bincount(block * BLOCK + self._lanes[postings], self._weights[postings] * weights[term])
-        found = np.flatnonzero(sums)
-        return self._examples[blocks[found // BLOCK] * BLOCK + found % BLOCK], sums[found].round(_DECIMALS)
+        products = np.repeat(weights, sizes) * self._short_weights.take(postings)
+        return np.bincount(self._short_slots.take(postings), products, self._blocks * BLOCK).reshape(-1, BLOCK)
+
+
+def tally(values: np.ndarray, size: int) -> np.ndarray:
+    """``np.bincount`` without its 64-bit copy of the values."""
+    counts = np.zeros(size, np.int64)
+    np.add.at(counts, values, 1)
+    return counts
+
+
+def _layout(
+    terms: np.ndarray, weights: np.ndarray, is_long: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Examples whose heaviest entries in long lists are alike share blocks, which makes the bounds tell them apart."""
+    spans = map(slice, starts, starts + sizes)
+    heaviest = np.array([span.start + (weights[span] * is_long[terms[span]]).argmax() for span in spans], np.int64)
+    peaks = weights[heaviest] * is_long[terms[heaviest]]
+    return np.lexsort((-peaks, terms[heaviest], np.ceil(np.log2(np.maximum(peaks, 10**-_DECIMALS)))))

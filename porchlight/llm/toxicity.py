@@ -1,8 +1,8 @@
 """Score toxicity by the votes of the nearest labelled examples, which are also the evidence.
 
-Texts are compared by exact TF-IDF cosine. Over all words, the nearest example would merely be one on the same topic
-and in the same language, so the vocabulary is the terms that the labels tie to toxicity. Votes become probabilities
-through a logistic curve, fitted to votes that examples got from vocabularies and indexes built without them.
+Texts are compared by exact TF-IDF cosine over all their terms. By that alone, the nearest example would merely be one
+on the same topic and in the same language, so the labels weight the terms; no weight is zero. Votes become
+probabilities through a logistic curve, fitted to votes that examples got from weights and indexes built without them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,12 +14,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.block_max import BlockMaxIndex
+from porchlight.llm.block_max import BlockMaxIndex, tally
 from porchlight.llm.staging import stored
-from porchlight.llm.texts import bounds_of, chunks, ids_and_texts, owners_of, spell_out, split_words, text_function
+from porchlight.llm.texts import (
+    bounds_of,
+    chunks,
+    ids_and_texts,
+    owners_of,
+    release_memory,
+    spell_out,
+    split_words,
+    text_function,
+)
 from porchlight.operators.keyed import first_per_key
 
 THRESHOLD = 0.3
@@ -27,22 +37,25 @@ THRESHOLD = 0.3
 _FOLDS = 5
 _CHUNK_BYTES = 8 << 20
 _NOT_IN_TERM = r"[^\p{L}\p{M}\p{N}]+"
-_CANDIDATES_PER_TERM = 4
 _SHINGLE_WORDS = 5
-_REST_WEIGHT = 1.5
+# Chance ties many terms loosely to the labels, so a term's weight falls steeply with its tie.
+_TIE_POWER = 4
+# The length of the wording's part in a text's vector, as a share of the greatest idf.
+_WORDING_WEIGHT = 0.5
+# Cosines nearer than this to 1 are those of equal vectors, whose entries have single precision.
+_ROUNDING = 1e-6
 _PRIOR_SLOPE = 6.0
 _RIDGE = 0.05
 _SCORE = "score double, terms array<string>, evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
 
 
 class Settings(NamedTuple):
-    """The sample that is learned from, the vocabulary and the vote."""
+    """The sample that is learned from, the label statistics that give a term its full weight, and the vote."""
 
     max_examples: int = 50_000
-    max_terms: int = 2000
     # The likelihood-ratio statistic that chance exceeds once in ten thousand times.
-    min_significance: float = 15.1
-    min_odds_ratio: float = 10.0
+    full_significance: float = 15.1
+    full_odds_ratio: float = 10.0
     neighbors: int = 15
 
 
@@ -53,71 +66,100 @@ class Counts(NamedTuple):
     counts: np.ndarray
     bounds: np.ndarray
 
-    def where(self, keep: np.ndarray) -> "Counts":
-        """The same texts with only some entries."""
-        return Counts(self.terms[keep], self.counts[keep], bounds_of(keep)[self.bounds])
+    def only(self, texts: np.ndarray) -> "Counts":
+        """The same texts, all but the marked ones emptied."""
+        sizes = np.diff(self.bounds)
+        keep = slice(None) if texts.all() else np.repeat(texts, sizes)
+        return Counts(self.terms[keep], self.counts[keep], bounds_of(sizes * texts))
+
+    def frequencies(self, texts: np.ndarray, term_count: int) -> np.ndarray:
+        """For each term, how many of the marked texts have it."""
+        return tally(self.terms[np.repeat(texts, np.diff(self.bounds))], term_count)
 
 
 class Jury:
-    """Labelled examples, indexed by their TF-IDF vectors."""
+    """Labelled examples, indexed by their TF-IDF vectors.
+
+    Each term has an ``idf``, a tie to toxicity from 0 to 1, and the doubt that the labels leave about it. The last
+    entry of each holds for all terms outside the vocabulary.
+    """
 
-    def __init__(self, examples: Counts, toxic: np.ndarray, idf: np.ndarray, neighbors: int):
-        self.toxic, self._idf, self._neighbors = toxic, idf, neighbors
-        self._rest = _REST_WEIGHT * idf.max(initial=0)
-        self._index = BlockMaxIndex(owners_of(examples.bounds), examples.terms, self.weights(examples), len(idf))
+    def __init__(
+        self, examples: Counts, toxic: np.ndarray, idf: np.ndarray, ties: np.ndarray, doubts: np.ndarray, neighbors: int
+    ):
+        self.toxic, self.telling, self._neighbors, self._known = toxic, ties == 1, neighbors, len(idf) - 1
+        self._term_weights = np.stack([idf * ties, idf * doubts], axis=1, dtype=np.float32)
+        self._wording = _WORDING_WEIGHT * idf.max()
+        weights = self.weights(examples)
+        owners = np.repeat(np.arange(len(toxic), dtype=np.min_scalar_type(len(toxic))), np.diff(examples.bounds))
+        self._index = BlockMaxIndex(owners, examples.terms, weights, self._known)
 
     def weights(self, texts: Counts) -> np.ndarray:
         """The entries of each text's unit vector, from ``(1 + ln tf) * idf``.
 
-        A text's words outside the vocabulary are one more entry, which no other text shares. One stray term thus
-        brings a text less near to the examples than several do.
+        The vector is the sum of two: one weighted by the ties, and the *wording*, weighted by the doubts. The wording
+        has the same length in every text, so that no number of harmless words drowns an insult.
         """
-        owners, weights = owners_of(texts.bounds), (1 + np.log(texts.counts)) * self._idf[texts.terms]
-        return weights / np.sqrt(np.bincount(owners, weights**2) + self._rest**2)[owners]
+        weights = np.empty(len(texts.terms), np.float32)
+        for start, stop in pairwise(np.unique(texts.bounds).tolist()):
+            frequencies = 1 + np.log(texts.counts[start:stop], dtype=np.float64)
+            tied, wording = frequencies * self._term_weights.take(texts.terms[start:stop], axis=0, mode="clip").T
+            vector = tied + wording * (self._wording / np.sqrt(wording @ wording))
+            weights[start:stop] = vector / np.sqrt(vector @ vector)
+        return weights
 
     def vote(self, texts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's vote; then all neighbors, their cosines and the bounds of each text's neighbors.
 
-        A neighbor at cosine distance ``d`` weighs ``(1 - d) ** 2``. One more unit of weight always votes clean, so
-        that a few distant neighbors cannot convict.
+        A neighbor at cosine ``c`` weighs ``c ** 2 / (1 - c ** 2)``, so that a copy outvotes all others. One more unit
+        of weight always votes clean, so that a few distant neighbors cannot convict.
         """
         weights, sizes = self.weights(texts), np.zeros(len(texts.bounds) - 1, np.int64)
         found = [(np.empty(0, np.int64), np.empty(0))]
         for text, (start, stop) in enumerate(pairwise(texts.bounds.tolist())):
             if start < stop:
-                found.append(self._index.nearest(texts.terms[start:stop], weights[start:stop], self._neighbors))
+                shared = slice(start, start + texts.terms[start:stop].searchsorted(self._known))
+                found.append(self._index.nearest(texts.terms[shared], weights[shared], self._neighbors))
                 sizes[text] = len(found[-1][0])
         (neighbors, cosines), bounds = map(np.concatenate, zip(*found)), bounds_of(sizes)
+        cosines[cosines > 1 - _ROUNDING] = 1
+        say = cosines**2 / (1 - cosines**2 + _ROUNDING)
         total = partial(np.bincount, owners_of(bounds), minlength=len(sizes))
-        return total(cosines**2 * self.toxic[neighbors]) / (1 + total(cosines**2)), neighbors, cosines, bounds
+        return total(say * self.toxic[neighbors]) / (1 + total(say)), neighbors, cosines, bounds
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
     """A vocabulary, the indexed examples with their ids, and the intercept and slope that calibrate a vote."""
 
-    vocabulary: pa.Array
-    jury: Jury
+    vocabulary: Broadcast[pa.Array]
+    jury: Broadcast[Jury]
     example_ids: np.ndarray
     calibration: tuple[float, float]
 
     def assess(self, text: Column | str) -> Column:
-        """A struct of the whole text's ``score``, its vocabulary ``terms`` and its nearest examples as ``evidence``.
+        """A struct of the whole text's ``score``, its telling ``terms`` and its nearest examples as ``evidence``.
 
-        A text without such terms, also a null or empty one, has no evidence and the lowest score. Equally near
-        examples are taken in the order of their texts' hashes. If no example was toxic, every score is 0.
+        All terms count towards the score; ``terms`` names those that the labels tie fully to toxicity. A copy of a
+        toxic example scores 1. A text that shares no term with any example, also a null or empty one, has no evidence
+        and the lowest score. Equally near examples are taken in the order of their texts' hashes. If no example was
+        toxic, every score is 0.
         """
         return text_function(self._assess, _SCORE, text, _CHUNK_BYTES)
 
     def _assess(self, texts: pa.Array) -> pa.Array:
-        counts = count_terms(texts, self.vocabulary)[1]
-        votes, neighbors, cosines, bounds = self.jury.vote(counts)
+        (vocabulary, counts), jury = count_terms(texts, self.vocabulary.value), self.jury.value
+        votes, neighbors, cosines, bounds = jury.vote(counts)
+        scores = _logistic(self.calibration[0] + self.calibration[1] * votes)
+        # The curve is fitted to texts that are no examples. Where toxic ones are very rare, it is low at any vote.
+        scores[owners_of(bounds)[(cosines == 1) & jury.toxic[neighbors]]] = 1
+        telling = jury.telling.take(counts.terms, mode="clip")
         evidence = pa.StructArray.from_arrays(
-            [self.example_ids[neighbors], self.jury.toxic[neighbors], cosines], ["doc_id", "toxic", "cosine"]
+            [self.example_ids[neighbors], jury.toxic[neighbors], cosines], ["doc_id", "toxic", "cosine"]
         )
         columns = [
-            _logistic(self.calibration[0] + self.calibration[1] * votes),
-            pa.ListArray.from_arrays(counts.bounds, self.vocabulary.take(counts.terms)),
+            scores,
+            pa.ListArray.from_arrays(bounds_of(telling)[counts.bounds], vocabulary.take(counts.terms[telling])),
             pa.ListArray.from_arrays(bounds, evidence),
         ]
         return pa.StructArray.from_arrays(columns, ["score", "terms", "evidence"])
@@ -126,24 +168,23 @@ class ToxicityScorer:
 def train_scorer(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityScorer:
     """Learn from the documents that ``labels`` marks by ``doc_id`` and ``toxic``.
 
-    The examples are a sample of at most ``settings.max_examples``, in which copies count once. Null ids and
-    null labels teach nothing, and of conflicting labels toxic wins. Only their counts of at most a few times
-    ``settings.max_terms`` terms leave the cluster.
+    The examples are a sample of at most ``settings.max_examples``, in which copies count once. Every term of every
+    example is indexed. Null ids and null labels teach nothing, and of conflicting labels toxic wins.
     """
-    examples = _sample(docs, labels, settings.max_examples)
-    vocabulary = _candidate_terms(examples, settings)
-    schema = "draw long, doc_id long, toxic boolean, terms array<int>, counts array<int>"
-    table = examples.mapInArrow(partial(_example_counts, vocabulary), schema).toArrow()
-    table = table.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    terms, counts = (pc.list_flatten(table[name]).to_numpy().astype(np.int64) for name in ("terms", "counts"))
-    entries = Counts(terms, counts, bounds_of(pc.list_value_length(table["terms"]).to_numpy()))
-    toxic, folds, owners = table["toxic"].to_numpy(), table["draw"].to_numpy() % _FOLDS, owners_of(entries.bounds)
-    votes = np.zeros(len(table))
-    for fold in range(_FOLDS):
-        chosen, jury = _seat_jury(entries, toxic, folds != fold, len(vocabulary), settings)
-        votes += jury.vote(_only_terms(entries.where(folds[owners] == fold), chosen))[0]
-    chosen, jury = _seat_jury(entries, toxic, np.ones(len(table), bool), len(vocabulary), settings)
-    return ToxicityScorer(vocabulary.filter(chosen), jury, table["doc_id"].to_numpy(), _calibrate(votes, toxic))
+    examples, context = _sample(docs, labels, settings.max_examples), docs.sparkSession.sparkContext
+    terms = examples.mapInArrow(_distinct_terms, "term string").distinct().toArrow()["term"].combine_chunks().sort()
+    vocabulary = context.broadcast(terms)
+    table, entries = _collect_counts(examples, vocabulary)
+    release_memory()
+    toxic, counted, folds = table["toxic"].to_numpy(), table["counted"].to_numpy(), table["draw"].to_numpy() % _FOLDS
+    seat = partial(_seat_jury, entries, toxic, counted, len(terms), settings)
+    shared = context.broadcast((seat, entries))
+    tasks = docs.sparkSession.range(_FOLDS, numPartitions=_FOLDS)
+    by_fold = tasks.mapInArrow(partial(_fold_votes, shared, folds, counted), "votes array<double>").toArrow()
+    votes = pc.list_flatten(by_fold["votes"]).to_numpy().reshape(_FOLDS, len(table)).sum(axis=0)
+    shared.destroy(blocking=True)
+    jury = context.broadcast(seat(np.ones(len(table), bool)))
+    return ToxicityScorer(vocabulary, jury, table["doc_id"].to_numpy(), _calibrate(votes[counted], toxic[counted]))
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
@@ -156,14 +197,19 @@ def drop_toxic(docs: DataFrame, scorer: ToxicityScorer, threshold: float = THRES
     return docs.where(scorer.assess("text")["score"] < threshold)
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, Counts]:
-    """Count the lower-cased runs of letters and digits: those of the ``vocabulary``, or else all that occur."""
+def count_terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, Counts]:
+    """Count all lower-cased runs of letters and digits. Their vocabulary begins with the ``known`` terms."""
     words = split_words(texts)
     parts = _terms_of_words(words.distinct.cast(pa.string()))
-    if vocabulary is None:
-        vocabulary = parts.flatten().unique()
-        vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))
-    codes = pc.index_in(parts.flatten(), vocabulary).fill_null(-1).to_numpy()
+    known = pa.array([], pa.string()) if known is None else known
+    spelled = parts.flatten().dictionary_encode()
+    places = pc.index_in(known, spelled.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(spelled.dictionary), -1, np.int32)
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    is_new = (numbers < 0) & (pc.binary_length(spelled.dictionary).to_numpy() > 0)
+    numbers[is_new] = len(known) + np.arange(is_new.sum())
+    vocabulary = pa.concat_arrays([known.cast(pa.string()), spelled.dictionary.filter(is_new)])
+    codes = numbers[spelled.indices.to_numpy()]
     terms, word_bounds = spell_out(words, codes[codes >= 0], bounds_of(codes >= 0)[parts.offsets])
     keys, counts = np.unique(owners_of(word_bounds[words.bounds]) << 32 | terms, return_counts=True)
     return vocabulary, Counts(keys & 0xFFFFFFFF, counts, np.searchsorted(keys >> 32, np.arange(len(texts) + 1)))
@@ -178,6 +224,7 @@ def _terms_of_words(words: pa.Array) -> pa.Array:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The distinct labelled texts. Of near copies, one is ``counted`` in the statistics."""
     texts = ids_and_texts(docs)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(size)
@@ -186,59 +233,73 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
     draw = F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS))))
     examples = stored(once.withColumn("words", F.split("text", r"\s+")).withColumn("draw", draw).drop("words"))
-    firsts = first_per_key(examples, ["draw", "toxic"], [F.xxhash64("text"), "doc_id"], 1, "place")
-    return examples.join(F.broadcast(stored(firsts.select("doc_id"))), "doc_id", "left_semi")
-
-
-def _candidate_terms(examples: DataFrame, settings: Settings) -> pa.Array:
-    """A bounded list of terms, generous enough to hold those that any fold would choose."""
-    toxic_total, clean_total = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    frequencies = (
-        examples.mapInArrow(_document_frequencies, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    odds_ratio = _odds_ratio(F.col("toxic"), F.col("clean"), toxic_total, clean_total)
-    likely = frequencies.where((F.col("toxic") > 1) & (odds_ratio >= settings.min_odds_ratio / 2))
-    ranked = likely.orderBy(F.desc(F.col("toxic") * F.log(odds_ratio)), "term")
-    terms = ranked.limit(_CANDIDATES_PER_TERM * settings.max_terms).select("term").collect()
-    return pa.array([row.term for row in terms], pa.string())
-
-
-def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys = stored(examples.select("doc_id", "draw", "toxic", F.xxhash64("text").alias("digest")))
+    distinct = keys.groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("toxic")
+    firsts = first_per_key(keys, ["draw", "toxic"], ["digest", "doc_id"], 1, "place").select("doc_id", "place")
+    roles = distinct.join(firsts, "doc_id", "left").select("doc_id", "digest", F.isnotnull("place").alias("counted"))
+    return examples.join(F.broadcast(stored(roles)), "doc_id")
+
+
+def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        vocabulary, entries = count_terms(chunk["text"])
-        in_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners_of(entries.bounds)]
-        toxic, clean = (np.bincount(entries.terms[side], minlength=len(vocabulary)) for side in (in_toxic, ~in_toxic))
-        yield pa.record_batch({"term": vocabulary, "toxic": toxic, "clean": clean})
+        yield pa.record_batch({"term": count_terms(chunk["text"])[0]})
 
 
-def _example_counts(vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collect_counts(examples: DataFrame, vocabulary: Broadcast[pa.Array]) -> tuple[pa.Table, Counts]:
+    """The examples without their texts, in an order that no plan changes, and their term counts."""
+    schema = f"{examples.drop('text').schema.toNullable().toDDL()}, terms binary, counts binary"
+    table = examples.mapInArrow(partial(_example_counts, vocabulary), schema).toArrow()
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("draw", "toxic", "digest")]).to_numpy()
+    bounds = bounds_of(pc.binary_length(table["terms"]).to_numpy()[order] // 4)
+    terms, counts = ([value.as_buffer() for value in table[name]] for name in ("terms", "counts"))
+    rows = order[np.diff(bounds) > 0]
+    counts = [np.frombuffer(counts[row], f"u{4 * counts[row].size // terms[row].size}") for row in rows]
+    terms = [np.frombuffer(terms[row], np.int32) for row in rows]
+    entries = Counts(*(np.concatenate([np.empty(0, np.uint8), *runs]) for runs in (terms, counts)), bounds)
+    return table.drop_columns(["terms", "counts"]).take(order), entries
+
+
+def _example_counts(vocabulary: Broadcast[pa.Array], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's terms as 32-bit numbers, and their counts as the narrowest numbers that hold its greatest."""
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        *values, bounds = count_terms(chunk["text"], vocabulary)[1]
-        terms, counts = (pa.ListArray.from_arrays(bounds, column.astype(np.int32)) for column in values)
-        yield chunk.select(["draw", "doc_id", "toxic"]).append_column("terms", terms).append_column("counts", counts)
+        *values, bounds = count_terms(chunk["text"], vocabulary.value)[1]
+        terms, counts = (np.split(column, bounds[1:-1]) for column in values)
+        terms = pa.array([run.astype(np.int32).tobytes() for run in terms])
+        counts = pa.array([run.astype(np.min_scalar_type(run.max(initial=0))).tobytes() for run in counts])
+        yield chunk.drop_columns("text").append_column("terms", terms).append_column("counts", counts)
 
 
-def _odds_ratio[T: (Column, np.ndarray)](toxic: T, clean: T, toxic_total: int, clean_total: int) -> T:
+def _fold_votes(
+    shared: Broadcast, folds: np.ndarray, counted: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each fold's ``id``, the votes that its examples get from the others, and 0 for those."""
+    seat, entries = shared.value
+    for batch in batches:
+        for fold in batch["id"].to_pylist():
+            votes = seat(folds != fold).vote(entries.only(counted & (folds == fold)))[0]
+            yield pa.record_batch({"votes": pa.array([votes], pa.list_(pa.float64()))})
+
+
+def _odds_ratio(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_total: int) -> np.ndarray:
     """How much a term raises the odds of the toxic label, given how many examples of each kind contain it."""
     return (toxic + 0.5) * (clean_total - clean + 0.5) / ((clean + 0.5) * (toxic_total - toxic + 0.5))
 
 
 def _seat_jury(
-    entries: Counts, toxic: np.ndarray, seated: np.ndarray, term_count: int, settings: Settings
-) -> tuple[np.ndarray, Jury]:
-    """Which terms the ``seated`` examples choose, and those examples indexed by them."""
-    entries = entries.where(seated[owners_of(entries.bounds)])
-    in_toxic = toxic[owners_of(entries.bounds)]
-    present = np.stack([np.bincount(entries.terms[side], minlength=term_count) for side in (in_toxic, ~in_toxic)])
-    totals = np.array([[(toxic & seated).sum()], [(~toxic & seated).sum()]])
+    entries: Counts, toxic: np.ndarray, counted: np.ndarray, term_count: int, settings: Settings, seated: np.ndarray
+) -> Jury:
+    """The ``seated`` examples, indexed by all their terms.
+
+    Like a standard error, the doubt about a term shrinks with the root of the number of examples that have it.
+    """
+    sides = [seated & counted & side for side in (toxic, ~toxic)]
+    present = np.stack([entries.frequencies(side, term_count + 1) for side in sides])
+    totals, seen = np.array([[side.sum()] for side in sides]), 1 + present.sum(axis=0)
     significance = 2 * (_log_likelihood(present) + _log_likelihood(totals - present) - _log_likelihood(totals))
-    significance[_odds_ratio(*present, *totals.ravel()) < settings.min_odds_ratio] = -np.inf
-    chosen = significance >= settings.min_significance
-    chosen[np.argsort(-significance, kind="stable")[settings.max_terms :]] = False
-    idf = 1 + np.log((1 + seated.sum()) / (1 + present.sum(axis=0)[chosen]))
-    return chosen, Jury(_only_terms(entries, chosen), toxic, idf, settings.neighbors)
+    tie = np.clip(significance / settings.full_significance, 0, 1)
+    tie *= np.minimum(_odds_ratio(*present, *totals.ravel()) / settings.full_odds_ratio, 1)
+    idf = 1 + np.log((1 + totals.sum()) / seen)
+    return Jury(entries.only(seated), toxic, idf, tie**_TIE_POWER, 1 / np.sqrt(seen), settings.neighbors)
 
 
 def _log_likelihood(label_counts: np.ndarray) -> np.ndarray:
@@ -246,11 +307,6 @@ def _log_likelihood(label_counts: np.ndarray) -> np.ndarray:
     return (label_counts * np.log(shares)).sum(axis=0)
 
 
-def _only_terms(entries: Counts, chosen: np.ndarray) -> Counts:
-    kept = entries.where(chosen[entries.terms])
-    return kept._replace(terms=bounds_of(chosen)[kept.terms])
-
-
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Platt scaling, with a weak prior that keeps the curve rising when there are few examples."""
     if not toxic.any():

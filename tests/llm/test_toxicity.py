@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from porchlight.llm import plans
 from porchlight.llm.block_max import BLOCK, BlockMaxIndex
 from porchlight.llm.toxicity import Settings, count_terms, drop_toxic, score_toxicity, train_scorer
@@ -38,6 +39,17 @@ def test_the_index_is_exact_and_skips_blocks():
     assert sum(len(call.args[2]) for call in scored.call_args_list) < 0.6 * 100 * 4000 / BLOCK
 
 
+def test_the_index_is_exact_with_rare_and_common_terms():
+    random = np.random.default_rng(4)
+    vectors = random.random((3000, 900)) * (random.random((3000, 900)) < 1 / np.arange(1, 901))
+    index = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], 900)
+    for query in vectors[:100]:
+        products = (vectors @ query).round(9)
+        expected = np.argsort(-products, kind="stable")[:7]
+        examples, scores = index.nearest(np.flatnonzero(query), query[query > 0], 7)
+        assert (examples.tolist(), scores.tolist()) == (expected.tolist(), products[expected].tolist())
+
+
 def test_terms_ignore_case_and_punctuation():
     vocabulary, counts = count_terms(pa.array(["GROX!! (Grox) élan-ÉLAN", "", "?", "élan"]))
     assert vocabulary.take(counts.terms).to_pylist() == ["grox", "élan", "élan"]
@@ -57,7 +69,34 @@ def test_plan_is_accurate_and_calibrated_on_held_out_documents(spark, large_data
 def test_an_insult_at_the_end_of_a_long_text_is_found_with_evidence(spark, scorer):
     (found,) = score_toxicity(documents(spark, [(1, f"{'so on and on ' * 50_000}SNERK!")]), scorer).collect()
     assert found.score > 0.9 and found.terms == ["snerk"]
-    assert {example.doc_id for example in found.evidence} == set(range(102, 130, 3))
+    assert {example.doc_id for example in found.evidence[:10]} == set(range(102, 130, 3))
+    # These two share only the word "and" with the text.
+    assert {example.doc_id for example in found.evidence[10:]} == {6, 7}
+
+
+def test_labelled_toxic_texts_and_their_copies_leave_in_every_language(spark, data_dir, duck):
+    query = "SELECT lang, text, max(toxic) FROM documents JOIN labels USING (doc_id) GROUP BY ALL"
+    labelled = duck.sql(query).fetchall()
+    rows = [(lang, copy, toxic) for lang, text, toxic in labelled for copy in (text, f" {text}\n", f"{text} fin")]
+    docs = spark.createDataFrame(rows, "lang string, text string, toxic int").coalesce(2)
+    left = corpus_pipeline.remove_toxic(spark, docs, data_dir).collect()
+    for lang in ("en", "de", "fr", "es"):
+        marks = [toxic for language, _, toxic in rows if language == lang]
+        assert any(marks) and [row.toxic for row in left if row.lang == lang] == [0] * marks.count(0), lang
+
+
+def test_every_term_counts_towards_the_cosine(spark, scorer):
+    doc_id, text = EXAMPLES[50]
+    docs = documents(spark, [(1, text), (2, f"{text} unheard"), (3, f"{text} unheard unseen")])
+    nearest = [row.evidence[0] for row in sorted(score_toxicity(docs, scorer).collect())]
+    assert [example.doc_id for example in nearest] == [doc_id] * 3
+    assert 1 == nearest[0].cosine > nearest[1].cosine > nearest[2].cosine
+
+
+def test_a_lone_toxic_example_convicts_its_copy(spark):
+    docs = documents(spark, [(n, prose(n, 12)) for n in range(4000)])
+    lone = train_scorer(docs, docs.selectExpr("doc_id", "doc_id = 7 AS toxic"))
+    assert [row.doc_id for row in score_toxicity(docs, lone).where("score >= 0.3").collect()] == [7]
 
 
 def test_odd_rows_are_clean_and_stay_unchanged(spark, scorer):
