@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +27,23 @@ from porchlight.operators.keyed import first_per_key
 
 # A text recurs if this share of a host's pages, and at least two, have it in the same slot.
 RECURRING_SHARE = 0.01
-# A slot is template if this share of its characters recurs, and so is a text on this share of the pages.
+# A slot is template if all its texts recur on this share of its pages, and so is a text on this share of all pages.
 CONSTANT_SHARE = 0.9
 # With fewer pages, agreement inside an article may be chance, and does not make a template.
 CONVINCING_PAGES = 5
 # The article lies in the innermost element that holds this share of its parent's varying text.
 ARTICLE_SHARE = 0.6
+# Near copies have this share of their wording in common under one headline, or the greater share under any.
+NEAR_SHARE = 0.5
+RETITLED_SHARE = 0.9
 
 _OUTLINE = pa.schema(
     {
         "host": pa.string(),
         "article": pa.int64(),
+        "headline": pa.int64(),
+        "headed": pa.bool_(),
+        "sketches": pa.list_(pa.list_(pa.int64())),
         "skeleton": pa.string(),
         "nodes": pa.list_(pa.int32()),
         "texts": pa.list_(pa.int64()),
@@ -44,10 +51,16 @@ _OUTLINE = pa.schema(
     }
 )
 _CACHED_ALIGNMENTS = 1024
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 32
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Wrapper(NamedTuple):
-    """What is known about a host. ``weights`` has the mean varying characters of each slot, and 0 for template."""
+    """What is known about a host. ``weights`` has the mean varying characters of each slot, and 0 for template.
+
+    ``constant_texts`` are the texts on nearly all pages, and those that recur in a template slot.
+    """
 
     seed: Skeleton | None = None
     pages: int = 0
@@ -80,15 +93,16 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """A stored row for each ``host``, with its ``wrapper`` as JSON and its number of rows as ``copies``.
 
-    Pages with the same article count once, so that copies of an article do not make it template.
+    Pages with the same or nearly the same article count once, so that copies of an article do not make it template.
     """
     outlines = stored(_with_hosts(pages).select("host", "html").mapInArrow(_outline, from_arrow_schema(_OUTLINE)))
     hosted = outlines.where(F.col("host") != "")
-    distinct = stored(first_per_key(hosted, ["host", "article"], ["skeleton", "texts"], 1, "place").drop("place"))
+    versions = stored(first_per_key(hosted, ["host", "article"], ["skeleton", "texts"], 1, "place").drop("place"))
+    distinct = versions.join(stored(_near_copies(versions)), ["host", "article"], "left_anti")
     structures = distinct.groupBy("host", "skeleton").count()
     commonest = F.max(F.struct("count", F.length("skeleton"), "skeleton"))["skeleton"]
     seeds = stored(structures.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("copies")))
-    blocks = _aligned_blocks(with_lookup(distinct, seeds, ["host"]))
+    blocks = stored(_aligned_blocks(with_lookup(distinct, seeds, ["host"])))
     known = _slot_statistics(blocks).groupBy("host").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     wrapper = F.to_json(F.struct("seed", F.col("copies").alias("pages"), "slots"))
     wrappers = seeds.join(known, "host").select("host", wrapper.alias("wrapper"))
@@ -103,9 +117,9 @@ def main_text(root: Node, blocks: list[Block], page_slots: list[int], wrapper: W
 
     def is_template(block: Block) -> bool:
         slot = slot_of[block.node]
-        if wrapper.weights.get(slot) == 0:
-            return convincing or not block.node.in_article
-        return convincing and (slot, _text_key(block.text)) in wrapper.constant_texts
+        if (slot, _text_key(block.text)) not in wrapper.constant_texts:
+            return False
+        return convincing or (wrapper.weights[slot] == 0 and not block.node.in_article)
 
     content = [block for block in blocks if block.node not in furniture and not is_template(block)]
     weights = Counter()
@@ -160,20 +174,21 @@ def _article_root(root: Node, weights: Counter) -> Node:
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page without its text: its skeleton, and the node, key and size of each distinct block, by node."""
+    """Each page without its text: its skeleton, and by node the key and size of each distinct block of content."""
     for chunk in chunks(batches, "html"):
         rows = []
         for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
             root, blocks = parse(html)
             places = {node: place for place, node in enumerate(root.walk())}
             furniture, sizes = _furniture(list(places), blocks), Counter()
-            for node, text, plain_chars in blocks:
+            content = [block for block in blocks if block.node not in furniture]
+            for node, text, plain_chars in content:
                 sizes[places[node], _text_key(text)] += max(plain_chars, 1)
             sizes = dict(sorted(sizes.items()))
             rows.append(
                 {
                     "host": host,
-                    "article": _article_key([block for block in blocks if block.node not in furniture]),
+                    **_article_marks(content),
                     "skeleton": json.dumps(root.skeleton()),
                     "nodes": [node for node, _ in sizes],
                     "texts": [text for _, text in sizes],
@@ -183,18 +198,65 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
-def _article_key(blocks: list[Block]) -> int:
-    """What copies of an article share though their dates differ: the longest headline, running text and other text."""
+def _article_marks(blocks: list[Block]) -> dict:
+    """What copies of an article share though their dates differ: the longest headline, running text and other text.
+
+    ``article`` is the key of all three, and ``sketches`` sample the wording of the last two. ``headed`` says that the
+    markup ties the running text to the headline, so that it is not some long small print.
+    """
     by_node = defaultdict(list)
     for block in blocks:
         by_node[block.node].append(block.text)
-    texts = sorted(((node.tag, "\n".join(lines)) for node, lines in by_node.items()), key=lambda each: -len(each[1]))
-    longest = (next((text for tag, text in texts if not tags or tag in tags), "") for tags in ({"h1"}, PROSE, None))
-    return _text_key("\n".join(longest))
+    texts = sorted(((node, "\n".join(lines)) for node, lines in by_node.items()), key=lambda each: -len(each[1]))
+    (head, headline), (body, running), (_, other) = (
+        next((each for each in texts if not tags or each[0].tag in tags), (None, "")) for tags in ({"h1"}, PROSE, None)
+    )
+    return {
+        "article": _text_key("\n".join((headline, running, other))),
+        "headline": _text_key(headline),
+        "headed": bool(head and (body.in_article or body.parent is head.parent)),
+        "sketches": [_sketch(text) for text in dict.fromkeys((running, other)) if text],
+    }
+
+
+def _sketch(text: str) -> np.ndarray:
+    """The least hashes of a text's shingles: an even sample of them, in which like texts choose alike."""
+    words = np.fromiter(map(xxh3_64_intdigest, text.encode().split()), np.uint64)
+    shingles = words
+    for offset in range(1, min(_SHINGLE_WORDS, len(words))):
+        shingles = shingles[:-1] * _MIXER + words[offset:]
+    return np.unique(shingles.view(np.int64))[:_SKETCH_SHINGLES]
+
+
+def _near_copies(versions: DataFrame) -> DataFrame:
+    """The ``host`` and ``article`` of all but one page of each group of near copies. No pairs of pages are formed.
+
+    A text that mostly stands on other pages too is named by its *anchor*: the least of its shingles that are about as
+    common as its median one, and so are neither an edit nor the host's boilerplate. Near copies share their anchors.
+    """
+    page = ["host", "article", "headline", "headed"]
+    parts = versions.select(*page, F.posexplode("sketches").alias("part", "sketch"))
+    shingles = parts.select(*page, "part", F.explode("sketch").alias("shingle"))
+    shared = stored(shingles.groupBy("host", "shingle").agg(F.count("*").alias("copies")).where("copies > 1"))
+    counted = F.struct(F.coalesce("copies", F.lit(1)).alias("seen"), "shingle")
+    sketches = with_lookup(shingles, shared, ["host", "shingle"]).groupBy(*page, "part")
+    sketches = sketches.agg(
+        F.sort_array(F.collect_list(counted)).alias("sketch"), (F.count("copies") / F.count("*")).alias("share")
+    )
+    median = F.get("sketch", (F.size("sketch") / 2).cast("int"))["seen"]
+    typical = F.filter("sketch", lambda each: (2 * each["seen"] > median) & (each["seen"] < 2 * median))
+    anchored = sketches.groupBy(*page).agg(
+        F.min("share").alias("share"), F.sort_array(F.collect_list(F.array_min(typical["shingle"]))).alias("anchors")
+    )
+    any_headline = F.col("headed") & (F.col("share") >= RETITLED_SHARE)
+    group = F.xxhash64("anchors", F.when(~any_headline, F.col("headline")))
+    near = stored(anchored.where(F.col("share") >= NEAR_SHARE).select("host", "article", group.alias("group")))
+    firsts = near.groupBy("host", "group").agg(F.min("article").alias("article"))
+    return near.join(firsts, ["host", "article"], "left_anti").drop("group")
 
 
 def _aligned_blocks(outlines: DataFrame) -> DataFrame:
-    """The blocks of outlines that carry their seed, with their slots. ``opens`` marks one block per page and slot."""
+    """The blocks of outlines that carry their seed, with their slots."""
 
     @F.arrow_udf("array<long>")
     def align(skeletons: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -207,29 +269,32 @@ def _aligned_blocks(outlines: DataFrame) -> DataFrame:
             F.get("slots", node).alias("slot"),
             F.get("texts", place).alias("text"),
             F.get("chars", place).alias("chars"),
-            (~node.eqNullSafe(F.get("nodes", place - 1))).alias("opens"),
         )
 
     aligned = outlines.withColumn("slots", align("skeleton", "seed"))
-    return aligned.select("host", F.col("copies").alias("pages"), F.inline_outer(F.transform("nodes", block)))
+    return aligned.select("host", "article", F.col("copies").alias("pages"), F.inline(F.transform("nodes", block)))
 
 
 def _slot_statistics(blocks: DataFrame) -> DataFrame:
     """The weight and constant texts of each recurring slot. A host has no more of these than a hundred pages hold."""
     enough = F.greatest(F.lit(2), RECURRING_SHARE * F.col("pages"))
-    texts = blocks.groupBy("host", "pages", "slot", "text").agg(
-        F.count("text").alias("seen"), F.sum("chars").alias("chars"), F.count_if("opens").alias("opened")
-    )
-    totals = texts.groupBy("host", "pages", "slot").agg(
-        F.sum("opened").alias("filled"),
-        F.sum("chars").alias("chars"),
-        F.sum(F.when(F.col("seen") < enough, F.col("chars")).otherwise(0)).alias("varying"),
-        F.collect_list(F.when(F.col("seen") >= CONSTANT_SHARE * F.col("pages"), F.col("text"))).alias("constant"),
+    texts = blocks.groupBy("host", "pages", "slot", "text").agg(F.count("*").alias("copies"))
+    recurring = stored(texts.where(F.col("copies") >= enough).drop("pages"))
+    fillings = with_lookup(blocks, recurring, ["host", "slot", "text"]).groupBy("host", "pages", "slot", "article")
+    fillings = fillings.agg(F.sum(F.when(F.isnull("copies"), F.col("chars")).otherwise(0)).alias("varying"))
+    totals = fillings.groupBy("host", "pages", "slot").agg(
+        F.count("*").alias("filled"),
+        F.count_if(F.col("varying") == 0).alias("constant"),
+        F.avg("varying").alias("varying"),
     )
-    varies = F.col("varying") > (1 - CONSTANT_SHARE) * F.col("chars")
-    weight = F.when(varies, F.col("varying") / F.col("filled")).otherwise(0.0)
-    slot = F.struct("slot", weight.alias("weight"), F.sort_array("constant").alias("constant_texts"))
-    return totals.where(F.col("filled") >= enough).select("host", slot.alias("slot"))
+    lists = recurring.groupBy("host", "slot").agg(F.collect_list(F.struct("text", "copies")).alias("texts"))
+    is_template = F.col("constant") >= CONSTANT_SHARE * F.col("filled")
+    weight = F.when(is_template, 0.0).otherwise(F.col("varying"))
+    constant = F.filter("texts", lambda text: is_template | (text["copies"] >= CONSTANT_SHARE * F.col("pages")))
+    constant_texts = F.coalesce(F.sort_array(constant["text"]), F.array())
+    slot = F.struct("slot", weight.alias("weight"), constant_texts.alias("constant_texts"))
+    known = totals.where(F.col("filled") >= enough).join(lists, ["host", "slot"], "left")
+    return known.select("host", slot.alias("slot"))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

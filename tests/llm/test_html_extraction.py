@@ -75,6 +75,42 @@ def test_the_wrapper_finds_what_markup_does_not_tell(spark, monkeypatch, broadca
     assert alone(unmarked_page(40)[0]) != unmarked_page(40)[1]
 
 
+def story(seed, paragraphs, words=30):
+    """A made-up headline and paragraphs."""
+    return [prose(f"{seed} head", 6), *(prose(f"{seed} {line}", words) for line in range(paragraphs))]
+
+
+def edited(lines, number, place=None):
+    """A near copy with one line changed, by default a paragraph."""
+    place = 1 + number % (len(lines) - 1) if place is None else place
+    return [*lines[:place], f"{lines[place]} edit {number}", *lines[place + 1 :]]
+
+
+def test_near_copies_and_stubs_erase_no_article(spark):
+    ordinary = [story(n, 4) for n in range(20)]
+    hosts = {
+        "long": ordinary + [edited(story("long", 100, 250), n) for n in range(4)],
+        "many": ordinary + [edited(story("many", 30), n) for n in range(400)],
+        "one-place": ordinary + [edited(story("one", 3), n, 2) for n in range(400)],
+        "one-paragraph": ordinary + [edited(story("single", 1), n) for n in range(400)],
+        "retitled": ordinary + [edited(edited(story("title", 30), n), n, 0) for n in range(400)],
+        "only-copies": [edited(story("only", 30), n) for n in range(40)],
+        "pairs": [edited(story(n, 30), copy) for n in range(20) for copy in range(2)],
+    }
+    rows = [(host, lines, lines) for host, articles in hosts.items() for lines in articles]
+    rows += [("stubs", [prose(n, 6), "For subscribers."], [prose(n, 6)]) for n in range(60)]
+    rows += [("stubs", ["Free to read", "Its own words."], ["Free to read", "Its own words."])]
+    pages, expected = [], {}
+    for tag in ("article", "div"):
+        for host, (headline, *lines), wanted in rows:
+            body = "".join(f"<p>{line}</p>" for line in lines)
+            expected[len(pages)] = "\n".join(wanted)
+            pages.append((len(pages), f"//{host}.{tag}.example", f"<{tag}><h1>{headline}</h1>{body}</{tag}>"))
+    found = extract_articles(spark.createDataFrame(pages, PAGES).coalesce(2)).collect()
+    assert len(found) == len(pages)
+    assert {row.url for row in found if row.text != expected[row.page_id]} == set()
+
+
 def test_plan_returns_the_articles(spark, data_dir, duck):
     expected = []
     for page_id, url, html in duck.sql("SELECT page_id, url, html FROM pages").fetchall():
