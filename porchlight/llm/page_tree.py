@@ -1,6 +1,11 @@
-"""A page as a tree of block elements and its blocks of text, and the alignment of two such trees."""
+"""A page as a tree of block elements and its blocks of text, and the alignment of two such trees.
+
+Elements may nest to any depth. Only the alignment is limited, to ``_MAX_DEPTH`` (200) levels of block elements: deeper
+ones are not paired with the seed's, and are named by their label and order instead.
+"""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -58,6 +63,7 @@ class Node:
     furniture: bool = False
     suspect: bool = False
     in_article: bool = False
+    holds_main: bool = False
     children: list["Node"] = field(default_factory=list)
     by_label: dict[str, list["Node"]] = field(default_factory=dict)
 
@@ -68,9 +74,11 @@ class Node:
             yield (node := waiting.pop())
             waiting += reversed(node.children)
 
-    def skeleton(self) -> Skeleton:
-        """The labels of the tree, without any text."""
-        return self.label, [child.skeleton() for child in self.children]
+    def skeleton(self, levels: int = _MAX_DEPTH) -> Skeleton:
+        """The labels of the tree, without any text. Below so many levels, nodes become leaves in the same order."""
+        if not levels:
+            return self.label, [(node.label, []) for child in self.children for node in child.walk()]
+        return self.label, [child.skeleton(levels - 1) for child in self.children]
 
 
 class Block(NamedTuple):
@@ -121,18 +129,18 @@ def slots(page: Skeleton, seed: Skeleton | None) -> list[int]:
     return found
 
 
-def match_trees(left: Skeleton, right: Skeleton) -> tuple[int, dict]:
+def match_trees(left: Skeleton, right: Skeleton, levels: int = _MAX_DEPTH) -> tuple[int, dict]:
     """Simple tree matching (Yang, 1991): the most nodes that can be paired, keeping labels, parents and order.
 
     Gives their number, and for each paired child of ``left`` the place of its partner and the pairs below the two.
     """
     if left[0] != right[0]:
         return 0, {}
-    if not left[1] or not right[1]:
+    if not left[1] or not right[1] or not levels:
         return 1, {}
     shared = {child[0] for child in left[1]} & {child[0] for child in right[1]}
     ours, theirs = ([at for at, child in enumerate(tree[1]) if child[0] in shared] for tree in (left, right))
-    matches = [[match_trees(left[1][mine], right[1][other]) for other in theirs] for mine in ours]
+    matches = [[match_trees(left[1][mine], right[1][other], levels - 1) for other in theirs] for mine in ours]
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
         for j in reversed(range(len(theirs))):
@@ -164,6 +172,7 @@ class _TreeBuilder:
         self.root = Node("body", "body")
         self.blocks = []
         self._open = [_OpenElement("", self.root, False, False)]
+        self._depths = defaultdict(list)
         self._parts, self._link_chars = [], 0
 
     def text(self, raw: str) -> None:
@@ -189,8 +198,7 @@ class _TreeBuilder:
             self._close_nearest(("p",))
         if tag in _CLOSED_BY:
             self._close_nearest(*_CLOSED_BY[tag])
-        if len(self._open) >= _MAX_DEPTH:
-            return
+        self._depths[tag].append(len(self._open))
         _, node, linked, muted = self._open[-1]
         label, furniture, suspect = _describe(tag, attributes)
         if is_block:
@@ -208,14 +216,20 @@ class _TreeBuilder:
             self._close_nearest((tag,), (self._open[-1].node.tag,))
 
     def _close_nearest(self, tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                if self._open[depth - 1].node is not self._open[-1].node:
-                    self.end_block()
-                del self._open[depth:]
-                return
-            if self._open[depth].tag in limits:
-                return
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(limits):
+            if self._open[depth - 1].node is not self._open[-1].node:
+                self.end_block()
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+    def _innermost(self, tags: tuple[str, ...]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0. The open elements are not searched."""
+        found = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                found = max(found, depths[-1])
+        return found
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
@@ -241,6 +255,6 @@ def _child(parent: Node, tag: str, label: str, furniture: bool, suspect: bool) -
     if tag in ("main", "h1"):
         # Whatever it is called, an element around the main part or the headline is no furniture.
         around = alike[-1]
-        while around:
-            around.suspect, around = False, around.parent
+        while around and not around.holds_main:
+            around.suspect, around.holds_main, around = False, True, around.parent
     return alike[-1]
