@@ -16,6 +16,7 @@ from porchlight.vectors.scoring import to_column, to_matrix, unit_rows
 from porchlight.vectors.tiles import MAX_BROADCAST_BYTES
 
 _TRAINING_PASSES = 3
+_DIRECTION_PASSES = 8
 _ROUTED_AT_ONCE = 256
 
 
@@ -69,6 +70,7 @@ def divide(vectors: DataFrame, search: CellSearch) -> tuple[Cells, DataFrame]:
     centers = unit_rows(to_matrix(seeds["embedding"]))
     for _ in range(_TRAINING_PASSES):
         centers = _recentered(vectors, centers)
+    centers = _neighbors_together(centers)
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
     @F.arrow_udf("int")
@@ -122,6 +124,18 @@ def _recentered(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
     return unit_rows(to_matrix(totals.toArrow().sort_by("cell")["total"]))
 
 
+def _neighbors_together(centers: np.ndarray) -> np.ndarray:
+    """The centers, halved again and again along their main direction, so that close cells get close numbers."""
+    if len(centers) <= 2:
+        return centers
+    spread = centers - centers.mean(axis=0)
+    direction = spread[:1]
+    for _ in range(_DIRECTION_PASSES):
+        direction = unit_rows(direction @ spread.T @ spread)
+    halves = np.array_split(centers[np.argsort(spread @ direction[0], kind="stable")], 2)
+    return np.concatenate([_neighbors_together(half) for half in halves])
+
+
 def _nearest_centers(unit: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([cosines.argmax(axis=1) for cosines in _center_cosines(unit, centers)]).astype(np.int32)
 

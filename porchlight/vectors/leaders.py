@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from porchlight.operators.keyed import broadcast_if_few, salted_join
 from porchlight.operators.sequences import number_rows
 from porchlight.sources.workspace import as_written_table, materialize
-from porchlight.vectors.cells import at_home, divide, on_visits
+from porchlight.vectors.cells import divide
 from porchlight.vectors.joins import PROBE_COLUMNS, pair_reducer
 from porchlight.vectors.options import EXACT, JoinOptions
 from porchlight.vectors.scoring import SCORE_STEPS, Block, Pairs, all_scores, close_pairs, first_pairs, in_pieces
@@ -131,7 +131,7 @@ def _cell_columns(points: DataFrame) -> list[str]:
 
 def _meet(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
     if _cell_columns(probes):
-        probes, targets = on_visits(probes), at_home(targets)
+        reducer = reducer.in_each_cell()
     return score_spaces(probes, targets, reducer, options, stored=True)
 
 
@@ -144,8 +144,8 @@ def _earliest(points: DataFrame, count: int) -> DataFrame:
 
 
 def _preceded(points: DataFrame, others: DataFrame, options: JoinOptions) -> DataFrame:
-    """The keys, perhaps repeated, of the points that have an earlier one of ``others`` within their threshold."""
-    return _meet(points, others, Reducer(_with_earlier_neighbor, _key_schema(points)), options)
+    """The keys of the points that have an earlier one of ``others`` within their threshold."""
+    return _meet(points, others, Reducer(_with_earlier_neighbor, _key_schema(points)), options).distinct()
 
 
 def _settle(head: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class JoinOptions:
     Attributes:
         search: The cells of an approximate join, or None for an exact one.
         broadcast_rows: The most vectors to broadcast. With 384 dimensions, 50,000 take 77 MB.
-        tile_rows: About how many vectors of each side one task scores when neither is broadcast.
+        tile_rows: The most vectors of each side that a task scores at once when neither is broadcast.
         head_rows: The most vectors whose order-dependent outcome one task settles.
     """
 

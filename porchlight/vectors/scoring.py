@@ -115,6 +115,24 @@ def in_pieces(probes: Block, targets: Block) -> Iterator[tuple[Block, Block]]:
     return ((probes[start : start + step], targets) for start in range(0, len(probes), step))
 
 
+def cell_meetings(probes: Block, targets: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ascending row numbers of a cell's visitors, few enough to score at once, and of all its members."""
+    lists, homes = probes.rows["visits"].combine_chunks(), targets.column("cell")
+    visited = lists.flatten().to_numpy()
+    here = np.isin(visited, homes)
+    members = _by_cell(np.arange(len(targets)), homes)
+    for cell, visitors in _by_cell(lists.value_parent_indices().to_numpy()[here], visited[here]).items():
+        step = max(1, min(_WIDENED_AT_ONCE, _SCORES_PER_PIECE // len(members[cell])))
+        for start in range(0, len(visitors), step):
+            yield visitors[start : start + step], members[cell]
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = cells.argsort(kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
+
+
 def all_scores(probes: Block, targets: Block) -> np.ndarray:
     """The matrix of scores."""
     wide = probes.raw.astype(np.float64)

@@ -9,7 +9,7 @@ positions comes sorted by them.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +19,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from porchlight.operators.keyed import MAX_BROADCAST_KEYS
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.options import JoinOptions
-from porchlight.vectors.scoring import Block, in_pieces
+from porchlight.vectors.scoring import Block, cell_meetings, in_pieces
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-MAX_TILE_TASKS = 200_000
-_TILES_PER_CORE = 2
+BLOCK_BYTES = 20 * 1024 * 1024
+_BLOCKS_PER_PARTITION = 4
 _MIN_TILE_ROWS = 5_000
 
 
 @dataclass(frozen=True)
 class Reducer:
-    """A function of ``(probes, targets)`` and the schema of the rows that it returns."""
+    """A function of ``(probes, targets)`` and the schema of the rows that it returns.
+
+    A function that works ``by_cell`` compares a probe only with the targets whose ``cell`` is among its ``visits``.
+    It gets whole blocks, and cuts them up itself.
+    """
 
     reduce: Callable[[Block, Block], pa.Table]
     schema: StructType
+    by_cell: bool = False
 
     def run(self, probes: Block, targets: Block) -> pa.Table:
         """Reduce the probes piece by piece, which bounds the size of the score matrix."""
-        return pa.concat_tables(self.reduce(*blocks) for blocks in in_pieces(probes, targets)).combine_chunks()
+        pieces = [(probes, targets)] if self.by_cell else in_pieces(probes, targets)
+        return pa.concat_tables(self.reduce(*blocks) for blocks in pieces).combine_chunks()
+
+    def in_each_cell(self) -> "Reducer":
+        """A reducer that applies this one to the visitors and the members of each cell."""
+        nothing = to_arrow_schema(self.schema).empty_table()
+
+        def reduce_cells(probes: Block, targets: Block) -> pa.Table:
+            found = [self.reduce(probes[own], targets[others]) for own, others in cell_meetings(probes, targets)]
+            return pa.concat_tables(found or [nothing])
+
+        return Reducer(reduce_cells, self.schema, by_cell=True)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """Stored vectors, with their number and their size in bytes."""
+
+    vectors: DataFrame
+    rows: int
+    size: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, stored: bool) -> "_Side":
+        vectors = vectors if stored else materialize(vectors)
+        payload = F.to_json(F.struct(*vectors.drop("embedding").columns))
+        rows, size = vectors.agg(F.count("*"), F.sum(4 * F.size("embedding") + F.octet_length(payload))).first()
+        return cls(vectors, rows, size or 0)
+
+    def fits_broadcast(self, options: JoinOptions) -> bool:
+        return self.rows <= options.broadcast_rows and self.size <= MAX_BROADCAST_BYTES
 
 
 def score_spaces(
@@ -58,77 +92,107 @@ def score_spaces(
     both sides are already cheap to read again. Pass the same DataFrame twice to join vectors with each other: they
     are then stored and measured once, and two parts of them meet in one tile instead of two.
     """
-    if probes is targets:
-        return _score_among(probes if stored else materialize(probes), reducer, options)
-    sides = {True: probes, False: targets}
+    if probes is targets and not reducer.by_cell:
+        return _score_among(_Side.of(probes, stored), reducer, options)
+    sides = {}
     for is_probes in (few_probes, not few_probes):
-        if not stored:
-            sides[is_probes] = materialize(sides[is_probes])
-        if _fits_broadcast(sides[is_probes], options):
-            return _stream_past(sides[not is_probes], sides[is_probes].toArrow(), reducer, is_probes)
-    return _score_by_tiles(sides[True], sides[False], reducer, options)
+        own, other = (probes, targets) if is_probes else (targets, probes)
+        side = _Side.of(own, stored)
+        if side.fits_broadcast(options):
+            streamed = sides[not is_probes].vectors if sides else other
+            return _stream_past(streamed, side.vectors.toArrow(), reducer, is_probes)
+        sides[is_probes] = side
+    lanes = _packed(sides[True], "key", "visits" if reducer.by_cell else None, options)
+    shards = _packed(sides[False], "position", "cell" if reducer.by_cell else None, options)
+    return _score_by_tiles(lanes, shards, reducer)
 
 
-def _score_among(vectors: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
-    if _fits_broadcast(vectors, options):
-        return _stream_past(vectors, vectors.toArrow(), reducer, small_is_probes=False)
-    return _score_by_tiles(vectors, vectors, reducer, options)
+def _score_among(side: _Side, reducer: Reducer, options: JoinOptions) -> DataFrame:
+    if side.fits_broadcast(options):
+        return _stream_past(side.vectors, side.vectors.toArrow(), reducer, small_is_probes=False)
+    blocks = _packed(side, "position", None, options)
+    return _score_by_tiles(blocks, blocks, reducer)
 
 
-def _fits_broadcast(side: DataFrame, options: JoinOptions) -> bool:
-    payload = F.to_json(F.struct(*side.drop("embedding").columns))
-    rows, size = side.agg(F.count("*"), F.sum(4 * F.size("embedding") + F.octet_length(payload))).first()
-    return rows <= options.broadcast_rows and (size or 0) <= MAX_BROADCAST_BYTES
+def _packed(side: _Side, identity: str, cells: str | None, options: JoinOptions) -> DataFrame:
+    """Store a side as one row per block: vectors of one space, at most ``tile_rows`` and about ``BLOCK_BYTES``.
 
+    ``cells`` names the column of each vector's cell, or of its visits. A block then holds vectors that lie close
+    together, and lists all their cells.
+    """
+    edge = max(1, min(options.tile_rows, side.rows * BLOCK_BYTES // side.size))
+    cores = side.vectors.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores, math.ceil(side.rows / min(edge, _MIN_TILE_ROWS)))
+    partitions = max(for_all_cores, math.ceil(side.rows / (edge * _BLOCKS_PER_PARTITION)))
+    place = {None: [], "cell": ["cell"], "visits": [F.get("visits", 0)]}[cells]
+    order = ["space", *place, F.xxhash64(identity)]
+    arranged = side.vectors.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    blocks = arranged.mapInArrow(partial(_pack, edge, cells), "space string, cells array<int>, block binary")
+    return materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _pack(edge: int, cells: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in _runs(batches, edge):
+        ((space, table),) = _split_by_space(run).items()
+        listed = []
+        if cells:
+            listed = pc.unique(pc.list_flatten(table[cells]) if cells == "visits" else table[cells]).to_pylist()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        data = sink.getvalue()
+        block = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, data.size])), data])
+        described = {"space": pa.array([space], pa.string()), "cells": pa.array([listed], pa.list_(pa.int32()))}
+        yield pa.record_batch({**described, "block": block})
+        pa.default_memory_pool().release_unused()
+
+
+def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Rows that are sorted by space, in runs of one space and at most ``limit`` rows."""
+    held, room = [], limit
+    for batch in batches:
+        start = 0
+        for stop in pc.run_end_encode(batch["space"]).run_ends.to_pylist():
+            while start < stop:
+                if held and (not room or held[0]["space"][0] != batch["space"][start]):
+                    yield pa.Table.from_batches(held)
+                    held, room = [], limit
+                held.append(batch[start : min(stop, start + room)])
+                start, room = start + len(held[-1]), room - len(held[-1])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _score_by_tiles(lanes: DataFrame, shards: DataFrame, reducer: Reducer) -> DataFrame:
+    """Score each lane, a stored block of probes, against each shard, a stored block of its space's targets.
+
+    The join is a product of partitions, whose tasks read the blocks where they lie. A shuffle would write each vector
+    once for every tile that it is in. If both sides are the same, a tile also does the work of its mirror image.
+    """
+    mirrored = lanes is shards
+    # A task holds a few lanes while the shards stream past, so the tasks that a probe is in do not grow with the data.
+    shards = shards.coalesce(shards.sparkSession.sparkContext.defaultParallelism)
+    shards = shards.toDF(*(f"shard_{name}" for name in shards.columns))
+    meet = F.col("space") == F.col("shard_space")
+    if mirrored:
+        meet &= F.col("number") <= F.col("shard_number")
+    if reducer.by_cell:
+        meet &= F.arrays_overlap("cells", "shard_cells")
+    both_ways = F.lit(mirrored) & (F.col("number") != F.col("shard_number"))
+    tiles = shards.join(lanes.hint("shuffle_replicate_nl"), meet)
+
+    def score_tile(lane: pa.Scalar, shard: pa.Scalar, has_mirror: pa.Scalar) -> list[pa.RecordBatch]:
+        blocks = [Block.of(pa.ipc.open_stream(side.as_buffer()).read_all()) for side in (lane, shard)]
+        orders = (blocks, blocks[::-1]) if has_mirror.as_py() else (blocks,)
+        return [found for order in orders for found in reducer.run(*order).to_batches()]
 
-def _score_by_tiles(probes: DataFrame, targets: DataFrame, reducer: Reducer, options: JoinOptions) -> DataFrame:
-    """Cut each space's probes into lanes and its targets into shards, and score lane against shard.
+    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pa.default_memory_pool().release_unused()
+            for row in range(len(batch)):
+                yield from score_tile(*(column[row] for column in batch.columns))
 
-    A tile holds about ``tile_rows`` vectors of each side at most, however large its space is, and
-    fewer where that is needed to give every core several tiles. If both sides are the same, so are
-    lanes and shards, and a tile also does the work of its mirror image.
-    """
-    mirrored = probes is targets
-    probe_counts = probes.groupBy("space").agg(F.count("*").alias("probes"))
-    sizes = materialize(probe_counts.join(targets.groupBy("space").agg(F.count("*").alias("targets")), "space"))
-    spaces, pairs = sizes.agg(F.count("*"), F.sum(F.col("probes").cast("double") * F.col("targets"))).first()
-    wanted_tiles = _TILES_PER_CORE * probes.sparkSession.sparkContext.defaultParallelism
-    edge = min(options.tile_rows, max(_MIN_TILE_ROWS, math.sqrt((pairs or 0) / wanted_tiles)))
-    grid = sizes.select(
-        "space", F.ceil(F.col("probes") / edge).alias("lanes"), F.ceil(F.col("targets") / edge).alias("shards")
-    )
-    tiles = grid.agg(F.sum(F.col("lanes") * F.col("shards"))).first()[0] or 1
-    # Tiles are dealt to tasks by hash; spare tasks make it rare for two to share one.
-    tasks = min(4 * tiles, MAX_TILE_TASKS)
-    if spaces <= MAX_BROADCAST_KEYS:
-        grid = F.broadcast(grid)
-    tile = ["space", "lane", "shard"]
-
-    def deal(vectors: DataFrame, identity: str, own: str, other: str) -> DataFrame:
-        dealt = (
-            vectors.join(grid, "space")
-            .withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("lanes", "shards")
-        )
-        if mirrored:
-            dealt = dealt.where(F.col("lane") <= F.col("shard"))
-        # Renaming gives the sides columns of their own, also where both come from one table.
-        return dealt.toDF(*dealt.columns).repartition(tasks, *tile)
-
-    nothing = to_arrow_schema(reducer.schema).empty_table()
-
-    def score_tile(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(lane) or not len(shard):
-            return nothing
-        blocks = [Block.of(table) for side in (lane, shard) for table in _split_by_space(side).values()]
-        has_mirror = mirrored and lane["lane"][0] != lane["shard"][0]
-        orders = (blocks, blocks[::-1]) if has_mirror else (blocks,)
-        return pa.concat_tables(reducer.run(*order).cast(nothing.schema) for order in orders)
-
-    by_lane = deal(probes, "position" if mirrored else "key", "lane", "shard").groupBy(*tile)
-    by_shard = deal(targets, "position", "shard", "lane").groupBy(*tile)
-    return by_lane.cogroup(by_shard).applyInArrow(score_tile, reducer.schema)
+    return tiles.select("block", "shard_block", both_ways.alias("both_ways")).mapInArrow(score_batches, reducer.schema)
 
 
 def largest_space(vectors: DataFrame) -> int:
@@ -147,6 +211,7 @@ def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_i
                 if space in shared.value:
                     sides = (held(space), Block.of(table)) if small_is_probes else (Block.of(table), held(space))
                     yield from reducer.run(*sides).to_batches()
+            pa.default_memory_pool().release_unused()
 
     scored = streamed.mapInArrow(score_batches, reducer.schema)
     return scored if len(small) else scored.limit(0)
