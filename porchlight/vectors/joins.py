@@ -6,6 +6,8 @@ a tie. Every embedding must be usable. A *match row* is ``key``, ``score``, ``po
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +16,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from porchlight.operators.keyed import first_per_key
 from porchlight.sources.workspace import materialize
-from porchlight.vectors.cells import at_home, divide, on_visits
+from porchlight.vectors.cells import divide
 from porchlight.vectors.options import EXACT, JoinOptions
-from porchlight.vectors.scoring import Block, Pairs, best_pairs
+from porchlight.vectors.scoring import Block, Pairs, best_pairs, best_visited_pairs
 from porchlight.vectors.tiles import Reducer, score_spaces
 
 PROBE_COLUMNS = ("space", "key", "threshold", "embedding")
@@ -37,12 +39,20 @@ def best_matches(
     An exact join scores every probe against every target of its space. An approximate one divides the targets into
     cells, and scores a probe only against those of its nearest cells. The keywords are those of ``score_spaces``.
     """
-    reducer = pair_reducer(probes, targets, lambda block, others: best_pairs(block, others, count))
     if options.search:
         cells, placed = divide(targets if stored else materialize(targets), options.search)
-        probes, targets, stored = on_visits(cells.route(probes, options.search, count)), at_home(placed), True
-    found = score_spaces(probes, targets, reducer, options, few_probes=few_probes, stored=stored)
-    return first_per_key(found, ["key"], [F.desc("score"), "position"], count, "result_rank")
+        routed = cells.route(placed if probes is targets else probes, options.search, count)
+        return best_visited(routed, placed, count, options, few_probes=few_probes)
+    reducer = pair_reducer(probes, targets, partial(best_pairs, count=count))
+    return _ranked(score_spaces(probes, targets, reducer, options, few_probes=few_probes, stored=stored), count)
+
+
+def best_visited(
+    routed: DataFrame, placed: DataFrame, count: int, options: JoinOptions, *, few_probes: bool = False
+) -> DataFrame:
+    """``best_matches`` for stored probes that have their ``visits`` and stored targets that have their ``cell``."""
+    reducer = replace(pair_reducer(routed, placed, partial(best_visited_pairs, count=count)), by_cell=True)
+    return _ranked(score_spaces(routed, placed, reducer, options, few_probes=few_probes, stored=True), count)
 
 
 def pair_reducer(probes: DataFrame, targets: DataFrame, select: Callable[[Block, Block], Pairs]) -> Reducer:
@@ -57,3 +67,7 @@ def pair_reducer(probes: DataFrame, targets: DataFrame, select: Callable[[Block,
     schema = StructType([probes.schema["key"], score, targets.schema["position"], targets.schema["match"]])
     names = schema.names
     return Reducer(match_rows, schema.toNullable())
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    return first_per_key(found, ["key"], [F.desc("score"), "position"], count, "result_rank")

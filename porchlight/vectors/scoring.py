@@ -171,6 +171,25 @@ def best_pairs(probes: Block, targets: Block, count: int) -> Pairs:
     return _confirmed(probes, targets, bounds, floor).best(count)
 
 
+def best_visited_pairs(probes: Block, targets: Block, count: int) -> Pairs:
+    """``best_pairs`` among the targets in the cells that each probe visits. The blocks must not be shortened."""
+    floor = probes.column("threshold").astype(np.float64)
+    found = [Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for visitors, members in cell_meetings(probes, targets):
+        cosines = probes.sketch[visitors] @ targets.sketch[members].T
+        hopeful = cosines.max(axis=1) >= floor[visitors] - MARGIN
+        if not hopeful.any():
+            continue
+        visitors, cosines = visitors[hopeful], cosines[hopeful]
+        if count <= len(members):
+            # What a probe has reached in one cell rules out most pairs in the others.
+            floor[visitors] = np.maximum(floor[visitors], np.partition(cosines, -count, axis=1)[:, -count] - MARGIN)
+        pairs = _confirmed(probes[visitors], targets[members], cosines, floor[visitors]).best(count)
+        found.append(Pairs(visitors[pairs.probe], members[pairs.target], pairs.score))
+    pairs = Pairs(*map(np.concatenate, zip(*found)))
+    return pairs.pick(np.lexsort((pairs.target, -pairs.score, pairs.probe))).first(count)
+
+
 def _promising(bounds: np.ndarray, count: int) -> np.ndarray:
     """``count`` columns with high values for each row. Taking the maxima of stripes is faster than selecting."""
     stripes = min(count * count, bounds.shape[1])

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 
 from porchlight.vectors import joins, leaders
+from porchlight.vectors.neighbors import nearest_others
 from porchlight.vectors.options import APPROXIMATE
 from porchlight.vectors.scoring import close_pairs
 from porchlight.vectors.tiles import score_spaces
@@ -31,3 +32,11 @@ def test_a_replay_sends_each_point_once(spark):
         found = leaders.replay(points, firsts, IN_TILES).collect()
     assert scored.call_args.args[0].count() == len(VECTORS)
     assert_same_rows(found, leaders.replay(points, firsts, APPROXIMATE).collect())
+
+
+def test_a_neighbor_search_sends_each_entry_once(spark):
+    entries = numbered(spark, VECTORS)
+    with patch.object(joins, "score_spaces", wraps=score_spaces) as scored:
+        found = nearest_others(entries, "position", options=IN_TILES).collect()
+    assert scored.call_args.args[0].count() == len(VECTORS)
+    assert_same_rows(found, nearest_others(entries, "position", options=APPROXIMATE).collect())
