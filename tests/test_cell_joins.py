@@ -5,11 +5,13 @@ from unittest.mock import patch
 
 import numpy as np
 
+from porchlight.cache.lookup import look_up
 from porchlight.vectors import joins, leaders
 from porchlight.vectors.neighbors import nearest_others
 from porchlight.vectors.options import APPROXIMATE
 from porchlight.vectors.scoring import close_pairs
 from porchlight.vectors.tiles import score_spaces
+from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, at_angle, frame
 from tests.helpers import assert_same_rows
 from tests.test_vector_joins import numbered
 
@@ -40,3 +42,13 @@ def test_a_neighbor_search_sends_each_entry_once(spark):
         found = nearest_others(entries, "position", options=IN_TILES).collect()
     assert scored.call_args.args[0].count() == len(VECTORS)
     assert_same_rows(found, nearest_others(entries, "position", options=APPROXIMATE).collect())
+
+
+def test_a_lookup_sends_each_request_once_and_keeps_flags_apart(spark):
+    rows = [(i, (DOORMAN, PETS)[i % 2].name, at_angle(3 * (i // 2))) for i in range(120)]
+    requests = frame(spark, "request_id long, flag string, embedding array<float>", rows)
+    entries = frame(spark, ENTRY_SCHEMA, [(str(i), flag, "", True, 0.0, vector) for i, flag, vector in rows])
+    with patch.object(joins, "score_spaces", wraps=score_spaces) as scored:
+        found = look_up(requests, entries, [DOORMAN, PETS], IN_TILES).select("request_id", "entry_id").collect()
+    assert scored.call_args.args[0].count() == len(rows)
+    assert_same_rows(found, [(i, str(i)) for i in range(120)])
