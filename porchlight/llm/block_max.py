@@ -6,10 +6,13 @@ blocks has no maxima and is always read whole, so the index grows with its entri
 long lists are stored block by block, and within a block by example.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from porchlight.llm.texts import bounds_of, ranges
 
+Weigh = Callable[[slice], np.ndarray]
 BLOCK = 64
 
 _FIRST_BLOCKS = 16
@@ -20,25 +23,39 @@ class BlockMaxIndex:
     """Posting lists of ``(example, term, weight)`` entries with positive weights, given in order of example."""
 
     def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int):
-        lengths, sizes = tally(terms, term_count), tally(examples, int(examples.max(initial=0)) + 1)
-        present = np.flatnonzero(sizes)
+        sizes = tally(examples, int(examples.max(initial=0)) + 1)
+        self._build(sizes, terms, weights.__getitem__, term_count, weights.dtype)
+
+    @classmethod
+    def weighed_singly(cls, sizes: np.ndarray, terms: np.ndarray, weigh: Weigh, term_count: int) -> "BlockMaxIndex":
+        """The index of examples with ``sizes`` entries each, built without a second copy of all weights.
+
+        ``weigh`` gives the single-precision weights of one example from its span of ``terms``.
+        """
+        index = cls.__new__(cls)
+        index._build(sizes, terms, weigh, term_count, np.dtype(np.float32))
+        return index
+
+    def _build(self, sizes: np.ndarray, terms: np.ndarray, weigh: Weigh, term_count: int, dtype: np.dtype) -> None:
+        lengths, present = tally(terms, term_count), np.flatnonzero(sizes)
         starts, sizes = bounds_of(sizes)[present], sizes[present]
         self._blocks = -(-len(present) // BLOCK)
         is_long = 2 * lengths > self._blocks
-        layout = _layout(terms, weights, is_long, starts, sizes)
+        layout = _layout(terms, weigh, is_long, starts, sizes)
         self._examples = present[layout]
         self._rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
-        self._maxima = np.zeros((is_long.sum(), self._blocks), weights.dtype)
+        self._maxima = np.zeros((is_long.sum(), self._blocks), dtype)
         self._lists = bounds_of(lengths * ~is_long)
         self._short_slots = np.empty(self._lists[-1], np.min_scalar_type(len(present)))
-        self._short_weights = np.empty(self._lists[-1], weights.dtype)
+        self._short_weights = np.empty(self._lists[-1], dtype)
         self._long_rows = np.empty(lengths[is_long].sum(), np.min_scalar_type(is_long.sum()))
-        self._long_weights = np.empty(len(self._long_rows), weights.dtype)
+        self._long_weights = np.empty(len(self._long_rows), dtype)
         long_sizes, list_ends, written = np.zeros((self._blocks, BLOCK), np.int64), self._lists.copy(), 0
         for block in range(self._blocks):
             members = layout[block * BLOCK : (block + 1) * BLOCK]
             entries, lanes = ranges(starts[members], sizes[members]), np.repeat(np.arange(len(members)), sizes[members])
-            block_terms, block_weights = terms[entries], weights[entries]
+            spans = map(slice, starts[members], starts[members] + sizes[members])
+            block_terms, block_weights = terms[entries], np.concatenate([weigh(span) for span in spans])
             rows = self._rows[block_terms]
             long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
             span, written = slice(written, written + len(long)), written + len(long)
@@ -109,11 +126,13 @@ def tally(values: np.ndarray, size: int) -> np.ndarray:
     return counts
 
 
-def _layout(
-    terms: np.ndarray, weights: np.ndarray, is_long: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
+def _layout(terms: np.ndarray, weigh: Weigh, is_long: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Examples whose heaviest entries in long lists are alike share blocks, which makes the bounds tell them apart."""
-    spans = map(slice, starts, starts + sizes)
-    heaviest = np.array([span.start + (weights[span] * is_long[terms[span]]).argmax() for span in spans], np.int64)
-    peaks = weights[heaviest] * is_long[terms[heaviest]]
+    heaviest, peaks = np.empty(len(starts), np.int64), []
+    for example, span in enumerate(map(slice, starts, starts + sizes)):
+        weights = weigh(span) * is_long[terms[span]]
+        place = weights.argmax()
+        heaviest[example] = span.start + place
+        peaks.append(weights[place])
+    peaks = np.array(peaks)
     return np.lexsort((-peaks, terms[heaviest], np.ceil(np.log2(np.maximum(peaks, 10**-_DECIMALS)))))

@@ -90,9 +90,8 @@ class Jury:
         self.toxic, self.telling, self._neighbors, self._known = toxic, ties == 1, neighbors, len(idf) - 1
         self._term_weights = np.stack([idf * ties, idf * doubts], axis=1, dtype=np.float32)
         self._wording = _WORDING_WEIGHT * idf.max()
-        weights = self.weights(examples)
-        owners = np.repeat(np.arange(len(toxic), dtype=np.min_scalar_type(len(toxic))), np.diff(examples.bounds))
-        self._index = BlockMaxIndex(owners, examples.terms, weights, self._known)
+        weigh = partial(self._unit_vector, examples)
+        self._index = BlockMaxIndex.weighed_singly(np.diff(examples.bounds), examples.terms, weigh, self._known)
 
     def weights(self, texts: Counts) -> np.ndarray:
         """The entries of each text's unit vector, from ``(1 + ln tf) * idf``.
@@ -102,12 +101,15 @@ class Jury:
         """
         weights = np.empty(len(texts.terms), np.float32)
         for start, stop in pairwise(np.unique(texts.bounds).tolist()):
-            frequencies = 1 + np.log(texts.counts[start:stop], dtype=np.float64)
-            tied, wording = frequencies * self._term_weights.take(texts.terms[start:stop], axis=0, mode="clip").T
-            vector = tied + wording * (self._wording / np.sqrt(wording @ wording))
-            weights[start:stop] = vector / np.sqrt(vector @ vector)
+            weights[start:stop] = self._unit_vector(texts, slice(start, stop))
         return weights
 
+    def _unit_vector(self, texts: Counts, span: slice) -> np.ndarray:
+        frequencies = 1 + np.log(texts.counts[span], dtype=np.float64)
+        tied, wording = frequencies * self._term_weights.take(texts.terms[span], axis=0, mode="clip").T
+        vector = tied + wording * (self._wording / np.sqrt(wording @ wording))
+        return (vector / np.sqrt(vector @ vector)).astype(np.float32)
+
     def vote(self, texts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's vote; then all neighbors, their cosines and the bounds of each text's neighbors.
 
@@ -288,18 +290,34 @@ def _odds_ratio(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_to
 def _seat_jury(
     entries: Counts, toxic: np.ndarray, counted: np.ndarray, term_count: int, settings: Settings, seated: np.ndarray
 ) -> Jury:
-    """The ``seated`` examples, indexed by all their terms.
+    """The ``seated`` examples, indexed by all their terms."""
+    statistics = _term_statistics(entries, toxic, seated & counted, term_count, settings)
+    _trim_heap()
+    jury = Jury(entries.only(seated), toxic, *statistics, settings.neighbors)
+    _trim_heap()
+    return jury
+
+
+def _trim_heap() -> None:
+    """Hand back what the C allocator has kept of freed arrays. The far larger arrays of an index cannot reuse it."""
+    pa.system_memory_pool().release_unused()
+
+
+def _term_statistics(
+    entries: Counts, toxic: np.ndarray, counted: np.ndarray, term_count: int, settings: Settings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term's idf, tie and doubt among the ``counted`` examples.
 
     Like a standard error, the doubt about a term shrinks with the root of the number of examples that have it.
     """
-    sides = [seated & counted & side for side in (toxic, ~toxic)]
+    sides = [counted & side for side in (toxic, ~toxic)]
     present = np.stack([entries.frequencies(side, term_count + 1) for side in sides])
     totals, seen = np.array([[side.sum()] for side in sides]), 1 + present.sum(axis=0)
     significance = 2 * (_log_likelihood(present) + _log_likelihood(totals - present) - _log_likelihood(totals))
     tie = np.clip(significance / settings.full_significance, 0, 1)
     tie *= np.minimum(_odds_ratio(*present, *totals.ravel()) / settings.full_odds_ratio, 1)
     idf = 1 + np.log((1 + totals.sum()) / seen)
-    return Jury(entries.only(seated), toxic, idf, tie**_TIE_POWER, 1 / np.sqrt(seen), settings.neighbors)
+    return idf, tie**_TIE_POWER, 1 / np.sqrt(seen)
 
 
 def _log_likelihood(label_counts: np.ndarray) -> np.ndarray:

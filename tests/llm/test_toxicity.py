@@ -1,3 +1,4 @@
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 import corpus_pipeline
 from porchlight.llm import plans
 from porchlight.llm.block_max import BLOCK, BlockMaxIndex
-from porchlight.llm.toxicity import Settings, count_terms, drop_toxic, score_toxicity, train_scorer
+from porchlight.llm.toxicity import Counts, Jury, Settings, count_terms, drop_toxic, score_toxicity, train_scorer
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -50,6 +51,17 @@ def test_the_index_is_exact_with_rare_and_common_terms():
         assert (examples.tolist(), scores.tolist()) == (expected.tolist(), products[expected].tolist())
 
 
+def test_indexing_examples_takes_little_more_memory_than_the_index():
+    terms = np.tile(np.arange(500, dtype=np.int32), 5000)
+    examples = Counts(terms, np.ones(len(terms), np.uint8), np.arange(5001) * 500)
+    tracemalloc.start()
+    jury = Jury(examples, np.zeros(5000, bool), *np.ones((3, 501)), neighbors=3)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.4 * kept
+    assert jury.vote(examples.only(np.arange(5000) == 9))[1].tolist() == [0, 1, 2]
+
+
 def test_terms_ignore_case_and_punctuation():
     vocabulary, counts = count_terms(pa.array(["GROX!! (Grox) élan-ÉLAN", "", "?", "élan"]))
     assert vocabulary.take(counts.terms).to_pylist() == ["grox", "élan", "élan"]
