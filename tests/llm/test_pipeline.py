@@ -8,7 +8,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
 @pytest.fixture(scope="module")
 def clean_texts(duck):
     query = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE toxic = 0 AND quality = 1 AND lang = ?"
-    return [duck.execute(f"{query} ORDER BY length(text) DESC", [lang]).fetchone()[0] for lang in ("en", "de", "fr")]
+    return [duck.execute(f"{query} ORDER BY length(text) DESC", [lang]).fetchall()[0][0] for lang in ("en", "de", "fr")]
 
 
 def test_each_stage_removes_its_own_cases(spark, data_dir, clean_texts):
