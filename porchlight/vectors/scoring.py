@@ -227,7 +227,11 @@ def _confirmed(probes: Block, targets: Block, bounds: np.ndarray, floor: np.ndar
 
 
 def _scores(probes: Block, probe: slice | np.ndarray, targets: Block, target: np.ndarray) -> np.ndarray:
-    dots = np.einsum("ij,ij->i", probes.raw[probe], targets.raw[target], dtype=np.float64)
+    """The scores of some pairs. Each pair needs a copy of both vectors, so only a few are taken at a time."""
+    probe, dots = np.arange(len(probes))[probe], np.empty(len(target))
+    for start in range(0, len(target), _WIDENED_AT_ONCE):
+        span = slice(start, start + _WIDENED_AT_ONCE)
+        dots[span] = np.einsum("ij,ij->i", probes.raw[probe[span]], targets.raw[target[span]], dtype=np.float64)
     return _rounded(dots / (probes.norm[probe] * targets.norm[target]))
 
 

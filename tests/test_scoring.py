@@ -1,5 +1,6 @@
 """The in-task scoring agrees with brute force on blocks large enough to be shortened and cut into pieces."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -45,3 +46,13 @@ def test_every_vector_matches_itself_despite_single_precision(vectors):
     block = Block.of(pa.table({"threshold": np.ones(300), "embedding": to_column(vectors[:300])}))
     pairs = close_pairs(block, block)
     assert (pairs.probe == pairs.target).sum() == 300
+
+
+def test_many_close_pairs_are_scored_in_little_memory():
+    groups = np.repeat(np.random.default_rng(0).normal(size=(40, 384)), 50, axis=0).astype("f4")
+    block = Block.of(pa.table({"threshold": np.full(len(groups), 0.9), "embedding": to_column(groups)}))
+    tracemalloc.start()
+    pairs = close_pairs(block, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs.score) == 40 * 50 * 50 and peak < 40 << 20

@@ -100,6 +100,17 @@ def test_a_self_join_meets_every_pair_once_and_both_ways_in_one_task(spark):
     assert all(task == task_of[right, left] for (left, right), task in task_of.items())
 
 
+def test_a_tile_is_bounded_in_bytes_however_wide_its_rows_are(spark):
+    def sizes(probes, targets):
+        return pa.table({"size": [targets.rows.nbytes], "pairs": [len(probes) * len(targets)]})
+
+    vectors = numbered(spark, clustered_vectors(8, 600, dimensions=16))
+    wide = vectors.withColumn("match", F.rpad(F.col("key").cast("string"), 100_000, "x"))
+    reducer = Reducer(sizes, StructType.fromDDL("size long, pairs long"))
+    tiles = score_spaces(vectors, wide, reducer, JoinOptions(broadcast_rows=10)).collect()
+    assert sum(tile.pairs for tile in tiles) == 600 * 600 and max(tile.size for tile in tiles) < 24 << 20
+
+
 def test_even_a_small_approximate_join_looks_only_in_its_cells(spark):
     vectors = numbered(spark, np.random.default_rng(0).normal(size=(100, 16)).tolist())
     shallow = JoinOptions(CellSearch(visit_factor=0.1))
