@@ -10,7 +10,8 @@ from porchlight.columns import PLATFORM_ID
 from porchlight.sources.batches import BatchFolder
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.cells import NO_CELLS, Cells, at_home, divide, on_visits
-from porchlight.vectors.neighbors import RESULTS, as_probes, as_targets, top_results
+from porchlight.vectors.joins import best_visited
+from porchlight.vectors.neighbors import RESULTS, as_probes, as_results, as_targets
 from porchlight.vectors.options import CellSearch, JoinOptions
 from porchlight.vectors.scoring import to_column, to_matrix
 
@@ -37,17 +38,23 @@ class SearchIndex:
 
     def search(self, searches: DataFrame, count: int = RESULTS) -> DataFrame:
         """The best listings found for each ``query_id``, with their true scores."""
-        return top_results(*self.candidates(searches, count), "query_id", count, self.options.exact())
+        found = best_visited(*self._visited(searches, count), count, self.options, few_probes=True)
+        return as_results(found, "query_id")
 
     def candidates(self, searches: DataFrame, count: int = RESULTS) -> tuple[DataFrame, DataFrame]:
         """The searches and the entries of the cells that they visit. Only rows of equal ``space`` are scored."""
+        probes, entries = self._visited(searches, count)
+        return on_visits(probes), at_home(entries)
+
+    def _visited(self, searches: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """Each search once, with its ``visits``, and the entries of those cells."""
         latest = self._folder("cells").batches()[-1:]
         described = self._folder("cells").read(latest).toArrow().sort_by("cell")
         cells = Cells(to_matrix(described["center"]), described["size"].to_numpy()) if len(described) else NO_CELLS
         entries = self._folder("entries").read([self._folder("entries").find(latest[0].name)])
         probes = cells.route(as_probes(searches, "query_id"), self.options.search, min_members=count)
         visited = [row[0] for row in probes.select(F.explode("visits")).distinct().collect()]
-        return on_visits(probes), at_home(entries.where(F.col("cell").isin(visited)))
+        return probes, entries.where(F.col("cell").isin(visited))
 
     def _folder(self, name: str) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.location}/{name}")

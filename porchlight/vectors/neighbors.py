@@ -39,7 +39,11 @@ def top_results(
     probes: DataFrame, targets: DataFrame, key: str, count: int = RESULTS, options: JoinOptions = EXACT
 ) -> DataFrame:
     """The ``count`` best targets per probe: ``key``, ``result_rank``, the match's columns and ``score``."""
-    found = best_matches(probes, targets, count, options, few_probes=True)
+    return as_results(best_matches(probes, targets, count, options, few_probes=True), key)
+
+
+def as_results(found: DataFrame, key: str) -> DataFrame:
+    """Ranked match rows in the form of ``top_results``."""
     return found.select(F.col("key").alias(key), "result_rank", "match.*", "score")
 
 

@@ -7,13 +7,14 @@ import numpy as np
 
 from porchlight.cache.lookup import look_up
 from porchlight.vectors import joins, leaders
+from porchlight.vectors.index import SearchIndex
 from porchlight.vectors.neighbors import nearest_others
 from porchlight.vectors.options import APPROXIMATE
 from porchlight.vectors.scoring import close_pairs
 from porchlight.vectors.tiles import score_spaces
 from tests.builders import DOORMAN, ENTRY_SCHEMA, PETS, at_angle, frame
-from tests.helpers import assert_same_rows
-from tests.test_vector_joins import numbered
+from tests.helpers import assert_same_rows, column
+from tests.test_vector_joins import ENTRIES, SEARCHES, numbered
 
 IN_TILES = replace(APPROXIMATE, broadcast_rows=10, tile_rows=40)
 VECTORS = np.random.default_rng(0).normal(size=(120, 4)).tolist()
@@ -52,3 +53,12 @@ def test_a_lookup_sends_each_request_once_and_keeps_flags_apart(spark):
         found = look_up(requests, entries, [DOORMAN, PETS], IN_TILES).select("request_id", "entry_id").collect()
     assert scored.call_args.args[0].count() == len(rows)
     assert_same_rows(found, [(i, str(i)) for i in range(120)])
+
+
+def test_an_index_sends_each_search_once(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(frame(spark, ENTRIES, [(f"L{i:02d}", at_angle(9 * i)) for i in range(40)]))
+    with patch.object(joins, "score_spaces", wraps=score_spaces) as scored:
+        found = index.search(frame(spark, SEARCHES, [(1, at_angle(90))]))
+    assert scored.call_args.args[0].count() == 1
+    assert column(found, "lp_listing_id") == ["L08", "L09", "L10", "L11", "L12"]
