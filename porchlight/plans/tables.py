@@ -12,6 +12,7 @@ from porchlight.jobs.relocation import relocate_table
 from porchlight.jobs.table_sizes import measure_tables
 from porchlight.jobs.table_upkeep import LastRows, compact_table, file_statistics
 from porchlight.operators.history import last_per_listing, loaded_before
+from porchlight.operators.keyed import one_per_key
 from porchlight.operators.snapshot import SnapshotRule, current_listings
 from porchlight.plans.common import MAIN_FEED, new_table
 from porchlight.sources.inputs import load_history
@@ -39,7 +40,7 @@ def dataset_relocation(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED
     """
     history, table, new = load_history(spark, data_dir), new_table(spark, "history"), new_table(spark, "relocated")
     write_table(history, table)
-    write_table(spark.table(table.name).dropDuplicates([EVENT_ID]), table, "overwrite")
+    write_table(one_per_key(spark.table(table.name), [EVENT_ID]), table, "overwrite", sort_by=[EVENT_ID])
     write_table(last_per_listing(history.where(F.col(FEED) == feed)), table, "overwrite_partitions")
     compact_table(spark, table)
     relocate_table(spark, table.name, new.name, new.location)

@@ -1,6 +1,7 @@
 """The general operators stay exact, and spread their work, when one key holds much of the data."""
 
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import keyed
 from porchlight.operators.identity import connected_components
-from porchlight.operators.keyed import keep_last, repeat_rows, rows_with_keys, salted_join
+from porchlight.operators.keyed import keep_last, one_per_key, repeat_rows, rows_with_keys, salted_join
 from porchlight.operators.sequences import number_rows, sum_before, value_runs
 from porchlight.operators.snapshot import SnapshotRule, current_listings
 from porchlight.session import session_settings
@@ -130,3 +131,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     scattered = frame(spark, "node int, other int", edges).repartition(8)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert_same_rows(connected_components(scattered).collect(), expected)
+
+
+@pytest.mark.parametrize("max_broadcast, sorted_rows", [(2, 6), (1, 104)])
+def test_only_rows_with_repeated_keys_are_deduplicated_while_those_are_few(spark, max_broadcast, sorted_rows):
+    distinct = [(key, [str(key)]) for key in (None, *range(99))]
+    rows = frame(spark, "key long, items array<string>", distinct + 2 * distinct[:2])
+    with patch.object(type(rows), "dropDuplicates", autospec=True, side_effect=type(rows).dropDuplicates) as dropped:
+        assert_same_rows(one_per_key(rows, ["key"], max_broadcast).collect(), distinct)
+    assert dropped.call_args.args[0].count() == sorted_rows
