@@ -27,10 +27,10 @@ def look_up(
     flag, the oldest on ties, and that entry's ``carried`` columns. Each distinct vector is scored once.
     """
     keyed = requests.withColumn("key", F.when(is_comparable(flags), fingerprint("flag", "embedding")))
-    probes = materialize(
+    probes = (
         keyed.where(is_comparable(flags))
         .groupBy("key", F.col("flag").alias("space"), threshold_of(flags).alias("threshold"))
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
+        .agg(F.first("embedding").alias("embedding"))
     )
     match = F.struct("entry_id", "feature_value", *carried).alias("match")
     targets = live_entries(entries, flags).select(F.col("flag").alias("space"), "position", "embedding", match)
@@ -38,7 +38,8 @@ def look_up(
     found = found.select("key", "match.*", F.col("score").alias("similarity_score"))
     # A rejected request joins on its own id, which matches nothing but keeps such rows spread out.
     marks = {"is_rejected": F.col("key").isNull(), "key": F.coalesce("key", F.col("request_id").cast("string"))}
-    joined = salted_join(keyed.drop("embedding").withColumns(marks).distinct(), found, ["key"], "left", sizes=probes)
+    rows = materialize(keyed.drop("embedding").withColumns(marks).distinct())
+    joined = salted_join(rows, found, ["key"], "left", sizes=rows.groupBy("key").agg(F.count("*").alias("copies")))
     outcome = F.when(F.col("is_rejected"), "rejected").when(F.col("entry_id").isNull(), "miss").otherwise("hit")
     return joined.withColumn("outcome", outcome).drop(*marks)
 

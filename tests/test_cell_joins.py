@@ -62,3 +62,12 @@ def test_an_index_sends_each_search_once(spark, tmp_path):
         found = index.search(frame(spark, SEARCHES, [(1, at_angle(90))]))
     assert scored.call_args.args[0].count() == 1
     assert column(found, "lp_listing_id") == ["L08", "L09", "L10", "L11", "L12"]
+
+
+def test_a_lookup_stores_the_vectors_of_its_requests_once(spark):
+    rows = [(i, DOORMAN.name, at_angle(9 * i)) for i in range(20)]
+    requests = frame(spark, "request_id long, flag string, embedding array<float>", rows)
+    entries = frame(spark, ENTRY_SCHEMA, [(str(i), flag, "", True, 0.0, vector) for i, flag, vector in rows])
+    with patch.object(type(requests), "checkpoint", autospec=True, side_effect=type(requests).checkpoint) as stored:
+        assert column(look_up(requests, entries, [DOORMAN], APPROXIMATE), "outcome") == ["hit"] * 20
+    assert sum({"key", "embedding"} <= set(call.args[0].columns) for call in stored.call_args_list) == 1
