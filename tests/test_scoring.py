@@ -56,3 +56,22 @@ def test_many_close_pairs_are_scored_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(pairs.score) == 40 * 50 * 50 and peak < 40 << 20
+
+
+def block_of(vectors, threshold):
+    return Block.of(pa.table({"threshold": np.full(len(vectors), threshold), "embedding": to_column(vectors)}))
+
+
+def traced(work):
+    """The result of some work, the bytes that it leaves allocated, and the most that it held."""
+    tracemalloc.start()
+    try:
+        return work(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_blocks_are_prepared_without_a_copy_of_their_vectors(vectors):
+    many = np.tile(vectors, (4, 1))
+    _, _, peak = traced(lambda: list(in_pieces(block_of(vectors, 0.9), block_of(many, 0.9))))
+    assert peak < many.nbytes / 2
