@@ -1,5 +1,6 @@
 """The in-task scoring agrees with brute force on blocks large enough to be shortened and cut into pieces."""
 
+import gc
 import tracemalloc
 from functools import partial
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from porchlight.vectors import leaders
 from porchlight.vectors.scoring import Block, best_pairs, close_pairs, first_pairs, in_pieces, to_column
 from tests import brute_force
 
@@ -75,3 +77,21 @@ def test_large_blocks_are_prepared_without_a_copy_of_their_vectors(vectors):
     many = np.tile(vectors, (4, 1))
     _, _, peak = traced(lambda: list(in_pieces(block_of(vectors, 0.9), block_of(many, 0.9))))
     assert peak < many.nbytes / 2
+
+
+def test_a_piece_in_which_every_pair_is_close_is_scored_in_little_memory():
+    block = block_of(np.ones((2_000, 16), "f4"), 0.8)
+    pairs, _, peak = traced(lambda: best_pairs(block, block, 1))
+    assert pairs.target.tolist() == [0] * 2_000 and peak < 80 << 20
+
+
+def test_a_settled_window_is_freed_before_the_next_one(vectors):
+    numbers = np.arange(2_000)
+    columns = {"key": numbers, "position": numbers, "threshold": np.full(2_000, 0.8)}
+    window = pa.table({**columns, "embedding": to_column(vectors[:2_000])})
+    gc.disable()
+    try:
+        _, left, _ = traced(lambda: [leaders._settle_in_order(window) for _ in range(5)])
+    finally:
+        gc.enable()
+    assert left < window.nbytes
