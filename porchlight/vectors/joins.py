@@ -18,7 +18,14 @@ from porchlight.operators.keyed import first_per_key
 from porchlight.sources.workspace import materialize
 from porchlight.vectors.cells import divide
 from porchlight.vectors.options import EXACT, JoinOptions
-from porchlight.vectors.scoring import Block, Pairs, best_pairs, best_visited_pairs
+from porchlight.vectors.scoring import (
+    Block,
+    Pairs,
+    best_pairs,
+    best_pairs_both_ways,
+    best_visited_pairs,
+    reached_within,
+)
 from porchlight.vectors.tiles import Reducer, score_spaces
 
 PROBE_COLUMNS = ("space", "key", "threshold", "embedding")
@@ -44,6 +51,8 @@ def best_matches(
         routed = cells.route(placed if probes is targets else probes, options.search, count)
         return best_visited(routed, placed, count, options, few_probes=few_probes)
     reducer = pair_reducer(probes, targets, partial(best_pairs, count=count))
+    if probes is targets:
+        reducer = replace(reducer, prepare=partial(_raise_thresholds, count), reduce_both=partial(_match_both, count))
     return _ranked(score_spaces(probes, targets, reducer, options, few_probes=few_probes, stored=stored), count)
 
 
@@ -57,16 +66,25 @@ def best_visited(
 
 def pair_reducer(probes: DataFrame, targets: DataFrame, select: Callable[[Block, Block], Pairs]) -> Reducer:
     """A reducer that returns the pairs picked by ``select`` as match rows."""
-
-    def match_rows(block: Block, others: Block) -> pa.Table:
-        pairs = select(block, others)
-        found = others.rows.select(["position", "match"]).take(pairs.target)
-        return pa.table([block.rows["key"].take(pairs.probe), pairs.score, *found.columns], names=names)
-
     score = StructField("score", DoubleType())
     schema = StructType([probes.schema["key"], score, targets.schema["position"], targets.schema["match"]])
-    names = schema.names
-    return Reducer(match_rows, schema.toNullable())
+    return Reducer(lambda block, others: _match_rows(block, others, select(block, others)), schema.toNullable())
+
+
+def _match_rows(probes: Block, targets: Block, pairs: Pairs) -> pa.Table:
+    found = {name: targets.rows[name].take(pairs.target) for name in ("position", "match")}
+    return pa.table({"key": probes.rows["key"].take(pairs.probe), "score": pairs.score, **found})
+
+
+def _raise_thresholds(count: int, vectors: pa.Table) -> pa.Table:
+    """No other block can offer a vector anything that scores less than its ``count`` best in its own."""
+    reached = reached_within(Block.of(vectors), count)
+    return vectors.drop_columns("threshold").append_column("threshold", pa.array(reached))
+
+
+def _match_both(count: int, left: Block, right: Block) -> pa.Table:
+    there, back = best_pairs_both_ways(left, right, count)
+    return pa.concat_tables([_match_rows(left, right, there), _match_rows(right, left, back)])
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:

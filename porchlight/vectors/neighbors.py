@@ -12,10 +12,12 @@ from porchlight.functions.embeddings import DIMENSIONS, is_usable
 from porchlight.functions.ids import fingerprint
 from porchlight.operators.keyed import first_per_key, rows_with_keys, salted_join
 from porchlight.sources.workspace import materialize
+from porchlight.vectors.cells import divide
 from porchlight.vectors.joins import NO_THRESHOLD, best_matches
-from porchlight.vectors.options import EXACT, JoinOptions
+from porchlight.vectors.options import EXACT, CellSearch, JoinOptions
 
 RESULTS = 5
+_NEIGHBORHOODS = CellSearch(cell_factor=0.25)
 
 
 def as_probes(searches: DataFrame, key: str, dimensions: int = DIMENSIONS, space: Column | str = "") -> DataFrame:
@@ -79,15 +81,18 @@ def nearest_others(entries: DataFrame, entry_id: str, count: int = RESULTS, opti
     ``count + 1`` of them can be anyone's neighbor, so a vector with many copies adds no work.
     """
     keyed = materialize(entries.select(entry_id, "embedding", fingerprint("embedding").alias("key")))
-    vectors = (
+    vectors = materialize(
         first_per_key(keyed, ["key"], [entry_id], count + 1, "_copy")
         .groupBy("key")
         .agg(F.first("embedding").alias("embedding"), F.collect_list(entry_id).alias("match"))
         .withColumns({"space": F.lit(""), "threshold": F.lit(NO_THRESHOLD), "position": F.array_min("match")})
     )
+    if not options.search and vectors.count() > options.broadcast_rows:
+        # Every pair is still compared. Close vectors share a block, so the best found there rule out most others.
+        _, vectors = divide(vectors, _NEIGHBORHOODS)
     neighbor = F.struct((-F.col("score")).alias("rank"), "neighbor_id", "score")
     closest = (
-        best_matches(vectors, vectors, count + 1, options)
+        best_matches(vectors, vectors, count + 1, options, stored=True)
         .withColumn("neighbor_id", F.explode("match"))
         .groupBy("key")
         .agg(F.slice(F.sort_array(F.collect_list(neighbor)), 1, count + 1).alias("closest"))

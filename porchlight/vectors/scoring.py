@@ -203,6 +203,33 @@ def best_pairs(probes: Block, targets: Block, count: int) -> Pairs:
     return _confirmed(probes, targets, bounds, floor, lambda pairs: pairs.best(count))
 
 
+def best_pairs_both_ways(left: Block, right: Block, count: int) -> tuple[Pairs, Pairs]:
+    """``best_pairs`` of each block among the other, from one product. It is fast if few pairs reach a threshold."""
+
+    def best_of(probes: Block, targets: Block, bounds: np.ndarray) -> Pairs:
+        return _confirmed(probes, targets, bounds, probes.column("threshold"), lambda pairs: pairs.best(count))
+
+    forward, backward, start = [], Pairs.joined([]), 0
+    for piece, others in in_pieces(left, right):
+        bounds = piece.sketch @ others.sketch.T
+        there, back = best_of(piece, others, bounds), best_of(others, piece, bounds.T)
+        forward.append(there._replace(probe=start + there.probe))
+        backward = Pairs.joined([backward, back._replace(target=start + back.target)]).best(count)
+        start += len(piece)
+    return Pairs.joined(forward), backward
+
+
+def reached_within(block: Block, count: int) -> np.ndarray:
+    """Each row's ``count``-th best score within its own block, or its ``threshold`` if fewer rows reach that."""
+    reached, start = block.column("threshold").astype(np.float64), 0
+    for piece, targets in in_pieces(block, block):
+        pairs = best_pairs(piece, targets, count)
+        last = pairs.pick(np.arange(len(pairs.probe)) - np.searchsorted(pairs.probe, pairs.probe) == count - 1)
+        reached[start + last.probe] = last.score
+        start += len(piece)
+    return reached
+
+
 def best_visited_pairs(probes: Block, targets: Block, count: int) -> Pairs:
     """``best_pairs`` among the targets in the cells that each probe visits. The blocks must not be shortened."""
     floor = probes.column("threshold").astype(np.float64)

@@ -35,17 +35,28 @@ class Reducer:
 
     A function that works ``by_cell`` compares a probe only with the targets whose ``cell`` is among its ``visits``.
     It gets whole blocks, and cuts them up itself.
+
+    Two optional functions speed up the tiles of a self-join: ``prepare`` changes each block once before it is stored,
+    and ``reduce_both`` reduces two whole blocks against each other.
     """
 
     reduce: Callable[[Block, Block], pa.Table]
     schema: StructType
     by_cell: bool = False
+    prepare: Callable[[pa.Table], pa.Table] | None = None
+    reduce_both: Callable[[Block, Block], pa.Table] | None = None
 
     def run(self, probes: Block, targets: Block) -> pa.Table:
         """Reduce the probes piece by piece, which bounds the size of the score matrix."""
         pieces = [(probes.sketched(), targets.sketched())] if self.by_cell else in_pieces(probes, targets)
         return pa.concat_tables(self.reduce(*blocks) for blocks in pieces).combine_chunks()
 
+    def run_both_ways(self, left: Block, right: Block) -> pa.Table:
+        """Reduce each block against the other."""
+        if self.reduce_both:
+            return self.reduce_both(left, right)
+        return pa.concat_tables([self.run(left, right), self.run(right, left)])
+
     def in_each_cell(self) -> "Reducer":
         """A reducer that applies this one to the visitors and the members of each cell."""
         nothing = to_arrow_schema(self.schema).empty_table()
@@ -102,19 +113,19 @@ def score_spaces(
             streamed = sides[not is_probes].vectors if sides else other
             return _stream_past(streamed, side.vectors.toArrow(), reducer, is_probes)
         sides[is_probes] = side
-    lanes = _packed(sides[True], "key", "visits" if reducer.by_cell else None, options)
-    shards = _packed(sides[False], "position", "cell" if reducer.by_cell else None, options)
+    lanes = _packed(sides[True], "key", "visits" if reducer.by_cell else None, reducer, options)
+    shards = _packed(sides[False], "position", "cell" if reducer.by_cell else None, reducer, options)
     return _score_by_tiles(lanes, shards, reducer)
 
 
 def _score_among(side: _Side, reducer: Reducer, options: JoinOptions) -> DataFrame:
     if side.fits_broadcast(options):
         return _stream_past(side.vectors, side.vectors.toArrow(), reducer, small_is_probes=False)
-    blocks = _packed(side, "position", None, options)
+    blocks = _packed(side, "position", "cell" if "cell" in side.vectors.columns else None, reducer, options)
     return _score_by_tiles(blocks, blocks, reducer)
 
 
-def _packed(side: _Side, identity: str, cells: str | None, options: JoinOptions) -> DataFrame:
+def _packed(side: _Side, identity: str, cells: str | None, reducer: Reducer, options: JoinOptions) -> DataFrame:
     """Store a side as one row per block: vectors of one space, at most ``tile_rows`` and about ``BLOCK_BYTES``.
 
     ``cells`` names the column of each vector's cell, or of its visits. A block then holds vectors that lie close
@@ -127,13 +138,17 @@ def _packed(side: _Side, identity: str, cells: str | None, options: JoinOptions)
     place = {None: [], "cell": ["cell"], "visits": [F.get("visits", 0)]}[cells]
     order = ["space", *place, F.xxhash64(identity)]
     arranged = side.vectors.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    blocks = arranged.mapInArrow(partial(_pack, edge, cells), "space string, cells array<int>, block binary")
+    blocks = arranged.mapInArrow(partial(_pack, edge, cells, reducer), "space string, cells array<int>, block binary")
     return materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _pack(edge: int, cells: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    edge: int, cells: str | None, reducer: Reducer, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for run in _runs(batches, edge):
         ((space, table),) = _split_by_space(run).items()
+        if reducer.prepare:
+            table = reducer.prepare(table)
         listed = []
         if cells:
             listed = pc.unique(pc.list_flatten(table[cells]) if cells == "visits" else table[cells]).to_pylist()
@@ -183,8 +198,7 @@ def _score_by_tiles(lanes: DataFrame, shards: DataFrame, reducer: Reducer) -> Da
 
     def score_tile(lane: pa.Scalar, shard: pa.Scalar, has_mirror: pa.Scalar) -> list[pa.RecordBatch]:
         blocks = [Block.of(pa.ipc.open_stream(side.as_buffer()).read_all()) for side in (lane, shard)]
-        orders = (blocks, blocks[::-1]) if has_mirror.as_py() else (blocks,)
-        return [found for order in orders for found in reducer.run(*order).to_batches()]
+        return (reducer.run_both_ways if has_mirror.as_py() else reducer.run)(*blocks).to_batches()
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

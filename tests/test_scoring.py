@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from porchlight.vectors import leaders
+from porchlight.vectors import leaders, scoring
 from porchlight.vectors.scoring import Block, best_pairs, close_pairs, first_pairs, in_pieces, to_column
 from tests import brute_force
 
@@ -95,3 +95,12 @@ def test_a_settled_window_is_freed_before_the_next_one(vectors):
     finally:
         gc.enable()
     assert left < window.nbytes
+
+
+def test_one_product_gives_the_best_pairs_of_both_blocks(vectors):
+    left, right = vectors[:4_100], vectors[4_100:]
+    matrix = brute_force.scores(left, right)
+    found = scoring.best_pairs_both_ways(block_of(left, 0.95), block_of(right, 0.95), 3)
+    for pairs, scores in zip(found, (matrix, matrix.T)):
+        best = (SELECTIONS["best"][1](row, np.flatnonzero(row >= 0.95)) for row in scores)
+        assert list(zip(*pairs)) == [(i, j, scores[i, j]) for i, targets in enumerate(best) for j in targets]

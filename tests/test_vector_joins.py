@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from porchlight.vectors import leaders
+from porchlight.vectors import joins, leaders
 from porchlight.vectors.index import SearchIndex
 from porchlight.vectors.joins import NO_THRESHOLD, best_matches
 from porchlight.vectors.leaders import find_leaders, first_rows, replay, with_cells
@@ -200,3 +200,12 @@ def test_a_stored_index_serves_later_searches_in_full(spark, tmp_path, size):
     found = SearchIndex(spark, str(tmp_path)).search(later)
     assert column(found, "query_id") == [1] * min(size, 5)
     assert_same_rows(found.collect(), search(later, entries).collect())
+
+
+def test_exact_neighbors_do_not_leave_every_tile_with_rows_for_every_vector(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 4)).astype("f4").tolist()
+    with patch.object(joins, "first_per_key", wraps=joins.first_per_key) as ranked:
+        found = nearest_others(numbered(spark, vectors), "position", options=ROUTES["many tiles"]).collect()
+    matrix = brute_force.scores(vectors, vectors)
+    assert_same_rows(found, [(i, *top) for i, row in enumerate(matrix) for top in brute_force.top(row, 5, without=i)])
+    assert ranked.call_args.args[0].count() < 600 * 6 * (600 // 25) / 3
