@@ -104,3 +104,13 @@ def test_one_product_gives_the_best_pairs_of_both_blocks(vectors):
     for pairs, scores in zip(found, (matrix, matrix.T)):
         best = (SELECTIONS["best"][1](row, np.flatnonzero(row >= 0.95)) for row in scores)
         assert list(zip(*pairs)) == [(i, j, scores[i, j]) for i, targets in enumerate(best) for j in targets]
+
+
+def test_a_high_threshold_needs_few_directions_and_loses_no_pair():
+    rng = np.random.default_rng(0)
+    vectors = (rng.normal(size=(4_000, 384)) / np.arange(1, 385) ** 0.6).astype("f4")
+    near = (vectors + 0.03 * rng.normal(size=vectors.shape)).astype("f4")
+    pieces = list(in_pieces(block_of(vectors, 0.95), block_of(near, 0.95)))
+    found = np.concatenate([close_pairs(*blocks).target for blocks in pieces])
+    assert len(found) > 1_000 and found.tolist() == np.nonzero(brute_force.scores(vectors, near) >= 0.95)[1].tolist()
+    assert all(piece.sketch.shape[1] <= 64 for piece, _ in pieces)
