@@ -209,3 +209,14 @@ def test_exact_neighbors_do_not_leave_every_tile_with_rows_for_every_vector(spar
     matrix = brute_force.scores(vectors, vectors)
     assert_same_rows(found, [(i, *top) for i, row in enumerate(matrix) for top in brute_force.top(row, 5, without=i)])
     assert ranked.call_args.args[0].count() < 600 * 6 * (600 // 25) / 3
+
+
+def test_points_meet_no_tile_that_lies_wholly_after_them(spark):
+    def earlier_pairs(probes, targets):
+        return pa.table({"pairs": [(probes.column("position")[:, None] >= targets.column("position")).sum()]})
+
+    points = numbered(spark, clustered_vectors(9, 60, dimensions=16))
+    reducer = Reducer(earlier_pairs, StructType.fromDDL("pairs long"))
+    for others in points, points.select("*"):
+        pairs = column(leaders._meet(points, others, reducer, JoinOptions(broadcast_rows=10, tile_rows=2)), "pairs")
+        assert sum(pairs) == 60 * 61 // 2 and min(pairs) > 0
