@@ -27,6 +27,8 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BLOCK_BYTES = 20 * 1024 * 1024
 _BLOCKS_PER_PARTITION = 4
 _MIN_TILE_ROWS = 5_000
+# Blocks travel to Python as rows of this size. As one row each, several tiles would arrive in every Arrow batch.
+_SLICE_BYTES = 1_024
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,7 @@ def _packed(side: _Side, identity: str, cells: str | None, reducer: Reducer, opt
     partitions = max(for_all_cores, math.ceil(side.rows / (edge * _BLOCKS_PER_PARTITION)))
     place = {None: [], "cell": ["cell"], "visits": [F.get("visits", 0)]}[cells]
     order = ["space", *place, F.xxhash64(identity)]
-    schema = StructType.fromDDL("space string, cells array<int>, block binary")
+    schema = StructType.fromDDL("space string, cells array<int>, block array<binary>")
     if reducer.looks_back:
         order, position = ["space", "position"], side.vectors.schema["position"].dataType
         schema.add("first", position).add("last", position)
@@ -159,18 +161,28 @@ def _pack(
         listed = []
         if cells:
             listed = pc.unique(pc.list_flatten(table[cells]) if cells == "visits" else table[cells]).to_pylist()
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write_table(table)
-        data = sink.getvalue()
-        block = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, data.size])), data])
         described = {"space": pa.array([space], pa.string()), "cells": pa.array([listed], pa.list_(pa.int32()))}
         ends = {"first": 0, "last": len(table) - 1} if reducer.looks_back else {}
         span = {name: table["position"].take([row]).combine_chunks() for name, row in ends.items()}
-        yield pa.record_batch({**described, "block": block, **span})
+        yield pa.record_batch({**described, "block": _sliced(table), **span})
         pa.default_memory_pool().release_unused()
 
 
+def _sliced(table: pa.Table) -> pa.Array:
+    """A single list that holds the table in Arrow's stream format, padded and cut into equal slices."""
+
+    def write_to(sink: pa.NativeFile) -> int:
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        return sink.tell()
+
+    count = math.ceil(write_to(pa.MockOutputStream()) / _SLICE_BYTES)
+    data = pa.py_buffer(np.zeros(count * _SLICE_BYTES, np.uint8))
+    write_to(pa.FixedSizeBufferWriter(data))
+    offsets = pa.py_buffer(np.arange(count + 1, dtype=np.int32) * _SLICE_BYTES)
+    return pa.ListArray.from_arrays([0, count], pa.Array.from_buffers(pa.binary(), count, [None, offsets, data]))
+
+
 def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """Rows that are sorted by space, in runs of one space and at most ``limit`` rows."""
     held, room = [], limit
@@ -206,18 +218,39 @@ def _score_by_tiles(lanes: DataFrame, shards: DataFrame, reducer: Reducer) -> Da
         meet &= F.arrays_overlap("cells", "shard_cells")
     both_ways = F.lit(mirrored) & (F.col("number") != F.col("shard_number"))
     tiles = shards.join(lanes.hint("shuffle_replicate_nl"), meet)
-
-    def score_tile(lane: pa.Scalar, shard: pa.Scalar, has_mirror: pa.Scalar) -> list[pa.RecordBatch]:
-        blocks = [Block.of(pa.ipc.open_stream(side.as_buffer()).read_all()) for side in (lane, shard)]
-        return (reducer.run_both_ways if has_mirror.as_py() else reducer.run)(*blocks).to_batches()
-
-    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pa.default_memory_pool().release_unused()
-            for row in range(len(batch)):
-                yield from score_tile(*(column[row] for column in batch.columns))
-
-    return tiles.select("block", "shard_block", both_ways.alias("both_ways")).mapInArrow(score_batches, reducer.schema)
+    slices = tiles.select(
+        F.size("block").alias("lane_slices"),
+        F.size("shard_block").alias("shard_slices"),
+        both_ways.alias("both_ways"),
+        F.explode(F.concat("block", "shard_block")).alias("slice"),
+    )
+    return slices.mapInArrow(partial(_score_slices, reducer), reducer.schema)
+
+
+def _score_slices(reducer: Reducer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each tile together from its consecutive slices, and score it before starting on the next."""
+    tile = None
+    for batch in batches:
+        while len(batch):
+            if tile is None:
+                head, filled = batch[:1].to_pylist()[0], 0
+                tile = np.empty((head["lane_slices"] + head["shard_slices"], _SLICE_BYTES), np.uint8)
+            count = min(len(batch), len(tile) - filled)
+            tile[filled : filled + count] = _as_bytes(batch["slice"][:count])
+            batch, filled = batch[count:], filled + count
+            if filled == len(tile):
+                run = reducer.run_both_ways if head["both_ways"] else reducer.run
+                yield from run(*map(_unpacked, np.split(tile, [head["lane_slices"]]))).to_batches()
+                tile = None
+                pa.default_memory_pool().release_unused()
+
+
+def _as_bytes(slices: pa.Array) -> np.ndarray:
+    return np.ndarray((len(slices), _SLICE_BYTES), np.uint8, slices.buffers()[2], slices.offset * _SLICE_BYTES)
+
+
+def _unpacked(slices: np.ndarray) -> Block:
+    return Block.of(pa.ipc.open_stream(pa.py_buffer(slices)).read_all())
 
 
 def largest_space(vectors: DataFrame) -> int:
