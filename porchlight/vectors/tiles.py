@@ -154,18 +154,25 @@ def _packed(side: _Side, identity: str, cells: str | None, reducer: Reducer, opt
 def _pack(
     edge: int, cells: str | None, reducer: Reducer, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for run in _runs(batches, edge):
-        ((space, table),) = _split_by_space(run).items()
-        if reducer.prepare:
-            table = reducer.prepare(table)
-        listed = []
-        if cells:
-            listed = pc.unique(pc.list_flatten(table[cells]) if cells == "visits" else table[cells]).to_pylist()
-        described = {"space": pa.array([space], pa.string()), "cells": pa.array([listed], pa.list_(pa.int32()))}
-        ends = {"first": 0, "last": len(table) - 1} if reducer.looks_back else {}
-        span = {name: table["position"].take([row]).combine_chunks() for name, row in ends.items()}
-        yield pa.record_batch({**described, "block": _sliced(table), **span})
-        pa.default_memory_pool().release_unused()
+    # Unlike a loop variable, a map lets go of each copy of a block as soon as the next is made.
+    return map(partial(_block_row, cells, reducer), map(_by_position, _runs(batches, edge)))
+
+
+def _by_position(table: pa.Table) -> pa.Table:
+    return table.sort_by("position") if "position" in table.column_names else table
+
+
+def _block_row(cells: str | None, reducer: Reducer, table: pa.Table) -> pa.RecordBatch:
+    pa.default_memory_pool().release_unused()
+    if reducer.prepare:
+        table = reducer.prepare(table)
+    space, listed = table["space"][0].as_py(), []
+    if cells:
+        listed = pc.unique(pc.list_flatten(table[cells]) if cells == "visits" else table[cells]).to_pylist()
+    described = {"space": pa.array([space], pa.string()), "cells": pa.array([listed], pa.list_(pa.int32()))}
+    ends = {"first": 0, "last": len(table) - 1} if reducer.looks_back else {}
+    span = {name: table["position"].take([row]).combine_chunks() for name, row in ends.items()}
+    return pa.record_batch({**described, "block": _sliced(table), **span})
 
 
 def _sliced(table: pa.Table) -> pa.Array:
@@ -191,12 +198,19 @@ def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
         for stop in pc.run_end_encode(batch["space"]).run_ends.to_pylist():
             while start < stop:
                 if held and (not room or held[0]["space"][0] != batch["space"][start]):
-                    yield pa.Table.from_batches(held)
-                    held, room = [], limit
+                    yield _drained(held)
+                    room = limit
                 held.append(batch[start : min(stop, start + room)])
                 start, room = start + len(held[-1]), room - len(held[-1])
     if held:
-        yield pa.Table.from_batches(held)
+        yield _drained(held)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
+    """Empty a list of batches into one contiguous table."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    return table
 
 
 def _score_by_tiles(lanes: DataFrame, shards: DataFrame, reducer: Reducer) -> DataFrame:

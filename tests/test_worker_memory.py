@@ -1,13 +1,36 @@
 """What a Python worker holds at once does not depend on how many vectors there are."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.vectors import tiles
 from porchlight.vectors.options import JoinOptions
+from porchlight.vectors.scoring import to_column
 
 HOLDINGS = StructType().add("held", "long").add("pairs", "long").add("checksum", "long")
+VECTOR_BYTES = 384 * 4
+
+
+@pytest.fixture
+def allocated():
+    """A function that gives the bytes which Python, NumPy and Arrow have taken and kept since the test began."""
+    arriving_batch(0, 1)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    yield lambda: tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+
+
+def arriving_batch(number, rows):
+    """Equal vectors of one space, in descending order of position."""
+    keys = number * rows + np.arange(rows)
+    columns = {"space": ["a"] * rows, "key": keys, "position": -keys, "threshold": np.full(rows, 0.9)}
+    return pa.record_batch({**columns, "embedding": to_column(np.ones((rows, 384), "f4"))})
 
 
 def wide_vectors(spark, count, width, spaces=1):
@@ -46,3 +69,9 @@ def test_a_tile_keeps_no_other_tile_in_memory(spark):
     probes, targets = wide_vectors(spark, 90, 10_000), wide_vectors(spark, 1_000, 10_000)
     held = most_held(underlying_bytes, probes, targets, JoinOptions(broadcast_rows=10, tile_rows=20))
     assert held < 2 * 21 * 10_000
+
+
+def test_a_packed_block_leaves_no_copy_behind(allocated):
+    batches = (arriving_batch(number, 500) for number in range(24))
+    held = [allocated() for _ in tiles._pack(4_000, None, tiles.Reducer(None, HOLDINGS), batches)]
+    assert len(held) == 3 and max(held) < 1.5 * 4_000 * VECTOR_BYTES
