@@ -11,7 +11,7 @@ Points that come from ``with_cells`` see only the leaders in the cells that they
 leaders, and it holds in every step below, so the outcome does not depend on how the work is divided.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import reduce
 
@@ -153,13 +153,19 @@ def _preceded(points: DataFrame, others: DataFrame, options: JoinOptions) -> Dat
 
 def _settle(head: DataFrame) -> DataFrame:
     """The keys of the leaders among at most ``head_rows`` points per space, before which no point is open."""
-    return head.groupBy("space").applyInArrow(_settle_in_order, _key_schema(head))
+    return head.groupBy("space").applyInArrow(_settle_batches, _key_schema(head))
 
 
 def _key_schema(points: DataFrame) -> StructType:
     return StructType([points.schema["key"]]).toNullable()
 
 
+def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a window's batches and let them go. Handed over as a table, they would stay beside their matrix."""
+    yield from _settle_in_order(pa.Table.from_batches(batches).combine_chunks()).to_batches()
+    pa.default_memory_pool().release_unused()
+
+
 def _settle_in_order(points: pa.Table) -> pa.Table:
     order = pc.sort_indices(points["position"]).to_numpy().astype(np.int64)
     block = Block.of(points.select(["threshold", "embedding"]))

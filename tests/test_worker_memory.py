@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from porchlight.vectors import tiles
+from porchlight.vectors import leaders, tiles
 from porchlight.vectors.options import JoinOptions
 from porchlight.vectors.scoring import to_column
 
@@ -75,3 +75,10 @@ def test_a_packed_block_leaves_no_copy_behind(allocated):
     batches = (arriving_batch(number, 500) for number in range(24))
     held = [allocated() for _ in tiles._pack(4_000, None, tiles.Reducer(None, HOLDINGS), batches)]
     assert len(held) == 3 and max(held) < 1.5 * 4_000 * VECTOR_BYTES
+
+
+def test_a_window_is_held_once_while_it_is_settled(allocated, monkeypatch):
+    held, leaders_among = [], leaders._leaders_among
+    monkeypatch.setattr(leaders, "_leaders_among", lambda *window: held.append(allocated()) or leaders_among(*window))
+    found = pa.Table.from_batches(leaders._settle_batches(arriving_batch(number, 2_000) for number in range(3)))
+    assert found["key"].to_pylist() == [5_999] and max(held) < 1.5 * 6_000 * VECTOR_BYTES
