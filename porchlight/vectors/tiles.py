@@ -9,7 +9,7 @@ positions comes sorted by them.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from porchlight.vectors.scoring import Block, cell_meetings, in_pieces
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BLOCK_BYTES = 20 * 1024 * 1024
+# Every Python worker loads its own copy of a broadcast, so it is sent in parts of about the size of a tile.
+_PART_BYTES = 2 * BLOCK_BYTES
 _BLOCKS_PER_PARTITION = 4
 _MIN_TILE_ROWS = 5_000
 # Blocks travel to Python as rows of this size. As one row each, several tiles would arrive in every Arrow batch.
@@ -115,7 +117,7 @@ def score_spaces(
         side = _Side.of(own, stored)
         if side.fits_broadcast(options):
             streamed = sides[not is_probes].vectors if sides else other
-            return _stream_past(streamed, side.vectors.toArrow(), reducer, is_probes)
+            return _stream_past(streamed, side.vectors.toArrow(), reducer, is_probes, stored or bool(sides))
         sides[is_probes] = side
     lanes = _packed(sides[True], "key", "visits" if reducer.by_cell else None, reducer, options)
     shards = _packed(sides[False], "position", "cell" if reducer.by_cell else None, reducer, options)
@@ -124,7 +126,7 @@ def score_spaces(
 
 def _score_among(side: _Side, reducer: Reducer, options: JoinOptions) -> DataFrame:
     if side.fits_broadcast(options):
-        return _stream_past(side.vectors, side.vectors.toArrow(), reducer, small_is_probes=False)
+        return _stream_past(side.vectors, side.vectors.toArrow(), reducer, small_is_probes=False, stored=True)
     blocks = _packed(side, "position", "cell" if "cell" in side.vectors.columns else None, reducer, options)
     return _score_by_tiles(blocks, blocks, reducer)
 
@@ -273,7 +275,21 @@ def largest_space(vectors: DataFrame) -> int:
     return largest["count"] if largest else 0
 
 
-def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool) -> DataFrame:
+def _stream_past(
+    streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool, stored: bool
+) -> DataFrame:
+    """Broadcast the small side in parts. A task holds one of them, and gets the streamed rows of its spaces."""
+    count = min(len(small), math.ceil(small.nbytes / _PART_BYTES))
+    if count <= 1:
+        return _stream_past_part(streamed, small, reducer, small_is_probes)
+    streamed, scored = streamed if stored else materialize(streamed), []
+    for part in map(small.take, np.array_split(_order(small), count)):
+        wanted = streamed.where(F.col("space").isin(pc.unique(part["space"]).to_pylist()))
+        scored.append(_stream_past_part(wanted, part, reducer, small_is_probes))
+    return reduce(DataFrame.union, scored)
+
+
+def _stream_past_part(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool) -> DataFrame:
     shared = streamed.sparkSession.sparkContext.broadcast(_split_by_space(small))
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,10 +305,15 @@ def _stream_past(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_i
     return scored if len(small) else scored.limit(0)
 
 
+def _order(table: pa.Table) -> np.ndarray:
+    """The row numbers by space, and within it by position if there is one."""
+    keys = ["space", "position"] if "position" in table.column_names else ["space"]
+    return np.asarray(pc.sort_indices(table, [(name, "ascending") for name in keys]))
+
+
 def _split_by_space(table: pa.Table) -> dict[str, pa.Table]:
     table = table.combine_chunks()
-    keys = ["space", "position"] if "position" in table.column_names else ["space"]
-    order = pc.sort_indices(table, [(name, "ascending") for name in keys])
+    order = _order(table)
     spaces, counts = pc.value_counts(table["space"].take(order)).flatten()
-    members = np.split(np.asarray(order), np.cumsum(counts))
+    members = np.split(order, np.cumsum(counts))
     return {space: table.take(indexes) for space, indexes in zip(spaces.to_pylist(), members)}

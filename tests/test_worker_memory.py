@@ -82,3 +82,13 @@ def test_a_window_is_held_once_while_it_is_settled(allocated, monkeypatch):
     monkeypatch.setattr(leaders, "_leaders_among", lambda *window: held.append(allocated()) or leaders_among(*window))
     found = pa.Table.from_batches(leaders._settle_batches(arriving_batch(number, 2_000) for number in range(3)))
     assert found["key"].to_pylist() == [5_999] and max(held) < 1.5 * 6_000 * VECTOR_BYTES
+
+
+@pytest.mark.parametrize("few_probes, spaces", [(False, 1), (True, 1), (False, 3)])
+def test_a_large_broadcast_reaches_a_worker_in_parts(spark, few_probes, spaces):
+    def block_bytes(probes, targets):
+        return probes.rows.nbytes + targets.rows.nbytes
+
+    sides = wide_vectors(spark, 50, 10, spaces), wide_vectors(spark, 600, 100_000, spaces)
+    probes, targets = sides[::-1] if few_probes else sides
+    assert most_held(block_bytes, probes, targets, JoinOptions(), few_probes=few_probes) < 2 * tiles.BLOCK_BYTES
