@@ -290,12 +290,12 @@ def _stream_past(
 
 
 def _stream_past_part(streamed: DataFrame, small: pa.Table, reducer: Reducer, small_is_probes: bool) -> DataFrame:
-    shared = streamed.sparkSession.sparkContext.broadcast(_split_by_space(small))
+    shared = streamed.sparkSession.sparkContext.broadcast(dict(_split_by_space(small)))
 
     def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = cache(lambda space: Block.of(shared.value[space]))
         for batch in batches:
-            for space, table in _split_by_space(pa.table(batch)).items():
+            for space, table in _split_by_space(pa.table(batch)):
                 if space in shared.value:
                     sides = (held(space), Block.of(table)) if small_is_probes else (Block.of(table), held(space))
                     yield from reducer.run(*sides).to_batches()
@@ -311,9 +311,10 @@ def _order(table: pa.Table) -> np.ndarray:
     return np.asarray(pc.sort_indices(table, [(name, "ascending") for name in keys]))
 
 
-def _split_by_space(table: pa.Table) -> dict[str, pa.Table]:
+def _split_by_space(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    """Each space with its rows, which are copied only when its turn comes."""
     table = table.combine_chunks()
     order = _order(table)
     spaces, counts = pc.value_counts(table["space"].take(order)).flatten()
     members = np.split(order, np.cumsum(counts))
-    return {space: table.take(indexes) for space, indexes in zip(spaces.to_pylist(), members)}
+    return zip(spaces.to_pylist(), map(table.take, members))

@@ -92,3 +92,10 @@ def test_a_large_broadcast_reaches_a_worker_in_parts(spark, few_probes, spaces):
     sides = wide_vectors(spark, 50, 10, spaces), wide_vectors(spark, 600, 100_000, spaces)
     probes, targets = sides[::-1] if few_probes else sides
     assert most_held(block_bytes, probes, targets, JoinOptions(), few_probes=few_probes) < 2 * tiles.BLOCK_BYTES
+
+
+def test_a_streamed_batch_is_copied_one_space_at_a_time(allocated):
+    batch = pa.table(arriving_batch(0, 4_000)).set_column(0, "space", pa.array(list("abcd") * 1_000))
+    held = [(space, len(rows), allocated()) for space, rows in tiles._split_by_space(batch)]
+    assert [entry[:2] for entry in held] == [(space, 1_000) for space in "abcd"]
+    assert max(entry[2] for entry in held) < 1.75 * 4_000 * VECTOR_BYTES
