@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from porchlight.vectors import leaders, tiles
 from porchlight.vectors.options import JoinOptions
-from porchlight.vectors.scoring import to_column
+from porchlight.vectors.scoring import Block, best_pairs, in_pieces, to_column
+from tests import brute_force
 
 HOLDINGS = StructType().add("held", "long").add("pairs", "long").add("checksum", "long")
 VECTOR_BYTES = 384 * 4
@@ -99,3 +100,15 @@ def test_a_streamed_batch_is_copied_one_space_at_a_time(allocated):
     held = [(space, len(rows), allocated()) for space, rows in tiles._split_by_space(batch)]
     assert [entry[:2] for entry in held] == [(space, 1_000) for space in "abcd"]
     assert max(entry[2] for entry in held) < 1.75 * 4_000 * VECTOR_BYTES
+
+
+@pytest.mark.parametrize("count", [1, 30])
+def test_a_few_probes_make_no_copy_of_many_targets(allocated, count):
+    rng = np.random.default_rng(0)
+    vectors = (rng.normal(size=(15_000, 6)) @ rng.normal(size=(6, 384))).astype("f4")
+    block = Block.of(pa.table({"threshold": np.full(len(vectors), 0.8), "embedding": to_column(vectors)}))
+    before = allocated()
+    (piece,) = in_pieces(block[:count], block[count:])
+    assert allocated() - before < vectors.nbytes / 4
+    pairs, scores = best_pairs(*piece, 1), brute_force.scores(vectors[:count], vectors[count:])
+    assert list(zip(*pairs)) == list(zip(range(count), scores.argmax(axis=1), scores.max(axis=1)))
