@@ -1,6 +1,7 @@
 """What a Python worker holds at once does not depend on how many vectors there are."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from porchlight.models.encoders import embed
 from porchlight.vectors import leaders, tiles
 from porchlight.vectors.options import JoinOptions
 from porchlight.vectors.scoring import Block, best_pairs, in_pieces, to_column
@@ -112,3 +114,13 @@ def test_a_few_probes_make_no_copy_of_many_targets(allocated, count):
     assert allocated() - before < vectors.nbytes / 4
     pairs, scores = best_pairs(*piece, 1), brute_force.scores(vectors[:count], vectors[count:])
     assert list(zip(*pairs)) == list(zip(range(count), scores.argmax(axis=1), scores.max(axis=1)))
+
+
+def test_texts_are_encoded_in_portions_and_keep_their_rows(spark):
+    def encode(texts):
+        return [[float(text), len(texts)] for text in texts]
+
+    encoder = SimpleNamespace(name="numbers", dimensions=2, load=lambda: encode)
+    rows = spark.range(12_000, numPartitions=1).withColumn("vector", embed(F.col("id").cast("string"), encoder))
+    in_place, at_once = rows.agg(F.count_if(F.col("vector")[0] == F.col("id")), F.max(F.col("vector")[1])).first()
+    assert in_place == 12_000 and at_once < 2_000
