@@ -74,6 +74,23 @@ def test_a_tile_keeps_no_other_tile_in_memory(spark):
     assert held < 2 * 21 * 10_000
 
 
+def test_the_tiles_of_a_task_arrive_in_small_batches(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    probes, targets = wide_vectors(spark, 800 * cores, 10_000), wide_vectors(spark, 200, 10_000)
+    large_batches, map_in_arrow = spark.sparkContext.accumulator(0), type(probes).mapInArrow
+
+    def counted(batch):
+        large_batches.add(int(batch.nbytes > 12 << 20))
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(probes), "mapInArrow", watched)
+    rows = most_held(lambda own, others: len(own), probes, targets, JoinOptions(broadcast_rows=10, tile_rows=200))
+    assert rows == 200 and large_batches.value == 0
+
+
 def test_a_packed_block_leaves_no_copy_behind(allocated):
     batches = (arriving_batch(number, 500) for number in range(24))
     held = [allocated() for _ in tiles._pack(4_000, None, tiles.Reducer(None, HOLDINGS), batches)]
