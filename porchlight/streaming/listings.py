stream_tag_listings: shuffle whole versions less often

Symptom: Tagging a stream of 0.04 GB of listing versions wrote and read 551 MB of shuffle.
Evidence: Every batch shuffled whole versions seven times. Three of those only fed joins that pick rows by key, and took 28, 15 and 16 MB in the last batch.
Fix: Decide which versions count from keys and times alone, stored times included, and join that choice on the keys by which the versions are already shuffled. Four such shuffles remain, and no broadcast is added.
Effect: at 1 GB of input CPU 1504 -> 1416 s, shuffle 5.46 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5439 -> 5199 s, shuffle 47.19 -> 30.88 GB, spill 12.39 -> 12.39 GB, read 8.87 -> 8.72 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1388 -> 1581 s, shuffle 5.11 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.26 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.columns import CURRENT_KEY, EVENT_ID, FEED, FEED_ID, VERSION_KEY, VERSION_ORDER
+from porchlight.columns import CURRENT_KEY, EVENT_ID, EVENT_TIME, FEED, FEED_ID, VERSION_KEY, VERSION_ORDER
 from porchlight.flags import Flag
+from porchlight.functions.text import quoted
 from porchlight.jobs.answers import AnswerBook
 from porchlight.jobs.tagging import direct_answers, taggable_columns
 from porchlight.models.answerers import OFFLINE_MODEL, Model
-from porchlight.operators.history import first_null_column, is_matchable, latest_event_times, rows_at
+from porchlight.operators.history import MOMENT, first_null_column, is_matchable, latest_event_times, rows_at
 from porchlight.operators.keyed import keep_last
 from porchlight.operators.snapshot import EVERY_FEED, SnapshotRule, current_listings
 from porchlight.operators.tags import attach_tags
@@ -50,6 +51,8 @@ class CurrentListings(StreamJob):
     settles only the feed-assigned ids that its listings hold or held, and writes only those rows or
     their removal. *Claims* say which listings ever held an id. Heads and claims lie in ``buckets``, of which a
     batch reads only those of its own keys; choose about as many as keep a bucket to a few hundred megabytes.
+
+    Versions are wide, so a join that selects among them uses the keys by which they have just been shuffled.
     """
 
     def __init__(self, spark: SparkSession, location: str, rule: SnapshotRule = EVERY_FEED, buckets: int = BUCKETS):
@@ -62,18 +65,19 @@ class CurrentListings(StreamJob):
     def apply(self, batch: DataFrame, name: str) -> None:
         if self._heads.has(name):
             return
-        arrived = materialize(self._heads_of(batch.where(self._rule.in_scope())))
-        # As a struct, a null feed-assigned id joins like any other.
-        feed_id = F.struct(*CURRENT_KEY).alias("_id")
-        claims = arrived.select(feed_id, *VERSION_KEY).distinct()
-        heads, unsettled = arrived, claims.select("_id").distinct()
+        versions = batch.where(self._rule.in_scope())
         if self._heads.exists():
-            unsettled = materialize(self._heads.look_up(arrived).select(feed_id).union(unsettled).distinct())
+            known = materialize(self._heads.look_up(versions).select(*MOMENT, _feed_id()))
+            arrived = materialize(self._heads_of(versions, known))
+            held = known.join(arrived, list(VERSION_KEY), "left_semi").select("_id")
+            unsettled = materialize(held.union(arrived.select(_feed_id())).distinct())
             claimants = materialize(self._claims.look_up(unsettled).select(*VERSION_KEY).distinct())
             heads = materialize(arrived.unionByName(self._heads.look_up(claimants)))
-        holders = current_listings(heads.select("*", feed_id), self._rule)
-        holders = self._complete(holders.join(unsettled, "_id", "left_semi"))
-        changes = unsettled.join(holders, "_id", "left")
+        else:
+            heads = arrived = materialize(self._heads_of(versions))
+            unsettled = arrived.select(_feed_id()).distinct()
+        changes = self._complete(self._holders(unsettled, heads))
+        claims = arrived.select(_feed_id(), *VERSION_KEY).distinct()
         # The heads go last: until they are stored, a replay still sees which ids the old ones held.
         self._current.merge(changes, name)
         self._claims.merge(claims, name)
@@ -83,15 +87,28 @@ class CurrentListings(StreamJob):
         """The current listings."""
         return self._current.read().where(F.col(EVENT_ID).isNotNull()).drop("_id")
 
-    def _heads_of(self, versions: DataFrame) -> DataFrame:
-        """The versions at each listing's latest time; of those that the rule cannot tell apart, only the last."""
-        tested = versions.withColumn("_tests", F.struct(self._rule.has_status(), self._rule.has_amenities()))
-        distinct = keep_last(tested, [*VERSION_KEY, FEED_ID, "_tests"], VERSION_ORDER)
-        return rows_at(distinct.drop("_tests"), latest_event_times(versions))
+    def _heads_of(self, versions: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The versions at each listing's latest time; of those that the rule cannot tell apart, only the last.
+
+        A listing has none if one of its ``known`` heads is later.
+        """
+        kind = [*VERSION_KEY, "_kind"]
+        tested = versions.withColumn("_kind", F.struct(FEED_ID, self._rule.has_status(), self._rule.has_amenities()))
+        times = tested.groupBy(*kind).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
+        seen = versions if known is None else versions.select(*MOMENT).union(known.select(*MOMENT))
+        latest = rows_at(times, latest_event_times(seen)).select(*kind)
+        return keep_last(tested, kind, VERSION_ORDER).join(latest, kind).select(*map(quoted, versions.columns))
+
+    def _holders(self, ids: DataFrame, heads: DataFrame) -> DataFrame:
+        """Each ``_id`` with the current listing that holds it. A free id has null for the listing and its version."""
+        listings = current_listings(heads.withColumn(FEED_ID, _feed_id()), self._rule)
+        wanted = ids.withColumns({FEED: F.col("_id")[FEED], FEED_ID: F.col("_id")})
+        found = wanted.join(listings, list(CURRENT_KEY), "left").withColumn(FEED_ID, F.col("_id")[FEED_ID])
+        return found.select("_id", *map(quoted, heads.columns))
 
-    def _complete(self, listings: DataFrame) -> DataFrame:
-        """The rows to store for these current listings."""
-        return listings
+    def _complete(self, changes: DataFrame) -> DataFrame:
+        """The rows to store for these held and free ids."""
+        return changes
 
 
 class TaggedListings(CurrentListings):
@@ -113,6 +130,14 @@ class TaggedListings(CurrentListings):
     def apply(self, batch: DataFrame, name: str) -> None:
         super().apply(taggable_columns(batch, self._flags, self._rule), name)
 
-    def _complete(self, listings: DataFrame) -> DataFrame:
-        listings = materialize(listings)
-        return attach_tags(listings, direct_answers(listings, self._flags, self._book), self._flags)
+    def _complete(self, changes: DataFrame) -> DataFrame:
+        changes = materialize(changes)
+        # Free ids go around the join with the tags, where their null event ids would all meet in one task.
+        listings, free = changes.where(is_matchable()), changes.where(~is_matchable())
+        tagged = attach_tags(listings, direct_answers(listings, self._flags, self._book), self._flags)
+        return tagged.unionByName(free, allowMissingColumns=True)
+
+
+def _feed_id() -> Column:
+    """The feed and its own id for a listing. As a struct, a null id joins like any other."""
+    return F.struct(*CURRENT_KEY).alias("_id")

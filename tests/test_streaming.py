@@ -1,9 +1,13 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from porchlight.columns import TAGS, VERSION_COLUMNS
 from porchlight.operators.snapshot import current_listings
+from porchlight.session import session_settings
+from porchlight.sources.batches import FoldingFolder
+from porchlight.streaming import listings
 from porchlight.streaming.arrivals import read_arrivals
 from porchlight.streaming.listings import CurrentListings, TaggedListings, VersionIngest
 from porchlight.streaming.requests import DailyHitRate, RequestServing
@@ -108,6 +112,50 @@ def test_tags_follow_versions_and_prompts_are_asked_once(spark, tmp_path, locati
     assert len(client.calls()) == 2
 
 
+def test_a_batch_shuffles_whole_versions_four_times(spark, location, monkeypatch, capsys):
+    def explaining(function, place):
+        def explain_and_call(*arguments):
+            arguments[place].explain("formatted")
+            return function(*arguments)
+
+        return explain_and_call
+
+    job = TaggedListings(spark, location, [DOORMAN])
+    monkeypatch.setattr(listings, "materialize", explaining(listings.materialize, 0))
+    monkeypatch.setattr(FoldingFolder, "add", explaining(FoldingFolder.add, 1))
+    for day in 12, 13:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job.apply(history_of(spark, [version(day, "A", day, public_remarks="Sunny")] * 2), f"batch_{day}")
+        plans = capsys.readouterr().out
+        assert len(re.findall(r"\) Exchange\nInput .*public_remarks", plans)) == 4
+        # A much-resent listing and a much-used id are still reduced before their shuffles.
+        assert len(re.findall(r"row_number\(\), 1, Partial\n\n\(\d+\) Exchange", plans)) == 2
+    assert job.read().select("event_id", "listing_id", "public_remarks").collect() == [(13, "a", "Sunny")]
+
+
+def test_a_version_older_than_its_listing_rewrites_nothing(spark, location):
+    job = CurrentListings(spark, location)
+    job.apply(history_of(spark, [version(1, "A", 15)]), "new")
+    job.apply(history_of(spark, [version(2, "A", 13, listing_id="z")]), "old")
+    stored = [FoldingFolder(spark, f"{location}/{table}").read().count() for table in ("heads", "claims", "current")]
+    assert stored == [1, 1, 1] and column(job.read(), "event_id") == [1]
+
+
+def test_tags_follow_null_ids_copies_and_empty_batches(spark, location):
+    job, tags = TaggedListings(spark, location, [DOORMAN]), [DOORMAN.name]
+    staffed, plain = version(1, "A", security=["24/7"], listing_id=None), version(2, "B", 13, listing_id=None)
+    unmatchable = [version(3, None), version(4, "C", None), version(5, "C", feed=None)]
+    steps = [
+        ([], []),
+        ([staffed, staffed, plain, *unmatchable], [(2, None, None)]),
+        ([plain, version(6, "B", 14, None), version(7, "D", security=[None])], [(1, None, tags), (7, "d", None)]),
+        ([staffed, version(8, "A", 13, "CLOSED")], [(7, "d", None)]),
+    ]
+    for number, (versions, expected) in enumerate(steps):
+        job.apply(history_of(spark, versions), f"batch_{number}")
+        assert_same_rows(job.read().select("event_id", "listing_id", TAGS).collect(), expected)
+
+
 def test_requests_are_served_once_from_a_growing_cache(spark, location, deliver):
     job = RequestServing(spark, location, [DOORMAN])
     first = [request(5, at_angle(0), "24/7 doorman", day=9), request(6, None)]
